@@ -66,13 +66,15 @@ def store_deduplicated_windows(
     """
     earliest = (
         open_windows(records, grid, lateness)
-        .groupBy(*SERIES, "window_end", "closes_at", "record_id")
+        # The id leads because it sorts fastest, and because Spark 4.1 cannot cache a micro-batch
+        # that is still sorted by one of its own columns.
+        .groupBy("record_id", *SERIES, "window_end", "closes_at")
         .agg(F.min_by(F.struct("ts", "metrics"), F.unix_micros("arrived_at")).alias("record"))
+        .select(*SERIES, "window_end", "record.*")
     )
 
     def store(rows: DataFrame, delivery: str) -> None:
-        keys = [*SERIES, "window_end"]
-        windows = nest_windows(summarize(rows.select(*keys, "record.*"), keys), grid.size)
+        windows = nest_windows(summarize(rows, [*SERIES, "window_end"]), grid.size)
         append_delivery(windows.drop("last_ts"), path, delivery)
 
     return runner.for_each_batch(earliest, store)
