@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import stats_of
 from slicemeter.schemas import STAT_COLUMNS
 from slicemeter.session import materialize
@@ -97,7 +98,7 @@ def _clip_packed(values: DataFrame, keys: list[str], clipping: Clipping) -> Data
             columns = _clip_segments(packed.flatten().to_numpy(), counts, clipping)
             yield pa.record_batch([*batch.select(keys).columns, *columns], keys + result.names)
 
-    groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
+    groups = values.groupBy(*hash_first(*keys)).agg(F.collect_list("value").alias("values"))
     return groups.mapInArrow(clip, StructType([*values.select(*keys).schema, *result]))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.hints import hash_first
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.records import readings
 from slicemeter.operators.windows import assign_windows
@@ -25,17 +26,17 @@ def arrival_hour() -> Column:
 
 def _quantiles(
     rows: DataFrame,
-    keys: Sequence[str | Column],
+    keys: Sequence[str],
     value: Column,
     shares: Mapping[str, float],
     rank_error: float,
 ) -> DataFrame:
     estimates = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(*hash_first(*keys))
         .agg(F.count("*").alias("count"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(shares)})
-        .drop("estimates")
+        .drop("estimates", "key_hash")
     )
 
 
@@ -52,7 +53,8 @@ def arrival_delays(records: DataFrame, shares: Mapping[str, float], rank_error:
     """Quantiles of the seconds from measurement to arrival, per event and hour of arrival."""
     fraction = F.pmod(F.unix_micros("arrived_at"), F.lit(1_000_000)) / 1_000_000
     delay = arrival_second() - F.col("ts") + fraction
-    estimates = _quantiles(records, ["event", arrival_hour()], delay, shares, rank_error)
+    hourly = records.withColumn("arrival_hour", arrival_hour())
+    estimates = _quantiles(hourly, ["event", "arrival_hour"], delay, shares, rank_error)
     return estimates.withColumnRenamed("count", "record_count")
 
 
@@ -63,7 +65,7 @@ def distinct_devices(records: DataFrame, grid: WindowGrid) -> DataFrame:
     """
     return (
         assign_windows(records, grid)
-        .groupBy(*SLICE, "window_end")
+        .groupBy(*hash_first(*SLICE, "window_end"))
         .agg(F.count("*").alias("count"), F.hll_sketch_agg("device_id", _HLL_BITS).alias("sketch"))
         .withColumn("period", F.explode(F.array("window_end", seconds(ALL_TIME))))
         .groupBy(*SLICE, F.col("period").alias("window_end"))

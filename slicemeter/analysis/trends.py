@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import seconds
+from slicemeter.functions.hints import hash_first
 from slicemeter.schemas import SERIES
 
 # Means that lie this close together count as constant.
@@ -105,7 +106,6 @@ def correlate_metrics(stats: DataFrame, min_windows: int) -> DataFrame:
     paired is then the lasting metrics of one window, never records. The correlation is null if
     either metric is constant.
     """
-    window = [*SERIES, "window_end"]
     lasting = stats.withColumn("windows", F.count("*").over(Window.partitionBy(*_TRACK))).where(
         F.col("windows") >= min_windows
     )
@@ -113,7 +113,7 @@ def correlate_metrics(stats: DataFrame, min_windows: int) -> DataFrame:
     varies = (F.max(a) - F.min(a) > FLAT_SPAN) & (F.max(b) - F.min(b) > FLAT_SPAN)
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        lasting.groupBy(*window)
+        lasting.groupBy(*hash_first(*SERIES, "window_end"))
         .agg(F.sort_array(F.collect_list(F.struct("metric", "metric_mean"))).alias("means"))
         .select(*SERIES, means, F.posexplode(means).alias("index", "a"))
         .withColumn("b", F.explode(F.slice(means, F.col("index") + 2, F.size(means))))

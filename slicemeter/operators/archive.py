@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid, seconds, window_bounds
+from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import is_finite, pooled_stats, unpack_stats
 from slicemeter.operators.records import default_optional_tags
 from slicemeter.operators.windows import metric_map
@@ -53,7 +54,7 @@ def merge_replicas(archive: DataFrame) -> DataFrame:
         _usable_entries(archive)
         .groupBy(*keys, "metric")
         .agg(F.count_if("first").alias("documents"), _samples_once(), *pooled_stats())
-        .groupBy(*keys)
+        .groupBy(*hash_first(*keys))
         .agg(
             F.sum("documents").alias("documents"),
             F.sum("sample_count").alias("sample_count"),

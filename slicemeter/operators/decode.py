@@ -7,6 +7,7 @@ costs its neighbours, and no payload raises an error. Nothing here shuffles or l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicemeter.functions.hints import once
 from slicemeter.functions.json_values import (
     document_as,
     json_kind,
@@ -56,8 +57,7 @@ def split_elements(messages: DataFrame, *, with_metrics: bool = True) -> DataFra
         messages.withColumn("document", parse_document(F.col("payload")))
         .withColumns({"malformed": document.isNull(), "elements": elements})
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
-        # Passing the time through a generator keeps later filters from each parsing it again.
-        .withColumn("time", F.explode_outer(F.array(_stated_time(element["timestamp"]))))
+        .withColumn("time", once(_stated_time(element["timestamp"])))
         .select(
             *messages.columns,
             F.coalesce("position", F.lit(0)).alias("element_index"),

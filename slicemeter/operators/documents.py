@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
 from slicemeter.functions.statistics import is_finite, stats_struct
 from slicemeter.schemas import HEADER_FIELDS, SERIES, STAT_MEMBERS, STATS_TYPE, WINDOW_HEADER
@@ -23,18 +24,16 @@ def with_documents(
 ) -> DataFrame:
     """Add each nested window's one-line JSON ``document``, with ``extra`` columns as members."""
     metrics = F.transform_values("metrics", lambda _name, stats: _json_safe(stats))
-    if "masked_metrics" in windows.columns:
-        metrics = F.map_concat(
-            F.transform_values(metrics, lambda _name, stats: F.to_variant_object(stats)),
-            F.col("masked_metrics").cast("map<string, variant>"),
-        )
-    document = F.struct(
+    members = F.struct(
         F.map_filter(tag_map(tags), lambda _name, value: value.isNotNull()).alias("tags"),
         *WINDOW_HEADER,
-        F.coalesce(metrics, F.create_map()).alias("metrics"),
         *extra,
+        F.coalesce(metrics, F.create_map()).alias("metrics"),
     )
-    return windows.withColumn("document", F.to_json(document, {"ignoreNullFields": "false"}))
+    documents = windows.withColumn("document", F.to_json(members, {"ignoreNullFields": "false"}))
+    if "masked_metrics" in windows.columns:
+        return documents.withColumn("document", _with_masked_metrics(F.col("document")))
+    return documents
 
 
 def encode_documents(windows: DataFrame) -> DataFrame:
@@ -42,6 +41,18 @@ def encode_documents(windows: DataFrame) -> DataFrame:
     return with_documents(windows).select(F.col("document").alias("value"))
 
 
+def _with_masked_metrics(document: Column) -> Column:
+    """Add the masked entries to the metrics object, which is the document's last member.
+
+    A map cannot mix statistics with text, and printing a map of variants is many times slower.
+    """
+    unclosed = F.left(document, F.length(document) - 2)
+    comma = F.when(F.size("metrics") > 0, ",").otherwise("")
+    entries_and_brace = F.substr(F.to_json("masked_metrics"), F.lit(2))
+    spliced = F.concat(unclosed, comma, entries_and_brace, F.lit("}"))
+    return F.when(F.size("masked_metrics") > 0, spliced).otherwise(document)
+
+
 def _json_safe(stats: Column) -> Column:
     """JSON has no NaN or infinity, so such statistics become null."""
     members = (F.when(is_finite(stats[name]), stats[name]) for name in STAT_MEMBERS)
@@ -58,7 +69,7 @@ def parse_documents(lines: DataFrame, *, masked: bool = False, extra: str = "")
     schema = ", ".join(filter(None, [*members, extra]))
     others = [name for name in lines.columns if name != "value"]
     windows = (
-        lines.withColumn("window", F.explode(F.array(F.from_json("value", schema))))
+        lines.withColumn("window", once(F.from_json("value", schema)))
         .select(*(F.col("window.tags")[tag].alias(tag) for tag in SERIES), "window.*", *others)
         .drop("tags")
     )

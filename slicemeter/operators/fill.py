@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bounds
+from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
 from slicemeter.operators.strategies import CONTENT_TYPE, Strategy, skip, zero_fill
 from slicemeter.schemas import SERIES
@@ -85,7 +86,7 @@ def expand_runs(
     )
     return (
         pieces.withColumn("window_end", ends)
-        .withColumn("content", F.explode(F.array(content)))
+        .withColumn("content", once(content))
         .where(F.col("content").isNotNull())
         .select(*keys, *window_bounds(grid.size), "content.*")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slicemeter.config import DEFAULT_SIZE
 from slicemeter.functions.grid import WindowGrid, seconds
 from slicemeter.operators.ordering import with_earlier_max
-from slicemeter.operators.windows import nest_windows, pool, summarize
+from slicemeter.operators.windows import pool_panes, summarize
 from slicemeter.schemas import SERIES
 
 _CALL_BLOCK_BITS = 16
@@ -34,22 +34,38 @@ def judge_ticks(ticks: DataFrame, settings: DataFrame) -> DataFrame:
 def aggregate_at_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
     """The nested, non-empty windows ``[tick_ts - size, tick_ts)`` per processor, tick and series.
 
-    Records are first reduced to one row per series, second and metric. The range condition then
-    runs inside an equi-join on time buckets as wide as the narrowest window.
+    The range condition runs inside equi-joins on time buckets as wide as the narrowest window.
+    The bounds of all windows cut each bucket into panes, and records are reduced per pane before
+    they meet the windows, so a reading is touched once however many of them share it.
     """
     ticks = ticks.where((F.col("size") > 0) & (F.col("tick_ts") > 0))
-    narrowest, widest = ticks.agg(F.min("size"), F.max("size")).first()
-    buckets = WindowGrid(max(narrowest, widest // _BUCKETS_PER_WINDOW) if widest else DEFAULT_SIZE)
+    narrowest, widest = (size or 1 for size in ticks.agg(F.min("size"), F.max("size")).first())
+    buckets = WindowGrid(max(narrowest, widest // _BUCKETS_PER_WINDOW))
 
-    ts, end = F.col("ts"), F.col("window_end")
+    ts, end, pane_start = F.col("ts"), F.col("window_end"), F.col("pane_start")
     start = F.greatest(end - F.col("size"), seconds(0))
-    spanned = F.sequence(buckets.floor(start), buckets.floor(end - 1), seconds(buckets.size))
     windows = ticks.select("processor_id", "size", F.col("tick_ts").alias("window_end"))
-    members = (
-        summarize(records, [*SERIES, "ts"])
-        .withColumn("bucket", buckets.floor(ts))
-        .join(windows.withColumn("bucket", F.explode(spanned)), "bucket")
-        .where((ts >= start) & (ts < end))
+    cuts = (
+        windows.select(F.explode(F.array(start, end)).alias("cut"))
+        .groupBy(buckets.floor(F.col("cut")).alias("bucket"))
+        .agg(F.collect_set("cut").alias("cuts"))
     )
-    keys = ["processor_id", "size", *SERIES]
-    return nest_windows(pool(members, [*keys, "window_end"]), F.col("size"), keys).drop("size")
+    latest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= ts))
+    placed = (
+        records.withColumn("bucket", buckets.floor(ts))
+        .join(cuts, "bucket", "left")
+        .withColumn("pane_start", F.greatest("bucket", latest_cut))
+    )
+    panes = summarize(placed, [*SERIES, "pane_start"]).withColumns(
+        {"first_end": pane_start + 1, "last_end": pane_start + widest}
+    )
+
+    def to_windows(rows: DataFrame) -> DataFrame:
+        spanned = F.sequence(buckets.floor(start), buckets.floor(end - 1), seconds(buckets.size))
+        return (
+            rows.withColumn("bucket", buckets.floor(pane_start))
+            .join(windows.withColumn("bucket", F.explode(spanned)), "bucket")
+            .where((pane_start >= start) & (pane_start < end))
+        )
+
+    return pool_panes(panes, to_windows, widest, labels=["processor_id"])

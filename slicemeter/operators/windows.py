@@ -10,12 +10,13 @@ The *nested* form has one row per window, with a map from metric name to statist
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bounds
+from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import (
     is_finite,
     mean_of,
@@ -31,6 +32,9 @@ from slicemeter.schemas import SERIES
 # Records that count in the same run of windows form a pane, named by the run's first and last end.
 PANE = ("first_end", "last_end")
 
+# Panes are pooled in blocks of time that are this many window sizes long.
+_SIZES_PER_BLOCK = 32
+
 
 def first_open_end(grid: WindowGrid, lateness: Seconds) -> Column:
     """The end of the earliest window that was still open when a record arrived."""
@@ -109,13 +113,6 @@ def summarize(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def pool(flat: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine flat statistics into those of coarser groups, exactly as if from the readings."""
-    return flat.groupBy(*keys, "metric").agg(
-        F.sum("records").alias("records"), F.max("last_ts").alias("last_ts"), *pooled_stats()
-    )
-
-
 def metric_map() -> Column:
     """An aggregate that gathers a window's flat rows into its map of metrics, sorted by name."""
     entry = F.when(F.col("metric").isNotNull(), F.struct("metric", pack_stats()))
@@ -125,7 +122,7 @@ def metric_map() -> Column:
 def nest_windows(flat: DataFrame, size: Seconds, keys: Sequence[str] = SERIES) -> DataFrame:
     """Turn flat rows into one row per window, with its bounds, sample count and ``last_ts``."""
     return (
-        flat.groupBy(*keys, "window_end")
+        flat.groupBy(*hash_first(*keys, "window_end"))
         .agg(
             F.sum("records").alias("sample_count"),
             metric_map().alias("metrics"),
@@ -135,6 +132,32 @@ def nest_windows(flat: DataFrame, size: Seconds, keys: Sequence[str] = SERIES) -
     )
 
 
+def pool_panes(
+    panes: DataFrame,
+    to_windows: Callable[[DataFrame], DataFrame],
+    longest: Seconds,
+    keys: Sequence[str] = SERIES,
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """Nested windows from the flat statistics of panes, exactly as if from their readings.
+
+    ``to_windows`` repeats each pane with the ``window_end``, ``size`` and ``labels`` of every
+    window that holds it; none is longer than ``longest``. The panes of a series and block of time
+    are brought together first, so those copies are made, pooled and nested without a shuffle.
+    """
+    blocks = WindowGrid(longest * _SIZES_PER_BLOCK)
+    reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
+    local = panes.withColumn("block", F.explode(reached)).repartition(*keys, "block")
+    window_keys = [*labels, *keys, "block", "size"]
+    flat = (
+        to_windows(local)
+        .where(blocks.floor(F.col("window_end")) == F.col("block"))
+        .groupBy(*window_keys, "window_end", "metric")
+        .agg(F.sum("records").alias("records"), F.max("last_ts").alias("last_ts"), *pooled_stats())
+    )
+    return nest_windows(flat, F.col("size"), window_keys).drop("block", "size")
+
+
 def flatten_windows(windows: DataFrame) -> DataFrame:
     """One row per window and metric; a window without metrics keeps one row of nulls."""
     others = [name for name in windows.columns if name not in ("metrics", "last_ts")]
@@ -154,13 +177,15 @@ def aggregate_windows(
 
     Overlapping windows are pooled from panes, so a reading is touched once however many share it.
     """
-    window_keys = [*keys, "window_end"]
     panes = assign_panes(records, grid, lateness=lateness, until=until)
     if grid.is_tumbling:
-        flat = summarize(spread_panes(panes, grid), window_keys)
-    else:
-        flat = pool(spread_panes(summarize(panes, [*keys, *PANE]), grid), window_keys)
-    return nest_windows(flat, grid.size, keys)
+        flat = summarize(spread_panes(panes, grid), [*keys, "window_end"])
+        return nest_windows(flat, grid.size, keys)
+
+    def to_windows(rows: DataFrame) -> DataFrame:
+        return spread_panes(rows, grid).withColumn("size", seconds(grid.size))
+
+    return pool_panes(summarize(panes, [*keys, *PANE]), to_windows, grid.size, keys)
 
 
 def aggregate_resolutions(
@@ -168,16 +193,17 @@ def aggregate_resolutions(
 ) -> DataFrame:
     """Tumbling windows of several sizes from one pass over the records, nested."""
     finest = WindowGrid(math.gcd(*sizes))
+
+    def end_at(size: Seconds) -> Column:
+        return WindowGrid(size).end_after(F.col("first_end") - 1)
+
+    def to_windows(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("size", F.explode(F.array(*map(seconds, set(sizes)))))
+        return sized.withColumn("window_end", end_at(F.col("size")))
+
     panes = summarize(assign_panes(records, finest), [*keys, "first_end"])
-    resolutions = [
-        F.struct(
-            seconds(size).alias("size"),
-            WindowGrid(size).end_after(F.col("first_end") - 1).alias("window_end"),
-        )
-        for size in sorted(set(sizes))
-    ]
-    flat = pool(panes.select("*", F.inline(F.array(*resolutions))), [*keys, "size", "window_end"])
-    return nest_windows(flat, F.col("size"), [*keys, "size"]).drop("size")
+    last_end = F.array_max(F.array(*map(end_at, sizes)))
+    return pool_panes(panes.withColumn("last_end", last_end), to_windows, max(sizes), keys)
 
 
 def metric_stats(records: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -211,12 +237,12 @@ def count_samples(records: DataFrame, grid: WindowGrid) -> DataFrame:
 def outline_windows(records: DataFrame, grid: WindowGrid) -> DataFrame:
     """Each non-empty window with its ``metric_names`` in place of their statistics."""
     return (
-        unpivot_metrics(assign_windows(records, grid))
-        .groupBy(*SERIES, "window_end")
+        summarize(assign_windows(records, grid), [*SERIES, "window_end"])
+        .groupBy(*hash_first(*SERIES, "window_end"))
         .agg(
-            F.count_if("first").alias("sample_count"),
-            F.collect_set("metric").alias("metric_names"),
-            F.max("ts").alias("last_ts"),
+            F.sum("records").alias("sample_count"),
+            F.collect_list("metric").alias("metric_names"),
+            F.max("last_ts").alias("last_ts"),
         )
         .select(*SERIES, *window_bounds(grid.size), "sample_count", "metric_names", "last_ts")
     )

@@ -6,6 +6,7 @@ Tags and metrics are kept in separate sections, so a metric named like a tag nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import unpack_stats
 from slicemeter.operators.windows import metric_map
 from slicemeter.schemas import SERIES, STATS_TYPE, WINDOW_HEADER
@@ -48,7 +49,7 @@ def from_fields(fields: DataFrame) -> DataFrame:
     tag_entry = F.when(section == TAG_SECTION, F.struct(name, "tag_value"))
     return (
         fields.withColumn("metric", F.when(section == METRIC_SECTION, name))
-        .groupBy(*SERIES, *WINDOW_HEADER)
+        .groupBy(*hash_first(*SERIES, *WINDOW_HEADER))
         .agg(
             F.map_from_entries(F.collect_list(tag_entry)).alias("tags"),
             metric_map().alias("metrics"),

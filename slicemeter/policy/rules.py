@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicemeter.functions.hints import once
 from slicemeter.policy.verdicts import DEFAULT_ROLE, FIELD_EFFECTS
 from slicemeter.schemas import POLICY_RULES, SERIES
 
@@ -42,7 +43,7 @@ class RulePolicy:
         if self.effect is not None:
             rules = rules.where(F.col("effect") == self.effect)
         matched = with_matching_rules(windows, rules)
-        return matched.withColumn("verdict", verdict_of(F.col("rules"))).drop("rules")
+        return matched.withColumn("verdict", once(verdict_of(F.col("rules")))).drop("rules")
 
 
 def _readable_role() -> Column:
@@ -83,7 +84,7 @@ def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     text = json.dumps([rule.asDict() for rule in sample])
     inline = F.from_json(F.lit(text), f"array<{rules.schema.simpleString()}>")
-    return rows.withColumn("rules", F.filter(inline, matches))
+    return rows.withColumn("rules", once(F.filter(inline, matches)))
 
 
 def _join_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -115,8 +116,9 @@ def judge_for_every_role(windows: DataFrame, rules: DataFrame) -> DataFrame:
         with_matching_rules(windows, rules)
         .withColumn("roles", roles)
         .withColumn("role_name", F.explode("roles"))
-        .withColumn("rules", own_rules)
-        .select(*windows.columns, "role_name", verdict_of(F.col("rules")).alias("verdict"))
+        .withColumn("own_rules", once(own_rules))
+        .withColumn("verdict", once(verdict_of(F.col("own_rules"))))
+        .select(*windows.columns, "role_name", "verdict")
     )
 
 

@@ -60,13 +60,14 @@ class StreamRunner:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a query copies when it starts, where the session has none of its own.
 
-    State is kept off the heap, and in as many partitions as there are cores, because Spark cannot
-    coalesce those of a stateful query later.
+    State is kept off the heap, without the extra read per write that counting its rows takes. It
+    gets as many partitions as there are cores, because Spark cannot coalesce them later.
     """
     defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
