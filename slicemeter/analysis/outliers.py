@@ -7,6 +7,7 @@ Both ways are exact.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicemeter.functions.hints import hash_first
-from slicemeter.functions.statistics import stats_of
+from slicemeter.functions.statistics import is_finite, stats_of
 from slicemeter.schemas import STAT_COLUMNS
 from slicemeter.session import materialize
 
@@ -59,33 +60,34 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) ->
 def _clip_spread(
     values: DataFrame, groups: DataFrame, keys: list[str], clipping: Clipping
 ) -> DataFrame:
-    """The kept readings are always those between their minimum and maximum, so the state of a
-    group is just its statistics."""
+    """Clip the ``groups``, given with their statistics, one distributed pass at a time.
+
+    The kept readings are those between their minimum and maximum. So a group's statistics are all
+    its state, and they show without a pass whether it has anything left to discard.
+    """
     mean, low, high, std, count = map(F.col, STAT_COLUMNS)
+    lower = F.greatest(low, mean - clipping.deviations * std).alias("lower")
+    upper = F.least(high, mean + clipping.deviations * std).alias("upper")
+    is_unstable = (std > 0) & is_finite(std) & ((lower > low) | (upper < high))
+
     values = materialize(values.join(groups, keys, "left_semi"), "readings")
-    state = groups.withColumns({"rounds": F.lit(0), "total": count})
+    groups = groups.withColumns({"rounds": F.lit(0), "total": count})
+    finished = []
     for number in range(1, clipping.max_passes + 1):
-        bounds = state.where((F.col("rounds") == number - 1) & (low < high)).select(
-            *keys,
-            "total",
-            F.greatest(low, mean - clipping.deviations * std).alias("lower"),
-            F.least(high, mean + clipping.deviations * std).alias("upper"),
-            low,
-            high,
-        )
-        unstable = bounds.where((F.col("lower") > low) | (F.col("upper") < high))
-        if unstable.isEmpty():
+        bounds = groups.where(is_unstable).select(*keys, "total", lower, upper)
+        if bounds.isEmpty():
             break
+        finished.append(groups.where(~is_unstable))
         clipped = (
-            values.join(unstable, keys)
+            values.join(bounds, keys)
             .where(F.col("value").between(F.col("lower"), F.col("upper")))
             .groupBy(*keys, "total")
             .agg(*stats_of(F.col("value")), F.lit(number).alias("rounds"))
         )
-        stable = state.join(unstable.select(*keys), keys, "left_anti")
-        state = materialize(stable.unionByName(clipped), "clipping")
+        groups = materialize(clipped, "clipping")
+    results = reduce(DataFrame.unionByName, finished, groups)
     clipped_count = (F.col("total") - count).alias("clipped_count")
-    return state.select(*keys, "rounds", clipped_count, *STAT_COLUMNS)
+    return results.select(*keys, "rounds", clipped_count, *STAT_COLUMNS)
 
 
 def _clip_packed(values: DataFrame, keys: list[str], clipping: Clipping) -> DataFrame:

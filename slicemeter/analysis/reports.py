@@ -1,13 +1,14 @@
 """Window statistics in the shapes that operators and downstream models ask for."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
 from slicemeter.functions.names import name_list
-from slicemeter.functions.statistics import mean_of, pooled_stats
+from slicemeter.functions.statistics import mean_of, pooled_stats, std_of
 from slicemeter.operators.records import reading
 from slicemeter.operators.windows import assign_windows
 from slicemeter.schemas import SERIES, SLICE
@@ -64,7 +65,7 @@ def widen(records: DataFrame, grid: WindowGrid, event: str, metrics: Sequence[st
 
     Each metric has its mean, its population standard deviation (divisor N) and its count.
     """
-    measures = {"mean": mean_of, "pstd": F.stddev_pop, "count": F.count}
+    measures = {"mean": mean_of, "pstd": partial(std_of, population=True), "count": F.count}
     columns = [
         measure(reading(metric)).alias(f"{metric}_{suffix}")
         for metric in metrics

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds
 from slicemeter.operators.strategies import CONTENT_TYPE, NAMED_STRATEGIES, Strategy, skip
 from slicemeter.policy.verdicts import Policy
-from slicemeter.schemas import SERIES
+from slicemeter.schemas import PROCESSOR, SERIES
 
 # Window size and grace period of a processor that sets neither, in seconds.
 DEFAULT_SIZE = 60
@@ -85,7 +85,7 @@ class Fleet:
     the ordinary operators serve all of them in one plan.
     """
 
-    KEYS = ("processor", *SERIES)
+    KEYS = (PROCESSOR, *SERIES)
 
     def __init__(self, configs: Sequence[ProcessorConfig]) -> None:
         if not configs:
@@ -95,15 +95,15 @@ class Fleet:
     def fan_out(self, records: DataFrame) -> DataFrame:
         """One row per record and processor."""
         if len(self.configs) == 1:
-            return records.withColumn("processor", F.lit(0))
-        return records.withColumn("processor", F.explode(F.lit(list(range(len(self.configs))))))
+            return records.withColumn(PROCESSOR, F.lit(0))
+        return records.withColumn(PROCESSOR, F.explode(F.lit(list(range(len(self.configs))))))
 
     def setting(self, pick: Callable[[ProcessorConfig], int | None]) -> Seconds | None:
         """The value that ``pick`` takes from the configuration of each row's processor."""
         values = [pick(config) for config in self.configs]
         if len(set(values)) == 1:
             return values[0]
-        return F.array(*map(seconds, values))[F.col("processor")]
+        return F.array(*map(seconds, values))[F.col(PROCESSOR)]
 
     @property
     def grid(self) -> WindowGrid:
@@ -125,12 +125,10 @@ class Fleet:
         return any(config.fills for config in self.configs)
 
     def strategy(self, empty: Column) -> Column:
-        """Put an empty window to its own processor's strategy, which sees only the series tags."""
-        tags = F.map_filter(empty["tags"], lambda name, _value: name != "processor")
+        """Put an empty window to the strategy of its own processor."""
         answers = []
         for strategy in dict.fromkeys(config.strategy for config in self.configs):
             users = [i for i, config in enumerate(self.configs) if config.strategy is strategy]
-            is_asked = F.col("processor").isin(users)
-            question = F.when(is_asked, empty.withField("tags", tags))
-            answers.append(F.when(is_asked, strategy(question).cast(CONTENT_TYPE)))
+            is_asked = F.col(PROCESSOR).isin(users)
+            answers.append(F.when(is_asked, strategy(F.when(is_asked, empty)).cast(CONTENT_TYPE)))
         return F.coalesce(*answers)

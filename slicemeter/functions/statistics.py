@@ -37,10 +37,15 @@ def mean_of(value: Column) -> Column:
     return _within_range_of(value, F.avg(value))
 
 
+def std_of(value: Column, *, population: bool = False) -> Column:
+    """The standard deviation as an aggregate, by N-1 or N. Equal readings, or one, give exactly 0."""
+    std = F.stddev_pop(value) if population else F.stddev_samp(value)
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(std)
+
+
 def stats_of(value: Column) -> list[Column]:
-    """Aggregates for the statistics of readings. The deviation uses N-1 and is 0 for one value."""
-    std = F.coalesce(F.stddev_samp(value), F.lit(0.0))
-    return _as_stat_columns(mean_of(value), F.min(value), F.max(value), std, F.count(value))
+    """Aggregates for the five statistics of readings."""
+    return _as_stat_columns(*(measure(value) for measure in (mean_of, F.min, F.max, std_of, F.count)))
 
 
 def pooled_stats() -> list[Column]:

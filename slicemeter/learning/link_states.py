@@ -5,7 +5,7 @@ from operator import and_
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
@@ -36,17 +36,32 @@ def link_points(records: DataFrame, grid: WindowGrid) -> DataFrame:
     )
 
 
-def cluster_points(points: DataFrame, states: int, model_path: str) -> DataFrame:
-    """Learn the centres, store them as a model, and add each point's nearest as ``cluster_id``."""
-    if points.isEmpty():
-        return points.withColumn("cluster_id", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    model = KMeans(
-        k=states,
-        seed=_SEED,
-        maxIter=_MAX_ITERATIONS,
-        tol=_SETTLED_SHIFT,
-        predictionCol="cluster_id",
-    ).fit(vectors)
-    model.save(model_path)
-    return model.transform(vectors).drop("features")
+def learn_centres(points: DataFrame, states: int) -> list[list[float]]:
+    """The centres of up to ``states`` clusters; fewer if there are not that many distinct points."""
+    point = F.array(*COORDINATES)
+    corners = (F.array(*map(extreme, COORDINATES)) for extreme in (F.min, F.max))
+    lowest, highest = points.agg(*corners).first()
+    if lowest == highest:
+        return [] if None in lowest else [lowest]
+    learner = KMeans(k=states, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
+    model = learner.fit(points.select(array_to_vector(point).alias("features")))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
+    """One row per centre, with its ``cluster_id`` and coordinates."""
+    listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_id", "centre")
+    coordinates = (F.col("centre")[axis].alias(name) for axis, name in enumerate(COORDINATES))
+    return spark.range(0, 1, numPartitions=1).select(listed).select("cluster_id", *coordinates)
+
+
+def assign_states(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the position of each point's nearest centre as ``cluster_id``."""
+
+    def squared_distance(centre: list[float]) -> Column:
+        offsets = (F.col(name) - value for name, value in zip(COORDINATES, centre, strict=True))
+        return sum(offset * offset for offset in offsets)
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.withColumn("cluster_id", nearest.cast("int"))

@@ -13,7 +13,7 @@ from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bound
 from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
 from slicemeter.operators.strategies import CONTENT_TYPE, Strategy, skip, zero_fill
-from slicemeter.schemas import SERIES
+from slicemeter.schemas import PROCESSOR, SERIES
 
 # Longer runs are cut into pieces of this many windows, so years of silence need no large array.
 WINDOWS_PER_PIECE = 4096
@@ -77,7 +77,7 @@ def expand_runs(
 
     has_data = (F.col("window_end") == F.col("run_start")) & (F.col("sample_count") > 0)
     empty = F.struct(
-        tag_map(keys).alias("tags"),
+        tag_map([key for key in keys if key != PROCESSOR]).alias("tags"),
         *window_bounds(grid.size),
         F.map_keys("metrics").alias("metric_names"),
     )

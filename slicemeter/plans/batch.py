@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
@@ -29,10 +29,9 @@ class StoredWindows:
 
 def store_record_windows(rows: DataFrame, grid: WindowGrid, path: str) -> StoredWindows:
     """Turn unvalidated records into a table of nested windows. Running again replaces it."""
-    intake = Observation()
-    counted = rows.observe(intake, F.count_if(~is_valid_record()).alias("dropped"))
-    windows = save_table(aggregate_windows(valid_records(counted), grid).drop("last_ts"), path)
-    dropped = intake.get["dropped"]
+    windows = save_table(aggregate_windows(valid_records(rows), grid).drop("last_ts"), path)
+    # This reads three narrow columns. An observed metric would count retried stages twice.
+    dropped = rows.where(~is_valid_record()).count()
     logger.info("dropped %d records without a required tag or a valid time", dropped)
     return StoredWindows(windows, dropped)
 

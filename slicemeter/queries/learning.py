@@ -29,7 +29,9 @@ def _split_at_midnight(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cluster_link_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five typical states of links, and assign each link window to one."""
     points = materialize(link_states.link_points(read_records(spark, data_dir), MINUTES), "points")
-    return link_states.cluster_points(points, LINK_STATES, work_folder(spark, "link-states"))
+    centres = link_states.learn_centres(points, LINK_STATES)
+    save_table(link_states.centre_table(spark, centres), work_folder(spark, "link-states"))
+    return link_states.assign_states(points, centres)
 
 
 def forecast_next_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ SLICE = ("snssai_sst", "snssai_sd", "dnn")
 SERIES = (*SLICE, "event")
 REQUIRED_TAGS = ("snssai_sst", "dnn")
 
+# The column that tells processors apart while they share a plan. It is a key, but no tag.
+PROCESSOR = "processor"
+
 # The statistics of one metric: as members of a window's map, and as flat columns.
 STAT_MEMBERS = ("mean", "min", "max", "std", "count")
 STAT_COLUMNS = tuple(f"metric_{member}" for member in STAT_MEMBERS)

@@ -47,9 +47,7 @@ class StoredTable:
         reader = self.spark.readStream.schema(self.schema)
         cuts = sorted({*stops, *self._size_cuts()})
         if not cuts:
-            # The file source wants a folder or a pattern, and this pattern fits a single file too.
-            parent, slash, name = self.path.rstrip("/").rpartition("/")
-            yield self._spread(reader.parquet(f"{parent}{slash}{{{name}}}"))
+            yield self._spread(reader.parquet(self._stream_path()))
             return
 
         folder = work_folder(self.spark, "feed")
@@ -66,6 +64,11 @@ class StoredTable:
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def _stream_path(self) -> str:
+        """The file source wants a folder or a pattern, so a single file is named by a pattern."""
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}{{{name}}}" if folders.is_file(self.spark, self.path) else self.path
+
     def _bytes_per_core(self) -> float:
         cores = self.spark.sparkContext.defaultParallelism
         return folders.total_bytes(self.spark, self.path) / cores

@@ -75,7 +75,7 @@ class WindowService:
         clocked = on_arrival_clock(with_wall_clock(messages) if wall_clock else messages, disorder)
         windows = runner("windows").for_each_batch(self._closing(clocked), self._publish_batch)
         try:
-            rejects = runner("rejects").append_to(parse_rejects(messages), f"{self._folder}/rejects")
+            rejects = runner("rejects").for_each_batch(parse_rejects(messages), self._log_rejects)
         except BaseException:
             windows.stop()
             raise
@@ -103,7 +103,7 @@ class WindowService:
         if folders.exists(history.sparkSession, f"{handover}/records"):
             return
         with cached(judge_elements(history)) as elements:
-            write_once(rejected_of(elements), f"{self._folder}/backlog_rejects")
+            self._log_rejects(rejected_of(elements), BACKLOG)
             records = accepted_of(elements)
             windows = closed_windows(records, fleet, now, count_late=True)
             self._publish(with_filled_windows(windows, fleet, now), BACKLOG)
@@ -128,6 +128,9 @@ class WindowService:
         known = spark.read.parquet(f"{handover}/series") if has_known else None
         return with_silent_runs(flat, fleet, known)
 
+    def _log_rejects(self, rejects: DataFrame, delivery: str) -> None:
+        append_delivery(rejects, f"{self._folder}/rejects", delivery)
+
     def _publish_batch(self, flat: DataFrame, delivery: str) -> None:
         fleet = self._fleet
         if fleet.fills:
