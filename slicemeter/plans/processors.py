@@ -11,8 +11,8 @@ from slicemeter.functions.grid import seconds
 from slicemeter.operators.records import latest_arrival, valid_records
 from slicemeter.operators.strategies import NAMED_STRATEGIES
 from slicemeter.plans.publish import closed_windows, with_filled_windows
-from slicemeter.schemas import WINDOWS
-from slicemeter.sources.store import save_table
+from slicemeter.schemas import PROCESSOR, WINDOWS
+from slicemeter.sources.store import no_rows, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,6 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
     Each valid processor's windows go to its own ``processor_id`` folder of the table at ``path``.
     A refused one writes nothing; its report has the reason as ``status``, and no counts.
     """
-    spark = rows.sparkSession
     configs: dict[int, ProcessorConfig] = {}
     refused: dict[str, list[int]] = {}
     for row in settings.toLocalIterator():
@@ -53,7 +52,7 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
             refused.setdefault(error.status, []).append(row.processor_id)
 
     now = latest_arrival(rows)
-    windows = spark.createDataFrame([], f"{WINDOWS}, processor_id bigint").limit(0)
+    windows = no_rows(rows.sparkSession, f"{WINDOWS}, processor_id bigint")
     for group in batched(configs.items(), PROCESSORS_PER_PASS):
         windows = windows.unionByName(_published_by(dict(group), valid_records(rows), now))
 
@@ -80,5 +79,5 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
 def _published_by(configs: dict[int, ProcessorConfig], records: DataFrame, now: int) -> DataFrame:
     fleet = Fleet(list(configs.values()))
     windows = with_filled_windows(closed_windows(records, fleet, now, count_late=False), fleet, now)
-    processor_id = F.array(*map(seconds, configs))[F.col("processor")]
-    return windows.withColumn("processor_id", processor_id).drop("processor")
+    processor_id = F.array(*map(seconds, configs))[F.col(PROCESSOR)]
+    return windows.withColumn("processor_id", processor_id).drop(PROCESSOR)

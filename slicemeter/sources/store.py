@@ -18,6 +18,11 @@ from slicemeter.sources import folders
 Schema = StructType | str
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_once(
     rows: DataFrame, folder: str, *, file_format: str = "parquet", split_by: Sequence[str] = ()
 ) -> None:
@@ -41,8 +46,7 @@ def read_deliveries(
     spark: SparkSession, path: str, schema: str, *, file_format: str = "parquet"
 ) -> DataFrame:
     """All rows of an append-only output, each with its ``delivery``; none before the first."""
-    paths = [path] if folders.children(spark, path) else []
-    return _read(spark, paths, f"{schema}, delivery string", file_format)
+    return _read_folder(spark, path, f"{schema}, delivery string", file_format)
 
 
 def save_table(
@@ -51,7 +55,7 @@ def save_table(
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
     version = _next_version(rows.sparkSession, path)
     write_once(rows, f"{path}/{version}", file_format=file_format, split_by=split_by)
-    stored = _read(rows.sparkSession, [f"{path}/{version}"], rows.schema, file_format)
+    stored = _read_folder(rows.sparkSession, f"{path}/{version}", rows.schema, file_format)
     return stored.select(*rows.columns) if split_by else stored
 
 
@@ -62,7 +66,7 @@ def load_table(
     versions = folders.children(spark, path)
     if not versions:
         raise FileNotFoundError(f"no table has been saved at {path}")
-    return _read(spark, [f"{path}/{versions[-1]}"], schema, file_format)
+    return _read_folder(spark, f"{path}/{versions[-1]}", schema, file_format)
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,9 @@ class PartitionedTable:
                     newest.setdefault(name, f"{self.path}/{version}/{name}")
             if newest.keys() == wanted:
                 break
-        return _read(self.spark, list(newest.values()), self.schema, "parquet")
+        if not newest:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*newest.values())
 
     def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> None:
         """Make ``rows`` the new content of each partition in which any of them lies."""
@@ -105,5 +111,7 @@ def _next_version(spark: SparkSession, path: str) -> str:
     return f"v{latest + 1:010d}"
 
 
-def _read(spark: SparkSession, paths: list[str], schema: Schema, file_format: str) -> DataFrame:
-    return spark.read.format(file_format).schema(schema).load(paths)
+def _read_folder(spark: SparkSession, folder: str, schema: Schema, file_format: str) -> DataFrame:
+    if not folders.children(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.format(file_format).schema(schema).load(folder)
