@@ -1,7 +1,8 @@
 """When series report, fall silent, expire and come back.
 
-Records are reduced to one row per series and tick before anything is ordered. A positive time to
-live always reaches the end of a record's own window, so lives never split inside one.
+Records are reduced to one row per series and tick before anything is ordered, so the busiest
+series is no longer than the time it covers. A time to live must be positive. It then reaches the
+end of a record's own window, so lives never split inside one.
 """
 
 from collections.abc import Sequence

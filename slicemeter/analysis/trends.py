@@ -1,7 +1,7 @@
 """How the window means of a series develop over time.
 
-All functions take the rows of ``metric_stats``. What they order is one row per window, so its
-length depends on the time covered and not on how many records a series sends.
+All functions take the rows of ``metric_stats``: one per series, window and metric, however many
+records a series sends.
 """
 
 import math
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import seconds
 from slicemeter.functions.hints import hash_first
+from slicemeter.operators.ordering import Timeline
 from slicemeter.schemas import SERIES
 
 # Means that lie this close together count as constant.
@@ -25,14 +26,17 @@ _DECADES_OF_A_DOUBLE = 324
 
 def interpolate_gaps(stats: DataFrame, step: int, longest_gap: int) -> DataFrame:
     """Carried and linear estimates for the windows between means up to ``longest_gap`` apart."""
-    track = Window.partitionBy(*_TRACK).orderBy("known_end")
+    track = Timeline(_TRACK, ahead=longest_gap)
     start, mean = F.col("known_end"), F.col("metric_mean")
+    following = {"next_end": "window_end", "next_mean": "metric_mean"}
     width = F.col("next_end") - start
     between = F.sequence(start + step, F.col("next_end") - step, seconds(step))
     linear = mean + (F.col("next_mean") - mean) * (F.col("window_end") - start) / width
     return (
-        stats.withColumnRenamed("window_end", "known_end")
-        .withColumns({"next_end": F.lead(start).over(track), "next_mean": F.lead(mean).over(track)})
+        track.split(stats)
+        .withColumns({name: F.lead(value).over(track.order) for name, value in following.items()})
+        .transform(track.trim)
+        .withColumnRenamed("window_end", "known_end")
         .where((width > step) & (width <= longest_gap))
         .withColumn("window_end", F.explode(between))
         .select(
@@ -59,19 +63,23 @@ def smooth_means(stats: DataFrame, step: int, retention: float) -> DataFrame:
         return F.pow(retention, age / step)
 
     end, offset = F.col("window_end"), F.pmod("window_end", block_length)
-    track = Window.partitionBy(*_TRACK)
-    kept = F.coalesce(faded(end - F.lag(end).over(track.orderBy("block", end))), F.lit(0.0))
-    within = F.sum("term").over(Window.partitionBy(*_TRACK, "block").orderBy(end))
+    track = Timeline(_TRACK, back=(blocks_felt + 1) * block_steps * step)
+    gap = end - F.lag(end).over(track.order.orderBy("block", end))
+    kept = F.coalesce(faded(gap), F.lit(0.0))
+    within = F.sum("term").over(Window.partitionBy(*_TRACK, "stretch", "block").orderBy(end))
+    by_block = track.order.orderBy("block")
     earlier = sum(
-        F.coalesce(F.sum("term").over(track.orderBy("block").rangeBetween(-n, -n)), F.lit(0.0))
+        F.coalesce(F.sum("term").over(by_block.rangeBetween(-n, -n)), F.lit(0.0))
         * faded(offset + (n - 1) * block_length)
         for n in range(1, blocks_felt + 1)
     )
     return (
-        stats.withColumn("block", F.call_function("div", end, block_length))
+        track.split(stats)
+        .withColumn("block", F.call_function("div", end, block_length))
         .withColumn("term", (1 - kept) * F.col("metric_mean") * faded(block_length - offset))
         .withColumn("smoothed_mean", within / faded(block_length - offset) + earlier)
-        .drop("block", "term")
+        .transform(track.trim)
+        .select(*stats.columns, "smoothed_mean")
     )
 
 
@@ -80,22 +88,20 @@ def score_deviations(stats: DataFrame, lookback: int, min_windows: int) -> DataF
 
     Windows whose baseline is shorter than ``min_windows``, or constant, get no score.
     """
-    mean = F.col("metric_mean")
-    baseline = Window.partitionBy(*_TRACK).orderBy("window_end").rangeBetween(-lookback, -1)
+    track, mean = Timeline(_TRACK, back=lookback), F.col("metric_mean")
+    before = track.order.rangeBetween(-lookback, -1)
+    baseline = {
+        "baseline_windows": F.count(mean).over(before),
+        "baseline_mean": F.avg(mean).over(before),
+        "baseline_std": F.stddev_samp(mean).over(before),
+    }
+    score = F.try_divide(mean - F.col("baseline_mean"), "baseline_std")
     return (
-        stats.select(
-            *SERIES,
-            "window_end",
-            "metric",
-            mean,
-            F.count(mean).over(baseline).alias("baseline_windows"),
-            F.avg(mean).over(baseline).alias("baseline_mean"),
-            F.stddev_samp(mean).over(baseline).alias("baseline_std"),
-            (F.max(mean).over(baseline) - F.min(mean).over(baseline)).alias("span"),
-        )
+        track.split(stats)
+        .withColumns(baseline | {"span": F.max(mean).over(before) - F.min(mean).over(before)})
+        .transform(track.trim)
         .where((F.col("baseline_windows") >= min_windows) & (F.col("span") > FLAT_SPAN))
-        .withColumn("score", F.try_divide(mean - F.col("baseline_mean"), "baseline_std"))
-        .drop("span")
+        .select(*SERIES, "window_end", "metric", mean, *baseline, score.alias("score"))
     )
 
 

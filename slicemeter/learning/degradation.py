@@ -2,10 +2,11 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
+from slicemeter.operators.ordering import Timeline
 from slicemeter.operators.records import default_optional_tags
 from slicemeter.operators.windows import window_means
 from slicemeter.schemas import SERIES
@@ -25,7 +26,8 @@ def window_features(records: DataFrame, grid: WindowGrid) -> DataFrame:
     Every link metric gives three: whether it was reported, its level on a log scale, and how far
     that lies from the same series' level in the hour before.
     """
-    before = Window.partitionBy(*SERIES).orderBy("window_end").rangeBetween(-_BASELINE_SECONDS, -1)
+    timeline = Timeline(SERIES, back=_BASELINE_SECONDS)
+    before = timeline.order.rangeBetween(-_BASELINE_SECONDS, -1)
     levels = {name: F.signum(name) * F.log1p(F.abs(name)) for name in LINK_METRICS}
     inputs = []
     for level in map(F.col, LINK_METRICS):
@@ -33,8 +35,10 @@ def window_features(records: DataFrame, grid: WindowGrid) -> DataFrame:
     return (
         window_means(records, grid, LINK_METRICS)
         .withColumns(levels)
+        .transform(timeline.split)
         .withColumn("inputs", F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs)))
-        .drop(*LINK_METRICS)
+        .transform(timeline.trim)
+        .select(*SERIES, "window_end", "sample_count", "inputs")
     )
 
 

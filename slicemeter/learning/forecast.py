@@ -6,11 +6,12 @@ and the last hour's level lie from it. Having learned nothing, it predicts no ch
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
 from slicemeter.functions.statistics import is_finite
+from slicemeter.operators.ordering import Timeline
 from slicemeter.operators.records import reading
 from slicemeter.operators.windows import window_means
 from slicemeter.schemas import SERIES
@@ -23,23 +24,22 @@ _LEVEL_SECONDS = 3600
 
 def forecast_cases(records: DataFrame, grid: WindowGrid, metric: str) -> DataFrame:
     """The windows with readings of ``metric`` that directly follow ``LAGS`` more of them."""
-    timeline = Window.partitionBy(*SERIES).orderBy("window_end")
-    previous, *older = (F.lag("actual_mean", lag).over(timeline) for lag in range(1, LAGS + 1))
-    level = F.avg("actual_mean").over(timeline.rangeBetween(-_LEVEL_SECONDS, -1))
-    unbroken = F.lag("window_end", LAGS).over(timeline) == F.col("window_end") - LAGS * grid.slide
+    timeline = Timeline(SERIES, back=max(_LEVEL_SECONDS, LAGS * grid.slide))
+    order = timeline.order
+    previous, *older = (F.lag("actual_mean", lag).over(order) for lag in range(1, LAGS + 1))
+    level = F.avg("actual_mean").over(order.rangeBetween(-timeline.back, -1))
+    inputs = {
+        "previous_mean": previous,
+        "offsets": F.array(*(mean - previous for mean in (*older, level))),
+    }
     return (
         window_means(records.where(reading(metric).isNotNull()), grid, [metric])
         .withColumnRenamed(metric, "actual_mean")
-        .select(
-            *SERIES,
-            "window_end",
-            "actual_mean",
-            previous.alias("previous_mean"),
-            F.array(*(mean - previous for mean in (*older, level))).alias("offsets"),
-            unbroken.alias("unbroken"),
-        )
-        .where("unbroken")
-        .drop("unbroken")
+        .transform(timeline.split)
+        .withColumns(inputs | {"oldest_end": F.lag("window_end", LAGS).over(order)})
+        .transform(timeline.trim)
+        .where(F.col("oldest_end") == F.col("window_end") - LAGS * grid.slide)
+        .select(*SERIES, "window_end", "actual_mean", *inputs)
     )
 
 

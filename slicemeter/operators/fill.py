@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bounds
 from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
+from slicemeter.operators.ordering import Timeline
 from slicemeter.operators.strategies import CONTENT_TYPE, Strategy, skip, zero_fill
 from slicemeter.schemas import PROCESSOR, SERIES
 
@@ -32,21 +33,34 @@ def fill_empty_windows(
 
     A series is filled from its first window on, through the end ``until`` at most. With a ``ttl``,
     filling stops after the first end at or after its latest record's time plus the TTL, and
-    resumes when it reports again. A series is ordered by its windows, never by its records, so
-    the busiest series is no larger here than any other.
+    resumes when it reports again.
     """
     if strategy is skip:
         return windows.drop("last_ts")
-    timeline = Window.partitionBy(*keys).orderBy("window_end")
     last_empty = F.least(
-        F.lead("window_end").over(timeline) - grid.slide,
+        F.col("next_end") - grid.slide,
         grid.expiry_tick(F.col("last_ts"), ttl),
         seconds(until),
     )
-    runs = windows.withColumn("run_end", F.greatest("window_end", last_empty))
+    linked = _with_next_end(windows, keys, reach=None if ttl is None else ttl + grid.slide)
+    runs = linked.withColumn("run_end", F.greatest("window_end", last_empty))
     return expand_runs(runs, grid, strategy, keys, rebalance=_may_run_long(grid, until, ttl))
 
 
+def _with_next_end(windows: DataFrame, keys: Sequence[str], reach: Seconds | None) -> DataFrame:
+    """Add the end of each series' next window, which may be null if it is beyond ``reach``.
+
+    Without a fixed reach a series is ordered as a whole. It then has at most one row per slide of
+    the period, however many records it sent.
+    """
+    if not isinstance(reach, int):
+        whole = Window.partitionBy(*keys).orderBy("window_end")
+        return windows.withColumn("next_end", F.lead("window_end").over(whole))
+    timeline = Timeline(keys, ahead=max(reach, 0))
+    next_end = F.lead("window_end").over(timeline.order)
+    return timeline.trim(timeline.split(windows).withColumn("next_end", next_end))
+
+
 def _may_run_long(grid: WindowGrid, until: Seconds, ttl: Seconds | None) -> bool:
     reach = (until - grid.origin if ttl is None else ttl) / grid.slide
     return isinstance(reach, Column) or reach > WINDOWS_PER_PIECE

@@ -1,10 +1,50 @@
-"""Running values over groups that may be too large to sort in one task."""
+"""Ordered work on groups that may be too large to sort in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slicemeter.functions.grid import WindowGrid, seconds
+
+# A stretch is this many times as long as its margins, so about 3% of the rows are copied.
+_MARGINS_PER_STRETCH = 32
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The windows of each key in order, for work that looks a limited time ``back`` or ``ahead``.
+
+    ``split`` cuts each key's history into stretches, with copies of the rows that lie within reach
+    of either edge. Window functions over ``order`` then see all they need, while no task holds
+    more than one stretch of a key at a time. ``trim`` removes the copies again.
+    """
+
+    keys: Sequence[str]
+    back: int = 0
+    ahead: int = 0
+
+    @property
+    def order(self) -> WindowSpec:
+        """The rows of one stretch, by ``window_end``."""
+        return Window.partitionBy(*self.keys, "stretch").orderBy("window_end")
+
+    def split(self, windows: DataFrame) -> DataFrame:
+        """Each row once for every ``stretch`` that needs it."""
+        end, stretches = F.col("window_end"), self._stretches
+        first, last = stretches.floor(end - self.ahead), stretches.floor(end + self.back)
+        needed_by = F.sequence(first, last, seconds(stretches.size))
+        return windows.withColumn("stretch", F.explode(needed_by))
+
+    def trim(self, windows: DataFrame) -> DataFrame:
+        """Each row once, from the stretch that it lies in."""
+        return windows.where(self._stretches.floor(F.col("window_end")) == F.col("stretch"))
+
+    @property
+    def _stretches(self) -> WindowGrid:
+        return WindowGrid(max(self.back + self.ahead, 1) * _MARGINS_PER_STRETCH)
+
 
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, block_bits: int

@@ -54,7 +54,7 @@ class WindowTable:
     def _merge(
         self, windows: DataFrame, delivery: str, combine: Callable[[Column, Column], Column]
     ) -> None:
-        if self._table.has_applied(delivery):
+        if delivery in self._table.deliveries():
             return
         period = WindowGrid(self.period).floor(F.least("window_end", F.lit(_END_OF_CALENDAR)))
         stored, new = F.col("stored"), F.col("new")

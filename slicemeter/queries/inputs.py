@@ -38,10 +38,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+def stored_table(
+    spark: SparkSession, data_dir: str, name: str, *, costly_rows: bool = False
+) -> StoredTable:
     """A table with its declared schema, to be read whole or as a stream."""
-    path = table_path(data_dir, name)
-    return StoredTable(spark, path, _SCHEMAS[name], costly_rows=name == "ingest_messages")
+    costly_rows = costly_rows or name == "ingest_messages"
+    return StoredTable(spark, table_path(data_dir, name), _SCHEMAS[name], costly_rows)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,14 @@ from slicemeter.operators.windows import (
 )
 from slicemeter.plans.batch import store_record_windows
 from slicemeter.plans.processors import run_processors
-from slicemeter.queries.inputs import DAYS, MINUTES, read_records, read_table, table_path
+from slicemeter.queries.inputs import (
+    DAYS,
+    MINUTES,
+    read_records,
+    read_table,
+    stored_table,
+    table_path,
+)
 from slicemeter.session import materialize, work_folder
 from slicemeter.sources.store import save_table
 
@@ -81,7 +88,7 @@ def windows_at_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_configured_processors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each valid row of the settings table, refuse the others, and report on all."""
     return run_processors(
-        read_table(spark, data_dir, "measurements"),
+        stored_table(spark, data_dir, "measurements", costly_rows=True).read(),
         read_table(spark, data_dir, "processor_settings"),
         work_folder(spark, "processors"),
     )

@@ -41,6 +41,12 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this run."""
+    file_system, target = _resolve(spark, own_folder)
+    file_system.delete(target, True)
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give a folder a name that is still free."""
     file_system, target = _resolve(spark, destination)

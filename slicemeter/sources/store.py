@@ -1,14 +1,14 @@
 """Outputs that survive retries, stops and repeated runs.
 
 Every write goes to a hidden folder and becomes visible by one rename, so readers see all of it or
-none. Nothing is overwritten or deleted: a table is a folder of numbered versions, and readers take
-the newest. Like Spark's own checkpoints, this needs an atomic rename and one writer per output.
+none. Nothing is overwritten: a table is a folder of numbered versions, and readers take the newest.
+Like Spark's own checkpoints, this needs an atomic rename and one writer per output.
 """
 
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,16 +23,10 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_once(
-    rows: DataFrame, folder: str, *, file_format: str = "parquet", split_by: Sequence[str] = ()
-) -> None:
+def write_once(rows: DataFrame, folder: str, *, file_format: str = "parquet") -> None:
     """Write ``rows`` as a new folder, or do nothing if an earlier attempt completed it."""
-    spark = rows.sparkSession
-    if folders.exists(spark, folder):
-        return
-    pending = f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
-    rows.write.format(file_format).partitionBy(*split_by).save(pending)
-    folders.rename(spark, pending, folder)
+    if not folders.exists(rows.sparkSession, folder):
+        _write_new(rows, folder, file_format, split_by=())
 
 
 def append_delivery(
@@ -53,9 +47,9 @@ def save_table(
     rows: DataFrame, path: str, *, file_format: str = "parquet", split_by: Sequence[str] = ()
 ) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
-    version = _next_version(rows.sparkSession, path)
-    write_once(rows, f"{path}/{version}", file_format=file_format, split_by=split_by)
-    stored = _read_folder(rows.sparkSession, f"{path}/{version}", rows.schema, file_format)
+    folder = f"{path}/{_next_version(rows.sparkSession, path)}"
+    _write_new(rows, folder, file_format, split_by)
+    stored = _read_folder(rows.sparkSession, folder, rows.schema, file_format)
     return stored.select(*rows.columns) if split_by else stored
 
 
@@ -80,10 +74,9 @@ class PartitionedTable:
     path: str
     schema: Schema
 
-    def has_applied(self, delivery: str) -> bool:
-        """Whether a delivery of this name is already part of the table."""
-        applied = (name.partition("-")[2] for name in folders.children(self.spark, self.path))
-        return quote(delivery, safe="") in applied
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that are part of the table, oldest first."""
+        return [unquote(name.partition("-")[2]) for name in folders.children(self.spark, self.path)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest rows of the named partitions, or of all."""
@@ -99,10 +92,17 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*newest.values())
 
-    def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> None:
-        """Make ``rows`` the new content of each partition in which any of them lies."""
-        version = f"{_next_version(self.spark, self.path)}-{quote(delivery, safe='')}"
-        write_once(rows.withColumn("part", partition), f"{self.path}/{version}", split_by=["part"])
+    def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> str:
+        """Make ``rows`` the content of each partition that any of them lies in; give the folder."""
+        folder = f"{self.path}/{_next_version(self.spark, self.path)}-{quote(delivery, safe='')}"
+        _write_new(rows.withColumn("part", partition), folder, "parquet", ["part"])
+        return folder
+
+
+def _write_new(rows: DataFrame, folder: str, file_format: str, split_by: Sequence[str]) -> None:
+    pending = f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    rows.write.format(file_format).partitionBy(*split_by).save(pending)
+    folders.rename(rows.sparkSession, pending, folder)
 
 
 def _next_version(spark: SparkSession, path: str) -> str:

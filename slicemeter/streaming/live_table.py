@@ -1,7 +1,7 @@
 """Tables that show rows while they are still changing, for dashboards that cannot wait."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,16 @@ from slicemeter.functions.statistics import finite_metrics, stats_of
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.windows import metric_map
 from slicemeter.schemas import SERIES, WINDOWS
+from slicemeter.sources import folders
 from slicemeter.sources.store import PartitionedTable
 from slicemeter.streaming.clock import clocked_records, open_windows
 from slicemeter.streaming.runner import StreamRunner
 
 _OPEN = "open"
 
+# Superseded copies of the open rows are kept for this many batches, for readers still using them.
+_COPIES_KEPT = 20
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -31,6 +35,7 @@ class LiveTable:
     path: str
     schema: str
     keys: Sequence[str]
+    _written_here: list[str] = field(default_factory=list, init=False, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version of every row, open or final."""
@@ -44,11 +49,12 @@ class LiveTable:
     ) -> None:
         """Insert new rows and ``combine`` changed ones, unless this delivery is in already.
 
-        Besides the schema's columns, ``changes`` has each row's ``deadline`` and the ``clock``:
-        the watermark that its latest input brings about, both in epoch seconds.
+        Deliveries come in the order of their names. Besides the schema's columns, ``changes`` has
+        each row's ``deadline`` and its ``clock``: the watermark that its latest input brings
+        about. Both are epoch seconds.
         """
         table = self._table(changes.sparkSession)
-        if table.has_applied(delivery):
+        if any(applied >= delivery for applied in table.deliveries()):
             return
         keys, open_rows = list(self.keys), table.read([_OPEN])
         # Spark accepts rows for one more batch after their deadline, so go by the stored clock.
@@ -63,7 +69,15 @@ class LiveTable:
             .select(*keys, "row.*")
         )
         partition = F.when(F.col("deadline") <= clock, f"final-{delivery}").otherwise(_OPEN)
-        table.replace_partitions(merged, partition, delivery)
+        self._written_here.append(table.replace_partitions(merged, partition, delivery))
+        if len(self._written_here) > _COPIES_KEPT:
+            self._discard_oldest_copy(changes.sparkSession)
+
+    def _discard_oldest_copy(self, spark: SparkSession) -> None:
+        """Only what this object wrote is ever removed; copies from earlier runs are left alone."""
+        version, open_part = self._written_here.pop(0), f"part={_OPEN}"
+        has_final_rows = folders.children(spark, version) != [open_part]
+        folders.discard(spark, f"{version}/{open_part}" if has_final_rows else version)
 
     def _table(self, spark: SparkSession) -> PartitionedTable:
         return PartitionedTable(spark, self.path, f"{self.schema}, deadline bigint, clock bigint")
@@ -99,6 +113,7 @@ def upsert_windows(
             *stats_of(F.col("entry.value")),
         )
     )
+    table = live_window_table(path)
 
     def upsert(flat: DataFrame, delivery: str) -> None:
         windows = flat.groupBy(*SERIES, *window_bounds(grid.size)).agg(
@@ -107,7 +122,7 @@ def upsert_windows(
             F.max("clock").alias("clock"),
         )
         changes = windows.withColumn("deadline", F.col("window_end") + lateness)
-        live_window_table(path).upsert(changes, delivery, _with_unchanged_metrics)
+        table.upsert(changes, delivery, _with_unchanged_metrics)
 
     return runner.for_each_batch(changed, upsert, mode="update")
 

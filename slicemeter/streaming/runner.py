@@ -1,13 +1,12 @@
 """Starting streaming queries with a checkpoint, and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slicemeter.session import cached
+from slicemeter.session import cached, defaults
 
 # Gets the rows of a micro-batch and a name for it that stays the same when it is retried.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -52,31 +51,22 @@ class StreamRunner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval} seconds")
-        with _stream_defaults(stream.sparkSession):
+        with defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts, where the session has none of its own.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that a query copies when it starts.
 
     State is kept off the heap, without the extra read per write that counting its rows takes. It
     gets as many partitions as there are cores, because Spark cannot coalesce them later.
     """
-    defaults = {
+    return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

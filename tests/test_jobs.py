@@ -1,6 +1,7 @@
 """The ready-made jobs, compared with independent SQL over the same tables."""
 
 import json
+import random
 import re
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from slicemeter.queries import (
 )
 from slicemeter.schemas import STAT_MEMBERS
 from slicemeter.sources.tables import DELIVERY_BYTES_PER_CORE, StoredTable
+from tests.builders import record, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -116,6 +118,27 @@ def test_job_on_odd_tables_with_streams_restarted_midway(spark, odd_dir, job, mo
     assert_same_rows(job(spark, odd_dir).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def long_history_dir(tmp_path_factory):
+    """One series that reports on and off for about a year."""
+    draw, ts, rows = random.Random(9), 0, []
+    for _ in range(4000):
+        ts += draw.choice([*[45] * 60, *[300] * 8, 359, 600, 660, 1800, 500_000])
+        rows.append(record(ts, {"x": draw.uniform(0, 9)}))
+    folder = tmp_path_factory.mktemp("long-history")
+    write_table(folder, "measurements", rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [silence.zero_fill_with_ttl, silence.interpolate_empty_windows, analysis.window_deviation_scores],
+)
+def test_job_on_a_history_of_many_stretches(spark, long_history_dir, job):
+    expected = run_sql(long_history_dir, STATEMENTS[job])
+    assert_same_rows(job(spark, long_history_dir).toArrow(), expected)
+
+
 def test_hashed_fields_have_digests_exactly_where_the_rules_say(spark, odd_dir):
     fields = policy.policy_hash_fields(spark, odd_dir).toArrow()
     assert_same_rows(fields.drop_columns("metric_digest"), run_sql(odd_dir, policy_sql.HASHED_TAGS))

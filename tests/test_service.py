@@ -3,11 +3,13 @@
 import random
 import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slicemeter import DocumentFolder, FolderTopic, ProcessorConfig, RulePolicy, WindowService
+from slicemeter.policy.remote import RemotePolicy, RuleExportClient
 from slicemeter.schemas import REJECTS
 from slicemeter.sources.store import read_deliveries
 from tests.brute_force import by_series_and_end, expected_windows
@@ -118,8 +120,10 @@ def test_nothing_is_published_until_the_rules_can_be_read(spark, tmp_path):
     assert tuples(blocked, "dnn", "reason") == [("lab", "denied by rule 1")]
 
 
-def test_changed_rules_take_effect_without_a_restart(spark, tmp_path):
-    policy = RulePolicy(write_table(tmp_path, "policy_rules", []))
+@pytest.mark.parametrize("remote", [False, True])
+def test_changed_rules_take_effect_without_a_restart(spark, tmp_path, remote):
+    rules = write_table(tmp_path, "policy_rules", [])
+    policy = RemotePolicy(partial(RuleExportClient, rules)) if remote else RulePolicy(rules)
     deployment = Deployment(spark, tmp_path, replace(CONFIG, policy=policy))
     stream = deployment.inbox.add(message(wire(3), 3), message(wire(16), 16))
     running = deployment.service().start(stream, interval=0)

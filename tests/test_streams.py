@@ -72,18 +72,31 @@ def test_open_windows_are_current_after_each_batch(spark, inbox, runner, path):
     assert run(record(32), record(4, arrived=33)) == [first, (2, {})]
 
 
-def test_a_live_table_ignores_a_repeated_batch_and_stops_rewriting_final_rows(spark, tmp_path):
-    table = LiveTable(str(tmp_path), "key int, total int", ["key"])
+def upsert(spark, table, delivery, *rows):
+    schema = f"{table.schema}, deadline bigint, clock bigint"
+    table.upsert(spark.createDataFrame(rows, schema), delivery)
 
-    def upsert(delivery, *rows):
-        table.upsert(spark.createDataFrame(rows, f"{table.schema}, deadline bigint, clock bigint"), delivery)
 
-    upsert("one", (1, 5, 10, 9), (2, 1, 20, 12))
-    upsert("two", (2, 2, 20, 13))
-    upsert("three", (2, 3, 20, 14))
-    upsert("three", (2, 99, 20, 14))
+def test_a_live_table_ignores_a_repeated_batch_and_stops_rewriting_final_rows(spark, tmp_path):
+    table = LiveTable(str(tmp_path), "key int, total int", ["key"])
+    upsert(spark, table, "a", (1, 5, 10, 9), (2, 1, 20, 12))
+    upsert(spark, table, "b", (2, 2, 20, 13))
+    upsert(spark, table, "c", (2, 3, 20, 14))
+    for repeated in "cb":
+        upsert(spark, table, repeated, (2, 99, 20, 14))
     assert tuples(table.read(spark), "key", "total") == [(1, 5), (2, 3)]
-    assert [folder.name for folder in tmp_path.glob("v*-three/part=*")] == ["part=open"]
+    assert [folder.name for folder in tmp_path.glob("v*-c/part=*")] == ["part=open"]
+
+
+def test_a_live_table_discards_only_its_own_superseded_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slicemeter.streaming.live_table._COPIES_KEPT", 1)
+    earlier_run, table = (LiveTable(str(tmp_path), "key int, total int", ["key"]) for _ in range(2))
+    upsert(spark, earlier_run, "a", (1, 5, 10, 9), (2, 1, 20, 12))
+    for total, delivery in enumerate("bcd"):
+        upsert(spark, table, delivery, (2, total, 20, 13))
+    assert tuples(table.read(spark), "key", "total") == [(1, 5), (2, 2)]
+    left = sorted((part.parent.name[-1], part.name) for part in tmp_path.glob("v*/part=*"))
+    assert left == [("a", "part=open"), ("b", "part=final-b"), ("d", "part=open")]
 
 
 def test_a_series_expires_at_its_tick_even_if_it_reports_at_that_instant(spark, inbox, runner, path):
