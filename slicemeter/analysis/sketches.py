@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid, seconds
 from slicemeter.functions.hints import hash_first
-from slicemeter.functions.times import arrival_second
+from slicemeter.functions.times import arrival_hour, arrival_second
 from slicemeter.operators.records import readings
 from slicemeter.operators.windows import assign_windows
 from slicemeter.schemas import SERIES, SLICE
@@ -19,11 +19,6 @@ ALL_TIME = 0
 _HLL_BITS = 14
 
 
-def arrival_hour() -> Column:
-    """The start of the hour in which a row arrived, in epoch seconds."""
-    return WindowGrid(3600).floor(arrival_second()).alias("arrival_hour")
-
-
 def _quantiles(
     rows: DataFrame,
     keys: Sequence[str],

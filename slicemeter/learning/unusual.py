@@ -3,7 +3,8 @@
 A series' profile holds, per metric, the centre and spread of its window means and the *partner*
 metric that it follows most closely. A mean is judged both alone and against what its partner
 predicts, which catches two values that are each ordinary but never occur together. Each metric is
-judged separately, so a window can be scored whichever of them it happens to carry.
+judged separately, so a window can be scored whichever of them it happens to carry. A metric that
+moves steadily with time, as a counter does, is expected to go on doing so.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,17 +30,28 @@ MIN_WINDOWS = 20
 # A window is unusual if a metric lies more than this many deviations from what was expected.
 THRESHOLD = 5.0
 
+# Time must explain this share of a metric's variance for it to have a drift.
+_STEADY_DRIFT = 0.9
+
 # Spreads have a floor, in absolute terms and relative to the centre, so constants can be scored.
 _LEAST_SPREAD = 1e-9
 
 
 def learn_profiles(stats: DataFrame) -> DataFrame:
     """One row per series with its ``profile``, from the rows of ``metric_stats``."""
-    track, centre = [*SERIES, "metric"], F.avg("metric_mean")
-    spread = F.greatest(F.stddev_samp("metric_mean"), (1 + F.abs(centre)) * _LEAST_SPREAD)
+    track, mean, end = [*SERIES, "metric"], F.col("metric_mean"), F.col("window_end")
+    spread = F.greatest(F.stddev_samp(mean), (1 + F.abs(F.avg(mean))) * _LEAST_SPREAD)
+    slope = F.try_divide(F.covar_pop(mean, end), F.var_pop(end))
+    is_steady = slope * F.covar_pop(mean, end) > _STEADY_DRIFT * F.var_pop(mean)
     levels = (
         stats.groupBy(*track)
-        .agg(F.count("*").alias("windows"), centre.alias("centre"), spread.alias("spread"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.avg(mean).alias("centre"),
+            F.avg(end).alias("centre_time"),
+            F.when(is_steady, slope).otherwise(0.0).alias("drift"),
+            spread.alias("spread"),
+        )
         .where(F.col("windows") >= MIN_WINDOWS)
     )
 
@@ -54,11 +66,11 @@ def learn_profiles(stats: DataFrame) -> DataFrame:
         .groupBy(*track)
         .agg(F.max(F.struct(F.abs("link"), "partner", "link")).alias("best"))
     )
-    entry = F.struct("metric", F.struct("centre", "spread", "best.partner", "best.link"))
+    normal = F.struct("centre", "centre_time", "drift", "spread", "best.partner", "best.link")
     return (
         levels.join(partners, track, "left")
         .groupBy(*SERIES)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("metric", normal))).alias("profile"))
     )
 
 
@@ -67,7 +79,9 @@ def score_windows(windows: DataFrame, profiles: DataFrame) -> DataFrame:
     profile, metrics = F.col("profile"), F.col("metrics")
 
     def deviation(name: Column) -> Column:
-        return (metrics[name]["mean"] - profile[name]["centre"]) / profile[name]["spread"]
+        normal = profile[name]
+        drifted = normal["drift"] * (F.col("window_end") - normal["centre_time"])
+        return (metrics[name]["mean"] - normal["centre"] - drifted) / normal["spread"]
 
     def surprise(name: Column) -> Column:
         link = profile[name]["link"]

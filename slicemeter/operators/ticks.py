@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.config import DEFAULT_SIZE
 from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.hints import once
 from slicemeter.operators.ordering import with_earlier_max
 from slicemeter.operators.windows import pool_panes, summarize
 from slicemeter.schemas import SERIES
@@ -54,7 +55,7 @@ def aggregate_at_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
     placed = (
         records.withColumn("bucket", buckets.floor(ts))
         .join(cuts, "bucket", "left")
-        .withColumn("pane_start", F.greatest("bucket", latest_cut))
+        .withColumn("pane_start", once(F.greatest("bucket", latest_cut)))
     )
     panes = summarize(placed, [*SERIES, "pane_start"]).withColumns(
         {"first_end": pane_start + 1, "last_end": pane_start + widest}

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicemeter.analysis.sketches import arrival_hour
+from slicemeter.analysis.intake import account_for_elements, find_clock_faults
+from slicemeter.functions.times import arrival_hour
 from slicemeter.operators import decode
-from slicemeter.operators.records import reading_count, readings, retain_since
+from slicemeter.operators.records import latest_arrival, reading_count, readings, retain_since
 from slicemeter.plans.batch import quarantine_rejects
 from slicemeter.queries.inputs import (
     MIDNIGHT,
@@ -61,6 +62,17 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.catalog_metrics(read_table(spark, data_dir, "ingest_messages"))
 
 
+def record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every element of the input went in the one-minute service, hour by hour."""
+    messages = read_table(spark, data_dir, "ingest_messages")
+    return account_for_elements(messages, MINUTE_PROCESSOR, latest_arrival(messages))
+
+
+def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks put records in no window or the wrong one, by kind of fault."""
+    return find_clock_faults(read_table(spark, data_dir, "measurements"))
+
+
 def purge_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measurements that retention keeps, with all their columns, as a new table."""
     rows = spark.read.parquet(table_path(data_dir, "measurements"))

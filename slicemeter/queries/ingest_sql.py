@@ -1,6 +1,6 @@
 """DuckDB statements for the results of the ingest jobs."""
 
-from slicemeter.queries.shared_sql import DECODED, KEY
+from slicemeter.queries.shared_sql import ARRIVAL, DECODED, KEY, NOW
 
 MESSAGE_SHAPES = f"""
 WITH {DECODED}
@@ -38,6 +38,26 @@ SELECT event, metric, json_kind, json_kind IN ('number', 'boolean') AS aggregate
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM members GROUP BY ALL"""
 
+ELEMENT_FATES = f"""
+WITH {DECODED}
+SELECT arrival // 3600 * 3600 AS arrival_hour, fate, count(*) AS element_count
+FROM (SELECT message_id, reason AS fate FROM rejects
+      UNION ALL
+      SELECT message_id, CASE WHEN ts // 60 * 60 + 80 <= arrival THEN 'late'
+                              WHEN ts // 60 * 60 + 80 <= {NOW} THEN 'published' ELSE 'pending' END
+      FROM records)
+JOIN documents USING (message_id) GROUP BY ALL"""
+
+CLOCK_FAULTS = f"""
+SELECT device_id, count(*) AS record_count, count(*) FILTER (coalesce(ts, -1) < 0) AS missing_times,
+       count(*) FILTER (ts BETWEEN 0 AND 31535999) AS unset_times,
+       count(*) FILTER (in_millis) AS millisecond_times,
+       count(*) FILTER (ahead > 1 AND NOT in_millis) AS fast_times,
+       max(ahead) FILTER (ahead > 1 AND NOT in_millis) AS max_lead
+FROM (SELECT *, ts - {ARRIVAL} AS ahead, abs(ts / 1000 - {ARRIVAL}) < 31536000 AS in_millis
+      FROM measurements)
+GROUP BY ALL HAVING missing_times + unset_times + millisecond_times + fast_times > 0"""
+
 RETAINED_RECORDS = f"""
 SELECT record_id, {KEY}, ts FROM measurements WHERE coalesce(ts, 0) >= 1741561200"""
 

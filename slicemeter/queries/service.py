@@ -59,6 +59,19 @@ def _serve_under(spark: SparkSession, data_dir: str, policy: Policy) -> DataFram
     return _masked_rows(output.read(spark, masked=True))
 
 
+def _catch_up_and_serve(spark: SparkSession, data_dir: str, config: ProcessorConfig) -> DataFrame:
+    folder, topic = work_folder(spark, "service"), stored_table(spark, data_dir, "ingest_messages")
+    output = DocumentFolder(f"{folder}/windows")
+    service = WindowService([config], output, folder)
+    stored, is_history = topic.read(), F.col("arrived_at") < instant(GOING_LIVE)
+    service.catch_up(stored.where(is_history), min(GOING_LIVE, latest_arrival(stored)))
+    for messages in topic.deliveries():
+        service.drain(messages.where(~is_history))
+
+    phase = F.when(F.col("delivery") == BACKLOG, "replay").otherwise("live")
+    return _rows(output.read(spark).withColumn("phase", phase), "phase")
+
+
 def _rows(windows: DataFrame, *last: str) -> DataFrame:
     """One row per window and metric, with further columns of the window at the end."""
     flat = flatten_windows(windows.select(*SERIES, *WINDOW_HEADER, "metrics", *last))
@@ -144,17 +157,12 @@ def replay_with_fill_and_policy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def replay_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the backlog from a start time, then go on live on the same grid."""
-    folder, topic = work_folder(spark, "service"), stored_table(spark, data_dir, "ingest_messages")
-    output = DocumentFolder(f"{folder}/windows")
-    service = WindowService([REPLAY_PROCESSOR], output, folder)
-    is_history = F.col("arrived_at") < instant(GOING_LIVE)
-    history = topic.read().where(is_history)
-    service.catch_up(history, min(GOING_LIVE, latest_arrival(topic.read())))
-    for messages in topic.deliveries():
-        service.drain(messages.where(~is_history))
+    return _catch_up_and_serve(spark, data_dir, REPLAY_PROCESSOR)
 
-    phase = F.when(F.col("delivery") == BACKLOG, "replay").otherwise("live")
-    return _rows(output.read(spark).withColumn("phase", phase), "phase")
+
+def replay_then_live_with_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up and go live with fill, so that a series silent at the switch has no hole there."""
+    return _catch_up_and_serve(spark, data_dir, FILLING_REPLAY_PROCESSOR)
 
 
 def backfill_over_live_output(spark: SparkSession, data_dir: str) -> DataFrame:

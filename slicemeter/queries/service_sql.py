@@ -62,10 +62,14 @@ WITH {DECODED}, {windows_of(_REPLAYED)}, {filled(60, f"{NOW} - 10", ttl=300)},
 _IS_REPLAYED = "window_end + 10 <= 1741564830"
 _COUNTS_IN_ITS_PHASE = f"""window_end + 10 <= {NOW}
     AND arrival < CASE WHEN {_IS_REPLAYED} THEN 1741564830 ELSE window_end + 10 END"""
+_TWO_PHASES = windows_of(placed(60, origin=1741557617, where=_COUNTS_IN_ITS_PHASE))
+_PHASE = f"CASE WHEN {_IS_REPLAYED} THEN 'replay' ELSE 'live' END AS phase"
 
-REPLAYED_THEN_LIVE_WINDOWS = f"""
-SELECT *, CASE WHEN {_IS_REPLAYED} THEN 'replay' ELSE 'live' END AS phase
-FROM ({_published(placed(60, origin=1741557617, where=_COUNTS_IN_ITS_PHASE))})"""
+REPLAYED_THEN_LIVE_WINDOWS = f"WITH {DECODED}, {_TWO_PHASES} SELECT *, {_PHASE} FROM windows"
+
+REPLAYED_THEN_LIVE_FILLED_WINDOWS = f"""
+WITH {DECODED}, {_TWO_PHASES}, {filled(60, f"{NOW} - 10", ttl=300)}
+SELECT *, {_PHASE} FROM filled"""
 
 _LIVE_OR_BACKFILLED = f"""window_end + 20 <= {NOW}
     AND (window_end > 1741564800 OR arrival < window_end + 20)"""

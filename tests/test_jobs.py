@@ -41,6 +41,7 @@ STATEMENTS = {
     service.replay_from_start_time: service_sql.REPLAYED_WINDOWS,
     service.replay_with_fill_and_policy: service_sql.REPLAYED_FILLED_WINDOWS_UNDER_POLICY,
     service.replay_then_live: service_sql.REPLAYED_THEN_LIVE_WINDOWS,
+    service.replay_then_live_with_fill: service_sql.REPLAYED_THEN_LIVE_FILLED_WINDOWS,
     service.backfill_over_live_output: service_sql.BACKFILLED_WINDOWS,
     streams.stream_event_time_windows: streams_sql.EVENT_TIME_WINDOWS,
     streams.stream_deduplicated_windows: streams_sql.DEDUPLICATED_WINDOWS,
@@ -54,6 +55,8 @@ STATEMENTS = {
     ingest.extract_numeric_metrics: ingest_sql.NUMERIC_READINGS,
     ingest.rejected_records: ingest_sql.REJECTS,
     ingest.metric_catalog: ingest_sql.METRIC_KINDS,
+    ingest.record_fates: ingest_sql.ELEMENT_FATES,
+    ingest.sender_clock_faults: ingest_sql.CLOCK_FAULTS,
     ingest.purge_expired_records: ingest_sql.RETAINED_RECORDS,
     ingest.land_records_incrementally: ingest_sql.LANDING_TALLY,
     ingest.stream_ingest_health: ingest_sql.INGEST_HEALTH,

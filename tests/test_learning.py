@@ -86,11 +86,12 @@ def test_any_verdict_of_degraded_wins_and_little_training_data_is_no_error(spark
     assert all(0 <= window["probability"] <= 1 for window in scored)
 
 
-def test_spikes_and_broken_relations_are_unusual_but_changed_metric_sets_are_not(spark, tmp_path):
+def test_spikes_and_broken_relations_are_unusual_but_counters_and_new_metrics_are_not(spark, tmp_path):
     draw, windows = random.Random(1), {}
     for minute in range(-200, 100):
         load = draw.gauss(50, 10)
         windows[minute] = {"load": load, "heat": 2 * load + draw.gauss(0, 1), "band": 700.0}
+        windows[minute]["counter"] = 1e12 + 1e6 * minute if minute > -30 else None
     windows[10] |= {"load": 500.0}
     windows[20] |= {"load": 62.0, "heat": 76.0}
     windows[30] |= {"band": 800.0}
