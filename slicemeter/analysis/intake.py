@@ -40,7 +40,7 @@ def account_for_elements(messages: DataFrame, config: ProcessorConfig, now: int)
 
 
 def find_clock_faults(rows: DataFrame) -> DataFrame:
-    """The devices among unvalidated records whose times are missing, unset, in milliseconds or fast.
+    """The devices whose unvalidated times are missing, unset, in milliseconds or fast.
 
     ``max_lead`` is the most seconds by which a fast clock was ahead of the receiver's.
     """

@@ -86,8 +86,11 @@ def compare_lateness(
 def compare_live_with_replay(records: DataFrame, grid: WindowGrid, lateness: int) -> DataFrame:
     """The statistics that differ between a live run and a replay, which also sees late records."""
     value, is_live = F.col("value"), arrival_second() < F.col("window_end") + lateness
-    views = {"live": F.when(is_live, value), "replay": value}
-    measures = {"count": F.count, "mean": mean_of, "max": F.max}
+    figures = {
+        f"{view}_{name}": measure(values)
+        for view, values in (("live", F.when(is_live, value)), ("replay", value))
+        for name, measure in (("count", F.count), ("mean", mean_of), ("max", F.max))
+    }
     any_live = F.bool_or("any_live").over(Window.partitionBy(*SERIES, "window_end"))
     difference = (
         F.when(~any_live, "window_missed")
@@ -99,14 +102,9 @@ def compare_live_with_replay(records: DataFrame, grid: WindowGrid, lateness: int
         .groupBy(*SERIES, "window_end", "metric")
         .agg(
             F.bool_or(is_live).alias("any_live"),
-            *(
-                measure(values).alias(f"{view}_{name}")
-                for view, values in views.items()
-                for name, measure in measures.items()
-            ),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
-        .withColumn("any_live", difference)
-        .withColumnRenamed("any_live", "difference")
+        .select(*SERIES, "window_end", "metric", difference.alias("difference"), *figures)
         .where(F.col("live_count") < F.col("replay_count"))
     )
 

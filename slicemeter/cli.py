@@ -156,6 +156,7 @@ def _run_until_signalled(running: RunningService) -> None:
         if asked_to_stop.wait(1):
             logger.info("publishing the windows that are due, then stopping")
             running.shut_down()
+            return
     running.wait()
 
 

@@ -38,14 +38,15 @@ def mean_of(value: Column) -> Column:
 
 
 def std_of(value: Column, *, population: bool = False) -> Column:
-    """The standard deviation as an aggregate, by N-1 or N. Equal readings, or one, give exactly 0."""
+    """The deviation as an aggregate, by N-1 or N. Equal readings, or one, give exactly 0."""
     std = F.stddev_pop(value) if population else F.stddev_samp(value)
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(std)
 
 
 def stats_of(value: Column) -> list[Column]:
     """Aggregates for the five statistics of readings."""
-    return _as_stat_columns(*(measure(value) for measure in (mean_of, F.min, F.max, std_of, F.count)))
+    measures = (mean_of, F.min, F.max, std_of, F.count)
+    return _as_stat_columns(*(measure(value) for measure in measures))
 
 
 def pooled_stats() -> list[Column]:

@@ -37,7 +37,7 @@ def link_points(records: DataFrame, grid: WindowGrid) -> DataFrame:
 
 
 def learn_centres(points: DataFrame, states: int) -> list[list[float]]:
-    """The centres of up to ``states`` clusters; fewer if there are not that many distinct points."""
+    """The centres of ``states`` clusters, or of as many as there are distinct points."""
     point = F.array(*COORDINATES)
     corners = (F.array(*map(extreme, COORDINATES)) for extreme in (F.min, F.max))
     lowest, highest = points.agg(*corners).first()

@@ -1,5 +1,7 @@
 """Work on published windows whose raw records are gone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def _usable_entries(archive: DataFrame) -> DataFrame:
     """At least one flat row per document that names a series; ``first`` marks one of them."""
     documents = default_optional_tags(distinct_documents(archive.dropna(subset=REQUIRED_TAGS)))
     usable = F.map_filter("metrics", lambda _name, stats: (stats["count"] > 0) & _all_finite(stats))
-    return documents.select("*", F.posexplode_outer(usable).alias("index", "metric", "stats")).select(
+    entries = F.posexplode_outer(usable).alias("index", "metric", "stats")
+    return documents.select("*", entries).select(
         *SERIES,
         "window_duration_seconds",
         "window_end",
@@ -96,7 +99,7 @@ def inspect_documents(archive: DataFrame) -> DataFrame:
     """Each document once, with the ``problems`` that set it apart from the output format."""
     samples = F.col("sample_count")
 
-    def any_entry(is_bad) -> Column:
+    def any_entry(is_bad: Callable[[Column], Column]) -> Column:
         return F.exists(F.map_values("metrics"), lambda stats: stats.isNotNull() & is_bad(stats))
 
     def has_bad_count(stats: Column) -> Column:

@@ -50,7 +50,8 @@ def audit_archive(archive: DataFrame, path: str) -> DataFrame:
     """
     damaged = F.arrays_overlap("problems", F.lit(list(DAMAGE)))
     state = F.when(damaged, "quarantined").otherwise("sound")
-    return save_table(inspect_documents(archive).withColumn("state", state), path, split_by=["state"])
+    documents = inspect_documents(archive).withColumn("state", state)
+    return save_table(documents, path, split_by=["state"])
 
 
 def republish_by_role(archive: DataFrame, rules: DataFrame, path: str) -> DataFrame:

@@ -23,8 +23,7 @@ PROCESSORS_PER_PASS = 64
 
 
 def config_from_settings(settings: Row) -> ProcessorConfig:
-    """The configuration that a settings row describes. Unset values and unknown strategies
-    take the defaults."""
+    """A settings row as a configuration. Unset values and unknown strategies take the defaults."""
     stated = {
         "size": settings.window_duration,
         "slide": settings.slide_interval,

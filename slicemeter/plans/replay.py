@@ -11,7 +11,9 @@ from slicemeter.session import cached
 from slicemeter.sources.store import load_table, save_table
 
 
-def replay(messages: DataFrame, config: ProcessorConfig, folder: str, now: int | None = None) -> None:
+def replay(
+    messages: DataFrame, config: ProcessorConfig, folder: str, now: int | None = None
+) -> None:
     """Publish every window that is closed at ``now``, counting records however late they came.
 
     ``now`` defaults to the latest arrival. Documents, rejects and the log of blocked windows go to

@@ -59,7 +59,9 @@ class WindowTable:
         period = WindowGrid(self.period).floor(F.least("window_end", F.lit(_END_OF_CALENDAR)))
         stored, new = F.col("stored"), F.col("new")
         content = F.when(stored.isNotNull() & new.isNotNull(), combine(stored, new))
-        change = F.struct(F.lit(delivery).alias("changed_by"), stored.isNull().alias("was_inserted"))
+        change = F.struct(
+            F.lit(delivery).alias("changed_by"), stored.isNull().alias("was_inserted")
+        )
         with cached(windows.select(*_IDENTITY, F.struct(*_CONTENT).alias("new"))) as incoming:
             touched = incoming.agg(F.collect_set(period.cast("string"))).first()[0]
             merged = (

@@ -24,6 +24,8 @@ from slicemeter.operators.documents import with_documents
 from slicemeter.policy.rules import CONDITIONS
 from slicemeter.policy.verdicts import DEFAULT_ROLE, FIELD_EFFECTS, VERDICT_TYPE
 
+_DECISION_MEMBERS = {"allowed", "reason", "rule_id", *FIELD_EFFECTS}
+
 
 class PolicyClient(Protocol):
     """A connection to whatever makes the decisions."""
@@ -59,6 +61,8 @@ class RemotePolicy:
             if len(decisions) != len(request):
                 raise ValueError(f"{len(decisions)} decisions came for {len(request)} windows")
             for decision in decisions:
+                if unknown := decision.keys() - _DECISION_MEMBERS:
+                    raise ValueError(f"a decision asks for something unknown: {sorted(unknown)}")
                 yield json.dumps(decision | {"allowed": decision.get("allowed") is True})
 
 

@@ -128,7 +128,8 @@ def approx_window_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long records take to reach the input topic, per event and hour."""
     records = parse_envelopes(read_table(spark, data_dir, "ingest_messages"))
-    return sketches.arrival_delays(records, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, rank_error=0.0002)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return sketches.arrival_delays(records, shares, rank_error=0.0002)
 
 
 def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:

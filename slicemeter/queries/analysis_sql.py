@@ -70,13 +70,14 @@ SELECT CASE grouping(snssai_sst, dnn) WHEN 0 THEN 'slice' WHEN 1 THEN 'slice_typ
        snssai_sst, snssai_sd, dnn, window_end, metric,
        count(DISTINCT series) AS series_count, {STATS_OF_VALUE}
 FROM (SELECT *, [{KEY}] AS series FROM readings)
-GROUP BY window_end, metric, GROUPING SETS ((snssai_sst, snssai_sd, dnn), (snssai_sst), (dnn), ())"""
+GROUP BY window_end, metric,
+         GROUPING SETS ((snssai_sst, snssai_sd, dnn), (snssai_sst), (dnn), ())"""
 
 WORST_SERIES = f"""
 WITH {measured_windows(300)}
 SELECT window_end, metric, row_number() OVER (
-           PARTITION BY window_end, metric ORDER BY round(metric_mean, 6) DESC, {KEY})::INT AS place,
-       {KEY}, metric_mean, metric_max, metric_count
+           PARTITION BY window_end, metric ORDER BY round(metric_mean, 6) DESC, {KEY}
+       )::INT AS place, {KEY}, metric_mean, metric_max, metric_count
 FROM stats WHERE metric IN ('delay_ms', 'loss_pct') QUALIFY place <= 10"""
 
 _WIDE_COLUMNS = ", ".join(

@@ -24,8 +24,8 @@ def merge_replica_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly statistics that are pooled from the published one-minute windows."""
     archive = read_table(spark, data_dir, "window_archive")
-    hours = downsample(archive, MINUTES.size, HOURS.size).withColumnRenamed("period_end", "hour_end")
-    return flatten_windows(save_table(hours, work_folder(spark, "hourly")))
+    hours = save_table(downsample(archive, MINUTES.size, HOURS.size), work_folder(spark, "hourly"))
+    return flatten_windows(hours.withColumnRenamed("period_end", "hour_end"))
 
 
 def audit_window_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def upsert_windows_into_archive(spark: SparkSession, data_dir: str) -> DataFrame
     table.replace(merge_replicas(minutes), delivery="archive")
     table.add(aggregate_windows(read_records(spark, data_dir), MINUTES), delivery="measurements")
 
-    outcome = outcome_of("measurements", inserted="inserted", changed="updated", untouched="unchanged")
-    return flatten_windows(
-        table.read().select(*SERIES, "window_end", outcome.alias("outcome"), "sample_count", "metrics")
+    outcome = outcome_of(
+        "measurements", inserted="inserted", changed="updated", untouched="unchanged"
     )
+    header = ("window_end", outcome.alias("outcome"), "sample_count")
+    return flatten_windows(table.read().select(*SERIES, *header, "metrics"))

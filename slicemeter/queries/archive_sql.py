@@ -24,7 +24,8 @@ def _pooled(parts: str, key: str) -> str:
     SELECT {key}, metric, any_value(centre) AS metric_mean, min(low) AS metric_min,
            max(high) AS metric_max,
            CASE WHEN sum(n) = 1 THEN 0 ELSE
-               sqrt(sum((n - 1) * std ^ 2 + n * (mean - centre) ^ 2) / (sum(n) - 1)) END AS metric_std,
+               sqrt(sum((n - 1) * std ^ 2 + n * (mean - centre) ^ 2) / (sum(n) - 1))
+           END AS metric_std,
            sum(n)::BIGINT AS metric_count
     FROM (SELECT {key}, metric, metric_mean AS mean, metric_min AS low, metric_max AS high,
                  metric_std AS std, metric_count AS n,

@@ -76,8 +76,8 @@ def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measurements that retention keeps, with all their columns, as a new table."""
     rows = spark.read.parquet(table_path(data_dir, "measurements"))
-    retained = save_table(retain_since(rows, RETENTION_CUTOFF, "ts"), work_folder(spark, "retained"))
-    return retained.select("record_id", *SERIES, "ts")
+    retained = retain_since(rows, RETENTION_CUTOFF, time_column="ts")
+    return save_table(retained, work_folder(spark, "retained")).select("record_id", *SERIES, "ts")
 
 
 def land_records_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ SELECT message_id,
        coalesce(all_items, 0)::INT AS element_count, coalesce(objects, 0)::INT AS object_count,
        coalesce(octet_length(payload), 0) AS payload_bytes
 FROM documents LEFT JOIN (
-    SELECT message_id, count(*) AS all_items, count(*) FILTER (json_type(item) = 'OBJECT') AS objects
+    SELECT message_id, count(*) AS all_items,
+           count(*) FILTER (json_type(item) = 'OBJECT') AS objects
     FROM items GROUP BY ALL
 ) USING (message_id)"""
 
@@ -27,7 +28,8 @@ FROM elements WHERE json_type(item) = 'OBJECT'"""
 
 NUMERIC_READINGS = f"""
 WITH {DECODED}
-SELECT message_id, element_index, metric, value AS metric_value FROM members WHERE isfinite(value)"""
+SELECT message_id, element_index, metric, value AS metric_value
+FROM members WHERE isfinite(value)"""
 
 REJECTS = f"WITH {DECODED} SELECT * FROM rejects"
 

@@ -54,7 +54,7 @@ def classify_degraded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_unusual_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each series' normal behaviour, then score the later windows of the stream as they close."""
+    """Learn what is normal for each series, then score its later windows as they close."""
     had_arrived = (F.col("arrived_at") < instant(MIDNIGHT)) & (F.col("ts") < MIDNIGHT)
     history = metric_stats(read_records(spark, data_dir).where(had_arrived), MINUTES)
     with cached(history):

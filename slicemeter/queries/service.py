@@ -166,7 +166,7 @@ def replay_then_live_with_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_over_live_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live output, then repair it from midnight on with a replay that sees late records."""
+    """Store the live output, then repair it from midnight on by a replay with late records."""
     table = WindowTable(spark, work_folder(spark, "live-windows"), period=HOURS.size)
     table.replace(_serve(spark, data_dir, MINUTE_PROCESSOR).read(spark), delivery="live")
 

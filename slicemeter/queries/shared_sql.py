@@ -55,7 +55,8 @@ documents AS (
                 WHEN snssai_sst IS NULL OR dnn IS NULL THEN 'missing_required_tag'
                 WHEN seconds IS NULL OR seconds < 0 THEN 'bad_timestamp' END AS reason
     FROM (SELECT *, CASE
-              WHEN time_type IN {_NUMBER} THEN try_cast(floor(try_cast(time_text AS DOUBLE)) AS BIGINT)
+              WHEN time_type IN {_NUMBER} THEN
+                  try_cast(floor(try_cast(time_text AS DOUBLE)) AS BIGINT)
               WHEN time_type = 'VARCHAR' THEN
                   epoch(try_cast(trim(iso.day || ' ' || iso.time) AS TIMESTAMP))::BIGINT
                   - CASE WHEN len(iso.zone) = 6 THEN (iso.zone[1] || '1')::INT

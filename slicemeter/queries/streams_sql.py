@@ -37,7 +37,8 @@ WITH {MEASURED}, arrivals AS (
     FROM records GROUP BY {KEY}, arrival WINDOW series AS (PARTITION BY {KEY} ORDER BY arrival)
 )
 SELECT {KEY}, expiry_tick, arrival AS last_arrival,
-       (so_far - lag(so_far, 1, 0) OVER (PARTITION BY {KEY} ORDER BY arrival))::BIGINT AS record_count
+       (so_far - lag(so_far, 1, 0) OVER (PARTITION BY {KEY} ORDER BY arrival))::BIGINT
+       AS record_count
 FROM arrivals WHERE coalesce(next_arrival >= expiry_tick, true) AND expiry_tick <= {NOW}"""
 
 DELIVERY_LEDGER = f"""

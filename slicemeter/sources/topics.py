@@ -97,7 +97,7 @@ class FolderTopic:
         write_once(messages, f"{self.path}/segment={number}")
 
     def subscribe(self, spark: SparkSession, since: int | None = None) -> DataFrame:
-        """The stream of messages produced after the first subscription, or from second ``since``."""
+        """The messages produced after the first subscription, or from epoch second ``since``."""
         folders.create(spark, self.path)
         messages = spark.readStream.schema(f"{MESSAGES}, segment int").parquet(self.path)
         if since is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slicemeter.functions.grid import WindowGrid, window_bounds
-from slicemeter.functions.statistics import finite_metrics, stats_of
+from slicemeter.functions.statistics import is_finite, stats_of
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.windows import metric_map
 from slicemeter.schemas import SERIES, WINDOWS
@@ -101,16 +101,17 @@ def upsert_windows(
     Spark emits only the metrics that a batch changed. Each record therefore also feeds a row
     without a metric, which always comes along and holds the window's whole sample count.
     """
-    records = clocked_records(rows, disorder)
-    entries = F.map_entries(finite_metrics(F.coalesce("metrics", F.create_map())))
+    blank_and_real = F.posexplode(F.array(F.lit(None), "metrics")).alias("copy", "entries")
     changed = (
-        open_windows(records, grid, lateness)
-        .withColumn("entry", F.explode(F.concat(entries, F.array(F.lit(None)))))
-        .groupBy(*SERIES, "window_end", "closes_at", F.col("entry.key").alias("metric"))
+        open_windows(clocked_records(rows, disorder), grid, lateness)
+        .select("*", blank_and_real)
+        .select("*", F.explode_outer("entries").alias("metric", "value"))
+        .where((F.col("copy") == 0) | is_finite(F.col("value")))
+        .groupBy(*SERIES, "window_end", "closes_at", "metric")
         .agg(
             F.count("*").alias("records"),
             F.max(arrival_second() - disorder).alias("clock"),
-            *stats_of(F.col("entry.value")),
+            *stats_of(F.col("value")),
         )
     )
     table = live_window_table(path)

@@ -35,6 +35,8 @@ from slicemeter.streaming.windows import closing_stats
 # The name of the delivery in which ``catch_up`` publishes.
 BACKLOG = "backlog"
 
+_POLL_SECONDS = 0.01
+
 
 class WindowService:
     """Decodes, validates, windows, fills, judges and publishes a stream of messages.
@@ -112,8 +114,8 @@ class WindowService:
                 write_once(known, f"{handover}/series")
             # Dated to the switch, these are late for exactly the windows published above.
             reach = max(config.size + config.lateness for config in fleet.configs)
-            carried = records.where(F.col("ts") > now - reach).withColumn("arrived_at", instant(now))
-            write_once(carried, f"{handover}/records")
+            carried = records.where(F.col("ts") > now - reach)
+            write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
 
     def _closing(self, messages: DataFrame) -> DataFrame:
         fleet, spark, handover = self._fleet, messages.sparkSession, f"{self._folder}/handover"
@@ -150,8 +152,10 @@ class WindowService:
 
 @dataclass(frozen=True)
 class RunningService:
-    """The queries of a started service, and how far its watermark trails the wall clock, if it
-    follows that."""
+    """The queries of a started service.
+
+    ``wall_clock_lag`` is how many seconds the watermark trails the wall clock, if it follows it.
+    """
 
     windows: StreamingQuery
     rejects: StreamingQuery
@@ -168,18 +172,20 @@ class RunningService:
 
     def shut_down(self) -> None:
         """Publish every window that is due by now, then stop. Open windows stay checkpointed."""
+        asked_at = time.time()
         try:
+            self.rejects.processAllAvailable()
             if self.wall_clock_lag is None:
                 self.windows.processAllAvailable()
             else:
-                self._await_watermark(time.time() - self.wall_clock_lag)
-            self.rejects.processAllAvailable()
+                self._await_watermark(asked_at - self.wall_clock_lag)
         finally:
             self.windows.stop()
             self.rejects.stop()
 
     def _await_watermark(self, second: float) -> None:
-        while not self.windows.awaitTermination(0.05):
+        """Ticks never run out, so return right after the batch that applied this watermark."""
+        while not self.windows.awaitTermination(_POLL_SECONDS):
             progress = self.windows.lastProgress
             applied = progress and progress["eventTime"].get("watermark")
             if applied and datetime.fromisoformat(applied).timestamp() >= second:

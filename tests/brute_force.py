@@ -13,7 +13,7 @@ from tests.builders import stats
 def expected_windows(
     records: list[dict], config: ProcessorConfig, now: int, history_before: int = 0
 ) -> dict:
-    """Sample count and metrics by series and end. Arrivals before ``history_before`` are never late."""
+    """Sample count and metrics by series and end. No arrival before ``history_before`` is late."""
     windows = {}
     ends = range((config.start_time or 0) + config.slide, now - config.lateness + 1, config.slide)
     for series in {_series(row) for row in records}:

@@ -16,8 +16,12 @@ _INT, _TEXT, _INSTANT = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
 _SERIES = dict.fromkeys(SERIES, _TEXT)
 _STATS = pa.struct(dict.fromkeys(("mean", "min", "max", "std"), pa.float64()) | {"count": _INT})
 _HEADER = ("window_start", "window_end", "window_duration_seconds", "sample_count")
-_RULE_TEXTS = ("role_name", "effect", "field_name", "match_sst", "match_sd", "match_dnn", "match_event")
-_SETTINGS = ("window_duration", "slide_interval", "allowed_lateness", "group_ttl_seconds", "start_time")
+_RULE_TEXTS = (
+    "role_name", "effect", "field_name", "match_sst", "match_sd", "match_dnn", "match_event"
+)
+_SETTINGS = (
+    "window_duration", "slide_interval", "allowed_lateness", "group_ttl_seconds", "start_time"
+)
 
 SCHEMAS = {
     "measurements": {
@@ -63,10 +67,19 @@ def micros(second: float) -> int:
     return round(second * 1_000_000)
 
 
-def record(ts: int | None, metrics: dict | None = None, arrived: float | None = None, **columns) -> dict:
+def record(
+    ts: int | None, metrics: dict | None = None, arrived: float | None = None, **columns
+) -> dict:
     """A measurement, which by default arrives the moment it is taken."""
     arrived_at = micros(ts if arrived is None else arrived)
-    return {"record_id": 0, **TAGS, "ts": ts, "metrics": metrics, "arrived_at": arrived_at, **columns}
+    return {
+        "record_id": 0,
+        **TAGS,
+        "ts": ts,
+        "metrics": metrics,
+        "arrived_at": arrived_at,
+        **columns,
+    }
 
 
 def wire(timestamp: object, metrics: object = None, **tags: object) -> dict:
@@ -87,20 +100,39 @@ def message(payload: object, arrived: float = 0, message_id: int = 0) -> dict:
     }
 
 
-def stats(mean: float | None, low: float | None, high: float | None, std: float | None, count: int | None) -> dict:
+def stats(
+    mean: float | None, low: float | None, high: float | None, std: float | None, count: int | None
+) -> dict:
     return {"mean": mean, "min": low, "max": high, "std": std, "count": count}
 
 
-def document(publish_id: int, end: int, samples: int, metrics: dict | None, size: int = 60, **columns) -> dict:
+def document(
+    publish_id: int, end: int, samples: int, metrics: dict | None, size: int = 60, **columns
+) -> dict:
     """A row of the window archive."""
     header = dict(zip(_HEADER, (max(0, end - size), end, size, samples), strict=True))
-    return {"publish_id": publish_id, **TAGS, **header, "metrics": metrics, "published_at": 0, **columns}
+    return {
+        "publish_id": publish_id,
+        **TAGS,
+        **header,
+        "metrics": metrics,
+        "published_at": 0,
+        **columns,
+    }
 
 
-def rule(rule_id: int, effect: str, field: str | None = None, role: str = "Processor", **tags: str) -> dict:
+def rule(
+    rule_id: int, effect: str, field: str | None = None, role: str = "Processor", **tags: str
+) -> dict:
     """A policy rule; ``tags`` are its conditions, such as ``dnn="voice"``."""
     conditions = {f"match_{name}": value for name, value in tags.items()}
-    return {"rule_id": rule_id, "role_name": role, "effect": effect, "field_name": field, **conditions}
+    return {
+        "rule_id": rule_id,
+        "role_name": role,
+        "effect": effect,
+        "field_name": field,
+        **conditions,
+    }
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -137,7 +169,9 @@ class Inbox:
     def __init__(self, spark: SparkSession, folder: Path, name: str) -> None:
         self._folder, self._name = folder / "inbox", name
         self._folder.mkdir()
-        self.stream = spark.readStream.schema(frame(spark, name, []).schema).parquet(str(self._folder))
+        self.stream = spark.readStream.schema(frame(spark, name, []).schema).parquet(
+            str(self._folder)
+        )
 
     def add(self, *rows: dict) -> DataFrame:
         """Deliver rows, and give the stream."""

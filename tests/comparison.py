@@ -44,7 +44,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         differing = np.flatnonzero(~(same | pc.and_(left.is_null(), right.is_null()).to_numpy()))
         assert not len(differing), (
             f"{len(differing)} rows differ in {name}, the first being "
-            f"{actual.take(differing[:1]).to_pylist()} and {expected.take(differing[:1]).to_pylist()}"
+            f"{actual.take(differing[:1]).to_pylist()} and "
+            f"{expected.take(differing[:1]).to_pylist()}"
         )
 
 

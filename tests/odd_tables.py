@@ -31,7 +31,9 @@ _SERIES = [
 ]
 _METRICS = ("down_mbps", "up_mbps", "delay_ms", "loss_pct", "rsrp_dbm", "dnn", 'a.b "c"', "°C", "")
 _BROKEN_TIMES = (None, -1, 0, 59, 130, MIDNIGHT * 1000, MIDNIGHT * 1_000_000, MIDNIGHT + 9_000_000)
-_CORRUPT_PAYLOADS = (None, b"", b" ", b"[]", b"null", b"7", b"[[], 1, null]", b'{"tags": {', b"\xff{}")
+_CORRUPT_PAYLOADS = (
+    None, b"", b" ", b"[]", b"null", b"7", b"[[], 1, null]", b'{"tags": {', b"\xff{}"
+)
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -121,8 +123,14 @@ def _archive(draw: random.Random) -> list[dict]:
     ]
     rows = []
     for number in range(250):
-        centres = {"delay_ms": draw.uniform(5, 50), "dnn": 4.0, "counter": 1e12 + draw.randrange(10**7)}
-        metrics = {name: stats(c, c - 2, c + 2, 1.5, draw.randint(1, 5)) for name, c in centres.items()}
+        centres = {
+            "delay_ms": draw.uniform(5, 50),
+            "dnn": 4.0,
+            "counter": 1e12 + draw.randrange(10**7),
+        }
+        metrics = {
+            name: stats(c, c - 2, c + 2, 1.5, draw.randint(1, 5)) for name, c in centres.items()
+        }
         if draw.random() < 0.3:
             metrics["up_mbps"] = draw.choice(damaged)
         end = draw.choice([30, MIDNIGHT - 3600, MIDNIGHT - 60, MIDNIGHT, MIDNIGHT + 60])
@@ -156,11 +164,21 @@ def _ticks(draw: random.Random) -> list[dict]:
 
 
 def _events(draw: random.Random) -> list[dict]:
-    props = [None, "", "[1]", "5", "{", "{}", '{"k": 2, "on": true, "s": "3", "n": null, "a.b": 1.5}']
+    props = [
+        None,
+        "",
+        "[1]",
+        "5",
+        "{",
+        "{}",
+        '{"k": 2, "on": true, "s": "3", "n": null, "a.b": 1.5}',
+    ]
     return [
         {
             "event_id": number // 2,
-            "ts": draw.choice([None, -1, 0, micros(MIDNIGHT) - 1, micros(MIDNIGHT), micros(MIDNIGHT - 77400)]),
+            "ts": draw.choice(
+                [None, -1, 0, micros(MIDNIGHT) - 1, micros(MIDNIGHT), micros(MIDNIGHT - 77400)]
+            ),
             "event_type": draw.choice([None, "", "click", "Click"]),
             "value": draw.choice([None, NAN, 1.5, 40.0]),
             "props": draw.choice(props),

@@ -24,7 +24,9 @@ def test_a_group_spread_over_tasks_is_clipped_like_a_packed_one(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     values = spark.createDataFrame(rows, "name string, value double")
-    packed, spread = (clip_outliers(values, ["name"], Clipping(3, 4, limit)) for limit in (1000, 100))
+    packed, spread = (
+        clip_outliers(values, ["name"], Clipping(3, 4, limit)) for limit in (1000, 100)
+    )
     assert_same_rows(spread.toArrow(), packed.toArrow())
     assert tuples(spread, "name", "rounds", "clipped_count") == [
         ("endless tail", 4, 4),
@@ -56,13 +58,20 @@ def test_smoothing_follows_its_recurrence_across_blocks_spikes_and_gaps(spark, r
 def test_a_running_maximum_crosses_blocks_and_ignores_ties(spark):
     draw = random.Random(6)
     rows = [
-        (number, draw.choice("ab"), draw.randrange(-40, 40), draw.choice([None, draw.randrange(99)]))
+        (
+            number,
+            draw.choice("ab"),
+            draw.randrange(-40, 40),
+            draw.choice([None, draw.randrange(99)]),
+        )
         for number in range(150)
     ]
     table = spark.createDataFrame(rows, "id int, key string, position bigint, value int")
     found = with_earlier_max(table, ["key"], "position", "value", block_bits=3)
 
     def earlier_max(key, position):
-        return max((v for _, k, p, v in rows if k == key and p < position and v is not None), default=None)
+        return max(
+            (v for _, k, p, v in rows if k == key and p < position and v is not None), default=None
+        )
 
     assert tuples(found, "id", "earlier_max") == [(row[0], earlier_max(*row[1:3])) for row in rows]

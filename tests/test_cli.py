@@ -30,13 +30,16 @@ def test_replay_with_fill_and_policy(spark, tmp_path):
     messages = write_table(tmp_path, "ingest_messages", [message(wire(105), 900)])
     rules = write_table(tmp_path, "policy_rules", [rule(1, "redact", "dnn", "Guest")])
     settings = "--size 10 --start-time 101 --strategy zero_fill --ttl 10 --role Guest"
-    main(f"replay --messages {messages} --output {tmp_path}/out --policy-rules {rules} {settings}".split(), spark)
+    paths = f"--messages {messages} --output {tmp_path}/out --policy-rules {rules}"
+    main(f"replay {paths} {settings}".split(), spark)
     published = tuples(read_replayed(spark, f"{tmp_path}/out"), "window_end", "sample_count", "dnn")
     assert published == [(111, 1, "[REDACTED]"), (121, 0, "[REDACTED]")]
 
 
 def test_serving_from_a_start_time_publishes_the_backlog_once(spark, tmp_path):
-    FolderTopic(f"{tmp_path}/in").produce(frame(spark, "ingest_messages", [message(wire(105), 900)]))
+    FolderTopic(f"{tmp_path}/in").produce(
+        frame(spark, "ingest_messages", [message(wire(105), 900)])
+    )
     folders = f"--input {tmp_path}/in --output {tmp_path}/out --state {tmp_path}/state"
     for _ in range(2):
         main(f"serve {folders} --start-time 100 --drain".split(), spark)
@@ -46,6 +49,9 @@ def test_serving_from_a_start_time_publishes_the_backlog_once(spark, tmp_path):
 def test_windows_and_jobs_store_their_results(spark, tmp_path):
     records = write_table(tmp_path, "measurements", [record(5), record(400)])
     main(f"windows --records {records} --output {tmp_path}/windows --size 300".split(), spark)
-    assert tuples(load_table(spark, f"{tmp_path}/windows", WINDOWS), "window_end") == [(300,), (600,)]
+    assert tuples(load_table(spark, f"{tmp_path}/windows", WINDOWS), "window_end") == [
+        (300,),
+        (600,),
+    ]
     main(f"job silence.silent_gaps --data {tmp_path} --output {tmp_path}/gaps".split(), spark)
     assert load_table(spark, f"{tmp_path}/gaps", "empty_windows bigint").first().empty_windows == 5

@@ -2,7 +2,14 @@
 
 import pytest
 
-from slicemeter import DocumentFolder, ProcessorConfig, RulePolicy, SettingError, WindowGrid, WindowService
+from slicemeter import (
+    DocumentFolder,
+    ProcessorConfig,
+    RulePolicy,
+    SettingError,
+    WindowGrid,
+    WindowService,
+)
 from slicemeter.operators.strategies import zero_fill
 
 

@@ -54,7 +54,18 @@ def test_forms_of_time(spark):
         ("2020-02-29", "iso_plain", 1582934400),
         (None, "missing", None),
     ]
-    invalid = [-0.5, 1e30, 2**63 - 1, True, [5], {"seconds": 5}, "", "2020", "1577836805", "10:00:00"]
+    invalid = [
+        -0.5,
+        1e30,
+        2**63 - 1,
+        True,
+        [5],
+        {"seconds": 5},
+        "",
+        "2020",
+        "1577836805",
+        "10:00:00",
+    ]
     invalid += ["2021-02-29", "2020-01-01T25:00:00", "2020-01-01T", "2020-01-01Z", "2020-1-1"]
     invalid += ["2020-01-01T00:00:05 UTC", "2020-01-01\n", " 2020-01-01", "1969-12-31T23:59:59.9Z"]
     forms += [(value, "invalid", None) for value in invalid]
@@ -102,7 +113,16 @@ def test_tags_become_text_and_optional_ones_default_to_empty(spark):
 
 
 def test_only_finite_numbers_and_booleans_are_readings(spark):
-    bag = {"on": True, "off": False, "n": 3, "°": 0.1, "text": "12", "none": None, "list": [1], "map": {}}
+    bag = {
+        "on": True,
+        "off": False,
+        "n": 3,
+        "°": 0.1,
+        "text": "12",
+        "none": None,
+        "list": [1],
+        "map": {},
+    }
     huge = json.dumps(wire(4, {"a": 1, "b": "?"})).replace('"?"', "1e999").encode()
     topic = messages(spark, [wire(1, bag), wire(2, [1.0]), wire(3, "broken"), huge])
     assert [row["metrics"] for row in dicts(decode.parse_records(topic), "ts")] == [

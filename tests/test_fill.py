@@ -29,7 +29,13 @@ def test_skipping_adds_nothing(spark):
 
 def test_a_series_is_filled_through_its_expiry_tick_and_again_after_it_revives(spark):
     windows = filled(spark, [record(5), record(60)], 200, ttl=20)
-    assert tuples(windows, "window_end", "sample_count") == [(10, 1), (20, 0), (30, 0), (70, 1), (80, 0)]
+    assert tuples(windows, "window_end", "sample_count") == [
+        (10, 1),
+        (20, 0),
+        (30, 0),
+        (70, 1),
+        (80, 0),
+    ]
 
 
 def test_a_short_ttl_never_removes_windows_with_data(spark):

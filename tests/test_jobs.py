@@ -135,7 +135,11 @@ def long_history_dir(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job",
-    [silence.zero_fill_with_ttl, silence.interpolate_empty_windows, analysis.window_deviation_scores],
+    [
+        silence.zero_fill_with_ttl,
+        silence.interpolate_empty_windows,
+        analysis.window_deviation_scores,
+    ],
 )
 def test_job_on_a_history_of_many_stretches(spark, long_history_dir, job):
     expected = run_sql(long_history_dir, STATEMENTS[job])

@@ -40,7 +40,10 @@ def test_only_windows_with_three_positive_means_are_points(spark, tmp_path):
 
 def test_the_forecast_beats_repeating_the_previous_mean(spark, sample_dir):
     cases = learning.forecast_next_window(spark, sample_dir).toPandas()
-    errors = {name: ((cases[name] - cases.actual_mean) ** 2).mean() for name in ("predicted_mean", "previous_mean")}
+    errors = {
+        name: ((cases[name] - cases.actual_mean) ** 2).mean()
+        for name in ("predicted_mean", "previous_mean")
+    }
     assert len(cases) >= 300 and cases.window_end.min() > MIDNIGHT
     assert errors["predicted_mean"] < 0.9 * errors["previous_mean"]
 
@@ -72,11 +75,26 @@ def test_degraded_windows_rank_above_sound_ones(spark, sample_dir):
 
 
 @pytest.mark.parametrize("training_label", [None, True, False])
-def test_any_verdict_of_degraded_wins_and_little_training_data_is_no_error(spark, tmp_path, training_label):
+def test_any_verdict_of_degraded_wins_and_little_training_data_is_no_error(
+    spark, tmp_path, training_label
+):
     rows = [record(MIDNIGHT + 60 * n, snssai_sd="") for n in (-1, 0, 1, 2)]
-    verdicts = [(0, training_label), (1, True), (1, False), (2, False), (2, None), (3, None), (9, True)]
+    verdicts = [
+        (0, training_label),
+        (1, True),
+        (1, False),
+        (2, False),
+        (2, None),
+        (3, None),
+        (9, True),
+    ]
     labels = (
-        TAGS | {"label_id": n, "snssai_sd": None, "window_end": MIDNIGHT + 60 * minute, "degraded": verdict}
+        TAGS | {
+            "label_id": n,
+            "snssai_sd": None,
+            "window_end": MIDNIGHT + 60 * minute,
+            "degraded": verdict,
+        }
         for n, (minute, verdict) in enumerate(verdicts)
     )
     write_table(tmp_path, "measurements", rows)
@@ -86,7 +104,9 @@ def test_any_verdict_of_degraded_wins_and_little_training_data_is_no_error(spark
     assert all(0 <= window["probability"] <= 1 for window in scored)
 
 
-def test_spikes_and_broken_relations_are_unusual_but_counters_and_new_metrics_are_not(spark, tmp_path):
+def test_spikes_and_broken_relations_are_unusual_but_counters_and_new_metrics_are_not(
+    spark, tmp_path
+):
     draw, windows = random.Random(1), {}
     for minute in range(-200, 100):
         load = draw.gauss(50, 10)

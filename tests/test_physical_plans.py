@@ -38,7 +38,9 @@ def operators(plan):
         (analysis.smoothed_window_means, 2),
     ],
 )
-def test_one_scan_is_aggregated_before_any_shuffle_and_stays_in_the_jvm(spark, odd_dir, plan_of, job, shuffles):
+def test_one_scan_is_aggregated_before_any_shuffle_and_stays_in_the_jvm(
+    spark, odd_dir, plan_of, job, shuffles
+):
     steps = operators(plan_of(job(spark, odd_dir)))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
@@ -46,9 +48,13 @@ def test_one_scan_is_aggregated_before_any_shuffle_and_stays_in_the_jvm(spark, o
 
 
 def test_a_time_range_and_the_required_tags_reach_the_scan(spark, odd_dir, plan_of):
-    plan = plan_of(aggregate_windows(read_records(spark, odd_dir), WindowGrid(origin=600), until=900))
+    plan = plan_of(
+        aggregate_windows(read_records(spark, odd_dir), WindowGrid(origin=600), until=900)
+    )
     (pushed,) = re.findall("PushedFilters: .*", plan)
-    assert all(f in pushed for f in ("GreaterThanOrEqual(ts,600)", "LessThan(ts,900)", "IsNotNull(dnn)"))
+    assert all(
+        f in pushed for f in ("GreaterThanOrEqual(ts,600)", "LessThan(ts,900)", "IsNotNull(dnn)")
+    )
     assert "arrived_at" not in plan
 
 

@@ -53,15 +53,21 @@ def test_each_field_gets_its_strongest_effect_once(spark, tmp_path):
 
 def test_a_document_with_only_masked_metrics_is_valid_json(spark, tmp_path):
     name = '}"\U0001f4e1'
-    judged = policy_of(tmp_path, rule(1, "redact", name)).judge(windows_of(spark, record(5, {name: 1.0})))
+    judged = policy_of(tmp_path, rule(1, "redact", name)).judge(
+        windows_of(spark, record(5, {name: 1.0}))
+    )
     assert published(judged)[0]["metrics"] == {name: "[REDACTED]"}
 
 
 def test_an_unknown_effect_blocks_and_the_lowest_rule_is_logged(spark, tmp_path):
-    policy = policy_of(tmp_path, rule(8, "deny", dnn="lab"), rule(3, "Hash", "a", dnn="lab", sst="1"))
+    policy = policy_of(
+        tmp_path, rule(8, "deny", dnn="lab"), rule(3, "Hash", "a", dnn="lab", sst="1")
+    )
     judged = policy.judge(windows_of(spark, record(5, dnn="lab"), record(5, dnn="Lab")))
     assert [window["tags"]["dnn"] for window in published(judged)] == ["Lab"]
-    assert tuples(blocked_windows(judged), "dnn", "rule_id", "reason") == [("lab", 3, "denied by rule 3")]
+    assert tuples(blocked_windows(judged), "dnn", "rule_id", "reason") == [
+        ("lab", 3, "denied by rule 3")
+    ]
 
 
 def test_without_rules_everything_is_allowed(spark, tmp_path):
@@ -79,10 +85,14 @@ def test_rules_that_cannot_be_read_are_an_error(spark, tmp_path):
 
 def test_a_large_rule_table_is_joined_with_the_same_verdicts(spark, odd_dir, monkeypatch):
     def verdicts():
-        archive, table = (read_table(spark, odd_dir, name) for name in ("window_archive", "policy_rules"))
+        archive, table = (
+            read_table(spark, odd_dir, name) for name in ("window_archive", "policy_rules")
+        )
         fields = (F.sort_array(f"verdict.{effect}") for effect in ("drop", "redact", "hash"))
         judged = rules.judge_for_every_role(archive, table)
-        return sorted(judged.select("publish_id", "role_name", "verdict.rule_id", *fields).collect())
+        return sorted(
+            judged.select("publish_id", "role_name", "verdict.rule_id", *fields).collect()
+        )
 
     inline = verdicts()
     monkeypatch.setattr(rules, "MAX_INLINE_RULES", 2)
@@ -90,7 +100,9 @@ def test_a_large_rule_table_is_joined_with_the_same_verdicts(spark, odd_dir, mon
 
 
 def test_the_field_list_nests_back_into_the_same_windows(spark, odd_dir):
-    windows = aggregate_windows(read_records(spark, odd_dir), WindowGrid(300)).drop("last_ts").cache()
+    windows = aggregate_windows(
+        read_records(spark, odd_dir), WindowGrid(300)
+    ).drop("last_ts").cache()
     order = (*TAGS, "window_end")
     assert dicts(from_fields(to_fields(windows)), *order) == dicts(windows, *order)
     windows.unpersist()
@@ -98,7 +110,11 @@ def test_the_field_list_nests_back_into_the_same_windows(spark, odd_dir):
 
 def test_a_service_is_asked_once_per_window_and_must_say_yes(spark):
     asked = spark.sparkContext.accumulator(0)
-    answers = {"a": {"allowed": True, "drop": ["x"]}, "b": {"allowed": "yes"}, "c": {"reason": "why"}}
+    answers = {
+        "a": {"allowed": True, "drop": ["x"]},
+        "b": {"allowed": "yes"},
+        "c": {"reason": "why"},
+    }
 
     class Client:
         def decide(self, role, windows):
@@ -113,12 +129,16 @@ def test_a_service_is_asked_once_per_window_and_must_say_yes(spark):
     assert tuples(blocked_windows(judged), "dnn", "reason") == [("b", None), ("c", "why")]
 
 
-def test_a_service_that_skips_a_window_fails_the_job(spark):
+@pytest.mark.parametrize(
+    ("answer", "complaint"),
+    [([], "0 decisions came for 1 windows"), ([{"allowed": True, "blur": ["dnn"]}], "blur")],
+)
+def test_an_answer_that_cannot_be_enforced_fails_the_job(spark, answer, complaint):
     class Client:
         def decide(self, role, windows):
-            return []
+            return answer
 
-    with pytest.raises(PythonException, match="0 decisions came for 1 windows"):
+    with pytest.raises(PythonException, match=complaint):
         published(RemotePolicy(Client).judge(windows_of(spark, record(5))))
 
 
@@ -132,4 +152,6 @@ def test_the_http_client_posts_the_role_and_the_windows(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     client = HttpPolicyClient("http://policy.invalid/decide", timeout=3)
     assert client.decide("Processor", [{"window_end": 60}]) == [{"allowed": True}]
-    assert requests == [(client.url, "POST", {"role": "Processor", "windows": [{"window_end": 60}]}, 3)]
+    assert requests == [
+        (client.url, "POST", {"role": "Processor", "windows": [{"window_end": 60}]}, 3)
+    ]

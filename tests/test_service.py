@@ -43,11 +43,15 @@ def scattered_records():
     for _ in range(60):
         ts = draw.choice([0, 60, 100, 190, 280]) + draw.randrange(25)
         metrics = {name: float(draw.randrange(9)) for name in draw.sample("xyz", draw.randrange(3))}
-        rows.append(record(ts, metrics, ts + draw.choice([0, 0, 6, 17, 40]), dnn=draw.choice("aabcde")))
+        rows.append(
+            record(ts, metrics, ts + draw.choice([0, 0, 6, 17, 40]), dnn=draw.choice("aabcde"))
+        )
     return sorted(rows, key=lambda row: row["arrived_at"])
 
 
-def test_a_window_is_published_once_at_its_deadline_with_records_from_before_a_stop(spark, tmp_path):
+def test_a_window_is_published_once_at_its_deadline_with_records_from_before_a_stop(
+    spark, tmp_path
+):
     deployment = Deployment(spark, tmp_path, CONFIG)
     assert deployment.run(message(wire(3), 3), message(wire(10**15), 4)) == []
     assert deployment.run(message(wire(9), 14.999)) == []
@@ -138,7 +142,9 @@ def test_changed_rules_take_effect_without_a_restart(spark, tmp_path, remote):
 
 
 def test_a_subscriber_skips_older_messages_and_closes_windows_while_idle(spark, tmp_path):
-    topic, output, now = FolderTopic(f"{tmp_path}/in"), DocumentFolder(f"{tmp_path}/out"), time.time()
+    topic, output, now = FolderTopic(f"{tmp_path}/in"), DocumentFolder(
+        f"{tmp_path}/out"
+    ), time.time()
 
     def produce(dnn, ts):
         topic.produce(frame(spark, "ingest_messages", [message(wire(ts, dnn=dnn), now - 30)]))

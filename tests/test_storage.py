@@ -13,7 +13,18 @@ from slicemeter.plans.window_table import WindowTable
 from slicemeter.schemas import REJECTS, WINDOWS
 from slicemeter.session import work_folder
 from slicemeter.sources.store import append_delivery, load_table, read_deliveries, save_table
-from tests.builders import dicts, document, frame, message, record, rule, stats, tuples, wire, write_table
+from tests.builders import (
+    dicts,
+    document,
+    frame,
+    message,
+    record,
+    rule,
+    stats,
+    tuples,
+    wire,
+    write_table,
+)
 
 DAY = 86400
 
@@ -34,7 +45,9 @@ def test_a_failed_write_leaves_the_previous_table_in_place(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         save_table(spark.range(50).where(F.assert_true(F.col("id") < 49).isNull()), path)
     assert load_table(spark, path, "id bigint").count() == 2
-    assert save_table(spark.range(3), path).count() == load_table(spark, path, "id bigint").count() == 3
+    assert save_table(spark.range(3), path).count() == load_table(
+        spark, path, "id bigint"
+    ).count() == 3
 
 
 def test_a_delivery_is_appended_once(spark, tmp_path):
@@ -47,12 +60,16 @@ def test_a_delivery_is_appended_once(spark, tmp_path):
 
 def test_a_merge_pools_windows_once_and_rewrites_only_their_period(spark, tmp_path):
     table = WindowTable(spark, str(tmp_path))
-    table.replace(windows_of(spark, record(5, {"x": 1.0}), record(DAY + 5, {"x": 1.0, "y": 5.0})), "old")
+    table.replace(
+        windows_of(spark, record(5, {"x": 1.0}), record(DAY + 5, {"x": 1.0, "y": 5.0})), "old"
+    )
     for _ in range(2):
         table.add(windows_of(spark, record(DAY + 6, {"x": 3.0}), record(DAY + 65)), "late")
 
     first, merged, inserted = dicts(table.read(), "window_end")
-    assert (first["changed_by"], merged["was_inserted"], inserted["was_inserted"]) == ("old", False, True)
+    assert (first["changed_by"], merged["was_inserted"], inserted["was_inserted"]) == (
+        "old", False, True
+    )
     assert merged["sample_count"] == 2
     assert merged["metrics"] == {"x": stats(2, 1, 3, 2**0.5, 2), "y": stats(5, 5, 5, 0, 1)}
     assert [path.name for path in tmp_path.glob("v*-late/part=*")] == [f"part={DAY}"]
@@ -84,17 +101,25 @@ def test_a_backfill_replaces_windows_whole_however_often_it_runs(spark, tmp_path
 
 @pytest.mark.parametrize("valid", [0, 1])
 def test_storing_windows_counts_dropped_records_and_can_be_repeated(spark, tmp_path, valid):
-    path = write_table(tmp_path, "measurements", [record(-1), record(5, dnn=None), *[record(5)] * valid])
+    path = write_table(
+        tmp_path, "measurements", [record(-1), record(5, dnn=None), *[record(5)] * valid]
+    )
     for _ in range(2):
-        stored = batch.store_record_windows(spark.read.parquet(path), WindowGrid(60), f"{tmp_path}/out")
+        stored = batch.store_record_windows(
+            spark.read.parquet(path), WindowGrid(60), f"{tmp_path}/out"
+        )
     assert stored.dropped_records == 2
     assert load_table(spark, f"{tmp_path}/out", WINDOWS).count() == valid
 
 
 def test_a_repeated_replay_leaves_windows_rejects_and_blocks_once(spark, tmp_path):
     policy = RulePolicy(write_table(tmp_path, "policy_rules", [rule(1, "deny", dnn="lab")]))
-    messages = frame(spark, "ingest_messages", [message([wire(105), wire(105, dnn="lab"), 7, wire(125)], 134)])
-    config, folder = ProcessorConfig(10, lateness=5, start_time=100, policy=policy), f"{tmp_path}/out"
+    messages = frame(
+        spark, "ingest_messages", [message([wire(105), wire(105, dnn="lab"), 7, wire(125)], 134)]
+    )
+    config, folder = ProcessorConfig(
+        10, lateness=5, start_time=100, policy=policy
+    ), f"{tmp_path}/out"
     for _ in range(2):
         replay(messages, config, folder)
     assert tuples(read_replayed(spark, folder), "dnn", "window_end") == [("broadband", 110)]
@@ -110,15 +135,28 @@ def test_rejects_are_counted_per_reason(spark, tmp_path):
 
 def test_only_valid_processors_get_an_output(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(processors, "PROCESSORS_PER_PASS", 1)
-    settings = [{"processor_id": 1, "slide_interval": 0}, {"processor_id": 2}, {"processor_id": 3, "slide_interval": 30}]
+    settings = [
+        {"processor_id": 1, "slide_interval": 0},
+        {"processor_id": 2},
+        {"processor_id": 3, "slide_interval": 30},
+    ]
     rows = frame(spark, "measurements", [record(5, {"x": 1.0}), record(None, arrived=500)])
-    report = processors.run_processors(rows, frame(spark, "processor_settings", settings), str(tmp_path))
-    assert tuples(report, "processor_id", "status", "data_windows") == [(1, "bad_slide", None), (2, "ok", 1), (3, "ok", 2)]
+    report = processors.run_processors(
+        rows, frame(spark, "processor_settings", settings), str(tmp_path)
+    )
+    assert tuples(report, "processor_id", "status", "data_windows") == [
+        (1, "bad_slide", None),
+        (2, "ok", 1),
+        (3, "ok", 2),
+    ]
     assert sorted(path.name[-1] for path in tmp_path.glob("v*/processor_id=*")) == ["2", "3"]
 
 
 def test_an_audit_quarantines_damage_and_keeps_other_documents_once(spark, tmp_path):
-    rows = [*[document(1, 60, 1, None, dnn=None)] * 2, document(2, 60, 1, {"x": stats(1, 1, 1, 0, 2)})]
+    rows = [
+        *[document(1, 60, 1, None, dnn=None)] * 2,
+        document(2, 60, 1, {"x": stats(1, 1, 1, 0, 2)}),
+    ]
     audited = batch.audit_archive(frame(spark, "window_archive", rows), str(tmp_path))
     assert tuples(audited, "publish_id", "state", "problems") == [
         (1, "sound", ["repeated", "missing_tag"]),
@@ -127,11 +165,19 @@ def test_an_audit_quarantines_damage_and_keeps_other_documents_once(spark, tmp_p
 
 
 def test_no_withheld_value_reaches_the_files_of_a_role(spark, tmp_path):
-    archive = frame(spark, "window_archive", [document(1, 60, 1, {"x": stats(77.5, 77.5, 77.5, 0, 1)})])
-    rules = [rule(1, "hash", "dnn", "Guest"), rule(2, "redact", "x", "Guest"), rule(3, "drop", None, "Staff")]
+    archive = frame(
+        spark, "window_archive", [document(1, 60, 1, {"x": stats(77.5, 77.5, 77.5, 0, 1)})]
+    )
+    rules = [
+        rule(1, "hash", "dnn", "Guest"),
+        rule(2, "redact", "x", "Guest"),
+        rule(3, "drop", None, "Staff"),
+    ]
     batch.republish_by_role(archive, frame(spark, "policy_rules", rules), str(tmp_path))
     guest, staff = (
-        "".join(map(Path.read_text, tmp_path.glob(f"v*/role_name={role}/*.txt"))) for role in ("Guest", "Staff")
+        "".join(map(Path.read_text, tmp_path.glob(f"v*/role_name={role}/*.txt"))) for role in (
+            "Guest", "Staff"
+        )
     )
     assert all(value in staff and value not in guest for value in ("broadband", "77.5"))
     assert "[REDACTED]" in guest

@@ -48,13 +48,19 @@ def test_a_fast_clock_closes_no_window_and_closed_ones_leave_no_state(spark, inb
     assert state_rows(spark, runner) == 1
 
 
-def test_the_earliest_delivery_of_an_id_counts_and_is_forgotten_at_the_close(spark, inbox, runner, path):
+def test_the_earliest_delivery_of_an_id_counts_and_is_forgotten_at_the_close(
+    spark, inbox, runner, path
+):
     def run(*rows):
         records = clocked_records(inbox.add(*rows))
         windows.store_deduplicated_windows(records, GRID, 5, path, runner).awaitTermination()
 
     run(record(1, {"x": 9.0}, 3, record_id=1), record(1, {"x": 1.0}, 2, record_id=1))
-    run(record(2, {"x": 9.0}, 4, record_id=1), record(1, {"x": 1.0}, 4, record_id=2), record(-1, arrived=15))
+    run(
+        record(2, {"x": 9.0}, 4, record_id=1),
+        record(1, {"x": 1.0}, 4, record_id=2),
+        record(-1, arrived=15),
+    )
     (window,) = dicts(read_deliveries(spark, path, WINDOWS))
     assert window["metrics"] == {"x": stats(1, 1, 1, 0, 2)}
     assert state_rows(spark, runner) == 0
@@ -64,7 +70,9 @@ def test_open_windows_are_current_after_each_batch(spark, inbox, runner, path):
     def run(*rows):
         upsert_windows(inbox.add(*rows), GRID, 5, path, runner).awaitTermination()
         stored = dicts(live_window_table(path).read(spark), "window_end")
-        return [(w["sample_count"], {k: v["count"] for k, v in w["metrics"].items()}) for w in stored]
+        return [
+            (w["sample_count"], {k: v["count"] for k, v in w["metrics"].items()}) for w in stored
+        ]
 
     assert run(record(1, {"x": 1.0})) == [(1, {"x": 1})]
     first = (3, {"x": 1, "y": 1})
@@ -99,7 +107,9 @@ def test_a_live_table_discards_only_its_own_superseded_copies(spark, tmp_path, m
     assert left == [("a", "part=open"), ("b", "part=final-b"), ("d", "part=open")]
 
 
-def test_a_series_expires_at_its_tick_even_if_it_reports_at_that_instant(spark, inbox, runner, path):
+def test_a_series_expires_at_its_tick_even_if_it_reports_at_that_instant(
+    spark, inbox, runner, path
+):
     def run(*rows):
         notices = series_expiries(clocked_records(inbox.add(*rows)), GRID, ttl=20)
         runner.append_to(notices, path).awaitTermination()
@@ -132,10 +142,14 @@ def test_a_retried_delivery_leaves_one_receipt(spark, path):
     assert tuples(read_deliveries(spark, path, "n int"), "n") == [(1,), (2,)]
 
 
-def test_a_callback_gets_the_whole_window_and_printing_is_the_default(spark, inbox, runner, tmp_path):
+def test_a_callback_gets_the_whole_window_and_printing_is_the_default(
+    spark, inbox, runner, tmp_path
+):
     assert CallbackSink().callback is print
     note = tmp_path / "note.txt"
-    sink = CallbackSink(lambda window: note.write_text(" ".join([*window, *window["metrics"]["x"]])))
+    sink = CallbackSink(
+        lambda window: note.write_text(" ".join([*window, *window["metrics"]["x"]]))
+    )
     records = clocked_records(inbox.add(record(1, {"x": 1.0}), record(15)))
     deliver_windows(records, GRID, 5, runner, sink).awaitTermination()
     assert note.read_text() == (

@@ -18,7 +18,10 @@ def options_given(reader_or_writer):
 def test_a_subscription_starts_at_the_latest_offset(spark):
     session = MagicMock()
     TOPIC.subscribe(session)
-    assert options_given(session.readStream) == COMMON | {"subscribe": "raw", "startingOffsets": "latest"}
+    assert options_given(session.readStream) == COMMON | {
+        "subscribe": "raw",
+        "startingOffsets": "latest",
+    }
 
 
 def test_history_ends_where_the_subscription_begins(spark):
@@ -37,5 +40,7 @@ def test_documents_go_to_the_topic():
 
 def test_the_connectors_rows_decode_like_stored_messages(spark):
     stored = frame(spark, "ingest_messages", [message(wire(5), arrived=9, message_id=4)])
-    records = parse_records(kafka_messages(stored.toDF("offset", "partition", "timestamp", "value")))
+    records = parse_records(
+        kafka_messages(stored.toDF("offset", "partition", "timestamp", "value"))
+    )
     assert tuples(records, "message_id", "topic_partition", "ts") == [(4, 1, 5)]

@@ -42,7 +42,9 @@ def test_records_without_readings_are_samples_too(spark):
     maps = [None, {}, {"x": None}, {"x": float("nan"), "y": float("-inf")}]
     windows = aggregate_windows(records_of(spark, *(record(1, m) for m in maps)), WindowGrid(60))
     assert [(row["sample_count"], row["metrics"]) for row in dicts(windows)] == [(4, {})]
-    assert tuples(flatten_windows(windows), "sample_count", "metric", "metric_count") == [(4, None, None)]
+    assert tuples(flatten_windows(windows), "sample_count", "metric", "metric_count") == [
+        (4, None, None)
+    ]
 
 
 def test_required_tags_and_a_time_from_1970_make_a_record_valid(spark):
@@ -72,7 +74,9 @@ def test_ends_lie_on_the_grid_and_the_first_windows_reach_back_before_its_origin
 @pytest.mark.parametrize("level", [0.0, 1e12])
 def test_pooled_deviation_keeps_its_digits_far_from_zero(spark, level):
     values = [level + (n * n) % 977 * 10 for n in range(200)]
-    rows = [record(int(n**0.5) * 8, {"x": value, "flat": level + 0.1}) for n, value in enumerate(values)]
+    rows = [
+        record(int(n**0.5) * 8, {"x": value, "flat": level + 0.1}) for n, value in enumerate(values)
+    ]
     windows = aggregate_resolutions(records_of(spark, *rows), [20, 120])
     (whole,) = dicts(windows.where("window_duration_seconds = 120"))
     assert whole["metrics"]["x"]["std"] == pytest.approx(statistics.stdev(values), rel=1e-7)
@@ -82,22 +86,36 @@ def test_pooled_deviation_keeps_its_digits_far_from_zero(spark, level):
 def test_resolutions_need_not_divide_each_other(spark):
     records = records_of(spark, *(record(ts, {"x": 1.0}) for ts in range(0, 1000, 7)))
     together = aggregate_resolutions(records, [4, 6, 9])
-    apart = [row for size in (4, 6, 9) for row in tuples(aggregate_windows(records, WindowGrid(size)), *BOUNDS)]
+    apart = [
+        row
+        for size in (4, 6, 9)
+        for row in tuples(aggregate_windows(records, WindowGrid(size)), *BOUNDS)
+    ]
     assert tuples(together, *BOUNDS) == sorted(apart)
 
 
 def test_ticks_only_move_forward_and_each_gives_one_trailing_window(spark):
     calls = enumerate([90, 110, 110, None, 107, 135])
     ticks = judge_ticks(
-        frame(spark, "watermark_ticks", ({"tick_id": n, "processor_id": 1, "tick_ts": t} for n, t in calls)),
-        frame(spark, "processor_settings", [{"processor_id": 1, "window_duration": 10, "start_time": 100}]),
+        frame(
+            spark,
+            "watermark_ticks",
+            ({"tick_id": n, "processor_id": 1, "tick_ts": t} for n, t in calls),
+        ),
+        frame(
+            spark,
+            "processor_settings",
+            [{"processor_id": 1, "window_duration": 10, "start_time": 100}],
+        ),
     ).where("accepted")
     assert tuples(ticks, "watermark_before", "tick_ts") == [(100, 110), (110, 135)]
     records = records_of(spark, *map(record, [99, 100, 109, 110, 124, 125, 135]))
     assert tuples(aggregate_at_ticks(records, ticks), *BOUNDS) == [(100, 110, 2), (125, 135, 1)]
 
 
-@pytest.mark.parametrize(("cutoff", "kept"), [(31, []), (30, [30]), (1, [8, 30]), (0, [8, 30, None])])
+@pytest.mark.parametrize(
+    ("cutoff", "kept"), [(31, []), (30, [30]), (1, [8, 30]), (0, [8, 30, None])]
+)
 def test_retention_keeps_the_cutoff_itself_and_reads_no_time_as_zero(spark, cutoff, kept):
     rows = spark.sql("SELECT explode(array(30, NULL, -4, 8)) AS seen")
     assert tuples(retain_since(rows, cutoff, "seen"), "seen") == [(time,) for time in kept]
@@ -115,7 +133,9 @@ def test_retention_keeps_the_cutoff_itself_and_reads_no_time_as_zero(spark, cuto
     ],
 )
 def test_any_table_can_be_read_as_records(spark, time, seconds):
-    table = spark.sql(f"SELECT 'a' AS site, {time} AS at, 3 AS load").withColumn("extra", F.lit('{"k": true}'))
+    table = spark.sql(f"SELECT 'a' AS site, {time} AS at, 3 AS load").withColumn(
+        "extra", F.lit('{"k": true}')
+    )
     records = as_records(table, ["site"], "at", metric_columns=["load"], json_columns=["extra"])
     assert dicts(records) == [{"site": "a", "ts": seconds, "metrics": {"load": 3, "extra.k": 1}}]
 
@@ -136,12 +156,16 @@ def configs(draw):
 @st.composite
 def measurements(draw):
     ts = draw(st.integers(0, 200))
-    metrics = draw(st.none() | st.dictionaries(st.sampled_from("xyz"), st.integers(-50, 50).map(float)))
+    metrics = draw(
+        st.none() | st.dictionaries(st.sampled_from("xyz"), st.integers(-50, 50).map(float))
+    )
     return record(ts, metrics, ts + draw(st.integers(-5, 40)), dnn=draw(st.sampled_from("ab")))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(configs(), min_size=1, max_size=6), st.lists(measurements(), min_size=8, max_size=30))
+@given(
+    st.lists(configs(), min_size=1, max_size=6), st.lists(measurements(), min_size=8, max_size=30)
+)
 def test_processors_agree_with_brute_force(spark, configs, rows):
     fleet, now = Fleet(configs), 230
     windows = closed_windows(records_of(spark, *rows), fleet, now, count_late=False)
