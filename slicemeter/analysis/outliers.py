@@ -1,8 +1,8 @@
 """Statistics that spikes cannot distort: far-off readings are discarded until the rest is stable.
 
 A group that is small enough is packed into one row and clipped there. Each larger group stays
-spread over the cluster, and each pass over it is a join with its current bounds and an aggregation.
-Both ways are exact.
+spread over the cluster as a count per distinct value, and each pass over it is a join with its
+current bounds and an aggregation. Both ways are exact.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slicemeter.functions.hints import hash_first
-from slicemeter.functions.statistics import is_finite, stats_of
+from slicemeter.functions.statistics import (
+    is_finite,
+    pooled_stats,
+    stats_of,
+    stats_struct,
+    unpack_stats,
+)
 from slicemeter.schemas import STAT_COLUMNS
 from slicemeter.session import materialize
 
@@ -70,7 +76,9 @@ def _clip_spread(
     upper = F.least(high, mean + clipping.deviations * std).alias("upper")
     is_unstable = (std > 0) & is_finite(std) & ((lower > low) | (upper < high))
 
-    values = materialize(values.join(groups, keys, "left_semi"), "readings")
+    equal_readings = values.join(groups, keys, "left_semi").groupBy(*keys, "value")
+    histogram = materialize(equal_readings.count(), "histogram")
+    as_stats = unpack_stats(stats_struct(*[F.col("value")] * 3, 0.0, F.col("count")))
     groups = groups.withColumns({"rounds": F.lit(0), "total": count})
     finished = []
     for number in range(1, clipping.max_passes + 1):
@@ -79,10 +87,11 @@ def _clip_spread(
             break
         finished.append(groups.where(~is_unstable))
         clipped = (
-            values.join(bounds, keys)
+            histogram.join(bounds, keys)
             .where(F.col("value").between(F.col("lower"), F.col("upper")))
+            .select(*keys, "total", *as_stats)
             .groupBy(*keys, "total")
-            .agg(*stats_of(F.col("value")), F.lit(number).alias("rounds"))
+            .agg(*pooled_stats(), F.lit(number).alias("rounds"))
         )
         groups = materialize(clipped, "clipping")
     results = reduce(DataFrame.unionByName, finished, groups)

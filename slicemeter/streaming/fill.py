@@ -131,8 +131,7 @@ class _SilenceTracker(StatefulProcessor):
             yield pd.DataFrame(runs, columns=_OUTPUT)
 
     def _recall(self) -> _Series | None:
-        stored = self._state.get()
-        return None if stored is None else _Series(*stored)
+        return _Series(*self._state.get()) if self._state.exists() else None
 
     def _keep(self, series: _Series, key: tuple) -> None:
         """Wait for the series' next window, or forget it if its last one has been published."""
