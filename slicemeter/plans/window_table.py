@@ -1,6 +1,5 @@
 """A stored table of nested windows that later deliveries amend or repair."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
 from slicemeter.functions.statistics import pool_pair
+from slicemeter.operators.merge import Combine, merge_rows, take_new
 from slicemeter.schemas import SERIES, WINDOWS
 from slicemeter.session import cached
 from slicemeter.sources.store import PartitionedTable
@@ -17,8 +17,6 @@ from slicemeter.sources.store import PartitionedTable
 _END_OF_CALENDAR = 4102444800
 
 _IDENTITY = [*SERIES, "window_start", "window_end", "window_duration_seconds"]
-_CONTENT = ("sample_count", "metrics")
-_HISTORY = ("changed_by", "was_inserted")
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,7 @@ class WindowTable:
 
     def replace(self, windows: DataFrame, delivery: str) -> None:
         """Insert each window, or put it wholly in place of the stored one."""
-        self._merge(windows, delivery, lambda _stored, new: new)
+        self._merge(windows, delivery, take_new)
 
     def add(self, windows: DataFrame, delivery: str) -> None:
         """Insert each window, or pool it with the stored one, which counted other records."""
@@ -51,31 +49,18 @@ class WindowTable:
         schema = f"{WINDOWS}, changed_by string, was_inserted boolean"
         return PartitionedTable(self.spark, self.path, schema)
 
-    def _merge(
-        self, windows: DataFrame, delivery: str, combine: Callable[[Column, Column], Column]
-    ) -> None:
+    def _merge(self, windows: DataFrame, delivery: str, combine: Combine) -> None:
         if delivery in self._table.deliveries():
             return
+
+        def update(stored: Column, new: Column) -> Column:
+            return combine(stored, new.withField("was_inserted", F.lit(False)))
+
         period = WindowGrid(self.period).floor(F.least("window_end", F.lit(_END_OF_CALENDAR)))
-        stored, new = F.col("stored"), F.col("new")
-        content = F.when(stored.isNotNull() & new.isNotNull(), combine(stored, new))
-        change = F.struct(
-            F.lit(delivery).alias("changed_by"), stored.isNull().alias("was_inserted")
-        )
-        with cached(windows.select(*_IDENTITY, F.struct(*_CONTENT).alias("new"))) as incoming:
-            touched = incoming.agg(F.collect_set(period.cast("string"))).first()[0]
-            merged = (
-                self._table.read(touched)
-                .select(
-                    *_IDENTITY,
-                    F.struct(*_CONTENT).alias("stored"),
-                    F.struct(*_HISTORY).alias("history"),
-                )
-                .join(incoming, _IDENTITY, "full")
-                .withColumn("content", F.coalesce(content, new, stored))
-                .withColumn("history", F.when(new.isNull(), F.col("history")).otherwise(change))
-                .select(*_IDENTITY, "content.*", "history.*")
-            )
+        history = {"changed_by": F.lit(delivery), "was_inserted": F.lit(True)}
+        with cached(windows.select(*_IDENTITY, "sample_count", "metrics")) as incoming:
+            touched = self._table.read(incoming.agg(F.collect_set(period)).first()[0])
+            merged = merge_rows(touched, incoming.withColumns(history), _IDENTITY, update)
             self._table.replace_partitions(merged, period, delivery)
 
 
@@ -84,7 +69,7 @@ def _pooled(stored: Column, new: Column) -> Column:
         stored["metrics"], new["metrics"], lambda _name, left, right: pool_pair(left, right)
     )
     samples = stored["sample_count"] + new["sample_count"]
-    return F.struct(samples.alias("sample_count"), metrics.alias("metrics"))
+    return new.withField("sample_count", samples).withField("metrics", metrics)
 
 
 def outcome_of(delivery: str, *, inserted: str, changed: str, untouched: str) -> Column:

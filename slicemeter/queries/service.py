@@ -68,7 +68,7 @@ def _catch_up_and_serve(spark: SparkSession, data_dir: str, config: ProcessorCon
     for messages in topic.deliveries():
         service.drain(messages.where(~is_history))
 
-    phase = F.when(F.col("delivery") == BACKLOG, "replay").otherwise("live")
+    phase = F.when(F.col("delivery").startswith(BACKLOG), "replay").otherwise("live")
     return _rows(output.read(spark).withColumn("phase", phase), "phase")
 
 

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,18 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
+def remember(spark: SparkSession, marker: str, proposed: object) -> str:
+    """The first value ever proposed for a marker, which keeps it as the name of a subfolder."""
+    if not children(spark, marker):
+        create(spark, f"{marker}/{proposed}")
+    return children(spark, marker)[0]
+
+
+def identity(spark: SparkSession, folder: str) -> str:
+    """A random name that stays the same for as long as the folder exists."""
+    return remember(spark, f"{folder}/_identity", uuid.uuid4().hex[:12])
+
+
 def discard(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     file_system, target = _resolve(spark, own_folder)

@@ -5,6 +5,7 @@ none. Nothing is overwritten: a table is a folder of numbered versions, and read
 Like Spark's own checkpoints, this needs an atomic rename and one writer per output.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -57,7 +58,7 @@ def load_table(
     spark: SparkSession, path: str, schema: Schema, *, file_format: str = "parquet"
 ) -> DataFrame:
     """The newest content of a table written by ``save_table``."""
-    versions = folders.children(spark, path)
+    versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no table has been saved at {path}")
     return _read_folder(spark, f"{path}/{versions[-1]}", schema, file_format)
@@ -76,13 +77,13 @@ class PartitionedTable:
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that are part of the table, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in folders.children(self.spark, self.path)]
+        return [unquote(name.partition("-")[2]) for name in _versions(self.spark, self.path)]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str | int] | None = None) -> DataFrame:
         """The newest rows of the named partitions, or of all."""
         wanted = None if partitions is None else {f"part={name}" for name in partitions}
         newest: dict[str, str] = {}
-        for version in reversed(folders.children(self.spark, self.path)):
+        for version in reversed(_versions(self.spark, self.path)):
             for name in folders.children(self.spark, f"{self.path}/{version}"):
                 if wanted is None or name in wanted:
                     newest.setdefault(name, f"{self.path}/{version}/{name}")
@@ -105,8 +106,12 @@ def _write_new(rows: DataFrame, folder: str, file_format: str, split_by: Sequenc
     folders.rename(rows.sparkSession, pending, folder)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in folders.children(spark, path) if re.match(r"v\d{10}\b", name)]
+
+
 def _next_version(spark: SparkSession, path: str) -> str:
-    versions = folders.children(spark, path)
+    versions = _versions(spark, path)
     latest = int(versions[-1].partition("-")[0].removeprefix("v")) if versions else 0
     return f"v{latest + 1:010d}"
 

@@ -112,6 +112,4 @@ class FolderTopic:
 
     def _first_segment(self, spark: SparkSession) -> int:
         marker = f"{self.path}/_subscribers/{self.subscriber}"
-        if not folders.children(spark, marker):
-            folders.create(spark, f"{marker}/{len(folders.children(spark, self.path))}")
-        return int(folders.children(spark, marker)[0])
+        return int(folders.remember(spark, marker, len(folders.children(spark, self.path))))

@@ -1,6 +1,6 @@
 """Tables that show rows while they are still changing, for dashboards that cannot wait."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from slicemeter.functions.grid import WindowGrid, window_bounds
 from slicemeter.functions.statistics import is_finite, stats_of
 from slicemeter.functions.times import arrival_second
+from slicemeter.operators.merge import Combine, merge_rows, take_new
 from slicemeter.operators.windows import metric_map
 from slicemeter.schemas import SERIES, WINDOWS
 from slicemeter.sources import folders
 from slicemeter.sources.store import PartitionedTable
 from slicemeter.streaming.clock import clocked_records, open_windows
-from slicemeter.streaming.runner import StreamRunner
+from slicemeter.streaming.runner import StreamRunner, stream_of
 
 _OPEN = "open"
 
@@ -41,33 +42,23 @@ class LiveTable:
         """The current version of every row, open or final."""
         return self._table(spark).read().drop("deadline", "clock")
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        delivery: str,
-        combine: Callable[[Column, Column], Column] = lambda _stored, new: new,
-    ) -> None:
-        """Insert new rows and ``combine`` changed ones, unless this delivery is in already.
-
-        Deliveries come in the order of their names. Besides the schema's columns, ``changes`` has
-        each row's ``deadline`` and its ``clock``: the watermark that its latest input brings
-        about. Both are epoch seconds.
+    def upsert(self, changes: DataFrame, delivery: str, combine: Combine = take_new) -> None:
+        """Insert new rows and ``combine`` changed ones, unless this batch is in already.
+
+        ``delivery`` is a batch's name from ``StreamRunner``. Besides the schema's columns,
+        ``changes`` has each row's ``deadline`` and its ``clock``: the watermark that its latest
+        input brings about. Both are epoch seconds.
         """
         table = self._table(changes.sparkSession)
-        if any(applied >= delivery for applied in table.deliveries()):
+        applied = table.deliveries()
+        if applied and stream_of(applied[-1]) != stream_of(delivery):
+            raise ValueError(f"{self.path} is kept by a stream with another checkpoint")
+        if applied and applied[-1] >= delivery:
             return
-        keys, open_rows = list(self.keys), table.read([_OPEN])
+        open_rows = table.read([_OPEN])
         # Spark accepts rows for one more batch after their deadline, so go by the stored clock.
         clock = open_rows.agg(F.max("clock")).first()[0] or 0
-        content = F.struct(*(name for name in open_rows.columns if name not in keys))
-        stored, new = F.col("stored"), F.col("new")
-        combined = F.when(stored.isNotNull() & new.isNotNull(), combine(stored, new))
-        merged = (
-            open_rows.select(*keys, content.alias("stored"))
-            .join(changes.select(*keys, content.alias("new")), keys, "full")
-            .withColumn("row", F.coalesce(combined, new, stored))
-            .select(*keys, "row.*")
-        )
+        merged = merge_rows(open_rows, changes, self.keys, combine)
         partition = F.when(F.col("deadline") <= clock, f"final-{delivery}").otherwise(_OPEN)
         self._written_here.append(table.replace_partitions(merged, partition, delivery))
         if len(self._written_here) > _COPIES_KEPT:

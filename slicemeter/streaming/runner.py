@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slicemeter.session import cached, defaults
+from slicemeter.sources import folders
 
-# Gets the rows of a micro-batch and a name for it that stays the same when it is retried.
+# Gets the rows of a micro-batch and its name, '<stream>-<number>'. The name stays the same when the
+# batch is retried, and no stream with another checkpoint ever uses it.
 BatchHandler = Callable[[DataFrame, str], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -36,13 +38,14 @@ class StreamRunner:
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
         """Hand each non-empty micro-batch to ``handle``, which may use it any number of times."""
+        identity = folders.identity(stream.sparkSession, self.checkpoint)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             # Counting runs every partition, which commits its state even if the handler finds
             # that an earlier attempt has done the work.
             with cached(rows):
                 if rows.count():
-                    handle(rows, f"batch-{batch_id:010d}")
+                    handle(rows, f"{identity}-{batch_id:010d}")
 
         return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
@@ -55,6 +58,11 @@ class StreamRunner:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def stream_of(batch_name: str) -> str:
+    """The part of a batch's name that all batches from one checkpoint share."""
+    return batch_name.rpartition("-")[0]
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a query copies when it starts.
 

@@ -1,5 +1,6 @@
 """The deployed service: raw messages in, one JSON document per closed window out."""
 
+import hashlib
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ from slicemeter.streaming.fill import latest_windows, with_silent_runs
 from slicemeter.streaming.runner import StreamRunner, await_all
 from slicemeter.streaming.windows import closing_stats
 
-# The name of the delivery in which ``catch_up`` publishes.
+# How the name begins of the delivery in which ``catch_up`` publishes.
 BACKLOG = "backlog"
 
 _POLL_SECONDS = 0.01
@@ -70,6 +71,7 @@ class WindowService:
         """
         if wall_clock and interval is None:
             raise ValueError("a service that follows the wall clock needs an interval")
+        self._check_state_fits(messages.sparkSession)
 
         def runner(name: str) -> StreamRunner:
             return StreamRunner(f"{self._folder}/checkpoints/{name}", interval)
@@ -89,10 +91,7 @@ class WindowService:
 
     def switch_time(self, spark: SparkSession, proposed: int) -> int:
         """The second that divides history from stream: the first one ever proposed."""
-        marker = f"{self._folder}/handover/time"
-        if not folders.children(spark, marker):
-            folders.create(spark, f"{marker}/{proposed}")
-        return int(folders.children(spark, marker)[0])
+        return int(folders.remember(spark, f"{self._folder}/handover/time", proposed))
 
     def catch_up(self, history: DataFrame, now: int) -> None:
         """Before the first start, publish the windows of ``history`` that are closed at ``now``.
@@ -101,14 +100,16 @@ class WindowService:
         and the series that are still being filled, are handed over to the stream, which must
         bring the messages that arrived from ``now`` on. Once done, calling again does nothing.
         """
-        fleet, handover = self._fleet, f"{self._folder}/handover"
-        if folders.exists(history.sparkSession, f"{handover}/records"):
+        fleet, spark, handover = self._fleet, history.sparkSession, f"{self._folder}/handover"
+        self._check_state_fits(spark)
+        if folders.exists(spark, f"{handover}/records"):
             return
+        delivery = f"{BACKLOG}-{folders.identity(spark, handover)}"
         with cached(judge_elements(history)) as elements:
-            self._log_rejects(rejected_of(elements), BACKLOG)
+            self._log_rejects(rejected_of(elements), delivery)
             records = accepted_of(elements)
             windows = closed_windows(records, fleet, now, count_late=True)
-            self._publish(with_filled_windows(windows, fleet, now), BACKLOG)
+            self._publish(with_filled_windows(windows, fleet, now), delivery)
             if fleet.fills:
                 known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
                 write_once(known, f"{handover}/series")
@@ -117,6 +118,13 @@ class WindowService:
             carried = records.where(F.col("ts") > now - reach)
             write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
 
+    def _check_state_fits(self, spark: SparkSession) -> None:
+        """Spark would resume under other window settings, and mix two grids without a word."""
+        shape = [(c.size, c.slide, c.start_time, c.lateness, c.fills) for c in self._fleet.configs]
+        digest = hashlib.sha256(repr(shape).encode()).hexdigest()
+        if folders.remember(spark, f"{self._folder}/_settings", digest) != digest:
+            raise ValueError(f"the state in {self._folder} was made with other window settings")
+
     def _closing(self, messages: DataFrame) -> DataFrame:
         fleet, spark, handover = self._fleet, messages.sparkSession, f"{self._folder}/handover"
         records = parse_records(messages)

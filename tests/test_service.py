@@ -63,6 +63,16 @@ def test_a_window_is_published_once_at_its_deadline_with_records_from_before_a_s
     assert tuples(rejects, "reason", "payload") == [("malformed_json", b"\xff")]
 
 
+def test_other_settings_need_a_new_state_folder_and_may_share_the_output(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, CONFIG)
+    assert deployment.run(message(wire(3), 3), message([], 25)) == [(10, 1)]
+    deployment.configs = [ProcessorConfig(size=20, lateness=5)]
+    with pytest.raises(ValueError, match="other window settings"):
+        deployment.run()
+    deployment.state = str(tmp_path / "new-state")
+    assert deployment.run() == [(10, 1), (20, 1)]
+
+
 def test_a_crash_right_after_publishing_repeats_no_window(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, CONFIG)
 

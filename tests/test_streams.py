@@ -96,6 +96,13 @@ def test_a_live_table_ignores_a_repeated_batch_and_stops_rewriting_final_rows(sp
     assert [folder.name for folder in tmp_path.glob("v*-c/part=*")] == ["part=open"]
 
 
+def test_a_live_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    table = LiveTable(str(tmp_path), "key int, total int", ["key"])
+    upsert(spark, table, "old-7", (1, 5, 10, 9))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        upsert(spark, table, "new-0", (1, 1, 10, 9))
+
+
 def test_a_live_table_discards_only_its_own_superseded_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("slicemeter.streaming.live_table._COPIES_KEPT", 1)
     earlier_run, table = (LiveTable(str(tmp_path), "key int, total int", ["key"]) for _ in range(2))
