@@ -49,11 +49,9 @@ def iso_zone(text: Column) -> Column:
 
 def iso_seconds(text: Column) -> Column:
     """ISO-8601 text in epoch seconds, rounded down; UTC unless it has a zone; null if invalid."""
-    stated = F.regexp_extract(text, _ISO_8601, 1)
-    complete = F.overlay(F.lit(_BLANK_DATE_TIME), stated, 1)
-    zone = iso_zone(text)
-    instant = F.concat(complete, F.when(zone == "", "Z").otherwise(zone))
-    return F.unix_seconds(instant.try_cast("timestamp"))
+    date_time = F.overlay(F.lit(_BLANK_DATE_TIME), F.regexp_extract(text, _ISO_8601, 1), 1)
+    zone = F.overlay(F.lit("Z"), iso_zone(text), 1)
+    return F.unix_seconds(F.concat(date_time, zone).try_cast("timestamp"))
 
 
 def number_seconds(number: Column) -> Column:

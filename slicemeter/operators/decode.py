@@ -84,8 +84,9 @@ def judge_elements(messages: DataFrame) -> DataFrame:
     accepted = F.col("outcome") == ACCEPTED
     return (
         split_elements(messages)
+        # Done first, or a long array's payload would be copied for each of its records.
+        .withColumn("payload", once(F.when(~accepted, F.col("payload"))))
         .withColumn("metrics", numeric_members(F.col("element.metrics")))
-        .withColumn("payload", F.when(~accepted, F.col("payload")))
         .drop("element")
     )
 
