@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from slicemeter.schemas import STAT_COLUMNS, STAT_MEMBERS, STATS_TYPE
 
+# Means are summed in this unit. A power of two changes no digit, and with it no sum overflows,
+# not even of the largest double, which some senders use to say "unknown".
+_SUM_UNIT = 2.0**64
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -34,7 +38,7 @@ def unpack_stats(stats: Column) -> list[Column]:
 
 def mean_of(value: Column) -> Column:
     """The mean as an aggregate. Equal readings give exactly their value."""
-    return _within_range_of(value, F.avg(value))
+    return _within_range_of(value, F.avg(value / _SUM_UNIT) * _SUM_UNIT)
 
 
 def std_of(value: Column, *, population: bool = False) -> Column:
@@ -59,7 +63,8 @@ def pooled_stats() -> list[Column]:
     """
     mean, low, high, std, count = map(F.col, STAT_COLUMNS)
     total = F.sum(count)
-    pooled_mean = _within_range_of(mean, F.try_divide(F.sum(count * mean), total))
+    weighted = F.try_divide(F.sum(mean / _SUM_UNIT * count), total) * _SUM_UNIT
+    pooled_mean = _within_range_of(mean, weighted)
     spread = F.covar_pop(count * mean, mean) - pooled_mean * F.covar_pop(count, mean)
     between = F.when((F.min(mean) < F.max(mean)) & (spread > 0), F.count(mean) * spread)
     within = F.sum((count - 1) * std * std)

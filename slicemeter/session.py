@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep their working data."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _COALESCE_CACHED_PLANS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -40,7 +43,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the shared root."""
-    return f"{shared_root(spark).rstrip('/')}/slicemeter/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark).rstrip('/')}/slicemeter/{purpose}-{uuid.uuid4().hex}"
+    logger.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

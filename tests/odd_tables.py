@@ -36,9 +36,9 @@ _CORRUPT_PAYLOADS = (
 )
 
 
-def write_odd_tables(folder: Path) -> None:
+def write_odd_tables(folder: Path, seed: int = 5) -> None:
     """Fill a data folder with every table."""
-    draw = random.Random(5)
+    draw = random.Random(seed)
     write_table(folder, "measurements", _measurements(draw))
     write_table(folder, "ingest_messages", _messages(draw))
     write_table(folder, "window_archive", _archive(draw))

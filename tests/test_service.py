@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slicemeter import DocumentFolder, FolderTopic, ProcessorConfig, RulePolicy, WindowService
+from slicemeter.operators.strategies import from_python
 from slicemeter.policy.remote import RemotePolicy, RuleExportClient
 from slicemeter.schemas import REJECTS
 from slicemeter.sources.store import read_deliveries
@@ -87,6 +88,28 @@ def test_a_crash_right_after_publishing_repeats_no_window(spark, tmp_path):
     assert deployment.run(message([], 25)) == [(10, 1), (20, 1)]
 
 
+def test_a_batch_that_is_lost_from_the_cache_is_recomputed_from_its_state(spark, tmp_path):
+    answer = {"sample_count": 0, "metrics": {}}
+    strategy = from_python(lambda empty: None if empty["window_end"] == 30 else answer)
+    deployment = Deployment(spark, tmp_path, replace(CONFIG, strategy=strategy))
+
+    class ForgetfulSink:
+        def publish(self, documents, delivery):
+            spark.catalog.clearCache()
+            deployment.output.publish(documents, delivery)
+
+    deployment.run(message([wire(3), wire(45)], 3), message([], 35), sink=ForgetfulSink())
+    published = deployment.run(message(wire(46), 46), message([], 65), sink=ForgetfulSink())
+    assert published == [(10, 1), (20, 0), (40, 0), (50, 2), (60, 0)]
+
+
+def test_a_lagging_partition_still_counts_within_the_allowed_disorder(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, CONFIG)
+    for row in (message([], 17), message(wire(3), 14), message([], 18)):
+        deployment.service().start(deployment.inbox.add(row), disorder=3).wait()
+    assert tuples(deployment.output.read(spark), "window_end", "sample_count") == [(10, 1)]
+
+
 def test_silence_is_filled_as_the_clock_passes_and_the_series_is_then_forgotten(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, replace(CONFIG, strategy="ZERO_FILL", ttl=25))
 

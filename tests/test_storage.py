@@ -1,6 +1,7 @@
 """Stored outputs under repeats and failures."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -39,6 +40,14 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert folder.startswith(root) and folder != work_folder(spark, "test")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    session = MagicMock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(session, "test")
+
+
 def test_a_failed_write_leaves_the_previous_table_in_place(spark, tmp_path):
     path = str(tmp_path / "table")
     save_table(spark.range(2), path)

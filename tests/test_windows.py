@@ -1,6 +1,8 @@
 """Placing records in windows and computing their statistics."""
 
+import json
 import statistics
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slicemeter import ProcessorConfig, WindowGrid, aggregate_windows, as_records, valid_records
 from slicemeter.config import Fleet
+from slicemeter.operators.documents import encode_documents
 from slicemeter.operators.records import retain_since
 from slicemeter.operators.ticks import aggregate_at_ticks, judge_ticks
 from slicemeter.operators.windows import aggregate_resolutions, flatten_windows
@@ -83,6 +86,14 @@ def test_pooled_deviation_keeps_its_digits_far_from_zero(spark, level):
     assert whole["metrics"]["flat"] == stats(level + 0.1, level + 0.1, level + 0.1, 0, 200)
 
 
+def test_the_largest_doubles_give_their_mean_and_valid_json(spark):
+    values = [sys.float_info.max] * 3 + [0.0]
+    records = records_of(spark, *(record(5 * n, {"x": x}) for n, x in enumerate(values)))
+    whole = aggregate_windows(records, WindowGrid(20, 10)).where("window_end = 20")
+    document = json.loads(encode_documents(whole).first().value, parse_constant=pytest.fail)
+    assert document["metrics"]["x"]["mean"] == pytest.approx(statistics.mean(values))
+
+
 def test_resolutions_need_not_divide_each_other(spark):
     records = records_of(spark, *(record(ts, {"x": 1.0}) for ts in range(0, 1000, 7)))
     together = aggregate_resolutions(records, [4, 6, 9])
