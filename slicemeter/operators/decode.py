@@ -74,9 +74,8 @@ def split_elements(messages: DataFrame, *, with_metrics: bool = True) -> DataFra
 
 def _stated_time(timestamp: Column) -> Column:
     kind = F.schema_of_variant(timestamp)
-    return F.when(kind == "STRING", iso_seconds(timestamp.try_cast("string"))).when(
-        kind != "BOOLEAN", number_seconds(timestamp)
-    )
+    from_text, from_number = iso_seconds(timestamp.try_cast("string")), number_seconds(timestamp)
+    return F.when(kind == "STRING", from_text).when(kind != "BOOLEAN", from_number)
 
 
 def judge_elements(messages: DataFrame) -> DataFrame:
@@ -131,6 +130,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         .when(is_object, "object")
         .otherwise("scalar")
     )
+    elements = F.coalesce(F.array_size(items), document.isNotNull().cast("int"))
     objects = F.coalesce(F.array_size(F.array_compact(items)), is_object.cast("int"))
     return (
         messages.withColumn("document", parse_document(F.col("payload")))
@@ -138,9 +138,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         .select(
             "message_id",
             shape.alias("shape"),
-            F.coalesce(F.array_size(items), F.isnotnull(document).cast("int")).alias(
-                "element_count"
-            ),
+            elements.alias("element_count"),
             objects.alias("object_count"),
             payload_bytes().alias("payload_bytes"),
         )

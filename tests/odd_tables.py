@@ -20,8 +20,8 @@ _SERIES = [
     {"event": None, "snssai_sd": None},
     {"event": "", "snssai_sd": ""},
     {"dnn": "Broadband ", "snssai_sd": "A1F0"},
-    {"dnn": "café"},
-    {"dnn": "café"},
+    {"dnn": "caf\u00e9"},
+    {"dnn": "cafe\u0301"},
     {"dnn": 'say "hi"\n\\ \U0001f4e1', "snssai_sst": "2"},
     {"snssai_sst": "", "event": "RADIO_SIGNAL"},
     {"snssai_sst": "3", "snssai_sd": "1"},
