@@ -16,18 +16,23 @@ _KIND_BY_TYPE = {
 
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON text or UTF-8 bytes for ``document_as``; null if they are not valid JSON.
+    """Parse JSON text or UTF-8 bytes, for ``is_well_formed`` and ``document_as``.
 
-    Spark's parser stops after the first complete value. Enclosing the text in an object makes it
-    read on, so that ``404 not found`` is refused instead of being taken for a number.
+    Spark's parser stops after the first complete value. Enclosing the text in an object with a
+    last member makes it read on, so that ``404 not found`` is not taken for a number.
     """
     valid = F.try_validate_utf8(text.cast("string"))
-    return F.try_parse_json(F.concat(F.lit('{"root":'), valid, F.lit("}")))
+    return F.try_parse_json(F.concat(F.lit('{"root":'), valid, F.lit(',"end":true}')))
+
+
+def is_well_formed(document: Column) -> Column:
+    """Whether the parsed text was exactly one valid JSON value."""
+    return F.try_variant_get(document, "$.end", "boolean").isNotNull()
 
 
 def document_as(document: Column, data_type: str) -> Column:
-    """A parsed document as ``data_type``, with null for each part that has another shape."""
-    return F.try_variant_get(document, "$.root", data_type)
+    """A well-formed document as ``data_type``, with null for each part of another shape."""
+    return F.when(is_well_formed(document), F.try_variant_get(document, "$.root", data_type))
 
 
 def json_kind(value: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slicemeter.functions.hints import once
 from slicemeter.functions.json_values import (
     document_as,
+    is_well_formed,
     json_kind,
     numeric_members,
     parse_document,
@@ -55,7 +56,7 @@ def split_elements(messages: DataFrame, *, with_metrics: bool = True) -> DataFra
     )
     return (
         messages.withColumn("document", parse_document(F.col("payload")))
-        .withColumns({"malformed": document.isNull(), "elements": elements})
+        .withColumns({"malformed": ~is_well_formed(document), "elements": elements})
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
         .withColumn("time", once(_stated_time(element["timestamp"])))
         .select(
@@ -125,12 +126,12 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     document, items = F.col("document"), F.col("items")
     is_object = document_as(document, any_object).isNotNull()
     shape = (
-        F.when(document.isNull(), "malformed")
+        F.when(~is_well_formed(document), "malformed")
         .when(items.isNotNull(), "array")
         .when(is_object, "object")
         .otherwise("scalar")
     )
-    elements = F.coalesce(F.array_size(items), document.isNotNull().cast("int"))
+    elements = F.coalesce(F.array_size(items), is_well_formed(document).cast("int"))
     objects = F.coalesce(F.array_size(F.array_compact(items)), is_object.cast("int"))
     return (
         messages.withColumn("document", parse_document(F.col("payload")))

@@ -43,9 +43,12 @@ def as_records(
     Each of ``metric_columns`` gives one metric. Each of ``json_columns`` holds JSON objects whose
     numbers and booleans become metrics named ``<column>.<member>``.
     """
+    table = table.withColumns(
+        {f"{name}_parsed": parse_document(table[name]) for name in json_columns}
+    )
 
     def members(column: str) -> Column:
-        parsed = document_as(parse_document(F.col(column)), "map<string, variant>")
+        parsed = document_as(F.col(f"{column}_parsed"), "map<string, variant>")
         named = F.transform_keys(
             numeric_members(parsed), lambda name, _value: F.concat(F.lit(f"{column}."), name)
         )

@@ -22,6 +22,7 @@ def test_shapes_of_payloads(spark):
         b'{"a": "caf\xe9"}': ("malformed", 0, 0),
         b"404 not found": ("malformed", 0, 0),
         b"{} {}": ("malformed", 0, 0),
+        b'{"a": 1}}, "b": 2}': ("malformed", 0, 0),
         b"{'a': 1}": ("malformed", 0, 0),
         b"[1,]": ("malformed", 0, 0),
         b"[" * 5000: ("malformed", 0, 0),
