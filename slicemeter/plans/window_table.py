@@ -61,7 +61,9 @@ class WindowTable:
         with cached(windows.select(*_IDENTITY, "sample_count", "metrics")) as incoming:
             touched = self._table.read(incoming.agg(F.collect_set(period)).first()[0])
             merged = merge_rows(touched, incoming.withColumns(history), _IDENTITY, update)
-            self._table.replace_partitions(merged, period, delivery)
+            # Otherwise every task would write a tiny file for each period that a fast clock hit.
+            grouped = merged.withColumn("period", period).hint("rebalance", "period")
+            self._table.replace_partitions(grouped.drop("period"), period, delivery)
 
 
 def _pooled(stored: Column, new: Column) -> Column:
