@@ -6,6 +6,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicemeter.functions.grid import WindowGrid
+from slicemeter.operators.ordering import with_adjacent
+from slicemeter.operators.windows import outline_windows
 from slicemeter.schemas import SERIES
 
 
@@ -41,19 +44,15 @@ def find_spelling_variants(records: DataFrame) -> DataFrame:
     )
 
 
-def find_metric_changes(outlines: DataFrame) -> DataFrame:
+def find_metric_changes(records: DataFrame, grid: WindowGrid) -> DataFrame:
     """The metrics added or removed between each two successive non-empty windows of a series."""
-    timeline = Window.partitionBy(*SERIES).orderBy("window_end")
-    now, before = F.col("metric_names"), F.col("previous_names")
+    outlines = outline_windows(records, grid)
+    now, before = F.col("metric_names"), F.col("adjacent.metric_names")
+    previous_end = F.col("adjacent.window_end").alias("previous_end")
     changed = F.concat(F.array_except(now, before), F.array_except(before, now))
     change = F.when(F.array_contains(now, F.col("metric")), "added").otherwise("removed")
     return (
-        outlines.withColumns(
-            {
-                "previous_end": F.lag("window_end").over(timeline),
-                "previous_names": F.lag(now).over(timeline),
-            }
-        )
+        with_adjacent(outlines, SERIES, grid.slide, F.lag, ["window_end", "metric_names"])
         .withColumn("metric", F.explode(changed))
-        .select(*SERIES, "window_end", "metric", "previous_end", change.alias("change"))
+        .select(*SERIES, "window_end", "metric", previous_end, change.alias("change"))
     )

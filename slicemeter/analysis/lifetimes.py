@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds
 from slicemeter.functions.names import name_list
+from slicemeter.operators.ordering import Timeline, with_adjacent
 from slicemeter.operators.windows import assign_windows, outline_windows
 from slicemeter.schemas import SERIES
 
@@ -20,25 +21,27 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("window_end")
 
 
-def _activity(records: DataFrame, ticks: WindowGrid) -> DataFrame:
-    """The non-empty windows of each series, with what came just before and after."""
+def _activity(records: DataFrame, grid: WindowGrid) -> DataFrame:
+    """The non-empty windows of each series, with the times of their first and last records."""
     return (
-        assign_windows(records, ticks)
+        assign_windows(records, grid)
         .groupBy(*SERIES, "window_end")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("records"),
         )
-        .withColumns(
-            {
-                "previous_ts": F.lag("last_ts").over(_timeline()),
-                "next_end": F.lead("window_end").over(_timeline()),
-            }
-        )
     )
 
 
+def _surroundings(order: WindowSpec) -> dict[str, Column]:
+    """What came just before and after each window."""
+    return {
+        "previous_ts": F.lag("last_ts").over(order),
+        "next_end": F.lead("window_end").over(order),
+    }
+
+
 def _starts_life(ticks: WindowGrid, ttl: Seconds) -> Column:
     previous = F.col("previous_ts")
     return previous.isNull() | (F.col("first_ts") >= ticks.expiry_tick(previous, ttl))
@@ -57,8 +60,8 @@ def find_silent_gaps(records: DataFrame, grid: WindowGrid) -> DataFrame:
     """Each stretch of empty windows between two non-empty ones, with the metrics last reported."""
     start, end = F.col("window_end"), F.col("gap_end")
     return (
-        outline_windows(records, grid)
-        .withColumn("gap_end", F.lead("window_end").over(_timeline()) - grid.slide)
+        with_adjacent(outline_windows(records, grid), SERIES, grid.slide, F.lead, ["window_end"])
+        .withColumn("gap_end", F.col("adjacent.window_end") - grid.slide)
         .where(end > start)
         .select(
             *SERIES,
@@ -72,10 +75,14 @@ def find_silent_gaps(records: DataFrame, grid: WindowGrid) -> DataFrame:
 
 
 def split_lives(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
-    """One row per life of a series. A life ends at the first tick after ``ttl`` of silence."""
+    """One row per life of a series. A life ends at the first tick after ``ttl`` of silence.
+
+    No life can end within a span as long as the TTL, so records are reduced to one row per span.
+    """
     life_number = F.count_if(_starts_life(ticks, ttl)).over(_timeline())
     return (
-        _activity(records, ticks)
+        _activity(records, WindowGrid(ttl, origin=ticks.origin))
+        .withColumns(_surroundings(_timeline()))
         .withColumn("life_number", life_number)
         .groupBy(*SERIES, "life_number")
         .agg(
@@ -89,11 +96,14 @@ def split_lives(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
 
 def count_tracked_series(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
     """Per tick: how many series are alive, reporting, new and expiring."""
-    tick = F.col("tick")
+    tick, reach = F.col("tick"), ttl + ticks.slide
+    timeline = Timeline(SERIES, back=reach, ahead=reach)
     reports = tick == F.col("window_end")
     covered = F.sequence("window_end", _tracked_until(ticks, ttl), seconds(ticks.slide))
     return (
-        _activity(records, ticks)
+        timeline.split(_activity(records, ticks))
+        .withColumns(_surroundings(timeline.order))
+        .transform(timeline.trim)
         .withColumn("tick", F.explode(covered))
         .groupBy(tick)
         .agg(
@@ -114,6 +124,7 @@ def compare_ttls(records: DataFrame, ticks: WindowGrid, ttls: Sequence[int]) ->
     filled = _ticks_between(F.col("window_end"), _tracked_until(ticks, ttl), ticks)
     return (
         _activity(records, ticks)
+        .withColumns(_surroundings(_timeline()))
         .withColumn("ttl_seconds", F.explode(F.array(*map(seconds, ttls))))
         .groupBy(ttl, "event")
         .agg(

@@ -1,24 +1,24 @@
 """The command line. Settings are validated before Spark starts."""
 
 import argparse
-import importlib
 import logging
 import signal
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from slicemeter import schemas
-from slicemeter.config import DEFAULT_LATENESS, DEFAULT_SIZE, ProcessorConfig, SettingError
+from slicemeter.config import DEFAULT_LATENESS, DEFAULT_SIZE, ProcessorConfig
 from slicemeter.plans.batch import store_record_windows
 from slicemeter.plans.replay import replay
 from slicemeter.policy.remote import HttpPolicyClient, RemotePolicy
 from slicemeter.policy.rules import RulePolicy
 from slicemeter.policy.verdicts import DEFAULT_ROLE, Policy
+from slicemeter.queries import catalog
 from slicemeter.session import build_session
 from slicemeter.sources.store import save_table
 from slicemeter.sources.tables import StoredTable
@@ -37,16 +37,22 @@ logger = logging.getLogger(__name__)
 
 _SETTINGS = ("size", "slide", "start_time", "lateness", "strategy", "ttl")
 _ADDRESS_HELP = "a folder, or kafka://HOST:PORT[/TOPIC]"
+_REPEATED = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "jobs":
+        _list_jobs()
+        return
     settings = {name: value for name, value in vars(arguments).items() if name in _SETTINGS}
     try:
         config = ProcessorConfig(**settings, policy=_policy(arguments))
-    except SettingError as error:
+        if arguments.command == "job":
+            arguments.job_settings = catalog.parse_settings(arguments.job, arguments.set)
+    except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -70,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="slicemeter")
     parser.set_defaults(policy_rules=None, policy_url=None)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     serve = commands.add_parser("serve", parents=[processor], help="run the live service")
     serve.add_argument("--input", required=True, help=_ADDRESS_HELP)
@@ -79,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--interval", type=float, default=5, help="seconds between micro-batches")
     serve.add_argument("--disorder", type=int, default=2, help="seconds that partitions may lag")
     serve.add_argument("--drain", action="store_true", help="stop when the input is exhausted")
+    serve.add_argument("--kafka", type=_assignment, **_REPEATED, help="a Kafka client property")
     serve.set_defaults(run=_serve)
 
     backfill = commands.add_parser("replay", parents=[processor], help="backfill stored messages")
@@ -96,7 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", type=_find_job, help="such as analysis.lateness_what_if")
     job.add_argument("--data", required=True, help="folder with the Parquet tables")
     job.add_argument("--output", help="folder for the result (default: show its first rows)")
+    job.add_argument("--set", type=_assignment, **_REPEATED, help="one of the job's settings")
     job.set_defaults(run=_job)
+
+    commands.add_parser("jobs", help="list the ready-made jobs and their settings")
     return parser
 
 
@@ -108,31 +118,38 @@ def _policy(arguments: argparse.Namespace) -> Policy | None:
     return None
 
 
-def _kafka_topic(address: str, default_name: str) -> KafkaTopic | None:
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _kafka_topic(address: str, default_name: str, options: dict[str, str]) -> KafkaTopic | None:
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return None
-    return KafkaTopic(parts.netloc, parts.path.strip("/") or default_name)
+    return KafkaTopic(parts.netloc, parts.path.strip("/") or default_name, options)
 
 
-def _sink(address: str | None) -> DocumentSink:
+def _sink(address: str | None, kafka_options: dict[str, str]) -> DocumentSink:
     if address is None:
         return CallbackSink()
-    return _kafka_topic(address, OUTPUT_TOPIC) or DocumentFolder(address)
+    return _kafka_topic(address, OUTPUT_TOPIC, kafka_options) or DocumentFolder(address)
 
 
-def _find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"slicemeter.queries.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no job called {name}") from error
+def _find_job(name: str) -> catalog.Job:
+    jobs = catalog.all_jobs()
+    if name not in jobs:
+        raise argparse.ArgumentTypeError(f"there is no job called {name}; 'jobs' lists them")
+    return jobs[name]
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace, config: ProcessorConfig) -> None:
     logger.info("serving %s", config)
-    topic = _kafka_topic(arguments.input, INPUT_TOPIC) or FolderTopic(arguments.input)
-    service = WindowService([config], _sink(arguments.output), arguments.state)
+    options = {f"kafka.{name}": value for name, value in arguments.kafka}
+    topic = _kafka_topic(arguments.input, INPUT_TOPIC, options) or FolderTopic(arguments.input)
+    service = WindowService([config], _sink(arguments.output, options), arguments.state)
     switch = None
     if config.start_time is not None:
         switch = service.switch_time(spark, int(time.time()) - arguments.disorder)
@@ -171,8 +188,15 @@ def _windows(spark: SparkSession, arguments: argparse.Namespace, config: Process
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace, _config: ProcessorConfig) -> None:
-    result = arguments.job(spark, arguments.data)
+    result = arguments.job(spark, arguments.data, **arguments.job_settings)
     if arguments.output is None:
         result.show(truncate=False)
     else:
         save_table(result, arguments.output)
+
+
+def _list_jobs() -> None:
+    for name, job in catalog.all_jobs().items():
+        settings = (catalog.format_setting(*item) for item in catalog.default_settings(job).items())
+        print(name, *settings)
+        print(f"    {job.__doc__.splitlines()[0]}")

@@ -1,9 +1,9 @@
 """Ordered work on groups that may be too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid, seconds
@@ -11,6 +11,9 @@ from slicemeter.functions.grid import WindowGrid, seconds
 # A stretch is this many times as long as its margins, so about 3% of the rows are copied.
 _MARGINS_PER_STRETCH = 32
 
+# Where no margin is enough, a key's windows are ordered in blocks of this many slides.
+WINDOWS_PER_BLOCK = 16384
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -46,6 +49,30 @@ class Timeline:
         return WindowGrid(max(self.back + self.ahead, 1) * _MARGINS_PER_STRETCH)
 
 
+def with_adjacent(
+    windows: DataFrame,
+    keys: Sequence[str],
+    slide: int,
+    direction: Callable[[Column], Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add the struct ``adjacent``: the ``columns`` of the key's nearest window, however far away.
+
+    ``direction`` is ``F.lead`` for the next window or ``F.lag`` for the previous one. Rows first
+    look within their own block of time. Only the two at the edges of each block then meet across
+    the whole key, so a sender whose broken clock opens a window per record overloads no task.
+    """
+    end, order = F.col("window_end"), Window.partitionBy(*keys, "block").orderBy("window_end")
+    adjacent = direction(F.struct(*columns)).over(order)
+    is_inner = F.lag(end).over(order).isNotNull() & F.lead(end).over(order).isNotNull()
+    return (
+        windows.withColumn("block", WindowGrid(slide * WINDOWS_PER_BLOCK).floor(end))
+        .withColumns({"adjacent": adjacent, "block": F.when(is_inner, F.col("block"))})
+        .withColumn("adjacent", F.coalesce("adjacent", adjacent))
+        .drop("block")
+    )
+
+
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, block_bits: int
 ) -> DataFrame:

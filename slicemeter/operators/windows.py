@@ -113,19 +113,35 @@ def summarize(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _metric_entry() -> Column:
+    return F.when(F.col("metric").isNotNull(), F.struct("metric", pack_stats()))
+
+
+def _map_of(entry: Column) -> Column:
+    return F.map_from_entries(F.sort_array(F.collect_list(entry)))
+
+
 def metric_map() -> Column:
     """An aggregate that gathers a window's flat rows into its map of metrics, sorted by name."""
-    entry = F.when(F.col("metric").isNotNull(), F.struct("metric", pack_stats()))
-    return F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    return _map_of(_metric_entry())
+
 
+def nest_windows(
+    flat: DataFrame, size: Seconds, keys: Sequence[str] = SERIES, *, gathered: bool = False
+) -> DataFrame:
+    """Turn flat rows into one row per window, with its bounds, sample count and ``last_ts``.
 
-def nest_windows(flat: DataFrame, size: Seconds, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Turn flat rows into one row per window, with its bounds, sample count and ``last_ts``."""
+    A window's metrics lie in different partitions, so collecting before the shuffle would cost a
+    sort and merge next to nothing. They are shuffled first, unless they are ``gathered`` already.
+    """
+    window = hash_first(*keys, "window_end")
+    entries = flat.select(*window, "records", "last_ts", _metric_entry().alias("entry"))
     return (
-        flat.groupBy(*hash_first(*keys, "window_end"))
+        (entries if gathered else entries.repartition("key_hash"))
+        .groupBy("key_hash", *keys, "window_end")
         .agg(
             F.sum("records").alias("sample_count"),
-            metric_map().alias("metrics"),
+            _map_of(F.col("entry")).alias("metrics"),
             F.max("last_ts").alias("last_ts"),
         )
         .select(*keys, *window_bounds(size), "sample_count", "metrics", "last_ts")
@@ -147,15 +163,20 @@ def pool_panes(
     """
     blocks = WindowGrid(longest * _SIZES_PER_BLOCK)
     reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
-    local = panes.withColumn("block", F.explode(reached)).repartition(*keys, "block")
-    window_keys = [*labels, *keys, "block", "size"]
+    # Spark forgets a partitioning that names a constant key, such as a lone processor's number.
+    local = (
+        panes.withColumn("block", F.explode(reached))
+        .withColumn("block_hash", F.xxhash64(*keys, "block"))
+        .repartition("block_hash")
+    )
+    window_keys = [*labels, *keys, "block_hash", "size"]
     flat = (
         to_windows(local)
         .where(blocks.floor(F.col("window_end")) == F.col("block"))
         .groupBy(*window_keys, "window_end", "metric")
         .agg(F.sum("records").alias("records"), F.max("last_ts").alias("last_ts"), *pooled_stats())
     )
-    return nest_windows(flat, F.col("size"), window_keys).drop("block", "size")
+    return nest_windows(flat, F.col("size"), window_keys, gathered=True).drop("block_hash", "size")
 
 
 def flatten_windows(windows: DataFrame) -> DataFrame:

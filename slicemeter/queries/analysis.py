@@ -1,5 +1,7 @@
 """Reports for choosing settings and for watching the network."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slicemeter.analysis import drift, lateness, reports, sketches, trends
@@ -20,8 +22,6 @@ from slicemeter.schemas import SERIES, SLICE
 from slicemeter.session import work_folder
 from slicemeter.sources.store import save_table
 
-OVERLAPPING_PROCESSOR = ProcessorConfig(size=120, slide=60, lateness=10)
-TRIAL_GRACE_PERIODS = (0, 10, 20, 30, 60, 300)
 ROLLUP_LEVELS = {
     "slice": SLICE,
     "slice_type": ("snssai_sst",),
@@ -31,27 +31,36 @@ ROLLUP_LEVELS = {
 EXPORTED_METRICS = ("down_mbps", "up_mbps", "delay_ms", "loss_pct")
 
 # Just over three deviations, so that a reading exactly three away stays whatever the float error.
-THREE_SIGMA = Clipping(deviations=3.000001, max_passes=10)
+THREE_SIGMA = 3.000001
 
 
-def drop_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_late_records(
+    spark: SparkSession, data_dir: str, *, size: int = 120, slide: int = 60, grace_period: int = 10
+) -> DataFrame:
     """Sliding counts as a live run saw them. Records that count in no window are stored aside."""
-    records, config = read_records(spark, data_dir), OVERLAPPING_PROCESSOR
+    records, config = read_records(spark, data_dir), ProcessorConfig(size, slide, grace_period)
     lost = lateness.lost_records(records, config.grid, config.lateness)
     save_table(lost, work_folder(spark, "lost-records"))
     return lateness.count_late_records(records, config.grid, config.lateness)
 
 
-def lateness_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_what_if(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sizes: Sequence[int] = (60, 300),
+    grace_periods: Sequence[int] = (0, 10, 20, 30, 60, 300),
+) -> DataFrame:
     """What each of several grace periods would lose, for both deployed window sizes."""
-    sizes = (MINUTES.size, FIVE_MINUTES.size)
-    return lateness.compare_lateness(read_records(spark, data_dir), sizes, TRIAL_GRACE_PERIODS)
+    return lateness.compare_lateness(read_records(spark, data_dir), sizes, grace_periods)
 
 
-def live_replay_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_replay_differences(
+    spark: SparkSession, data_dir: str, *, grace_period: int = MINUTE_PROCESSOR.lateness
+) -> DataFrame:
     """The one-minute statistics that late records change."""
     records = read_records(spark, data_dir)
-    return lateness.compare_live_with_replay(records, MINUTES, MINUTE_PROCESSOR.lateness)
+    return lateness.compare_live_with_replay(records, MINUTES, grace_period)
 
 
 def series_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +78,29 @@ def slice_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.roll_up(metric_stats(read_records(spark, data_dir), FIVE_MINUTES), ROLLUP_LEVELS)
 
 
-def top_series_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_series_per_window(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metrics: Sequence[str] = ("delay_ms", "loss_pct"),
+    places: int = 10,
+) -> DataFrame:
     """The ten series with the worst delay, and with the worst loss, in each five minutes."""
     stats = metric_stats(read_records(spark, data_dir), FIVE_MINUTES)
-    return reports.rank_series(stats, ["delay_ms", "loss_pct"], places=10).select(
+    return reports.rank_series(stats, metrics, places).select(
         "window_end", "metric", "place", *SERIES, "metric_mean", "metric_max", "metric_count"
     )
 
 
-def wide_window_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_window_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    event: str = "LINK_QUALITY",
+    metrics: Sequence[str] = EXPORTED_METRICS,
+) -> DataFrame:
     """Store the one-minute link windows as a flat table for downstream models."""
-    wide = reports.widen(read_records(spark, data_dir), MINUTES, "LINK_QUALITY", EXPORTED_METRICS)
+    wide = reports.widen(read_records(spark, data_dir), MINUTES, event, metrics)
     return save_table(wide, work_folder(spark, "link-export"))
 
 
@@ -90,32 +111,38 @@ def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that appear in or vanish from a series from one hour to its next."""
-    return drift.find_metric_changes(outline_windows(read_records(spark, data_dir), HOURS))
+    return drift.find_metric_changes(read_records(spark, data_dir), HOURS)
 
 
-def window_deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_deviation_scores(
+    spark: SparkSession, data_dir: str, *, lookback: int = 1800, min_windows: int = 5
+) -> DataFrame:
     """Each minute's mean, scored against the same series' previous half hour."""
     stats = metric_stats(read_records(spark, data_dir), MINUTES)
-    return trends.score_deviations(stats, lookback=1800, min_windows=5)
+    return trends.score_deviations(stats, lookback, min_windows)
 
 
-def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_correlations(spark: SparkSession, data_dir: str, *, min_windows: int = 10) -> DataFrame:
     """Which metrics of a series move together from one five-minute window to the next."""
     stats = metric_stats(read_records(spark, data_dir), FIVE_MINUTES)
-    return trends.correlate_metrics(stats, min_windows=10)
+    return trends.correlate_metrics(stats, min_windows)
 
 
-def smoothed_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_window_means(
+    spark: SparkSession, data_dir: str, *, retention: float = 0.8
+) -> DataFrame:
     """Each metric's minute means with a trend that keeps four fifths of itself per minute."""
     stats = metric_stats(read_records(spark, data_dir), MINUTES)
     means = stats.select(*SERIES, "window_end", "metric", "metric_mean")
-    return trends.smooth_means(means, MINUTES.slide, retention=0.8)
+    return trends.smooth_means(means, MINUTES.slide, retention)
 
 
-def outlier_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_clipped_stats(
+    spark: SparkSession, data_dir: str, *, deviations: float = THREE_SIGMA, passes: int = 10
+) -> DataFrame:
     """Hourly statistics of the readings that remain when far-off ones have been discarded."""
     values = readings(assign_windows(read_records(spark, data_dir), HOURS))
-    return clip_outliers(values, [*SERIES, "window_end", "metric"], THREE_SIGMA)
+    return clip_outliers(values, [*SERIES, "window_end", "metric"], Clipping(deviations, passes))
 
 
 def approx_window_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +164,6 @@ def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_devices(read_records(spark, data_dir), HOURS)
 
 
-def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_series(spark: SparkSession, data_dir: str, *, percent: int = 1) -> DataFrame:
     """The series that sent at least 1% of an hour's records."""
-    return sketches.heavy_series(read_records(spark, data_dir), percent=1)
+    return sketches.heavy_series(read_records(spark, data_dir), percent)

@@ -1,5 +1,7 @@
 """Jobs that decode, check, land and retire raw input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,6 @@ from slicemeter.sources.store import read_deliveries, save_table
 from slicemeter.streaming.ingest import health_table, land_messages, watch_ingest
 from slicemeter.streaming.runner import StreamRunner
 
-RETENTION_CUTOFF = PERIOD_START + 3600
-FIRST_LANDING = MIDNIGHT + 30
-
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each message, and how many elements and objects it carries."""
@@ -73,19 +72,27 @@ def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_clock_faults(read_table(spark, data_dir, "measurements"))
 
 
-def purge_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_expired_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = PERIOD_START + 3600,
+    time_column: str = "ts",
+) -> DataFrame:
     """Store the measurements that retention keeps, with all their columns, as a new table."""
     rows = spark.read.parquet(table_path(data_dir, "measurements"))
-    retained = retain_since(rows, RETENTION_CUTOFF, time_column="ts")
+    retained = retain_since(rows, cutoff, time_column)
     return save_table(retained, work_folder(spark, "retained")).select("record_id", *SERIES, "ts")
 
 
-def land_records_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_records_incrementally(
+    spark: SparkSession, data_dir: str, *, stops: Sequence[int] = (MIDNIGHT + 30,)
+) -> DataFrame:
     """Land the message stream in two runs, and tally what is stored per hour and outcome."""
     folder = work_folder(spark, "landing")
     records_path, quarantine_path = f"{folder}/records", f"{folder}/quarantine"
     runner = StreamRunner(f"{folder}/checkpoint")
-    for messages in stored_table(spark, data_dir, "ingest_messages").deliveries([FIRST_LANDING]):
+    for messages in stored_table(spark, data_dir, "ingest_messages").deliveries(stops):
         land_messages(messages, records_path, quarantine_path, runner).awaitTermination()
 
     records = read_deliveries(spark, records_path, LANDED_RECORDS)

@@ -17,7 +17,13 @@ DAYS = WindowGrid(86400)
 MINUTE_PROCESSOR = ProcessorConfig(size=60, lateness=20)
 FIVE_MINUTE_PROCESSOR = ProcessorConfig(size=300, lateness=30)
 
-# The reporting period in epoch seconds: 22:00 to 02:00 UTC around the start of 2025-03-10.
+# The seconds of silence after which a series is forgotten, unless a job is told otherwise.
+TTL = 300
+
+# The event whose series fall silent when nothing is used, so that silence means zero.
+USAGE_EVENT = "SESSION_USAGE"
+
+# The default period in epoch seconds: 22:00 to 02:00 UTC around the start of 2025-03-10.
 PERIOD_START = 1741557600
 MIDNIGHT = 1741564800
 PERIOD_END = 1741572000

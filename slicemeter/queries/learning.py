@@ -1,6 +1,7 @@
 """Jobs that train a model on one-minute windows, store it and apply it.
 
-Where a model is to be judged on unseen data, it learns up to midnight and is applied after it.
+Where a model is to be judged on unseen data, it learns from the windows that end by the epoch
+second ``train_until`` and is applied to the later ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,50 +19,55 @@ from slicemeter.sources.store import read_deliveries, save_table
 from slicemeter.streaming.clock import clocked_records
 from slicemeter.streaming.runner import StreamRunner
 
-LINK_STATES = 5
 
-
-def _split_at_midnight(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored, is_earlier = materialize(windows, "examples"), F.col("window_end") <= MIDNIGHT
+def _split_at(windows: DataFrame, second: int) -> tuple[DataFrame, DataFrame]:
+    stored, is_earlier = materialize(windows, "examples"), F.col("window_end") <= second
     return stored.where(is_earlier), stored.where(~is_earlier)
 
 
-def cluster_link_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_link_states(spark: SparkSession, data_dir: str, *, states: int = 5) -> DataFrame:
     """Learn five typical states of links, and assign each link window to one."""
     points = materialize(link_states.link_points(read_records(spark, data_dir), MINUTES), "points")
-    centres = link_states.learn_centres(points, LINK_STATES)
+    centres = link_states.learn_centres(points, states)
     save_table(link_states.centre_table(spark, centres), work_folder(spark, "link-states"))
     return link_states.assign_states(points, centres)
 
 
-def forecast_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_window(
+    spark: SparkSession, data_dir: str, *, train_until: int = MIDNIGHT
+) -> DataFrame:
     """Predict each series' mean download rate one minute ahead."""
     cases = forecast.forecast_cases(read_records(spark, data_dir), MINUTES, "down_mbps")
-    earlier, later = _split_at_midnight(cases)
+    earlier, later = _split_at(cases, train_until)
     model_path = work_folder(spark, "forecast-model")
     forecast.train_forecast(earlier, model_path)
     return forecast.predict(later, model_path)
 
 
-def classify_degraded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_degraded_windows(
+    spark: SparkSession, data_dir: str, *, train_until: int = MIDNIGHT
+) -> DataFrame:
     """Give each later labelled window the probability that its service was degraded."""
     features = degradation.window_features(read_records(spark, data_dir), MINUTES)
     labelled = degradation.attach_labels(features, read_table(spark, data_dir, "window_labels"))
-    earlier, later = _split_at_midnight(labelled)
+    earlier, later = _split_at(labelled, train_until)
     model_path = work_folder(spark, "degradation-model")
     degradation.train_classifier(earlier, model_path)
     return degradation.score(later, model_path)
 
 
-def learn_unusual_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_unusual_windows(
+    spark: SparkSession, data_dir: str, *, train_until: int = MIDNIGHT
+) -> DataFrame:
     """Learn what is normal for each series, then score its later windows as they close."""
-    had_arrived = (F.col("arrived_at") < instant(MIDNIGHT)) & (F.col("ts") < MIDNIGHT)
+    last_end = train_until - train_until % MINUTES.size
+    had_arrived = (F.col("arrived_at") < instant(last_end)) & (F.col("ts") < last_end)
     history = metric_stats(read_records(spark, data_dir).where(had_arrived), MINUTES)
     with cached(history):
         profiles = save_table(unusual.learn_profiles(history), work_folder(spark, "profiles"))
 
     def start(rows: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
-        grid, lateness = WindowGrid(MINUTES.size, origin=MIDNIGHT), MINUTE_PROCESSOR.lateness
+        grid, lateness = WindowGrid(MINUTES.size, origin=last_end), MINUTE_PROCESSOR.lateness
         records = clocked_records(rows)
         return unusual.flag_closing_windows(records, grid, lateness, profiles, path, runner)
 

@@ -19,9 +19,9 @@ _WINDOW = (*SERIES, "window_end")
 _FIELD = (*_WINDOW, "section", "field_name")
 
 
-def _store_enforced(spark: SparkSession, data_dir: str, effect: str | None) -> DataFrame:
+def _store_enforced(spark: SparkSession, data_dir: str, role: str, effect: str | None) -> DataFrame:
     """Store the windows as the rules with this effect leave them; return the judged originals."""
-    policy = RulePolicy(table_path(data_dir, "policy_rules"), effect=effect)
+    policy = RulePolicy(table_path(data_dir, "policy_rules"), role, effect)
     windows = aggregate_windows(read_records(spark, data_dir), FIVE_MINUTES)
     judged = materialize(policy.judge(windows), "verdicts")
     save_table(verdicts.enforce(judged), work_folder(spark, "allowed"))
@@ -37,19 +37,23 @@ def policy_field_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select(*_FIELD, "tag_value", *STAT_COLUMNS)
 
 
-def policy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_gate(
+    spark: SparkSession, data_dir: str, *, role: str = verdicts.DEFAULT_ROLE
+) -> DataFrame:
     """Store the allowed windows, log the blocked ones, and list the verdict on each."""
-    judged = _store_enforced(spark, data_dir, effect=None)
+    judged = _store_enforced(spark, data_dir, role, effect=None)
     save_table(verdicts.blocked_windows(judged), work_folder(spark, "blocked"))
     return judged.select(*_WINDOW, "sample_count", "verdict.allowed", "verdict.rule_id")
 
 
-def policy_filter_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_filter_fields(
+    spark: SparkSession, data_dir: str, *, role: str = verdicts.DEFAULT_ROLE
+) -> DataFrame:
     """Store the windows without their withheld fields, and list what each one keeps."""
     tags, metrics = F.lit(list(SERIES)), F.map_keys("metrics")
     kept_tags, kept_metrics = (F.array_except(names, "verdict.drop") for names in (tags, metrics))
     dropped = F.size(tags) - F.size(kept_tags) + F.size(metrics) - F.size(kept_metrics)
-    return _store_enforced(spark, data_dir, verdicts.DROP).select(
+    return _store_enforced(spark, data_dir, role, verdicts.DROP).select(
         *_WINDOW,
         "sample_count",
         name_list(kept_tags).alias("kept_tags"),
@@ -58,11 +62,13 @@ def policy_filter_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_hash_fields(
+    spark: SparkSession, data_dir: str, *, role: str = verdicts.DEFAULT_ROLE
+) -> DataFrame:
     """Store the windows with digests for their hashed fields, and list every field."""
     hashed, value = verdicts.effect_on(F.col("field_name")).isNotNull(), F.col("tag_value")
     is_hashed_metric = hashed & (F.col("section") == METRIC_SECTION)
-    return to_fields(_store_enforced(spark, data_dir, verdicts.HASH)).select(
+    return to_fields(_store_enforced(spark, data_dir, role, verdicts.HASH)).select(
         *_FIELD,
         hashed.alias("hashed"),
         F.when(hashed, verdicts.tag_digest(value)).otherwise(value).alias("tag_value"),
@@ -70,10 +76,12 @@ def policy_hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_redact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_redact_fields(
+    spark: SparkSession, data_dir: str, *, role: str = verdicts.DEFAULT_ROLE
+) -> DataFrame:
     """Store the windows with a token for their redacted fields, and list every field."""
     redacted = verdicts.effect_on(F.col("field_name")).isNotNull()
-    return to_fields(_store_enforced(spark, data_dir, verdicts.REDACT)).select(
+    return to_fields(_store_enforced(spark, data_dir, role, verdicts.REDACT)).select(
         *_FIELD,
         F.when(redacted, verdicts.REDACTED).alias("token"),
         *(F.when(~redacted, F.col(name)).alias(name) for name in ("tag_value", *STAT_COLUMNS)),

@@ -12,18 +12,22 @@ from slicemeter.functions.statistics import unpack_stats
 from slicemeter.functions.times import instant
 from slicemeter.operators.decode import parse_records
 from slicemeter.operators.records import latest_arrival
+from slicemeter.operators.strategies import true_zeros
 from slicemeter.operators.windows import flatten_windows
 from slicemeter.plans.publish import closed_windows
 from slicemeter.plans.replay import read_replayed, replay
 from slicemeter.plans.window_table import WindowTable, outcome_of
 from slicemeter.policy.remote import RemotePolicy, RuleExportClient
 from slicemeter.policy.rules import RulePolicy
-from slicemeter.policy.verdicts import HASH, REDACT, REDACTED, Policy
+from slicemeter.policy.verdicts import DEFAULT_ROLE, HASH, REDACT, REDACTED, Policy
 from slicemeter.queries.inputs import (
     FIVE_MINUTE_PROCESSOR,
     HOURS,
     MIDNIGHT,
     MINUTE_PROCESSOR,
+    PERIOD_START,
+    TTL,
+    USAGE_EVENT,
     read_table,
     stored_table,
     table_path,
@@ -34,11 +38,10 @@ from slicemeter.sources.topics import DocumentFolder, FolderTopic
 from slicemeter.streaming.service import BACKLOG, WindowService
 
 FILLING_PROCESSOR = replace(MINUTE_PROCESSOR, slide=30, strategy="ZERO_FILL", ttl=120)
-REPLAY_PROCESSOR = ProcessorConfig(start_time=1741557617)
-FILLING_REPLAY_PROCESSOR = replace(REPLAY_PROCESSOR, strategy="ZERO_FILL", ttl=300)
-BACKFILL_PROCESSOR = replace(MINUTE_PROCESSOR, start_time=MIDNIGHT)
+FILLING_REPLAY_PROCESSOR = ProcessorConfig(strategy="ZERO_FILL", ttl=TTL)
 
 # Moments in the middle of a window, in epoch seconds.
+REPLAY_START = PERIOD_START + 17
 RESTARTS = (MIDNIGHT - 3570, MIDNIGHT + 3630)
 GOING_LIVE = MIDNIGHT + 30
 
@@ -59,12 +62,14 @@ def _serve_under(spark: SparkSession, data_dir: str, policy: Policy) -> DataFram
     return _masked_rows(output.read(spark, masked=True))
 
 
-def _catch_up_and_serve(spark: SparkSession, data_dir: str, config: ProcessorConfig) -> DataFrame:
+def _catch_up_and_serve(
+    spark: SparkSession, data_dir: str, config: ProcessorConfig, going_live: int
+) -> DataFrame:
     folder, topic = work_folder(spark, "service"), stored_table(spark, data_dir, "ingest_messages")
     output = DocumentFolder(f"{folder}/windows")
     service = WindowService([config], output, folder)
-    stored, is_history = topic.read(), F.col("arrived_at") < instant(GOING_LIVE)
-    service.catch_up(stored.where(is_history), min(GOING_LIVE, latest_arrival(stored)))
+    stored, is_history = topic.read(), F.col("arrived_at") < instant(going_live)
+    service.catch_up(stored.where(is_history), min(going_live, latest_arrival(stored)))
     for messages in topic.deliveries():
         service.drain(messages.where(~is_history))
 
@@ -101,28 +106,42 @@ def live_fill_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(_serve(spark, data_dir, FILLING_PROCESSOR).read(spark))
 
 
+def live_custom_strategy(
+    spark: SparkSession, data_dir: str, *, event: str = USAGE_EVENT, ttl: int = TTL
+) -> DataFrame:
+    """Publish one-minute windows, and true zeros for silent usage series until they expire."""
+    config = replace(MINUTE_PROCESSOR, strategy=true_zeros(event), ttl=ttl)
+    return _rows(_serve(spark, data_dir, config).read(spark))
+
+
 def live_two_size_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the windows of both deployed processors from one stream to one output."""
     return _rows(_serve(spark, data_dir, MINUTE_PROCESSOR, FIVE_MINUTE_PROCESSOR).read(spark))
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_after_stop(
+    spark: SparkSession, data_dir: str, *, stops: Sequence[int] = RESTARTS
+) -> DataFrame:
     """Stop and restart the service twice in mid-window; the output is that of an unbroken run."""
-    return _rows(_serve(spark, data_dir, ProcessorConfig(), stops=RESTARTS).read(spark))
+    return _rows(_serve(spark, data_dir, ProcessorConfig(), stops=stops).read(spark))
 
 
-def live_policy_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_policy_service(
+    spark: SparkSession, data_dir: str, *, role: str = DEFAULT_ROLE
+) -> DataFrame:
     """Publish one-minute windows after the rules have blocked, filtered and masked them."""
-    return _serve_under(spark, data_dir, RulePolicy(table_path(data_dir, "policy_rules")))
+    return _serve_under(spark, data_dir, RulePolicy(table_path(data_dir, "policy_rules"), role))
 
 
-def external_policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_policy_decisions(
+    spark: SparkSession, data_dir: str, *, role: str = DEFAULT_ROLE
+) -> DataFrame:
     """Publish one-minute windows after a policy client has been asked about each as it closes.
 
     The client here answers from the exported rules; ``HttpPolicyClient`` asks a service instead.
     """
     connect = partial(RuleExportClient, table_path(data_dir, "policy_rules"))
-    return _serve_under(spark, data_dir, RemotePolicy(connect))
+    return _serve_under(spark, data_dir, RemotePolicy(connect, role))
 
 
 def broker_topic_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,37 +159,58 @@ def broker_topic_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(output.read(spark))
 
 
-def replay_from_start_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_from_start_time(
+    spark: SparkSession, data_dir: str, *, start_time: int = REPLAY_START
+) -> DataFrame:
     """Publish all closed windows of the stored messages, on the grid of a start time."""
-    folder = work_folder(spark, "replay")
-    replay(read_table(spark, data_dir, "ingest_messages"), REPLAY_PROCESSOR, folder)
+    config, folder = ProcessorConfig(start_time=start_time), work_folder(spark, "replay")
+    replay(read_table(spark, data_dir, "ingest_messages"), config, folder)
     return _rows(read_replayed(spark, folder))
 
 
-def replay_with_fill_and_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_with_fill_and_policy(
+    spark: SparkSession, data_dir: str, *, start_time: int = REPLAY_START, role: str = DEFAULT_ROLE
+) -> DataFrame:
     """The whole chain as one batch run: decode, validate, window, fill, judge and publish."""
-    folder, policy = work_folder(spark, "replay"), RulePolicy(table_path(data_dir, "policy_rules"))
-    config = replace(FILLING_REPLAY_PROCESSOR, policy=policy)
+    policy = RulePolicy(table_path(data_dir, "policy_rules"), role)
+    config = replace(FILLING_REPLAY_PROCESSOR, start_time=start_time, policy=policy)
+    folder = work_folder(spark, "replay")
     replay(read_table(spark, data_dir, "ingest_messages"), config, folder)
     return _masked_rows(read_replayed(spark, folder, masked=True))
 
 
-def replay_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_then_live(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_time: int = REPLAY_START,
+    going_live: int = GOING_LIVE,
+) -> DataFrame:
     """Publish the backlog from a start time, then go on live on the same grid."""
-    return _catch_up_and_serve(spark, data_dir, REPLAY_PROCESSOR)
+    return _catch_up_and_serve(spark, data_dir, ProcessorConfig(start_time=start_time), going_live)
 
 
-def replay_then_live_with_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_then_live_with_fill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_time: int = REPLAY_START,
+    going_live: int = GOING_LIVE,
+) -> DataFrame:
     """Catch up and go live with fill, so that a series silent at the switch has no hole there."""
-    return _catch_up_and_serve(spark, data_dir, FILLING_REPLAY_PROCESSOR)
+    config = replace(FILLING_REPLAY_PROCESSOR, start_time=start_time)
+    return _catch_up_and_serve(spark, data_dir, config, going_live)
 
 
-def backfill_over_live_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live output, then repair it from midnight on by a replay with late records."""
+def backfill_over_live_output(
+    spark: SparkSession, data_dir: str, *, start_time: int = MIDNIGHT
+) -> DataFrame:
+    """Store the live output, then repair it from a start time on by a replay with late records."""
+    fleet = Fleet([replace(MINUTE_PROCESSOR, start_time=start_time)])
     table = WindowTable(spark, work_folder(spark, "live-windows"), period=HOURS.size)
     table.replace(_serve(spark, data_dir, MINUTE_PROCESSOR).read(spark), delivery="live")
 
-    messages, fleet = read_table(spark, data_dir, "ingest_messages"), Fleet([BACKFILL_PROCESSOR])
+    messages = read_table(spark, data_dir, "ingest_messages")
     now = latest_arrival(messages)
     table.replace(closed_windows(parse_records(messages), fleet, now, count_late=True), "backfill")
 

@@ -47,6 +47,13 @@ LIVE_FILLED_WINDOWS = f"""
 WITH {DECODED}, {windows_of(placed(60, 30, where=live(20)))}, {filled(30, f"{NOW} - 20", ttl=120)}
 SELECT * FROM filled"""
 
+_ZEROS = ", ".join(f"coalesce({name}, 0) AS {name}" for name in STATS.split(", "))
+
+LIVE_WINDOWS_WITH_USAGE_ZEROS = f"""
+WITH {DECODED}, {windows_of(_MINUTES)}, {filled(60, f"{NOW} - 20", ttl=300)}
+SELECT * FROM windows UNION ALL SELECT {KEY}, {HEADER}, metric, {_ZEROS} FROM filled
+WHERE sample_count = 0 AND event = 'SESSION_USAGE' AND metric IS NOT NULL"""
+
 LIVE_WINDOWS_UNDER_POLICY = f"WITH {DECODED}, {windows_of(_MINUTES)}, {_under_policy('windows')}"
 
 WINDOWS_DUE_BY_WALL_CLOCK = _published(

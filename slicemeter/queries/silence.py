@@ -1,5 +1,7 @@
 """Jobs about empty windows and the lives of series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,56 +17,70 @@ from slicemeter.operators.windows import (
     last_window_end,
     metric_stats,
 )
-from slicemeter.queries.inputs import MINUTES, PERIOD_END, PERIOD_START, read_records
+from slicemeter.queries.inputs import (
+    MINUTES,
+    PERIOD_END,
+    PERIOD_START,
+    TTL,
+    USAGE_EVENT,
+    read_records,
+)
 from slicemeter.schemas import SERIES
 from slicemeter.session import work_folder
 from slicemeter.sources.store import save_table
 
-TTL = 300
-TRIAL_TTLS = (60, 300, 900, 3600, 86400)
-LONGEST_INTERPOLATED_GAP = 600
-
 
-def _period_windows(records: DataFrame, strategy: Strategy) -> DataFrame:
-    grid = WindowGrid(MINUTES.size, origin=PERIOD_START)
-    windows = aggregate_windows(records, grid, until=PERIOD_END)
-    return fill_empty_windows(windows, grid, PERIOD_END, strategy=strategy)
+def _period_windows(records: DataFrame, start: int, end: int, strategy: Strategy) -> DataFrame:
+    grid = WindowGrid(MINUTES.size, origin=start)
+    windows = aggregate_windows(records, grid, until=end)
+    return fill_empty_windows(windows, grid, end, strategy=strategy)
 
 
-def _windows_until_expiry(records: DataFrame) -> DataFrame:
+def _windows_until_expiry(records: DataFrame, ttl: int) -> DataFrame:
     until = last_window_end(records, MINUTES)
-    return fill_empty_windows(aggregate_windows(records, MINUTES), MINUTES, until, ttl=TTL)
+    return fill_empty_windows(aggregate_windows(records, MINUTES), MINUTES, until, ttl=ttl)
 
 
-def zero_fill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_fill_windows(
+    spark: SparkSession, data_dir: str, *, start: int = PERIOD_START, end: int = PERIOD_END
+) -> DataFrame:
     """An unbroken run of windows per series, from its first report to the end of the period."""
-    return flatten_windows(_period_windows(read_records(spark, data_dir), zero_fill))
+    return flatten_windows(_period_windows(read_records(spark, data_dir), start, end, zero_fill))
 
 
-def zero_fill_with_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_fill_with_ttl(spark: SparkSession, data_dir: str, *, ttl: int = TTL) -> DataFrame:
     """Each series' windows, with its silences filled only until its time to live runs out."""
-    return flatten_windows(_windows_until_expiry(read_records(spark, data_dir)))
+    return flatten_windows(_windows_until_expiry(read_records(spark, data_dir), ttl))
 
 
-def encode_window_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_window_json(spark: SparkSession, data_dir: str, *, ttl: int = TTL) -> DataFrame:
     """Write the windows of ``zero_fill_with_ttl`` as JSON lines, and list the documents."""
-    documents = encode_documents(_windows_until_expiry(read_records(spark, data_dir)))
+    documents = encode_documents(_windows_until_expiry(read_records(spark, data_dir), ttl))
     lines = save_table(documents, work_folder(spark, "documents"), file_format="text")
     stored = parse_documents(lines.withColumn("document", F.col("value")))
     return stored.select(*SERIES, "window_end", "sample_count", "document")
 
 
-def custom_empty_window_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_empty_window_strategy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: int = PERIOD_START,
+    end: int = PERIOD_END,
+    event: str = USAGE_EVENT,
+) -> DataFrame:
     """Store the period's windows with true zeros for silent usage series, and list the zeros."""
-    windows = _period_windows(read_records(spark, data_dir), true_zeros("SESSION_USAGE"))
+    windows = _period_windows(read_records(spark, data_dir), start, end, true_zeros(event))
     stored = save_table(windows, work_folder(spark, "usage-windows"))
     return flatten_windows(stored.where(F.col("sample_count") == 0))
 
 
-def interpolate_empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolate_empty_windows(
+    spark: SparkSession, data_dir: str, *, longest_gap: int = 600
+) -> DataFrame:
     """Estimates of the minute means that are missing in short gaps."""
     stats = metric_stats(read_records(spark, data_dir), MINUTES)
-    return interpolate_gaps(stats, MINUTES.slide, LONGEST_INTERPOLATED_GAP)
+    return interpolate_gaps(stats, MINUTES.slide, longest_gap)
 
 
 def silent_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +88,18 @@ def silent_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.find_silent_gaps(read_records(spark, data_dir), MINUTES)
 
 
-def series_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_lifetimes(spark: SparkSession, data_dir: str, *, ttl: int = TTL) -> DataFrame:
     """Each series, split into lives wherever its time to live ran out."""
-    return lifetimes.split_lives(read_records(spark, data_dir), MINUTES, TTL)
+    return lifetimes.split_lives(read_records(spark, data_dir), MINUTES, ttl)
 
 
-def tracked_series_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_series_per_tick(spark: SparkSession, data_dir: str, *, ttl: int = TTL) -> DataFrame:
     """Minute by minute, how many series are alive, reporting, new and expiring."""
-    return lifetimes.count_tracked_series(read_records(spark, data_dir), MINUTES, TTL)
+    return lifetimes.count_tracked_series(read_records(spark, data_dir), MINUTES, ttl)
 
 
-def ttl_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def ttl_what_if(
+    spark: SparkSession, data_dir: str, *, ttls: Sequence[int] = (60, 300, 900, 3600, 86400)
+) -> DataFrame:
     """What several times to live would cost in filled windows and in series forgotten too soon."""
-    return lifetimes.compare_ttls(read_records(spark, data_dir), MINUTES, TRIAL_TTLS)
+    return lifetimes.compare_ttls(read_records(spark, data_dir), MINUTES, ttls)

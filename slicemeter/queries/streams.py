@@ -13,6 +13,7 @@ from slicemeter.queries.inputs import (
     FIVE_MINUTES,
     MINUTE_PROCESSOR,
     MINUTES,
+    TTL,
     stored_table,
 )
 from slicemeter.schemas import SERIES_FIELDS, WINDOWS
@@ -25,7 +26,6 @@ from slicemeter.streaming.expiries import series_expiries
 from slicemeter.streaming.live_table import live_window_table, upsert_windows
 from slicemeter.streaming.runner import StreamRunner
 
-SILENCE_TTL = 300
 PAIRED_EVENTS = {
     "LINK_QUALITY": ("link", ("delay_ms", "down_mbps")),
     "RADIO_SIGNAL": ("radio", ("rsrp_dbm", "sinr_db")),
@@ -100,11 +100,11 @@ def stream_cross_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(stream_measurements(spark, data_dir, start))
 
 
-def stream_series_expiries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_expiries(spark: SparkSession, data_dir: str, *, ttl: int = TTL) -> DataFrame:
     """A notice whenever a series has sent nothing for five minutes by the receiver's clock."""
 
     def start(rows: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
-        return runner.append_to(series_expiries(clocked_records(rows), MINUTES, SILENCE_TTL), path)
+        return runner.append_to(series_expiries(clocked_records(rows), MINUTES, ttl), path)
 
     return spark.read.parquet(stream_measurements(spark, data_dir, start))
 

@@ -1,5 +1,7 @@
 """Batch jobs that turn stored records into windows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,57 +16,71 @@ from slicemeter.operators.windows import (
 )
 from slicemeter.plans.batch import store_record_windows
 from slicemeter.plans.processors import run_processors
-from slicemeter.queries.inputs import (
-    DAYS,
-    MINUTES,
-    read_records,
-    read_table,
-    stored_table,
-    table_path,
-)
+from slicemeter.queries.inputs import DAYS, read_records, read_table, stored_table, table_path
 from slicemeter.session import materialize, work_folder
 from slicemeter.sources.store import save_table
 
-MOVING_GRID = WindowGrid(size=300, slide=60)
-SHIFTED_GRID = WindowGrid(size=150, slide=60, origin=1741559417)
-WARMUP_GRID = WindowGrid(size=180, slide=60)
-RESOLUTIONS = (60, 300, 3600)
-
 
-def record_table_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_table_to_windows(spark: SparkSession, data_dir: str, *, size: int = 60) -> DataFrame:
     """Store the one-minute windows of the measurements as a nested table."""
     rows = read_table(spark, data_dir, "measurements")
-    stored = store_record_windows(rows, MINUTES, work_folder(spark, "windows"))
+    stored = store_record_windows(rows, WindowGrid(size), work_folder(spark, "windows"))
     return flatten_windows(stored.windows)
 
 
-def sliding_metric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_metric_stats(
+    spark: SparkSession, data_dir: str, *, size: int = 300, slide: int = 60
+) -> DataFrame:
     """Five-minute statistics of every metric, refreshed each minute."""
-    return flatten_windows(aggregate_windows(read_records(spark, data_dir), MOVING_GRID))
-
-
-def origin_aligned_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = WindowGrid(size, slide)
+    return flatten_windows(aggregate_windows(read_records(spark, data_dir), grid))
+
+
+def origin_aligned_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = 150,
+    slide: int = 60,
+    origin: int = 1741559417,
+) -> DataFrame:
     """Sliding statistics on a grid with its own origin, whose slide doesn't divide the size."""
-    return flatten_windows(aggregate_windows(read_records(spark, data_dir), SHIFTED_GRID))
+    grid = WindowGrid(size, slide, origin)
+    return flatten_windows(aggregate_windows(read_records(spark, data_dir), grid))
 
 
-def warmup_clamped_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def warmup_clamped_windows(
+    spark: SparkSession, data_dir: str, *, size: int = 180, slide: int = 60
+) -> DataFrame:
     """Sliding sample counts, marking the partial windows of clocks that count from zero."""
-    windows = count_samples(read_records(spark, data_dir), WARMUP_GRID)
-    return windows.withColumn("warming_up", F.col("window_end") < WARMUP_GRID.size)
+    windows = count_samples(read_records(spark, data_dir), WindowGrid(size, slide))
+    return windows.withColumn("warming_up", F.col("window_end") < size)
 
 
-def multi_resolution_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_resolution_windows(
+    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (60, 300, 3600)
+) -> DataFrame:
     """Store minute, five-minute and hourly windows in one table, from one scan."""
-    windows = aggregate_resolutions(read_records(spark, data_dir), RESOLUTIONS).drop("last_ts")
+    windows = aggregate_resolutions(read_records(spark, data_dir), sizes).drop("last_ts")
     path = work_folder(spark, "resolutions")
     return flatten_windows(save_table(windows, path, split_by=["window_duration_seconds"]))
 
 
-def event_log_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_daily_stats(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "events",
+    keys: Sequence[str] = ("event_type",),
+    time_column: str = "ts",
+    metric_columns: Sequence[str] = ("value",),
+    json_columns: Sequence[str] = ("props",),
+) -> DataFrame:
     """Daily statistics of an event log, by naming its key, time and metric columns."""
-    events, keys = spark.read.parquet(table_path(data_dir, "events")), ["event_type"]
-    records = as_records(events, keys, "ts", metric_columns=["value"], json_columns=["props"])
+    events = spark.read.parquet(table_path(data_dir, table))
+    records = as_records(
+        events, keys, time_column, metric_columns=metric_columns, json_columns=json_columns
+    )
     windows = aggregate_windows(records, DAYS, keys=keys)
     return flatten_windows(windows.drop("window_duration_seconds"))
 

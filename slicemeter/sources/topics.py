@@ -16,6 +16,9 @@ from slicemeter.sources.store import append_delivery, read_deliveries, write_onc
 INPUT_TOPIC = "network.data.ingested"
 OUTPUT_TOPIC = "network.data.processed"
 
+# Kafka's ``timestampType`` for a message that the broker dated itself.
+_LOG_APPEND_TIME = 1
+
 
 class DocumentSink(Protocol):
     """A destination for published windows."""
@@ -75,11 +78,16 @@ def _starting_at(second: int) -> dict[str, str]:
 
 
 def kafka_messages(rows: DataFrame) -> DataFrame:
-    """The connector's rows as messages. A message's id is its offset within its partition."""
+    """The connector's rows as messages. A message's id is its offset within its partition.
+
+    Unless the topic is set to ``LogAppendTime``, producers date their own messages. Such a date is
+    held back to the time of reading, so that a fast clock cannot close everyone's windows.
+    """
+    read_at = F.when(F.col("timestampType") != _LOG_APPEND_TIME, F.current_timestamp())
     return rows.select(
         F.col("offset").alias("message_id"),
         F.col("partition").alias("topic_partition"),
-        F.col("timestamp").alias("arrived_at"),
+        F.least("timestamp", read_at).alias("arrived_at"),
         F.col("value").alias("payload"),
     )
 

@@ -13,18 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from slicemeter.config import Fleet, ProcessorConfig
 from slicemeter.functions.grid import seconds
 from slicemeter.functions.times import instant
-from slicemeter.operators.decode import (
-    accepted_of,
-    judge_elements,
-    parse_records,
-    parse_rejects,
-    rejected_of,
-)
+from slicemeter.operators.decode import parse_records, parse_rejects
 from slicemeter.operators.fill import expand_runs
 from slicemeter.operators.windows import nest_windows
 from slicemeter.plans.publish import closed_windows, publish_windows, with_filled_windows
 from slicemeter.schemas import LANDED_RECORDS
-from slicemeter.session import cached
+from slicemeter.session import materialize
 from slicemeter.sources import folders
 from slicemeter.sources.store import append_delivery, write_once
 from slicemeter.sources.topics import DocumentSink
@@ -105,18 +99,18 @@ class WindowService:
         if folders.exists(spark, f"{handover}/records"):
             return
         delivery = f"{BACKLOG}-{folders.identity(spark, handover)}"
-        with cached(judge_elements(history)) as elements:
-            self._log_rejects(rejected_of(elements), delivery)
-            records = accepted_of(elements)
-            windows = closed_windows(records, fleet, now, count_late=True)
-            self._publish(with_filled_windows(windows, fleet, now), delivery)
-            if fleet.fills:
-                known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
-                write_once(known, f"{handover}/series")
-            # Dated to the switch, these are late for exactly the windows published above.
-            reach = max(config.size + config.lateness for config in fleet.configs)
-            carried = records.where(F.col("ts") > now - reach)
-            write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
+        self._log_rejects(parse_rejects(history), delivery)
+        records = materialize(parse_records(history), "history")
+        windows = closed_windows(records, fleet, now, count_late=True)
+        if fleet.fills:
+            windows = materialize(windows, "backlog")
+            known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
+            write_once(known, f"{handover}/series")
+        self._publish(with_filled_windows(windows, fleet, now), delivery)
+        # Dated to the switch, these are late for exactly the windows published above.
+        reach = max(config.size + config.lateness for config in fleet.configs)
+        carried = records.where(F.col("ts") > now - reach)
+        write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
 
     def _check_state_fits(self, spark: SparkSession) -> None:
         """Spark would resume under other window settings, and mix two grids without a word."""

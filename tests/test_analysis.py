@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from slicemeter import WindowGrid
 from slicemeter.analysis.outliers import Clipping, clip_outliers
 from slicemeter.analysis.trends import smooth_means
-from slicemeter.operators.ordering import with_earlier_max
+from slicemeter.operators.ordering import WINDOWS_PER_BLOCK, with_adjacent, with_earlier_max
 from slicemeter.operators.windows import metric_stats
 from tests.builders import frame, record, tuples
 from tests.comparison import assert_same_rows
@@ -75,3 +76,21 @@ def test_a_running_maximum_crosses_blocks_and_ignores_ties(spark):
         )
 
     assert tuples(found, "id", "earlier_max") == [(row[0], earlier_max(*row[1:3])) for row in rows]
+
+
+@pytest.mark.parametrize(("direction", "step"), [(F.lead, 1), (F.lag, -1)])
+def test_adjacent_windows_are_found_across_full_sparse_and_empty_blocks(spark, direction, step):
+    draw, block = random.Random(5), WINDOWS_PER_BLOCK
+    ends = {
+        "dense": list(range(block - 40, block + 40)),
+        "sparse": sorted(draw.sample(range(60 * block), 120)) + [10**15],
+        "single": [7],
+    }
+    rows = [(name, end) for name, own in ends.items() for end in own]
+    windows = spark.createDataFrame(rows, "name string, window_end bigint")
+    linked = with_adjacent(windows, ["name"], 1, direction, ["window_end"])
+    assert tuples(linked, "name", "window_end", "adjacent.window_end") == sorted(
+        (name, end, dict(enumerate(own)).get(index + step))
+        for name, own in ends.items()
+        for index, end in enumerate(own)
+    )

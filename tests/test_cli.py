@@ -5,6 +5,7 @@ import pytest
 from slicemeter import DocumentFolder, FolderTopic
 from slicemeter.cli import main
 from slicemeter.plans.replay import read_replayed
+from slicemeter.queries import catalog
 from slicemeter.schemas import WINDOWS
 from slicemeter.sources.store import load_table
 from tests.builders import frame, message, record, rule, tuples, wire, write_table
@@ -18,6 +19,10 @@ from tests.builders import frame, message, record, rule, tuples, wire, write_tab
         "replay --messages in --output out --start-time 0",
         "replay --messages in --output out --start-time noon",
         "job analysis.nothing --data in",
+        "job analysis.read_records --data in",
+        "job silence.series_lifetimes --data in --set ttl",
+        "job silence.series_lifetimes --data in --set ttl=soon",
+        "job silence.series_lifetimes --data in --set size=60",
     ],
 )
 def test_bad_settings_are_refused_before_spark_starts(command, monkeypatch):
@@ -55,3 +60,22 @@ def test_windows_and_jobs_store_their_results(spark, tmp_path):
     ]
     main(f"job silence.silent_gaps --data {tmp_path} --output {tmp_path}/gaps".split(), spark)
     assert load_table(spark, f"{tmp_path}/gaps", "empty_windows bigint").first().empty_windows == 5
+
+
+def test_a_job_runs_on_another_period_when_told_to(spark, tmp_path):
+    write_table(tmp_path, "measurements", [record(30), record(130), record(400)])
+    paths = f"--data {tmp_path} --output {tmp_path}/filled"
+    main(f"job silence.zero_fill_windows {paths} --set start=100 --set end=280".split(), spark)
+    filled = load_table(spark, f"{tmp_path}/filled", "window_end bigint, sample_count bigint")
+    assert tuples(filled, *filled.columns) == [(160, 1), (220, 0), (280, 0)]
+
+
+def test_every_listed_setting_reads_back_as_its_default(capsys, monkeypatch):
+    monkeypatch.setattr("slicemeter.cli.build_session", pytest.fail)
+    main(["jobs"])
+    listed = [line.split() for line in capsys.readouterr().out.splitlines()[::2]]
+    jobs = catalog.all_jobs()
+    assert [name for name, *_ in listed] == list(jobs)
+    for name, *settings in listed:
+        stated = [setting.split("=") for setting in settings]
+        assert catalog.parse_settings(jobs[name], stated) == catalog.default_settings(jobs[name])

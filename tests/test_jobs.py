@@ -33,6 +33,7 @@ from tests.comparison import assert_same_rows, run_sql
 STATEMENTS = {
     service.live_window_service: service_sql.LIVE_WINDOWS,
     service.live_fill_service: service_sql.LIVE_FILLED_WINDOWS,
+    service.live_custom_strategy: service_sql.LIVE_WINDOWS_WITH_USAGE_ZEROS,
     service.live_two_size_service: service_sql.LIVE_WINDOWS_OF_TWO_SIZES,
     service.restart_after_stop: service_sql.LIVE_WINDOWS_WITH_DEFAULT_LATENESS,
     service.live_policy_service: service_sql.LIVE_WINDOWS_UNDER_POLICY,
@@ -139,6 +140,9 @@ def long_history_dir(tmp_path_factory):
         silence.zero_fill_with_ttl,
         silence.interpolate_empty_windows,
         analysis.window_deviation_scores,
+        silence.silent_gaps,
+        silence.series_lifetimes,
+        silence.tracked_series_per_tick,
     ],
 )
 def test_job_on_a_history_of_many_stretches(spark, long_history_dir, job):

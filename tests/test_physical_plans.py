@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from slicemeter import WindowGrid, aggregate_windows
+from slicemeter import ProcessorConfig, WindowGrid, aggregate_windows
+from slicemeter.config import Fleet
+from slicemeter.plans.publish import closed_windows
 from slicemeter.queries import analysis, ingest, silence, windows
 from slicemeter.queries.inputs import read_records
 
@@ -33,6 +35,8 @@ def operators(plan):
         (silence.zero_fill_with_ttl, 3),
         (silence.series_lifetimes, 2),
         (silence.ttl_what_if, 3),
+        (silence.tracked_series_per_tick, 3),
+        (silence.silent_gaps, 4),
         (analysis.lateness_what_if, 2),
         (analysis.slice_level_rollup, 2),
         (analysis.smoothed_window_means, 2),
@@ -47,6 +51,12 @@ def test_one_scan_is_aggregated_before_any_shuffle_and_stays_in_the_jvm(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(steps))
 
 
+def test_a_lone_sliding_processor_pools_and_nests_within_one_shuffle(spark, odd_dir, plan_of):
+    fleet = Fleet([ProcessorConfig(size=60, slide=30)])
+    plan = plan_of(closed_windows(read_records(spark, odd_dir), fleet, 900, count_late=True))
+    assert operators(plan).count("Exchange") == 2
+
+
 def test_a_time_range_and_the_required_tags_reach_the_scan(spark, odd_dir, plan_of):
     plan = plan_of(
         aggregate_windows(read_records(spark, odd_dir), WindowGrid(origin=600), until=900)

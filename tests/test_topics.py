@@ -1,7 +1,10 @@
 """What is asked of the Kafka connector. No broker takes part."""
 
+import time
 from unittest.mock import MagicMock
 
+from pyspark.sql import functions as F
+
 from slicemeter import KafkaTopic, parse_records
 from slicemeter.sources.topics import kafka_messages
 from tests.builders import frame, message, tuples, wire
@@ -9,6 +12,9 @@ from tests.builders import frame, message, tuples, wire
 TOPIC = KafkaTopic("broker.invalid:9092", "raw", {"kafka.client.id": "test"})
 COMMON = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "test"}
 
+# Who dated a message, as the connector's ``timestampType`` says.
+PRODUCER, BROKER = 0, 1
+
 
 def options_given(reader_or_writer):
     reader_or_writer.format.assert_called_with("kafka")
@@ -38,9 +44,25 @@ def test_documents_go_to_the_topic():
     assert options_given(documents.write) == COMMON | {"topic": "raw"}
 
 
+def connector_rows(spark, dated_by, *messages):
+    stored = frame(spark, "ingest_messages", messages)
+    rows = stored.toDF("offset", "partition", "timestamp", "value")
+    return rows.withColumn("timestampType", F.lit(dated_by))
+
+
 def test_the_connectors_rows_decode_like_stored_messages(spark):
-    stored = frame(spark, "ingest_messages", [message(wire(5), arrived=9, message_id=4)])
-    records = parse_records(
-        kafka_messages(stored.toDF("offset", "partition", "timestamp", "value"))
-    )
+    rows = connector_rows(spark, BROKER, message(wire(5), arrived=9, message_id=4))
+    records = parse_records(kafka_messages(rows))
     assert tuples(records, "message_id", "topic_partition", "ts") == [(4, 1, 5)]
+
+
+def test_only_the_broker_can_date_a_message_ahead_of_the_reader(spark):
+    started, next_year = int(time.time()), int(time.time()) + 365 * 86400
+
+    def arrivals(dated_by):
+        rows = connector_rows(spark, dated_by, message([], 9), message([], next_year))
+        return [second for (second,) in tuples(kafka_messages(rows), F.unix_seconds("arrived_at"))]
+
+    assert arrivals(BROKER) == [9, next_year]
+    past, held_back = arrivals(PRODUCER)
+    assert past == 9 and started <= held_back <= time.time()
