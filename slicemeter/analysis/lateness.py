@@ -20,8 +20,10 @@ from slicemeter.operators.windows import (
 )
 from slicemeter.schemas import SERIES
 
-# Arrivals are ordered in blocks of 2**28 microseconds, about four and a half minutes.
-_ARRIVAL_BLOCK_BITS = 28
+_MICROS_PER_HOUR = 3_600_000_000
+
+# Arrivals are ordered in blocks of at least 2**20 microseconds, about a second.
+_LEAST_BLOCK_BITS = 20
 
 
 def count_late_records(records: DataFrame, grid: WindowGrid, lateness: int) -> DataFrame:
@@ -109,6 +111,12 @@ def compare_live_with_replay(records: DataFrame, grid: WindowGrid, lateness: int
     )
 
 
+def _arrival_block_bits(records: DataFrame) -> int:
+    """Blocks shrink as the cluster grows, so that an hour of one series can occupy every core."""
+    per_core = _MICROS_PER_HOUR // records.sparkSession.sparkContext.defaultParallelism
+    return max(per_core.bit_length() - 1, _LEAST_BLOCK_BITS)
+
+
 def arrival_profile(records: DataFrame) -> DataFrame:
     """Per series: records from the future, records out of order, and the exact median delay.
 
@@ -123,7 +131,7 @@ def arrival_profile(records: DataFrame) -> DataFrame:
         .count()
     )
     disorder = (
-        with_earlier_max(arrivals, SERIES, "arrival", "ts", _ARRIVAL_BLOCK_BITS)
+        with_earlier_max(arrivals, SERIES, "arrival", "ts", _arrival_block_bits(records))
         .where(F.col("earlier_max") > ts)
         .groupBy(*SERIES)
         .agg(F.sum(count).alias("out_of_order"), F.max(F.col("earlier_max") - ts).alias("setback"))

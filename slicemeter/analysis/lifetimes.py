@@ -21,6 +21,11 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("window_end")
 
 
+def _require_positive(*ttls: int) -> None:
+    if not ttls or min(ttls) <= 0:
+        raise ValueError(f"times to live must be given and positive, but they are {list(ttls)}")
+
+
 def _activity(records: DataFrame, grid: WindowGrid) -> DataFrame:
     """The non-empty windows of each series, with the times of their first and last records."""
     return (
@@ -79,6 +84,7 @@ def split_lives(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
 
     No life can end within a span as long as the TTL, so records are reduced to one row per span.
     """
+    _require_positive(ttl)
     life_number = F.count_if(_starts_life(ticks, ttl)).over(_timeline())
     return (
         _activity(records, WindowGrid(ttl, origin=ticks.origin))
@@ -96,6 +102,7 @@ def split_lives(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
 
 def count_tracked_series(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
     """Per tick: how many series are alive, reporting, new and expiring."""
+    _require_positive(ttl)
     tick, reach = F.col("tick"), ttl + ticks.slide
     timeline = Timeline(SERIES, back=reach, ahead=reach)
     reports = tick == F.col("window_end")
@@ -120,6 +127,7 @@ def compare_ttls(records: DataFrame, ticks: WindowGrid, ttls: Sequence[int]) ->
 
     Filled windows are counted by subtraction, so a long TTL costs no more than a short one.
     """
+    _require_positive(*ttls)
     ttl, is_first = F.col("ttl_seconds"), F.col("previous_ts").isNull()
     filled = _ticks_between(F.col("window_end"), _tracked_until(ticks, ttl), ticks)
     return (

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import seconds
+from slicemeter.functions.grid import WindowGrid, seconds
 from slicemeter.functions.hints import hash_first
 from slicemeter.operators.ordering import Timeline
 from slicemeter.schemas import SERIES
@@ -23,6 +23,8 @@ _TRACK = (*SERIES, "metric")
 _DECADES_PER_BLOCK = 110
 _DECADES_OF_A_DOUBLE = 324
 
+_DAYS = WindowGrid(86400)
+
 
 def interpolate_gaps(stats: DataFrame, step: int, longest_gap: int) -> DataFrame:
     """Carried and linear estimates for the windows between means up to ``longest_gap`` apart."""
@@ -108,9 +110,10 @@ def score_deviations(stats: DataFrame, lookback: int, min_windows: int) -> DataF
 def correlate_metrics(stats: DataFrame, min_windows: int) -> DataFrame:
     """The Pearson correlation of each two metrics of a series that share ``min_windows`` windows.
 
-    A metric with fewer windows of its own can be in no such pair, so it is removed first. What is
-    paired is then the lasting metrics of one window, never records. The correlation is null if
-    either metric is constant.
+    A metric with fewer windows of its own can be in no such pair, so it is removed first. The
+    means of each series and day are then brought together, so their products are summed on the
+    spot and a pair is shuffled once a day, not once a window. The correlation is null if either
+    metric is constant.
     """
     lasting = stats.withColumn("windows", F.count("*").over(Window.partitionBy(*_TRACK))).where(
         F.col("windows") >= min_windows
@@ -119,7 +122,9 @@ def correlate_metrics(stats: DataFrame, min_windows: int) -> DataFrame:
     varies = (F.max(a) - F.min(a) > FLAT_SPAN) & (F.max(b) - F.min(b) > FLAT_SPAN)
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        lasting.groupBy(*hash_first(*SERIES, "window_end"))
+        lasting.withColumn("day", _DAYS.floor(F.col("window_end")))
+        .repartition(*SERIES, "day")
+        .groupBy(*hash_first(*SERIES, "day", "window_end"))
         .agg(F.sort_array(F.collect_list(F.struct("metric", "metric_mean"))).alias("means"))
         .select(*SERIES, means, F.posexplode(means).alias("index", "a"))
         .withColumn("b", F.explode(F.slice(means, F.col("index") + 2, F.size(means))))

@@ -108,9 +108,10 @@ class Fleet:
     @property
     def grid(self) -> WindowGrid:
         """The windows of each row's processor."""
+        all_tumble = all(config.grid.is_tumbling for config in self.configs)
         return WindowGrid(
             self.setting(lambda config: config.size),
-            self.setting(lambda config: config.slide),
+            None if all_tumble else self.setting(lambda config: config.slide),
             self.setting(lambda config: config.grid.origin),
         )
 

@@ -40,7 +40,7 @@ class WindowGrid:
     @property
     def is_tumbling(self) -> bool:
         """Whether every record is known to fall in one window at most."""
-        return self._is_uniform and self.size == self.slide
+        return self.slide is self.size or (self._is_uniform and self.size == self.slide)
 
     def floor(self, time: Column) -> Column:
         """The last grid point at or before ``time``."""

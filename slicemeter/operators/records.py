@@ -6,10 +6,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slicemeter.functions.json_values import document_as, numeric_members, parse_document
 from slicemeter.functions.statistics import finite_metrics, is_finite
-from slicemeter.functions.times import arrival_second, epoch_seconds, is_valid_time
+from slicemeter.functions.times import arrival_second, epoch_seconds, instant, is_valid_time
 from slicemeter.schemas import REQUIRED_TAGS, SERIES
 
 
@@ -79,9 +80,14 @@ def reading_count() -> Column:
 
 
 def retain_since(rows: DataFrame, cutoff: int, time_column: str = "ts") -> DataFrame:
-    """The rows whose time is at or after ``cutoff``. A missing time counts as 0."""
-    time = F.col(time_column)
-    recent = time >= cutoff
+    """The rows whose time is at or after epoch second ``cutoff``. A missing time counts as 0.
+
+    Numbers and timestamps are compared as they are stored, so a scan can skip old data by them.
+    """
+    time, data_type = F.col(time_column), rows.schema[time_column].dataType
+    if not isinstance(data_type, T.NumericType | T.TimestampType):
+        time = epoch_seconds(time, data_type)
+    recent = time >= (instant(cutoff) if isinstance(data_type, T.TimestampType) else cutoff)
     return rows.where(recent if cutoff > 0 else recent | time.isNull())
 
 

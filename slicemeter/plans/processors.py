@@ -1,6 +1,7 @@
 """Running every processor of a settings table over the same stored records."""
 
 import logging
+from collections.abc import Iterator
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -52,8 +53,8 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
 
     now = latest_arrival(rows)
     windows = no_rows(rows.sparkSession, f"{WINDOWS}, processor_id bigint")
-    for group in batched(configs.items(), PROCESSORS_PER_PASS):
-        windows = windows.unionByName(_published_by(dict(group), valid_records(rows), now))
+    for group in _passes(configs):
+        windows = windows.unionByName(_published_by(group, valid_records(rows), now))
 
     samples = F.col("sample_count")
     tallies = {
@@ -75,6 +76,13 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
     )
 
 
+def _passes(configs: dict[int, ProcessorConfig]) -> Iterator[dict[int, ProcessorConfig]]:
+    """Tumbling processors go apart from sliding ones, which spares them the pooling of panes."""
+    for tumbling in (True, False):
+        alike = (item for item in configs.items() if item[1].grid.is_tumbling == tumbling)
+        yield from map(dict, batched(alike, PROCESSORS_PER_PASS))
+
+
 def _published_by(configs: dict[int, ProcessorConfig], records: DataFrame, now: int) -> DataFrame:
     fleet = Fleet(list(configs.values()))
     windows = with_filled_windows(closed_windows(records, fleet, now, count_late=False), fleet, now)

@@ -1,6 +1,7 @@
 """The last steps of every run: filling, the policy, and encoding as JSON."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
@@ -9,10 +10,13 @@ from slicemeter.operators.documents import encode_documents
 from slicemeter.operators.fill import fill_empty_windows
 from slicemeter.operators.windows import aggregate_windows
 from slicemeter.policy.verdicts import Policy, blocked_windows, enforce
-from slicemeter.session import cached
+from slicemeter.session import staged
 
 Writer = Callable[[DataFrame], object]
 
+# Holds rows that are used more than once: ``staged`` at any size, ``cached`` for a micro-batch.
+Holder = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
 
 def closed_windows(records: DataFrame, fleet: Fleet, now: int, *, count_late: bool) -> DataFrame:
     """Each processor's non-empty windows whose grace period has run out at epoch second ``now``.
@@ -43,7 +47,11 @@ def with_filled_windows(windows: DataFrame, fleet: Fleet, now: int) -> DataFrame
 
 
 def publish_windows(
-    windows: DataFrame, policy: Policy | None, send_documents: Writer, log_blocked: Writer
+    windows: DataFrame,
+    policy: Policy | None,
+    send_documents: Writer,
+    log_blocked: Writer,
+    hold: Holder = staged,
 ) -> None:
     """Send the windows that the policy allows as JSON, in a ``value`` column, and log the rest.
 
@@ -52,6 +60,6 @@ def publish_windows(
     if policy is None:
         send_documents(encode_documents(windows))
         return
-    with cached(policy.judge(windows)) as judged:
+    with hold(policy.judge(windows)) as judged:
         log_blocked(blocked_windows(judged))
         send_documents(encode_documents(enforce(judged)))

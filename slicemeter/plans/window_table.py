@@ -9,7 +9,7 @@ from slicemeter.functions.grid import WindowGrid
 from slicemeter.functions.statistics import pool_pair
 from slicemeter.operators.merge import Combine, merge_rows, take_new
 from slicemeter.schemas import SERIES, WINDOWS
-from slicemeter.session import cached
+from slicemeter.session import staged
 from slicemeter.sources.store import PartitionedTable
 
 # Windows from the year 2100 on come from broken clocks. They share a partition, which bounds the
@@ -58,7 +58,7 @@ class WindowTable:
 
         period = WindowGrid(self.period).floor(F.least("window_end", F.lit(_END_OF_CALENDAR)))
         history = {"changed_by": F.lit(delivery), "was_inserted": F.lit(True)}
-        with cached(windows.select(*_IDENTITY, "sample_count", "metrics")) as incoming:
+        with staged(windows.select(*_IDENTITY, "sample_count", "metrics")) as incoming:
             touched = self._table.read(incoming.agg(F.collect_set(period)).first()[0])
             merged = merge_rows(touched, incoming.withColumns(history), _IDENTITY, update)
             # Otherwise every task would write a tiny file for each period that a fast clock hit.

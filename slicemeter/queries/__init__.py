@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns its result as a flat DataFrame. Jobs that store or
-publish something do so in a new folder under ``spark.checkpoint.dir`` and return what they wrote.
-The ``*_sql`` modules state the same results independently in DuckDB's SQL, for the tests.
+Each takes ``(spark, data_dir)``, and any settings by keyword, and returns its result as a flat
+DataFrame. Jobs that store or publish something do so in a new folder under ``spark.checkpoint.dir``
+and return what they wrote. ``catalog`` lists them all. The ``*_sql`` modules state the results for
+the default settings independently in DuckDB's SQL, for the tests.
 """

@@ -14,7 +14,7 @@ from slicemeter.learning import degradation, forecast, link_states, unusual
 from slicemeter.operators.windows import metric_stats
 from slicemeter.queries.inputs import MIDNIGHT, MINUTE_PROCESSOR, MINUTES, read_records, read_table
 from slicemeter.queries.streams import stream_measurements
-from slicemeter.session import cached, materialize, work_folder
+from slicemeter.session import materialize, staged, work_folder
 from slicemeter.sources.store import read_deliveries, save_table
 from slicemeter.streaming.clock import clocked_records
 from slicemeter.streaming.runner import StreamRunner
@@ -63,8 +63,8 @@ def learn_unusual_windows(
     last_end = train_until - train_until % MINUTES.size
     had_arrived = (F.col("arrived_at") < instant(last_end)) & (F.col("ts") < last_end)
     history = metric_stats(read_records(spark, data_dir).where(had_arrived), MINUTES)
-    with cached(history):
-        profiles = save_table(unusual.learn_profiles(history), work_folder(spark, "profiles"))
+    with staged(history) as stats:
+        profiles = save_table(unusual.learn_profiles(stats), work_folder(spark, "profiles"))
 
     def start(rows: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
         grid, lateness = WindowGrid(MINUTES.size, origin=last_end), MINUTE_PROCESSOR.lateness

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slicemeter.sources import folders
+
 logger = logging.getLogger(__name__)
 
 _COALESCE_CACHED_PLANS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -50,7 +52,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
-    folder = work_folder(rows.sparkSession, purpose)
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a new shared folder while a block uses them, then remove that folder.
+
+    Unlike the cache, this suits rows of any size, and a lost executor never computes them anew.
+    """
+    folder = work_folder(rows.sparkSession, "staged")
+    stored = _write_and_read(rows, folder)
+    try:
+        yield stored
+    finally:
+        folders.discard(rows.sparkSession, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -74,9 +74,12 @@ class StoredTable:
         return folders.total_bytes(self.spark, self.path) / cores
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        if self.costly_rows and self._bytes_per_core() < _SPREAD_BYTES_PER_CORE:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        """Whole minutes are dealt out, so a window's records still merge before their shuffle."""
+        if not self.costly_rows or self._bytes_per_core() >= _SPREAD_BYTES_PER_CORE:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        turn = F.pmod(F.floor(arrival_second() / 60), F.lit(cores))
+        return rows.repartitionById(cores, turn.cast("int"))
 
     def _size_cuts(self) -> list[int]:
         count = math.ceil(self._bytes_per_core() / DELIVERY_BYTES_PER_CORE)

@@ -1,6 +1,7 @@
 """The deployed service: raw messages in, one JSON document per closed window out."""
 
 import hashlib
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,12 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from slicemeter.config import Fleet, ProcessorConfig
 from slicemeter.functions.grid import seconds
 from slicemeter.functions.times import instant
-from slicemeter.operators.decode import parse_records, parse_rejects
+from slicemeter.operators.decode import (
+    accepted_of,
+    judge_elements,
+    parse_records,
+    parse_rejects,
+    rejected_of,
+)
 from slicemeter.operators.fill import expand_runs
 from slicemeter.operators.windows import nest_windows
-from slicemeter.plans.publish import closed_windows, publish_windows, with_filled_windows
+from slicemeter.plans.publish import Holder, closed_windows, publish_windows, with_filled_windows
 from slicemeter.schemas import LANDED_RECORDS
-from slicemeter.session import materialize
+from slicemeter.session import cached, staged
 from slicemeter.sources import folders
 from slicemeter.sources.store import append_delivery, write_once
 from slicemeter.sources.topics import DocumentSink
@@ -27,6 +34,8 @@ from slicemeter.streaming.fill import latest_windows, with_silent_runs
 from slicemeter.streaming.runner import StreamRunner, await_all
 from slicemeter.streaming.windows import closing_stats
 
+logger = logging.getLogger(__name__)
+
 # How the name begins of the delivery in which ``catch_up`` publishes.
 BACKLOG = "backlog"
 
@@ -99,18 +108,18 @@ class WindowService:
         if folders.exists(spark, f"{handover}/records"):
             return
         delivery = f"{BACKLOG}-{folders.identity(spark, handover)}"
-        self._log_rejects(parse_rejects(history), delivery)
-        records = materialize(parse_records(history), "history")
-        windows = closed_windows(records, fleet, now, count_late=True)
-        if fleet.fills:
-            windows = materialize(windows, "backlog")
-            known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
-            write_once(known, f"{handover}/series")
-        self._publish(with_filled_windows(windows, fleet, now), delivery)
-        # Dated to the switch, these are late for exactly the windows published above.
-        reach = max(config.size + config.lateness for config in fleet.configs)
-        carried = records.where(F.col("ts") > now - reach)
-        write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
+        with staged(judge_elements(history)) as elements:
+            self._log_rejects(rejected_of(elements), delivery)
+            records = accepted_of(elements)
+            windows = closed_windows(records, fleet, now, count_late=True)
+            self._publish(with_filled_windows(windows, fleet, now), delivery, staged)
+            if fleet.fills:
+                known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
+                write_once(known, f"{handover}/series")
+            # Dated to the switch, these are late for exactly the windows published above.
+            reach = max(config.size + config.lateness for config in fleet.configs)
+            carried = records.where(F.col("ts") > now - reach)
+            write_once(carried.withColumn("arrived_at", instant(now)), f"{handover}/records")
 
     def _check_state_fits(self, spark: SparkSession) -> None:
         """Spark would resume under other window settings, and mix two grids without a word."""
@@ -139,17 +148,20 @@ class WindowService:
         fleet = self._fleet
         if fleet.fills:
             runs = nest_windows(flat, fleet.grid.size, [*Fleet.KEYS, "run_end"])
-            self._publish(expand_runs(runs, fleet.grid, fleet.strategy, Fleet.KEYS), delivery)
+            windows = expand_runs(runs, fleet.grid, fleet.strategy, Fleet.KEYS)
         else:
-            self._publish(nest_windows(flat, fleet.grid.size, Fleet.KEYS), delivery)
+            windows = nest_windows(flat, fleet.grid.size, Fleet.KEYS)
+        self._publish(windows, delivery, cached)
 
-    def _publish(self, windows: DataFrame, delivery: str) -> None:
+    def _publish(self, windows: DataFrame, delivery: str, hold: Holder) -> None:
         publish_windows(
             windows,
             self._policy,
             lambda documents: self._sink.publish(documents, delivery),
             lambda blocked: append_delivery(blocked, f"{self._folder}/blocked", delivery),
+            hold,
         )
+        logger.info("published delivery %s", delivery)
 
 
 @dataclass(frozen=True)

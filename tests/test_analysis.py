@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slicemeter import WindowGrid
+from slicemeter.analysis.lifetimes import count_tracked_series, split_lives
 from slicemeter.analysis.outliers import Clipping, clip_outliers
 from slicemeter.analysis.trends import smooth_means
 from slicemeter.operators.ordering import WINDOWS_PER_BLOCK, with_adjacent, with_earlier_max
@@ -94,3 +95,33 @@ def test_adjacent_windows_are_found_across_full_sparse_and_empty_blocks(spark, d
         for name, own in ends.items()
         for index, end in enumerate(own)
     )
+
+
+@pytest.mark.parametrize("ttl", [1, 45, 60, 170])
+def test_lives_and_their_ticks_follow_a_walk_over_the_records(spark, ttl):
+    times, ticks = sorted(random.Random(ttl).choices(range(40_000), k=300)), WindowGrid(60)
+
+    def expiry(ts):
+        return -(-(ts + ttl) // 60) * 60
+
+    lives = []
+    for ts in times:
+        if not lives or ts >= expiry(lives[-1][-1]):
+            lives.append([])
+        lives[-1].append(ts)
+
+    records = frame(spark, "measurements", [record(ts) for ts in times])
+    found = tuples(split_lives(records, ticks, ttl), "life_number", "first_ts", "record_count")
+    assert found == [(number, life[0], len(life)) for number, life in enumerate(lives, 1)]
+    tracked = count_tracked_series(records, ticks, ttl)
+    assert tuples(tracked, "tick", "tracked", "started", "expiring") == [
+        (tick, 1, tick - 60 <= life[0], tick == expiry(life[-1]))
+        for life in lives
+        for tick in range(life[0] // 60 * 60 + 60, expiry(life[-1]) + 1, 60)
+    ]
+
+
+@pytest.mark.parametrize("operator", [split_lives, count_tracked_series])
+def test_lives_need_a_positive_ttl(spark, operator):
+    with pytest.raises(ValueError, match="positive"):
+        operator(frame(spark, "measurements", []), WindowGrid(60), 0)

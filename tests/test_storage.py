@@ -12,7 +12,8 @@ from slicemeter.plans import batch, processors
 from slicemeter.plans.replay import read_replayed
 from slicemeter.plans.window_table import WindowTable
 from slicemeter.schemas import REJECTS, WINDOWS
-from slicemeter.session import work_folder
+from slicemeter.session import staged, work_folder
+from slicemeter.sources import folders
 from slicemeter.sources.store import append_delivery, load_table, read_deliveries, save_table
 from tests.builders import (
     dicts,
@@ -40,6 +41,14 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert folder.startswith(root) and folder != work_folder(spark, "test")
 
 
+def test_staged_rows_are_computed_once_and_removed_afterwards(spark):
+    with staged(spark.range(50).withColumn("at", F.current_timestamp())) as rows:
+        first, files = tuples(rows, "id", "at"), rows.inputFiles()
+        spark.catalog.clearCache()
+        assert len(first) == 50 and tuples(rows, "id", "at") == first
+    assert files and not any(folders.exists(spark, path) for path in files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
@@ -190,3 +199,12 @@ def test_no_withheld_value_reaches_the_files_of_a_role(spark, tmp_path):
     )
     assert all(value in staff and value not in guest for value in ("broadband", "77.5"))
     assert "[REDACTED]" in guest
+
+
+def test_a_listing_has_every_visible_name_as_it_is_spelt(spark, tmp_path):
+    assert folders.children(spark, str(tmp_path)) == []
+    assert folders.children(spark, str(tmp_path / "absent")) == []
+    visible = ["a, b", "part=%2F", "two\nlines"]
+    for name in (*visible, "_hidden", ".hidden"):
+        (tmp_path / name).mkdir()
+    assert folders.children(spark, str(tmp_path)) == visible

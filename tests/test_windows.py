@@ -184,3 +184,10 @@ def test_processors_agree_with_brute_force(spark, configs, rows):
     for number, config in enumerate(configs):
         own = (window for window in published if window["processor"] == number)
         assert by_series_and_end(own) == expected_windows(rows, config, now)
+
+
+@pytest.mark.parametrize("time_column", ["ts", "arrived_at", "text"])
+def test_retention_goes_by_numbers_timestamps_or_text(spark, time_column):
+    rows = frame(spark, "measurements", [record(19), record(20), record(21)])
+    rows = rows.withColumn("text", F.format_string("1970-01-01T00:00:%d", "ts"))
+    assert tuples(retain_since(rows, 20, time_column), "ts") == [(20,), (21,)]
