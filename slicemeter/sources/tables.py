@@ -24,8 +24,8 @@ class StoredTable:
     """A Parquet file or folder with a declared schema.
 
     Set ``costly_rows`` where rows take much more work than their stored size suggests, as
-    compressed JSON does. A small table is then dealt out to all cores; a large one is never
-    shuffled for this.
+    compressed JSON does. A small table is then dealt out to all cores by its ``arrived_at``; a
+    large one is never shuffled for this.
     """
 
     spark: SparkSession

@@ -1,8 +1,10 @@
 """The command line."""
 
+from unittest.mock import MagicMock
+
 import pytest
 
-from slicemeter import DocumentFolder, FolderTopic
+from slicemeter import DocumentFolder, FolderTopic, KafkaTopic
 from slicemeter.cli import main
 from slicemeter.plans.replay import read_replayed
 from slicemeter.queries import catalog
@@ -79,3 +81,15 @@ def test_every_listed_setting_reads_back_as_its_default(capsys, monkeypatch):
     for name, *settings in listed:
         stated = [setting.split("=") for setting in settings]
         assert catalog.parse_settings(jobs[name], stated) == catalog.default_settings(jobs[name])
+
+
+def test_kafka_properties_reach_both_topics(monkeypatch):
+    service = MagicMock()
+    monkeypatch.setattr("slicemeter.cli.WindowService", service)
+    monkeypatch.setattr(KafkaTopic, "subscribe", lambda topic, *_: topic)
+    topics = "--input kafka://in.invalid:1/raw --output kafka://out.invalid:2/done"
+    main(f"serve {topics} --state s --drain --kafka client.id=a=b".split(), MagicMock())
+    options = {"kafka.client.id": "a=b"}
+    assert service.call_args.args[1] == KafkaTopic("out.invalid:2", "done", options)
+    (source,) = service.return_value.start.call_args.args
+    assert source == KafkaTopic("in.invalid:1", "raw", options)
