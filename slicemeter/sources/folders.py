@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, spelled out with its file system for other libraries."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _resolve(spark, path)
