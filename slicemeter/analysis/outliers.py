@@ -1,47 +1,27 @@
 """Statistics that spikes cannot distort: far-off readings are discarded until the rest is stable.
 
-A group that is small enough is packed into one row and clipped there. Each larger group stays
-spread over the cluster as a count per distinct value, and each pass over it is a join with its
-current bounds and an aggregation. Both ways are exact.
+Every group stays spread over the cluster, as a count per distinct value. Each pass is a join with
+the groups' current bounds and an aggregation, and a group leaves as soon as it is stable.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from slicemeter.functions.hints import hash_first
-from slicemeter.functions.statistics import (
-    is_finite,
-    pooled_stats,
-    stats_of,
-    stats_struct,
-    unpack_stats,
-)
+from slicemeter.functions.statistics import pooled_stats, stats_of, stats_struct, unpack_stats
 from slicemeter.schemas import STAT_COLUMNS
-from slicemeter.session import materialize
-
-_RESULT = (
-    "rounds int, clipped_count bigint, metric_mean double, metric_min double, "
-    "metric_max double, metric_std double, metric_count bigint"
-)
+from slicemeter.session import materialize, staged
 
 
 @dataclass(frozen=True)
 class Clipping:
-    """Discard readings more than ``deviations`` from the mean, ``max_passes`` times at most.
-
-    Groups of up to ``packed_readings`` are clipped within one task.
-    """
+    """Discard readings more than ``deviations`` from the mean, ``max_passes`` times at most."""
 
     deviations: float
     max_passes: int
-    packed_readings: int = 250_000
 
     def __post_init__(self) -> None:
         if self.deviations < 1:
@@ -51,81 +31,33 @@ class Clipping:
 def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) -> DataFrame:
     """The statistics of each group's kept ``value``, and how much was discarded in how many passes.
 
-    The keys must not be null.
+    The keys must not be null. The kept readings are those between their minimum and maximum. So a
+    group's statistics are all its state, and show without a pass whether it has more to discard.
     """
     keys = list(keys)
-    values = values.select(*keys, "value")
-    sizes = values.groupBy(*keys).agg(*stats_of(F.col("value")))
-    large = materialize(sizes.where(F.col("metric_count") > clipping.packed_readings), "large")
-    if large.isEmpty():
-        return _clip_packed(values, keys, clipping)
-    small_results = _clip_packed(values.join(large, keys, "left_anti"), keys, clipping)
-    return small_results.unionByName(_clip_spread(values, large, keys, clipping))
-
-
-def _clip_spread(
-    values: DataFrame, groups: DataFrame, keys: list[str], clipping: Clipping
-) -> DataFrame:
-    """Clip the ``groups``, given with their statistics, one distributed pass at a time.
-
-    The kept readings are those between their minimum and maximum. So a group's statistics are all
-    its state, and they show without a pass whether it has anything left to discard.
-    """
     mean, low, high, std, count = map(F.col, STAT_COLUMNS)
     lower = F.greatest(low, mean - clipping.deviations * std).alias("lower")
     upper = F.least(high, mean + clipping.deviations * std).alias("upper")
-    is_unstable = (std > 0) & is_finite(std) & ((lower > low) | (upper < high))
-
-    equal_readings = values.join(groups, keys, "left_semi").groupBy(*keys, "value")
-    histogram = materialize(equal_readings.count(), "histogram")
+    is_unstable = (std > 0) & ((lower > low) | (upper < high))
     as_stats = unpack_stats(stats_struct(*[F.col("value")] * 3, 0.0, F.col("count")))
-    groups = groups.withColumns({"rounds": F.lit(0), "total": count})
-    finished = []
-    for number in range(1, clipping.max_passes + 1):
-        bounds = groups.where(is_unstable).select(*keys, "total", lower, upper)
-        if bounds.isEmpty():
-            break
-        finished.append(groups.where(~is_unstable))
-        clipped = (
-            histogram.join(bounds, keys)
-            .where(F.col("value").between(F.col("lower"), F.col("upper")))
-            .select(*keys, "total", *as_stats)
-            .groupBy(*keys, "total")
-            .agg(*pooled_stats(), F.lit(number).alias("rounds"))
-        )
-        groups = materialize(clipped, "clipping")
+
+    whole = values.groupBy(*keys).agg(*stats_of(F.col("value")), F.lit(0).alias("rounds"))
+    groups, finished = materialize(whole.withColumn("total", count), "clipping"), []
+    unstable_values = values.join(groups.where(is_unstable), keys, "left_semi")
+    with staged(unstable_values.groupBy(*keys, "value").count()) as histogram:
+        for number in range(1, clipping.max_passes + 1):
+            bounds = groups.where(is_unstable).select(*keys, "total", lower, upper)
+            if bounds.isEmpty():
+                break
+            finished.append(groups.where(~is_unstable))
+            clipped = (
+                histogram.join(bounds, keys)
+                .where(F.col("value").between(F.col("lower"), F.col("upper")))
+                .select(*keys, "total", *as_stats)
+                .groupBy(*keys, "total")
+                .agg(*pooled_stats(), F.lit(number).alias("rounds"))
+            )
+            groups = materialize(clipped, "clipping")
     results = reduce(DataFrame.unionByName, finished, groups)
     clipped_count = (F.col("total") - count).alias("clipped_count")
     return results.select(*keys, "rounds", clipped_count, *STAT_COLUMNS)
-
-
-def _clip_packed(values: DataFrame, keys: list[str], clipping: Clipping) -> DataFrame:
-    result = StructType.fromDDL(_RESULT)
-
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = batch["values"]
-            counts = packed.value_lengths().to_numpy().astype(np.int64)
-            columns = _clip_segments(packed.flatten().to_numpy(), counts, clipping)
-            yield pa.record_batch([*batch.select(keys).columns, *columns], keys + result.names)
-
-    groups = values.groupBy(*hash_first(*keys)).agg(F.collect_list("value").alias("values"))
-    return groups.mapInArrow(clip, StructType([*values.select(*keys).schema, *result]))
-
-
-def _clip_segments(values: np.ndarray, totals: np.ndarray, clipping: Clipping) -> list[np.ndarray]:
-    """Clip many groups at once; ``values`` holds them end to end, with the given lengths."""
-    counts, passes = totals, np.zeros(len(totals), np.int32)
-    for passes_left in range(clipping.max_passes, -1, -1):
-        starts = np.cumsum(counts) - counts
-        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        mean = np.clip(np.add.reduceat(values, starts) / counts, low, high)
-        distance = np.abs(values - np.repeat(mean, counts))
-        std = np.sqrt(np.add.reduceat(distance**2, starts) / np.maximum(counts - 1, 1))
-        limit = np.where(std > 0, clipping.deviations * std, np.inf)
-        far = distance > np.repeat(limit, counts)
-        if not passes_left or not far.any():
-            break
-        discarded = np.add.reduceat(far, starts, dtype=np.int64)
-        values, counts, passes = values[~far], counts - discarded, passes + (discarded > 0)
-    return [passes, totals - counts, mean, low, high, std, counts]

@@ -1,5 +1,7 @@
 """The five statistics of a metric: computing them from readings, and pooling them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from slicemeter.schemas import STAT_COLUMNS, STAT_MEMBERS, STATS_TYPE
 # not even of the largest double, which some senders use to say "unknown".
 _SUM_UNIT = 2.0**64
 
+# Squares overflow from about 1e154 on. A deviation that large is taken in this unit instead.
+_HUGE_UNIT = 2.0**700
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -43,7 +48,8 @@ def mean_of(value: Column) -> Column:
 
 def std_of(value: Column, *, population: bool = False) -> Column:
     """The deviation as an aggregate, by N-1 or N. Equal readings, or one, give exactly 0."""
-    std = F.stddev_pop(value) if population else F.stddev_samp(value)
+    deviation = F.stddev_pop if population else F.stddev_samp
+    std = _without_overflow(lambda scale: deviation(value * scale))
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(std)
 
 
@@ -65,28 +71,38 @@ def pooled_stats() -> list[Column]:
     total = F.sum(count)
     weighted = F.try_divide(F.sum(mean / _SUM_UNIT * count), total) * _SUM_UNIT
     pooled_mean = _within_range_of(mean, weighted)
-    spread = F.covar_pop(count * mean, mean) - pooled_mean * F.covar_pop(count, mean)
-    between = F.when((F.min(mean) < F.max(mean)) & (spread > 0), F.count(mean) * spread)
-    within = F.sum((count - 1) * std * std)
-    pooled_std = _deviation(within + between.otherwise(0.0), total)
+
+    def scaled_std(scale: float) -> Column:
+        centre, width = mean * scale, std * scale
+        shift = pooled_mean * scale * F.covar_pop(count, centre)
+        spread = F.covar_pop(count * centre, centre) - shift
+        is_positive = (spread > 0) | ~is_finite(spread)
+        between = F.when((F.min(mean) < F.max(mean)) & is_positive, F.count(mean) * F.abs(spread))
+        return _deviation(F.sum((count - 1) * width * width) + between.otherwise(0.0), total)
+
+    pooled_std = _without_overflow(scaled_std)
     return _as_stat_columns(pooled_mean, F.min(low), F.max(high), pooled_std, total)
 
 
 def pool_pair(left: Column, right: Column) -> Column:
     """Two statistics structs pooled into one. A side that is null or has no readings is ignored."""
     total = left["count"] + right["count"]
-    shift = right["mean"] - left["mean"]
+    half_shift = right["mean"] / 2 - left["mean"] / 2
     share = right["count"] / total
-    squares = (
-        (left["count"] - 1) * left["std"] * left["std"]
-        + (right["count"] - 1) * right["std"] * right["std"]
-        + left["count"] * share * shift * shift
-    )
+
+    def scaled_std(scale: float) -> Column:
+        terms = (
+            (left["count"] - 1, left["std"]),
+            (right["count"] - 1, right["std"]),
+            (4 * share * left["count"], half_shift),
+        )
+        return _deviation(sum(weight * (root * scale) ** 2 for weight, root in terms), total)
+
     pooled = stats_struct(
-        left["mean"] + share * shift,
+        2 * (left["mean"] / 2 + share * half_shift),
         F.least(left["min"], right["min"]),
         F.greatest(left["max"], right["max"]),
-        _deviation(squares, total),
+        _without_overflow(scaled_std),
         total,
     )
     return (
@@ -96,6 +112,12 @@ def pool_pair(left: Column, right: Column) -> Column:
     )
 
 
+def _without_overflow(scaled_std: Callable[[float], Column]) -> Column:
+    """A deviation, from a function that gives it for the readings multiplied by a scale."""
+    plain = scaled_std(1.0)
+    return F.when(is_finite(plain), plain).otherwise(scaled_std(1 / _HUGE_UNIT) * _HUGE_UNIT)
+
+
 def _deviation(squares: Column, count: Column) -> Column:
     return F.when(count > 1, F.sqrt(squares / (count - 1))).otherwise(0.0)
 

@@ -1,6 +1,8 @@
 """The paths that reports take only on long or very busy series."""
 
 import random
+import statistics
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +14,17 @@ from slicemeter.analysis.trends import smooth_means
 from slicemeter.operators.ordering import WINDOWS_PER_BLOCK, with_adjacent, with_earlier_max
 from slicemeter.operators.windows import metric_stats
 from tests.builders import frame, record, tuples
-from tests.comparison import assert_same_rows
 
 
-def test_a_group_spread_over_tasks_is_clipped_like_a_packed_one(spark):
+def clipped_plainly(values, deviations, passes):
+    for _ in range(passes):
+        if len(values) > 1:
+            mean, limit = statistics.mean(values), deviations * statistics.stdev(values)
+            values = [value for value in values if abs(value - mean) <= limit]
+    return values
+
+
+def test_groups_are_clipped_as_exact_arithmetic_would(spark):
     draw = random.Random(2)
     groups = {
         "endless tail": [draw.gauss(0, 1) for _ in range(300)] + [100.0**n for n in range(1, 9)],
@@ -23,19 +32,25 @@ def test_a_group_spread_over_tasks_is_clipped_like_a_packed_one(spark):
         "steady": [float(n % 3) for n in range(150)],
         "small": [1.0] * 30 + [9.0],
         "single": [4.0],
+        "vast spike": [float(n % 5) for n in range(200)] + [1e200],
+        "widest": [float(n % 5) for n in range(200)] + [sys.float_info.max] * 2,
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     values = spark.createDataFrame(rows, "name string, value double")
-    packed, spread = (
-        clip_outliers(values, ["name"], Clipping(3, 4, limit)) for limit in (1000, 100)
-    )
-    assert_same_rows(spread.toArrow(), packed.toArrow())
-    assert tuples(spread, "name", "rounds", "clipped_count") == [
+    clipped = clip_outliers(values, ["name"], Clipping(3, 4))
+    for row in clipped.collect():
+        kept = clipped_plainly(groups[row.name], 3, 4)
+        std = statistics.stdev(kept) if len(kept) > 1 else 0
+        expected = (statistics.mean(kept), min(kept), max(kept), std, len(kept))
+        assert row[-5:] == pytest.approx(expected)
+    assert tuples(clipped, "name", "rounds", "clipped_count") == [
         ("endless tail", 4, 4),
         ("one spike", 1, 1),
         ("single", 0, 0),
         ("small", 1, 1),
         ("steady", 0, 0),
+        ("vast spike", 1, 1),
+        ("widest", 1, 2),
     ]
 
 
