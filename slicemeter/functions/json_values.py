@@ -20,11 +20,19 @@ def parse_document(text: Column) -> Column:
 
     Spark's parser stops after the first complete value. Enclosing the text in an object with a
     last member makes it read on, so that ``404 not found`` is not taken for a number.
+
+    The parser's limits hold for the whole text: nesting under 1,000 deep, member names of up to
+    50,000 characters, and numbers of up to 1,000 digits. Text beyond them counts as malformed.
     """
     valid = F.try_validate_utf8(text.cast("string"))
     return F.try_parse_json(F.concat(F.lit('{"root":'), valid, F.lit(',"end":true}')))
 
 
+def lone_value(text: Column) -> Column:
+    """JSON text, or null if members follow its value, which ``parse_document`` would let pass."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+
+
 def is_well_formed(document: Column) -> Column:
     """Whether the parsed text was exactly one valid JSON value."""
     return F.try_variant_get(document, "$.end", "boolean").isNotNull()

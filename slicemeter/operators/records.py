@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicemeter.functions.json_values import document_as, numeric_members, parse_document
+from slicemeter.functions.json_values import (
+    document_as,
+    lone_value,
+    numeric_members,
+    parse_document,
+)
 from slicemeter.functions.statistics import finite_metrics, is_finite
 from slicemeter.functions.times import arrival_second, epoch_seconds, instant, is_valid_time
 from slicemeter.schemas import REQUIRED_TAGS, SERIES
@@ -45,7 +50,7 @@ def as_records(
     numbers and booleans become metrics named ``<column>.<member>``.
     """
     table = table.withColumns(
-        {f"{name}_parsed": parse_document(table[name]) for name in json_columns}
+        {f"{name}_parsed": parse_document(lone_value(table[name])) for name in json_columns}
     )
 
     def members(column: str) -> Column:
