@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.config import ProcessorConfig
+from slicemeter.functions.grid import plus
 from slicemeter.functions.times import arrival_hour, arrival_second
 from slicemeter.operators.decode import ACCEPTED, EMPTY_ARRAY, split_elements
 from slicemeter.operators.windows import first_open_end
@@ -20,15 +21,16 @@ def account_for_elements(messages: DataFrame, config: ProcessorConfig, now: int)
     at least one, or still 'pending'. Every element has exactly one.
     """
     grid, ts, outcome = config.grid, F.col("ts"), F.col("outcome")
-    earliest_end, last_end = grid.origin + grid.slide, grid.floor(ts + grid.size)
+    earliest_end, last_end = grid.origin + grid.slide, grid.floor(plus(ts, grid.size))
     first_end = F.greatest(
         grid.end_after(ts), first_open_end(grid, config.lateness), F.lit(earliest_end)
     )
     fate = (
         F.when(outcome != ACCEPTED, outcome)
+        .when(grid.end_after(ts).isNull(), "pending")
         .when(last_end < earliest_end, "before_start")
         .when(last_end < first_end, "late")
-        .when(first_end + config.lateness <= now, "published")
+        .when(plus(first_end, config.lateness) <= now, "published")
         .otherwise("pending")
     )
     return (

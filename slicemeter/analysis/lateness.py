@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.grid import WindowGrid, plus, seconds
 from slicemeter.functions.statistics import mean_of
 from slicemeter.functions.times import arrival_second
-from slicemeter.operators.ordering import with_earlier_max
+from slicemeter.operators.ordering import time_block, with_earlier_max, with_running_total
 from slicemeter.operators.records import reading_count
 from slicemeter.operators.windows import (
     PANE,
@@ -19,6 +19,7 @@ from slicemeter.operators.windows import (
     unpivot_metrics,
 )
 from slicemeter.schemas import SERIES
+from slicemeter.session import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -31,7 +32,8 @@ def count_late_records(records: DataFrame, grid: WindowGrid, lateness: int) -> D
     open_end, count = F.col("open_end"), F.col("records")
     in_time = F.col("window_end") >= open_end
     # Held within the pane, the first open end takes few values, so records still merge map-side.
-    held = F.least(F.greatest(first_open_end(grid, lateness), "first_end"), F.col("last_end") + 1)
+    beyond = plus(F.col("last_end"), 1)
+    held = F.least(F.greatest(first_open_end(grid, lateness), "first_end"), beyond)
     panes = (
         assign_panes(records, grid)
         .withColumn("readings", reading_count())
@@ -52,7 +54,7 @@ def count_late_records(records: DataFrame, grid: WindowGrid, lateness: int) -> D
 
 def lost_records(records: DataFrame, grid: WindowGrid, lateness: int) -> DataFrame:
     """The records that came too late for every one of their windows."""
-    return records.where(first_open_end(grid, lateness) > F.col("ts") + grid.size)
+    return records.where(first_open_end(grid, lateness) > plus(F.col("ts"), grid.size))
 
 
 def compare_lateness(
@@ -87,7 +89,7 @@ def compare_lateness(
 
 def compare_live_with_replay(records: DataFrame, grid: WindowGrid, lateness: int) -> DataFrame:
     """The statistics that differ between a live run and a replay, which also sees late records."""
-    value, is_live = F.col("value"), arrival_second() < F.col("window_end") + lateness
+    value, is_live = F.col("value"), arrival_second() < plus(F.col("window_end"), lateness)
     figures = {
         f"{view}_{name}": measure(values)
         for view, values in (("live", F.when(is_live, value)), ("replay", value))
@@ -125,30 +127,27 @@ def arrival_profile(records: DataFrame) -> DataFrame:
     """
     ts, count, delay = F.col("ts"), F.col("count"), F.col("delay")
     timed = records.withColumn("delay", arrival_second() - ts)
-    arrivals = (
-        timed.where(delay >= 0)
-        .groupBy(*SERIES, F.unix_micros("arrived_at").alias("arrival"), ts)
-        .count()
-    )
+    arrival = F.unix_micros("arrived_at").alias("arrival")
+    arrivals = timed.where(delay >= 0).select(*SERIES, arrival, ts)
     disorder = (
         with_earlier_max(arrivals, SERIES, "arrival", "ts", _arrival_block_bits(records))
         .where(F.col("earlier_max") > ts)
         .groupBy(*SERIES)
-        .agg(F.sum(count).alias("out_of_order"), F.max(F.col("earlier_max") - ts).alias("setback"))
+        .agg(F.count("*").alias("out_of_order"), F.max(F.col("earlier_max") - ts).alias("setback"))
     )
 
-    series = Window.partitionBy(*SERIES)
-    credible = F.sum(F.when(delay.isNotNull(), count))
-    past_middle = 2 * credible.over(series.orderBy(delay)) >= credible.over(series)
+    # All records from the future share the delay -1.
+    tallies = timed.groupBy(*SERIES, F.greatest(delay, seconds(-1)).alias("delay")).count()
+    credible = F.when(delay >= 0, count).otherwise(0)
+    past_middle = (delay >= 0) & (2 * F.col("running_total") >= F.col("total"))
     delays = (
-        timed.groupBy(*SERIES, F.when(delay >= 0, delay).alias("delay"))
-        .count()
-        .withColumn("upper_delay", F.when(past_middle, delay))
+        materialize(tallies, "delays")
+        .transform(with_running_total, SERIES, "delay", credible, time_block(delay, 1))
         .groupBy(*SERIES)
         .agg(
             F.sum(count).alias("record_count"),
-            F.sum(F.when(delay.isNull(), count).otherwise(0)).alias("future_records"),
-            F.min("upper_delay").alias("median_delay"),
+            F.sum(count - credible).alias("future_records"),
+            F.min(F.when(past_middle, delay)).alias("median_delay"),
         )
     )
     return delays.join(disorder, list(SERIES), "left").select(

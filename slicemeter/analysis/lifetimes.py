@@ -1,24 +1,21 @@
 """When series report, fall silent, expire and come back.
 
-Records are reduced to one row per series and tick before anything is ordered, so the busiest
-series is no longer than the time it covers. A time to live must be positive. It then reaches the
-end of a record's own window, so lives never split inside one.
+Records are reduced to one row per series and tick, and those are ordered in blocks of time, so no
+task holds a whole series. A time to live must be positive. It then reaches the end of a record's
+own window, so lives never split inside one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import Seconds, WindowGrid, seconds
 from slicemeter.functions.names import name_list
-from slicemeter.operators.ordering import Timeline, with_adjacent
+from slicemeter.operators.ordering import Timeline, time_block, with_adjacent, with_running_total
 from slicemeter.operators.windows import assign_windows, outline_windows
 from slicemeter.schemas import SERIES
-
-
-def _timeline() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("window_end")
+from slicemeter.session import materialize
 
 
 def _require_positive(*ttls: int) -> None:
@@ -85,12 +82,17 @@ def split_lives(records: DataFrame, ticks: WindowGrid, ttl: int) -> DataFrame:
     No life can end within a span as long as the TTL, so records are reduced to one row per span.
     """
     _require_positive(ttl)
-    life_number = F.count_if(_starts_life(ticks, ttl)).over(_timeline())
+    spans = _activity(records, WindowGrid(ttl, origin=ticks.origin))
+    marked = (
+        with_adjacent(spans, SERIES, ttl, F.lag, ["last_ts"])
+        .withColumn("previous_ts", F.col("adjacent.last_ts"))
+        .select(*spans.columns, _starts_life(ticks, ttl).cast("int").alias("births"))
+    )
+    block = time_block(F.col("window_end"), ttl)
     return (
-        _activity(records, WindowGrid(ttl, origin=ticks.origin))
-        .withColumns(_surroundings(_timeline()))
-        .withColumn("life_number", life_number)
-        .groupBy(*SERIES, "life_number")
+        materialize(marked, "spans")
+        .transform(with_running_total, SERIES, "window_end", F.col("births"), block)
+        .groupBy(*SERIES, F.col("running_total").alias("life_number"))
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -128,16 +130,17 @@ def compare_ttls(records: DataFrame, ticks: WindowGrid, ttls: Sequence[int]) ->
     Filled windows are counted by subtraction, so a long TTL costs no more than a short one.
     """
     _require_positive(*ttls)
-    ttl, is_first = F.col("ttl_seconds"), F.col("previous_ts").isNull()
+    ttl, next_ts = F.col("ttl_seconds"), F.col("adjacent.first_ts")
     filled = _ticks_between(F.col("window_end"), _tracked_until(ticks, ttl), ticks)
     return (
         _activity(records, ticks)
-        .withColumns(_surroundings(_timeline()))
+        .transform(with_adjacent, SERIES, ticks.slide, F.lead, ["window_end", "first_ts"])
+        .withColumn("next_end", F.col("adjacent.window_end"))
         .withColumn("ttl_seconds", F.explode(F.array(*map(seconds, ttls))))
         .groupBy(ttl, "event")
         .agg(
-            F.count_if(is_first).alias("series_count"),
-            F.count_if(~is_first & _starts_life(ticks, ttl)).alias("revivals"),
+            F.count_if(next_ts.isNull()).alias("series_count"),
+            F.count_if(next_ts >= ticks.expiry_tick(F.col("last_ts"), ttl)).alias("revivals"),
             F.count("*").alias("data_windows"),
             F.sum(filled).alias("filled_windows"),
         )

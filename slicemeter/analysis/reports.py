@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import WindowGrid
-from slicemeter.functions.names import name_list
+from slicemeter.functions.names import name_list, series_label
 from slicemeter.functions.statistics import mean_of, pooled_stats, std_of
 from slicemeter.operators.records import reading
 from slicemeter.operators.windows import assign_windows
@@ -23,7 +23,7 @@ def summarize_outlines(outlines: DataFrame) -> DataFrame:
         *SERIES,
         "window_start",
         "window_end",
-        F.concat_ws("/", "snssai_sst", "dnn", "event").alias("label"),
+        series_label(),
         "sample_count",
         name_list(F.col("metric_names")).alias("metric_names"),
     )

@@ -9,10 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.grid import WindowGrid, plus, seconds
 from slicemeter.functions.hints import hash_first
 from slicemeter.operators.ordering import Timeline
 from slicemeter.schemas import SERIES
+from slicemeter.session import materialize
 
 # Means that lie this close together count as constant.
 FLAT_SPAN = 1e-6
@@ -32,7 +33,7 @@ def interpolate_gaps(stats: DataFrame, step: int, longest_gap: int) -> DataFrame
     start, mean = F.col("known_end"), F.col("metric_mean")
     following = {"next_end": "window_end", "next_mean": "metric_mean"}
     width = F.col("next_end") - start
-    between = F.sequence(start + step, F.col("next_end") - step, seconds(step))
+    between = F.sequence(plus(start, step), F.col("next_end") - step, seconds(step))
     linear = mean + (F.col("next_mean") - mean) * (F.col("window_end") - start) / width
     return (
         track.split(stats)
@@ -115,9 +116,10 @@ def correlate_metrics(stats: DataFrame, min_windows: int) -> DataFrame:
     spot and a pair is shuffled once a day, not once a window. The correlation is null if either
     metric is constant.
     """
-    lasting = stats.withColumn("windows", F.count("*").over(Window.partitionBy(*_TRACK))).where(
-        F.col("windows") >= min_windows
-    )
+    stored = materialize(stats.select(*_TRACK, "window_end", "metric_mean"), "means")
+    tracks = stored.groupBy(*_TRACK).count().where(F.col("count") >= min_windows)
+    # Stored too, because Spark splits a hot key only in a join of plain inputs.
+    lasting = stored.join(materialize(tracks, "tracks"), list(_TRACK), "semi")
     means, a, b = F.col("means"), F.col("a.metric_mean"), F.col("b.metric_mean")
     varies = (F.max(a) - F.min(a) > FLAT_SPAN) & (F.max(b) - F.min(b) > FLAT_SPAN)
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))

@@ -8,10 +8,40 @@ from pyspark.sql import functions as F
 # A setting is a plain number, or a column when it differs from row to row.
 Seconds = int | Column
 
+# The range of a BIGINT. Its upper end is a common way to say "never".
+_EARLIEST, NEVER = -(2**63), 2**63 - 1
+
 
 def seconds(value: Seconds | None) -> Column:
-    """A setting as a BIGINT column; null if it is unset."""
-    return F.lit(value).cast("bigint")
+    """A setting as a BIGINT column, held within that type's range; null if it is unset."""
+    return F.lit(_held(value) if isinstance(value, int) else value).cast("bigint")
+
+
+def plus(time: Seconds, duration: Seconds | None) -> Column:
+    """A sum that stops at the ends of the BIGINT range instead of failing."""
+    time, duration = seconds(time), seconds(duration)
+    return F.coalesce(F.try_add(time, duration), _end_of_range(time.cast("double") + duration))
+
+
+def minus(time: Seconds, duration: Seconds) -> Column:
+    """A difference that stops at the ends of the BIGINT range instead of failing."""
+    time, duration = seconds(time), seconds(duration)
+    return F.coalesce(F.try_subtract(time, duration), _end_of_range(time.cast("double") - duration))
+
+
+def multiple(duration: Seconds, count: int) -> Seconds:
+    """A positive duration taken ``count`` times, or ``NEVER`` if that is less."""
+    if isinstance(duration, int):
+        return _held(duration * count)
+    return F.coalesce(F.try_multiply(duration, F.lit(count)), F.lit(NEVER))
+
+
+def _held(number: int) -> int:
+    return min(max(number, _EARLIEST), NEVER)
+
+
+def _end_of_range(rough: Column) -> Column:
+    return F.when(rough > 0, NEVER).when(rough < 0, _EARLIEST)
 
 
 @dataclass(frozen=True)
@@ -43,16 +73,18 @@ class WindowGrid:
         return self.slide is self.size or (self._is_uniform and self.size == self.slide)
 
     def floor(self, time: Column) -> Column:
-        """The last grid point at or before ``time``."""
-        return time - F.pmod(time - self.origin, seconds(self.slide))
+        """The last grid point at or before ``time``; null if no BIGINT can hold it."""
+        elapsed = F.try_subtract(time, seconds(self.origin))
+        return F.try_subtract(time, F.pmod(elapsed, seconds(self.slide)))
 
     def end_after(self, time: Column) -> Column:
-        """The first grid point strictly after ``time``."""
-        return self.floor(time) + self.slide
+        """The first grid point strictly after ``time``; null if no BIGINT can hold it."""
+        return F.try_add(self.floor(time), seconds(self.slide))
 
     def expiry_tick(self, time: Column, ttl: Seconds | None) -> Column:
-        """The first grid point at or after ``time + ttl``; null without a time to live."""
-        return self.end_after(time + seconds(ttl) - 1)
+        """The first grid point at or after ``time + ttl``; null if a series never expires."""
+        last_alive = plus(time - 1, ttl)
+        return self.end_after(F.when(last_alive < 0, -1).otherwise(last_alive))
 
 
 def window_bounds(size: Seconds) -> list[Column]:

@@ -16,3 +16,8 @@ def name_list(names: Column) -> Column:
 def tag_map(tags: Sequence[str] = SERIES) -> Column:
     """The tag columns of a row as a map from name to text."""
     return F.map_from_arrays(F.lit(list(tags)), F.array(*(F.col(t).cast("string") for t in tags)))
+
+
+def series_label() -> Column:
+    """A short ``label`` for people. Series that differ only in their differentiator share one."""
+    return F.concat_ws("/", "snssai_sst", "dnn", "event").alias("label")

@@ -6,13 +6,13 @@ own end if none does. Runs stay one row each through the shuffles and are expand
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bounds
+from slicemeter.functions.grid import Seconds, WindowGrid, multiple, plus, seconds, window_bounds
 from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
-from slicemeter.operators.ordering import Timeline
+from slicemeter.operators.ordering import Timeline, with_adjacent
 from slicemeter.operators.strategies import CONTENT_TYPE, Strategy, skip, zero_fill
 from slicemeter.schemas import PROCESSOR, SERIES
 
@@ -42,28 +42,31 @@ def fill_empty_windows(
         grid.expiry_tick(F.col("last_ts"), ttl),
         seconds(until),
     )
-    linked = _with_next_end(windows, keys, reach=None if ttl is None else ttl + grid.slide)
+    linked = _with_next_end(windows, keys, grid.slide, ttl)
     runs = linked.withColumn("run_end", F.greatest("window_end", last_empty))
-    return expand_runs(runs, grid, strategy, keys, rebalance=_may_run_long(grid, until, ttl))
+    return expand_runs(runs, grid, strategy, keys, rebalance=may_run_long(grid, until, ttl))
 
 
-def _with_next_end(windows: DataFrame, keys: Sequence[str], reach: Seconds | None) -> DataFrame:
-    """Add the end of each series' next window, which may be null if it is beyond ``reach``.
+def _with_next_end(
+    windows: DataFrame, keys: Sequence[str], slide: Seconds, ttl: Seconds | None
+) -> DataFrame:
+    """Add the end of each series' next window, which may be null if it is beyond the TTL.
 
-    Without a fixed reach a series is ordered as a whole. It then has at most one row per slide of
-    the period, however many records it sent.
+    No series is ordered as a whole. A fixed TTL limits how far to look, which saves a shuffle.
     """
-    if not isinstance(reach, int):
-        whole = Window.partitionBy(*keys).orderBy("window_end")
-        return windows.withColumn("next_end", F.lead("window_end").over(whole))
-    timeline = Timeline(keys, ahead=max(reach, 0))
+    if not isinstance(ttl, int) or not isinstance(slide, int):
+        linked = with_adjacent(windows, keys, slide, F.lead, ["window_end"])
+        return linked.withColumn("next_end", F.col("adjacent.window_end"))
+    timeline = Timeline(keys, ahead=max(ttl + slide, 0))
     next_end = F.lead("window_end").over(timeline.order)
     return timeline.trim(timeline.split(windows).withColumn("next_end", next_end))
 
 
-def _may_run_long(grid: WindowGrid, until: Seconds, ttl: Seconds | None) -> bool:
-    reach = (until - grid.origin if ttl is None else ttl) / grid.slide
-    return isinstance(reach, Column) or reach > WINDOWS_PER_PIECE
+def may_run_long(grid: WindowGrid, until: Seconds, ttl: Seconds | None) -> bool:
+    """Whether a run of empty windows can be longer than one piece."""
+    if any(isinstance(setting, Column) for setting in (until, ttl, grid.slide, grid.origin)):
+        return True
+    return (until - grid.origin if ttl is None else ttl) > WINDOWS_PER_PIECE * grid.slide
 
 
 def expand_runs(
@@ -80,13 +83,13 @@ def expand_runs(
     the strategy, with the row's metric names. ``rebalance`` deals the pieces of long runs to
     different tasks.
     """
-    stride = seconds(grid.slide) * WINDOWS_PER_PIECE
+    stride = seconds(multiple(grid.slide, WINDOWS_PER_PIECE))
     pieces = runs.withColumnRenamed("window_end", "run_start").withColumn(
         "piece_start", F.explode(F.sequence("run_start", "run_end", stride))
     )
     if rebalance:
         pieces = pieces.repartition(*keys, "piece_start")
-    piece_end = F.least("run_end", F.col("piece_start") + stride - 1)
+    piece_end = F.least("run_end", plus(F.col("piece_start"), stride - 1))
     ends = F.explode(F.sequence("piece_start", piece_end, seconds(grid.slide)))
 
     has_data = (F.col("window_end") == F.col("run_start")) & (F.col("sample_count") > 0)

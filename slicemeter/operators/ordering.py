@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.grid import Seconds, WindowGrid, multiple, plus, seconds
 
 # A stretch is this many times as long as its margins, so about 3% of the rows are copied.
 _MARGINS_PER_STRETCH = 32
@@ -36,7 +36,8 @@ class Timeline:
     def split(self, windows: DataFrame) -> DataFrame:
         """Each row once for every ``stretch`` that needs it."""
         end, stretches = F.col("window_end"), self._stretches
-        first, last = stretches.floor(end - self.ahead), stretches.floor(end + self.back)
+        first = stretches.floor(F.greatest(end - seconds(self.ahead), seconds(0)))
+        last = stretches.floor(plus(end, self.back))
         needed_by = F.sequence(first, last, seconds(stretches.size))
         return windows.withColumn("stretch", F.explode(needed_by))
 
@@ -46,13 +47,18 @@ class Timeline:
 
     @property
     def _stretches(self) -> WindowGrid:
-        return WindowGrid(max(self.back + self.ahead, 1) * _MARGINS_PER_STRETCH)
+        return WindowGrid(multiple(max(self.back + self.ahead, 1), _MARGINS_PER_STRETCH))
+
+
+def time_block(time: Column, slide: Seconds) -> Column:
+    """The start of the block of ``WINDOWS_PER_BLOCK`` slides that a time lies in."""
+    return WindowGrid(multiple(slide, WINDOWS_PER_BLOCK)).floor(time)
 
 
 def with_adjacent(
     windows: DataFrame,
     keys: Sequence[str],
-    slide: int,
+    slide: Seconds,
     direction: Callable[[Column], Column],
     columns: Sequence[str],
 ) -> DataFrame:
@@ -66,7 +72,7 @@ def with_adjacent(
     adjacent = direction(F.struct(*columns)).over(order)
     is_inner = F.lag(end).over(order).isNotNull() & F.lead(end).over(order).isNotNull()
     return (
-        windows.withColumn("block", WindowGrid(slide * WINDOWS_PER_BLOCK).floor(end))
+        windows.withColumn("block", time_block(end, slide))
         .withColumns({"adjacent": adjacent, "block": F.when(is_inner, F.col("block"))})
         .withColumn("adjacent", F.coalesce("adjacent", adjacent))
         .drop("block")
@@ -97,3 +103,24 @@ def with_earlier_max(
         .join(carried, block_keys)
         .select(*rows.columns, F.greatest("local_max", "carried").alias("earlier_max"))
     )
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, block: Column
+) -> DataFrame:
+    """Add ``running_total``, the group's sum of ``value`` through each row, and its ``total``.
+
+    Each group is cut into blocks, which must follow the ``order``. Only one sum per block is
+    ordered across the whole group. The rows are read twice, and the keys must not be null.
+    """
+    block_keys, so_far = [*keys, "block"], Window.partitionBy(*keys).orderBy("block")
+    all_blocks = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks, own = rows.withColumn("block", block), F.sum(value)
+    carried = blocks.groupBy(*block_keys).agg(
+        (F.sum(own).over(so_far) - own).alias("carried"),
+        F.sum(own).over(all_blocks).alias("total"),
+    )
+    running = F.col("carried") + own.over(Window.partitionBy(*block_keys).orderBy(order))
+    return blocks.join(carried, block_keys).select(
+        *rows.columns, running.alias("running_total"), "total"
+    )

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.config import DEFAULT_SIZE
-from slicemeter.functions.grid import WindowGrid, seconds
+from slicemeter.functions.grid import WindowGrid, plus, seconds
 from slicemeter.functions.hints import once
 from slicemeter.operators.ordering import with_earlier_max
 from slicemeter.operators.windows import pool_panes, summarize
 from slicemeter.schemas import SERIES
+from slicemeter.session import materialize
 
 _CALL_BLOCK_BITS = 16
 
@@ -37,35 +38,42 @@ def aggregate_at_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
 
     The range condition runs inside equi-joins on time buckets as wide as the narrowest window.
     The bounds of all windows cut each bucket into panes, and records are reduced per pane before
-    they meet the windows, so a reading is touched once however many of them share it.
+    they meet the windows, so a reading is touched once however many of them share it. The span of
+    the windows bounds the scan, and records of a bucket that none reaches are not aggregated.
     """
-    ticks = ticks.where((F.col("size") > 0) & (F.col("tick_ts") > 0))
-    narrowest, widest = (size or 1 for size in ticks.agg(F.min("size"), F.max("size")).first())
-    buckets = WindowGrid(max(narrowest, widest // _BUCKETS_PER_WINDOW))
-
     ts, end, pane_start = F.col("ts"), F.col("window_end"), F.col("pane_start")
     start = F.greatest(end - F.col("size"), seconds(0))
-    windows = ticks.select("processor_id", "size", F.col("tick_ts").alias("window_end"))
+    windows = ticks.where((F.col("size") > 0) & (F.col("tick_ts") > 0)).select(
+        "processor_id", "size", F.col("tick_ts").alias("window_end")
+    )
+    windows = materialize(windows, "ticks")
+    limits = windows.agg(F.min("size"), F.max("size"), F.min(start), F.max(end)).first()
+    narrowest, widest, earliest, latest = (1 if limit is None else limit for limit in limits)
+    buckets = WindowGrid(max(narrowest, widest // _BUCKETS_PER_WINDOW))
+
+    spanned = F.sequence(buckets.floor(start), buckets.floor(end - 1), seconds(buckets.size))
+    spans = windows.withColumn("bucket", F.explode(spanned))
     cuts = (
-        windows.select(F.explode(F.array(start, end)).alias("cut"))
-        .groupBy(buckets.floor(F.col("cut")).alias("bucket"))
+        spans.withColumn("cut", F.explode(F.array(start, end)))
+        .withColumn("cut", F.when(buckets.floor(F.col("cut")) == F.col("bucket"), F.col("cut")))
+        .groupBy("bucket")
         .agg(F.collect_set("cut").alias("cuts"))
     )
     latest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= ts))
     placed = (
-        records.withColumn("bucket", buckets.floor(ts))
-        .join(cuts, "bucket", "left")
+        records.where((ts >= earliest) & (ts < latest))
+        .withColumn("bucket", buckets.floor(ts))
+        .join(cuts, "bucket")
         .withColumn("pane_start", once(F.greatest("bucket", latest_cut)))
     )
     panes = summarize(placed, [*SERIES, "pane_start"]).withColumns(
-        {"first_end": pane_start + 1, "last_end": pane_start + widest}
+        {"first_end": pane_start + 1, "last_end": plus(pane_start, widest)}
     )
 
     def to_windows(rows: DataFrame) -> DataFrame:
-        spanned = F.sequence(buckets.floor(start), buckets.floor(end - 1), seconds(buckets.size))
         return (
             rows.withColumn("bucket", buckets.floor(pane_start))
-            .join(windows.withColumn("bucket", F.explode(spanned)), "bucket")
+            .join(spans, "bucket")
             .where((pane_start >= start) & (pane_start < end))
         )
 

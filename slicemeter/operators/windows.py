@@ -15,7 +15,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import Seconds, WindowGrid, seconds, window_bounds
+from slicemeter.functions.grid import (
+    Seconds,
+    WindowGrid,
+    minus,
+    multiple,
+    plus,
+    seconds,
+    window_bounds,
+)
 from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import (
     is_finite,
@@ -38,7 +46,7 @@ _SIZES_PER_BLOCK = 32
 
 def first_open_end(grid: WindowGrid, lateness: Seconds) -> Column:
     """The end of the earliest window that was still open when a record arrived."""
-    return grid.end_after(arrival_second() - lateness)
+    return grid.end_after(minus(arrival_second(), lateness))
 
 
 def assign_panes(
@@ -51,17 +59,17 @@ def assign_panes(
     """Add the first and last window end that each record counts in; drop it if there is none.
 
     With ``lateness``, a record counts only in windows whose end plus that grace period lay after
-    its arrival. With ``until``, only in windows that end at or before that time.
+    its arrival. With ``until``, only in windows that end at or before that time. No window ends
+    beyond the largest BIGINT.
     """
     ts = F.col("ts")
-    first = grid.end_after(F.greatest(ts, seconds(grid.origin)))
-    if lateness is not None:
-        first = F.greatest(first, first_open_end(grid, lateness))
-    last = grid.floor(F.least(ts + grid.size, seconds(until)))
+    closed_until = [] if lateness is None else [minus(arrival_second(), lateness)]
+    first = grid.end_after(F.greatest(ts, seconds(grid.origin), *closed_until))
+    last = grid.floor(F.least(plus(ts, grid.size), seconds(until)))
     # The bounds on ts add nothing to the last filter, but a file scan can skip data by them.
-    records = records.where(ts >= grid.origin + grid.slide - grid.size)
+    records = records.where(ts >= grid.origin - (grid.size - grid.slide))
     if until is not None:
-        records = records.where(ts < until)
+        records = records.where(ts < seconds(until))
     panes = records.withColumns({"first_end": first, "last_end": last})
     return panes.where(F.col("first_end") <= F.col("last_end"))
 
@@ -161,7 +169,7 @@ def pool_panes(
     window that holds it; none is longer than ``longest``. The panes of a series and block of time
     are brought together first, so those copies are made, pooled and nested without a shuffle.
     """
-    blocks = WindowGrid(longest * _SIZES_PER_BLOCK)
+    blocks = WindowGrid(multiple(longest, _SIZES_PER_BLOCK))
     reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
     # Spark forgets a partitioning that names a constant key, such as a lone processor's number.
     local = (
@@ -271,4 +279,4 @@ def outline_windows(records: DataFrame, grid: WindowGrid) -> DataFrame:
 
 def last_window_end(records: DataFrame, grid: WindowGrid) -> int:
     """The end of the latest window that holds any record; the origin if there are no records."""
-    return records.agg(grid.floor(F.max("ts") + grid.size)).first()[0] or grid.origin
+    return records.agg(grid.floor(plus(F.max("ts"), grid.size))).first()[0] or grid.origin

@@ -21,19 +21,28 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredWindows:
-    """The windows as stored, and how many rows lacked a required tag or a valid time."""
+    """The windows as stored, and how many rows are in none of them.
+
+    Attributes:
+        dropped_records: Rows that lacked a required tag or a valid time.
+        unplaced_records: Valid records whose window would end beyond the largest BIGINT.
+    """
 
     windows: DataFrame
     dropped_records: int
+    unplaced_records: int
 
 
 def store_record_windows(rows: DataFrame, grid: WindowGrid, path: str) -> StoredWindows:
     """Turn unvalidated records into a table of nested windows. Running again replaces it."""
     windows = save_table(aggregate_windows(valid_records(rows), grid).drop("last_ts"), path)
     # This reads three narrow columns. An observed metric would count retried stages twice.
-    dropped = rows.where(~is_valid_record()).count()
+    is_unplaced = is_valid_record() & grid.end_after(F.col("ts")).isNull()
+    dropped, unplaced = rows.agg(F.count_if(~is_valid_record()), F.count_if(is_unplaced)).first()
     logger.info("dropped %d records without a required tag or a valid time", dropped)
-    return StoredWindows(windows, dropped)
+    if unplaced:
+        logger.warning("%d records lie after the last window that can be represented", unplaced)
+    return StoredWindows(windows, dropped, unplaced)
 
 
 def quarantine_rejects(messages: DataFrame, folder: str) -> DataFrame:

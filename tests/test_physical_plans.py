@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slicemeter import ProcessorConfig, WindowGrid, aggregate_windows
+from slicemeter import ProcessorConfig, WindowGrid, aggregate_windows, session
 from slicemeter.config import Fleet
 from slicemeter.plans.publish import closed_windows
 from slicemeter.queries import analysis, ingest, silence, windows
@@ -31,10 +31,9 @@ def operators(plan):
         (windows.sliding_metric_stats, 2),
         (windows.origin_aligned_windows, 2),
         (windows.event_log_daily_stats, 2),
-        (silence.zero_fill_windows, 3),
+        (silence.zero_fill_windows, 4),
         (silence.zero_fill_with_ttl, 3),
-        (silence.series_lifetimes, 2),
-        (silence.ttl_what_if, 3),
+        (silence.ttl_what_if, 4),
         (silence.tracked_series_per_tick, 3),
         (silence.silent_gaps, 4),
         (analysis.lateness_what_if, 2),
@@ -76,8 +75,37 @@ def test_each_payload_is_parsed_once(spark, odd_dir, plan_of):
     assert plan_of(ingest.extract_numeric_metrics(spark, odd_dir)).count("parseJson") == 1
 
 
-def test_ticks_meet_records_in_equi_joins(spark, odd_dir, plan_of):
-    assert not re.search("Cartesian|NestedLoop", plan_of(windows.windows_at_ticks(spark, odd_dir)))
+def test_ticks_bound_the_scan_and_meet_records_in_equi_joins(spark, odd_dir, plan_of):
+    plan = plan_of(windows.windows_at_ticks(spark, odd_dir))
+    assert not re.search("Cartesian|NestedLoop", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        silence.series_lifetimes,
+        silence.ttl_what_if,
+        silence.zero_fill_windows,
+        analysis.metric_correlations,
+        analysis.series_arrival_profile,
+    ],
+)
+def test_records_are_reduced_first_and_no_step_orders_a_whole_series(
+    spark, odd_dir, plan_of, monkeypatch, job
+):
+    plans, store = [], session._write_and_read
+
+    def explain_and_store(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(session, "_write_and_read", explain_and_store)
+    plans.append(plan_of(job(spark, odd_dir)))
+    steps = operators(plans[0])
+    assert steps.count("Scan") == 1 and steps[steps.index("Exchange") - 1] == "HashAggregate"
+    orders = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", "".join(plans))
+    assert all("block" in order for order in orders)
 
 
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, odd_dir, plan_of):
