@@ -34,7 +34,7 @@ class WindowTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._table.read()
+        return self._open().read(self.spark)
 
     def replace(self, windows: DataFrame, delivery: str) -> None:
         """Insert each window, or put it wholly in place of the stored one."""
@@ -44,13 +44,13 @@ class WindowTable:
         """Insert each window, or pool it with the stored one, which counted other records."""
         self._merge(windows, delivery, _pooled)
 
-    @property
-    def _table(self) -> PartitionedTable:
+    def _open(self) -> PartitionedTable:
         schema = f"{WINDOWS}, changed_by string, was_inserted boolean"
         return PartitionedTable(self.spark, self.path, schema)
 
     def _merge(self, windows: DataFrame, delivery: str, combine: Combine) -> None:
-        if delivery in self._table.deliveries():
+        table = self._open()
+        if delivery in table.deliveries:
             return
 
         def update(stored: Column, new: Column) -> Column:
@@ -59,11 +59,11 @@ class WindowTable:
         period = WindowGrid(self.period).floor(F.least("window_end", F.lit(_END_OF_CALENDAR)))
         history = {"changed_by": F.lit(delivery), "was_inserted": F.lit(True)}
         with staged(windows.select(*_IDENTITY, "sample_count", "metrics")) as incoming:
-            touched = self._table.read(incoming.agg(F.collect_set(period)).first()[0])
+            touched = table.read(self.spark, incoming.agg(F.collect_set(period)).first()[0])
             merged = merge_rows(touched, incoming.withColumns(history), _IDENTITY, update)
             # Otherwise every task would write a tiny file for each period that a fast clock hit.
             grouped = merged.withColumn("period", period).hint("rebalance", "period")
-            self._table.replace_partitions(grouped.drop("period"), period, delivery)
+            table.replace_partitions(grouped.drop("period"), period, delivery)
 
 
 def _pooled(stored: Column, new: Column) -> Column:

@@ -8,7 +8,6 @@ Like Spark's own checkpoints, this needs an atomic rename and one writer per out
 import re
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def pending_folder(folder: str) -> str:
+    """A new hidden name beside a folder, under which it can be written before it is shown."""
+    return f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+
+
 def write_once(rows: DataFrame, folder: str, *, file_format: str = "parquet") -> None:
     """Write ``rows`` as a new folder, or do nothing if an earlier attempt completed it."""
     if not folders.exists(rows.sparkSession, folder):
@@ -64,44 +68,54 @@ def load_table(
     return _read_folder(spark, f"{path}/{versions[-1]}", schema, file_format)
 
 
-@dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table that is changed by rewriting only the partitions concerned.
 
-    A version holds the partitions that one delivery rewrote, and carries the delivery's name.
-    """
+    A version holds the partitions that one delivery rewrote, and carries the delivery's name. The
+    versions are listed once, when the table is opened; after that it follows its own writes.
 
-    spark: SparkSession
-    path: str
-    schema: Schema
-
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries that are part of the table, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in _versions(self.spark, self.path)]
+    Attributes:
+        deliveries: The names of the deliveries that are part of the table, oldest first.
+        folders: Where the newest rows of each partition lie.
+    """
 
-    def read(self, partitions: Collection[str | int] | None = None) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        self._path, self._schema = path, schema
+        self._number = 0
+        self.deliveries: list[str] = []
+        self.folders: dict[str, str] = {}
+        for version in _versions(spark, path):
+            self._take_in(spark, version)
+
+    def read(
+        self, spark: SparkSession, partitions: Collection[str | int] | None = None
+    ) -> DataFrame:
         """The newest rows of the named partitions, or of all."""
-        wanted = None if partitions is None else {f"part={name}" for name in partitions}
-        newest: dict[str, str] = {}
-        for version in reversed(_versions(self.spark, self.path)):
-            for name in folders.children(self.spark, f"{self.path}/{version}"):
-                if wanted is None or name in wanted:
-                    newest.setdefault(name, f"{self.path}/{version}/{name}")
-            if newest.keys() == wanted:
-                break
-        if not newest:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*newest.values())
-
-    def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> str:
-        """Make ``rows`` the content of each partition that any of them lies in; give the folder."""
-        folder = f"{self.path}/{_next_version(self.spark, self.path)}-{quote(delivery, safe='')}"
-        _write_new(rows.withColumn("part", partition), folder, "parquet", ["part"])
-        return folder
+        names = self.folders if partitions is None else set(map(str, partitions))
+        found = [self.folders[name] for name in names if name in self.folders]
+        if not found:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*found)
+
+    def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> list[str]:
+        """Make ``rows`` the content of each partition that any of them lies in; name those."""
+        version = f"v{self._number + 1:010d}-{quote(delivery, safe='')}"
+        parted = rows.withColumn("part", partition)
+        _write_new(parted, f"{self._path}/{version}", "parquet", ["part"])
+        return self._take_in(rows.sparkSession, version)
+
+    def _take_in(self, spark: SparkSession, version: str) -> list[str]:
+        number, _, delivery = version.removeprefix("v").partition("-")
+        self._number = int(number)
+        self.deliveries.append(unquote(delivery))
+        folder = f"{self._path}/{version}"
+        names = [child.removeprefix("part=") for child in folders.children(spark, folder)]
+        self.folders |= {name: f"{folder}/part={name}" for name in names}
+        return names
 
 
 def _write_new(rows: DataFrame, folder: str, file_format: str, split_by: Sequence[str]) -> None:
-    pending = f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    pending = pending_folder(folder)
     rows.write.format(file_format).partitionBy(*split_by).save(pending)
     folders.rename(rows.sparkSession, pending, folder)
 

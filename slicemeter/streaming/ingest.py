@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slicemeter.functions.grid import WindowGrid
+from slicemeter.functions.grid import WindowGrid, plus
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.decode import (
     ACCEPTED,
@@ -59,7 +59,7 @@ def watch_ingest(
     A record is late if its first window on ``grid`` had closed when it came.
     """
     outcome, is_first = F.col("outcome"), F.col("element_index") == 0
-    is_late = arrival_second() >= grid.end_after(F.col("ts")) + lateness
+    is_late = arrival_second() >= plus(grid.end_after(F.col("ts")), lateness)
     is_rejected = outcome.isin(*REJECT_REASONS) & (outcome != MALFORMED_JSON)
     minutes = on_arrival_clock(messages, disorder).withColumns(
         {"minute_start": _MINUTES.floor(arrival_second()), "length": payload_bytes()}

@@ -1,13 +1,13 @@
 """Tables that show rows while they are still changing, for dashboards that cannot wait."""
 
+from collections import defaultdict, deque
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slicemeter.functions.grid import WindowGrid, window_bounds
+from slicemeter.functions.grid import WindowGrid, plus, window_bounds
 from slicemeter.functions.statistics import is_finite, stats_of
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.merge import Combine, merge_rows, take_new
@@ -20,27 +20,34 @@ from slicemeter.streaming.runner import StreamRunner, stream_of
 
 _OPEN = "open"
 
-# Superseded copies of the open rows are kept for this many batches, for readers still using them.
+# So many copies of a partition are kept, for readers that still use a superseded one.
 _COPIES_KEPT = 20
 
+# A row is parked if it first appears more than this many seconds before its deadline.
+_PARKING_SECONDS = 3600
+
+# Parked rows share a partition if this many leading bits of their deadlines agree. That is about
+# half an hour of a sender's clock, whether it counts in seconds or in any smaller unit.
+_PARKING_BITS = 20
+
 
-@dataclass(frozen=True)
 class LiveTable:
     """A table that an aggregation in update mode keeps current, with one row per key.
 
-    Rows that can still change lie in one partition, which each batch rewrites. Final rows move to
-    a partition of their own and are never touched again, so a batch costs as much as the open
-    rows do, however long the table gets.
+    Rows that are soon due lie in one partition, which each batch rewrites. Final rows move to a
+    partition of their own and are never touched again. Rows from clocks that run far ahead are
+    parked by their deadline, and rewritten only if a batch brings others like them. So a batch
+    costs as much as the rows that can be expected to change, however long the table gets.
     """
 
-    path: str
-    schema: str
-    keys: Sequence[str]
-    _written_here: list[str] = field(default_factory=list, init=False, repr=False)
+    def __init__(self, path: str, schema: str, keys: Sequence[str]) -> None:
+        self.path, self.schema, self.keys = path, schema, keys
+        self._table: PartitionedTable | None = None
+        self._copies_written: dict[str, deque[str]] = defaultdict(deque)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version of every row, open or final."""
-        return self._table(spark).read().drop("deadline", "clock")
+        return self._open(spark).read(spark).drop("deadline", "clock", "is_parked")
 
     def upsert(self, changes: DataFrame, delivery: str, combine: Combine = take_new) -> None:
         """Insert new rows and ``combine`` changed ones, unless this batch is in already.
@@ -49,29 +56,50 @@ class LiveTable:
         ``changes`` has each row's ``deadline`` and its ``clock``: the watermark that its latest
         input brings about. Both are epoch seconds.
         """
-        table = self._table(changes.sparkSession)
-        applied = table.deliveries()
+        spark, deadline = changes.sparkSession, F.col("deadline")
+        table = self._table = self._table or self._open(spark)
+        applied = table.deliveries
         if applied and stream_of(applied[-1]) != stream_of(delivery):
             raise ValueError(f"{self.path} is kept by a stream with another checkpoint")
         if applied and applied[-1] >= delivery:
             return
-        open_rows = table.read([_OPEN])
+
+        def staying_put(stored: Column, new: Column) -> Column:
+            return combine(stored, new.withField("is_parked", stored["is_parked"]))
+
         # Spark accepts rows for one more batch after their deadline, so go by the stored clock.
-        clock = open_rows.agg(F.max("clock")).first()[0] or 0
-        merged = merge_rows(open_rows, changes, self.keys, combine)
-        partition = F.when(F.col("deadline") <= clock, f"final-{delivery}").otherwise(_OPEN)
-        self._written_here.append(table.replace_partitions(merged, partition, delivery))
-        if len(self._written_here) > _COPIES_KEPT:
-            self._discard_oldest_copy(changes.sparkSession)
-
-    def _discard_oldest_copy(self, spark: SparkSession) -> None:
+        clock = table.read(spark, [_OPEN]).agg(F.max("clock")).first()[0] or 0
+        places = changes.agg(F.collect_set(_parking_place())).first()[0]
+        touched = table.read(spark, [_OPEN, *places])
+        marked = changes.withColumn("is_parked", deadline > F.col("clock") + _PARKING_SECONDS)
+        partition = (
+            F.when(F.col("is_parked"), _parking_place())
+            .when(deadline <= clock, f"final-{delivery}")
+            .otherwise(_OPEN)
+        )
+        merged = merge_rows(touched, marked, self.keys, staying_put)
+        for name in table.replace_partitions(merged, partition, delivery):
+            if not name.startswith("final-"):
+                self._note_copy(spark, name, table.folders[name])
+
+    def _note_copy(self, spark: SparkSession, partition: str, folder: str) -> None:
         """Only what this object wrote is ever removed; copies from earlier runs are left alone."""
-        version, open_part = self._written_here.pop(0), f"part={_OPEN}"
-        has_final_rows = folders.children(spark, version) != [open_part]
-        folders.discard(spark, f"{version}/{open_part}" if has_final_rows else version)
+        copies = self._copies_written[partition]
+        copies.append(folder)
+        if len(copies) > _COPIES_KEPT:
+            oldest = copies.popleft()
+            version = oldest.rpartition("/")[0]
+            folders.discard(spark, oldest if len(folders.children(spark, version)) > 1 else version)
+
+    def _open(self, spark: SparkSession) -> PartitionedTable:
+        schema = f"{self.schema}, deadline bigint, clock bigint, is_parked boolean"
+        return PartitionedTable(spark, self.path, schema)
+
 
-    def _table(self, spark: SparkSession) -> PartitionedTable:
-        return PartitionedTable(spark, self.path, f"{self.schema}, deadline bigint, clock bigint")
+def _parking_place() -> Column:
+    spare_bits = F.greatest(F.length(F.bin("deadline")) - _PARKING_BITS, F.lit(0))
+    leading = F.call_function("shiftright", F.col("deadline"), spare_bits)
+    return F.concat_ws("-", F.lit("parked"), F.call_function("shiftleft", leading, spare_bits))
 
 
 def live_window_table(path: str) -> LiveTable:
@@ -113,7 +141,7 @@ def upsert_windows(
             metric_map().alias("metrics"),
             F.max("clock").alias("clock"),
         )
-        changes = windows.withColumn("deadline", F.col("window_end") + lateness)
+        changes = windows.withColumn("deadline", plus(F.col("window_end"), lateness))
         table.upsert(changes, delivery, _with_unchanged_metrics)
 
     return runner.for_each_batch(changed, upsert, mode="update")
