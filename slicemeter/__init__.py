@@ -12,7 +12,7 @@ from slicemeter.operators.fill import fill_empty_windows
 from slicemeter.operators.records import as_records, valid_records
 from slicemeter.operators.windows import aggregate_windows, flatten_windows
 from slicemeter.plans.replay import replay
-from slicemeter.policy.remote import RemotePolicy
+from slicemeter.policy.remote import Caller, RemotePolicy
 from slicemeter.policy.rules import RulePolicy
 from slicemeter.sources.topics import DocumentFolder, FolderTopic, KafkaTopic
 from slicemeter.streaming.callbacks import CallbackSink
@@ -20,6 +20,7 @@ from slicemeter.streaming.service import WindowService
 
 __all__ = [
     "CallbackSink",
+    "Caller",
     "DocumentFolder",
     "FolderTopic",
     "KafkaTopic",

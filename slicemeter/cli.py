@@ -15,7 +15,7 @@ from slicemeter import schemas
 from slicemeter.config import DEFAULT_LATENESS, DEFAULT_SIZE, ProcessorConfig
 from slicemeter.plans.batch import store_record_windows
 from slicemeter.plans.replay import replay
-from slicemeter.policy.remote import HttpPolicyClient, RemotePolicy
+from slicemeter.policy.remote import Caller, HttpPolicyClient, RemotePolicy
 from slicemeter.policy.rules import RulePolicy
 from slicemeter.policy.verdicts import DEFAULT_ROLE, Policy
 from slicemeter.queries import catalog
@@ -70,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     processor.add_argument("--strategy", default="SKIP", help="empty windows: SKIP or ZERO_FILL")
     processor.add_argument("--ttl", type=int, help="seconds of silence until a series is forgotten")
     processor.add_argument("--role", default=DEFAULT_ROLE, help="the role whose policy applies")
+    processor.add_argument("--source-id", default=Caller.source_id, help="this deployment's name")
+    processor.add_argument("--sink-id", default=Caller.sink_id, help="the name of its destination")
     switch = processor.add_mutually_exclusive_group()
     switch.add_argument("--policy-rules", help="switch the policy on, with this table of rules")
     switch.add_argument("--policy-url", help="switch the policy on, asking this service")
@@ -84,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--state", required=True, help="shared folder for checkpoints and logs")
     serve.add_argument("--interval", type=float, default=5, help="seconds between micro-batches")
     serve.add_argument("--disorder", type=int, default=2, help="seconds that partitions may lag")
+    serve.add_argument("--read-limit", type=int, help="messages or files per micro-batch")
     serve.add_argument("--drain", action="store_true", help="stop when the input is exhausted")
     serve.add_argument("--kafka", type=_assignment, **_REPEATED, help="a Kafka client property")
     serve.set_defaults(run=_serve)
@@ -114,7 +117,8 @@ def _policy(arguments: argparse.Namespace) -> Policy | None:
     if arguments.policy_rules is not None:
         return RulePolicy(arguments.policy_rules, arguments.role)
     if arguments.policy_url is not None:
-        return RemotePolicy(partial(HttpPolicyClient, arguments.policy_url), arguments.role)
+        caller = Caller(arguments.source_id, arguments.sink_id, role_name=arguments.role)
+        return RemotePolicy(partial(HttpPolicyClient, arguments.policy_url), caller)
     return None
 
 
@@ -149,12 +153,14 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace, config: Processor
     logger.info("serving %s", config)
     options = {f"kafka.{name}": value for name, value in arguments.kafka}
     topic = _kafka_topic(arguments.input, INPUT_TOPIC, options) or FolderTopic(arguments.input)
-    service = WindowService([config], _sink(arguments.output, options), arguments.state)
+    sink = _sink(arguments.output, options)
+    service = WindowService([config], sink, arguments.state, full_journal=True)
     switch = None
     if config.start_time is not None:
         switch = service.switch_time(spark, int(time.time()) - arguments.disorder)
         service.catch_up(topic.history(spark, switch), switch)
-    messages = topic.subscribe(spark, switch)
+    limit = arguments.read_limit or spark.sparkContext.defaultParallelism * topic.LIMIT_PER_CORE
+    messages = topic.subscribe(spark, switch, limit)
     if arguments.drain:
         service.start(messages, disorder=arguments.disorder).wait()
         return

@@ -1,6 +1,6 @@
 """Expressions that change no result, but make Spark do less work for it."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,12 @@ def hash_first(*keys: str) -> list[Column | str]:
     first tag of a series has only a handful of values.
     """
     return [F.xxhash64(*keys).alias("key_hash"), *keys]
+
+
+def computed_once(rows: DataFrame, name: str, key: Column) -> DataFrame:
+    """Rows that several branches of one query use, shuffled by ``key`` for all of them to read.
+
+    Spark shares a shuffle among branches only if the plans beneath it are equal. The observation
+    called ``name`` keeps each branch's filters and pruning from moving there.
+    """
+    return rows.repartition(key).observe(name, F.call_function("count", *rows.columns))

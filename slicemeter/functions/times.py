@@ -1,14 +1,13 @@
 """Conversions to epoch seconds. None of them depends on the session's time zone."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicemeter.functions.grid import WindowGrid
 
-# The latest time that still leaves room in a BIGINT for the end of its window and its expiry.
-LATEST_TIME = 2**63 - 2**40
-
 # The last second of the year 9999.
 _LATEST_INSTANT = 253402300799
 
@@ -23,8 +22,8 @@ _BLANK_DATE_TIME = "0000-00-00T00:00:00"
 
 
 def is_valid_time(time: Column) -> Column:
-    """Whether a time in epoch seconds can be placed in a window."""
-    return time.between(0, LATEST_TIME)
+    """Whether a time in epoch seconds is one from 1970 on, however far ahead."""
+    return time >= 0
 
 
 def arrival_second() -> Column:
@@ -56,7 +55,10 @@ def iso_seconds(text: Column) -> Column:
 
 def number_seconds(number: Column) -> Column:
     """A number of epoch seconds, rounded down; null if it is negative or beyond a BIGINT."""
-    return F.when(number.try_cast("double") >= 0, number.try_cast("bigint"))
+    rough, whole = number.try_cast("double"), number.try_cast("bigint")
+    # The double 2^63 is cast to the largest BIGINT, and only a decimal tells the two apart.
+    fits = (rough < 2.0**63) | (number.try_cast("decimal(38, 18)") < Decimal(2**63))
+    return F.when((rough >= 0) & fits, whole)
 
 
 def epoch_seconds(time: Column, data_type: T.DataType) -> Column:

@@ -9,7 +9,7 @@ from slicemeter.config import Fleet
 from slicemeter.operators.documents import encode_documents
 from slicemeter.operators.fill import fill_empty_windows
 from slicemeter.operators.windows import aggregate_windows
-from slicemeter.policy.verdicts import Policy, blocked_windows, enforce
+from slicemeter.policy.verdicts import Policy, enforce
 from slicemeter.session import staged
 
 Writer = Callable[[DataFrame], object]
@@ -27,7 +27,7 @@ def closed_windows(records: DataFrame, fleet: Fleet, now: int, *, count_late: bo
         fleet.fan_out(records),
         fleet.grid,
         lateness=None if count_late else fleet.lateness,
-        until=now - fleet.lateness,
+        until=fleet.setting(lambda config: now - config.lateness),
         keys=Fleet.KEYS,
     )
 
@@ -50,16 +50,16 @@ def publish_windows(
     windows: DataFrame,
     policy: Policy | None,
     send_documents: Writer,
-    log_blocked: Writer,
+    log_verdicts: Writer,
     hold: Holder = staged,
 ) -> None:
-    """Send the windows that the policy allows as JSON, in a ``value`` column, and log the rest.
+    """Send the windows that the policy allows as JSON, in a ``value`` column.
 
-    The log is written first. That judges every window, so a failing policy publishes nothing.
+    ``log_verdicts`` first gets all windows as judged, so a failing policy publishes nothing.
     """
     if policy is None:
         send_documents(encode_documents(windows))
         return
     with hold(policy.judge(windows)) as judged:
-        log_blocked(blocked_windows(judged))
+        log_verdicts(judged)
         send_documents(encode_documents(enforce(judged)))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slicemeter.config import Fleet, ProcessorConfig
-from slicemeter.operators.decode import parse_records, parse_rejects
+from slicemeter.operators.decode import accepted_of, judge_elements, rejected_of
 from slicemeter.operators.documents import parse_documents
 from slicemeter.operators.records import latest_arrival
 from slicemeter.plans.publish import closed_windows, publish_windows, with_filled_windows
+from slicemeter.policy.verdicts import blocked_windows
+from slicemeter.session import staged
 from slicemeter.sources.store import load_table, save_table
 
 
@@ -19,19 +21,20 @@ def replay(
     the tables ``windows``, ``rejects`` and ``blocked`` under ``folder``. Running again replaces
     them, so each window is there once.
 
-    The messages are scanned once for rejects and once for windows. Decoded, they are many times
-    their stored size, so keeping them between the two would outgrow the executors' disks.
+    Each message is read and parsed once. Its elements are staged as Parquet, from which the
+    rejects, the time and the windows each read just their own columns.
     """
-    now = latest_arrival(messages) if now is None else now
     fleet = Fleet([config])
-    save_table(parse_rejects(messages), f"{folder}/rejects")
-    windows = closed_windows(parse_records(messages), fleet, now, count_late=True)
-    publish_windows(
-        with_filled_windows(windows, fleet, now),
-        config.policy,
-        lambda documents: save_table(documents, f"{folder}/windows", file_format="text"),
-        lambda blocked: save_table(blocked, f"{folder}/blocked"),
-    )
+    with staged(judge_elements(messages)) as elements:
+        now = latest_arrival(elements) if now is None else now
+        save_table(rejected_of(elements), f"{folder}/rejects")
+        windows = closed_windows(accepted_of(elements), fleet, now, count_late=True)
+        publish_windows(
+            with_filled_windows(windows, fleet, now),
+            config.policy,
+            lambda documents: save_table(documents, f"{folder}/windows", file_format="text"),
+            lambda judged: save_table(blocked_windows(judged), f"{folder}/blocked"),
+        )
 
 
 def read_replayed(spark: SparkSession, folder: str, *, masked: bool = False) -> DataFrame:

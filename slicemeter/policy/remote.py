@@ -5,97 +5,177 @@ in parallel and no decision is remembered from one batch to the next. A decision
 
     {"allowed": true, "reason": null, "rule_id": null, "drop": [], "redact": [], "hash": ["dnn"]}
 
-A window is blocked unless ``allowed`` is true. If the service is unreachable or its answer cannot
-be understood, the batch fails and nothing is published.
+A window is blocked unless ``allowed`` is true. A decision may also name the ``role_name`` that was
+applied, if it is not the caller's. A request that does not get through is sent again after growing
+waits. If the service stays unreachable or its answer cannot be understood, the batch fails and
+nothing is published.
 """
 
 import json
+import time
 import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
+from http.client import HTTPException
+from itertools import batched
 from typing import Protocol
 
 import pandas as pd
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.operators.documents import with_documents
-from slicemeter.policy.rules import CONDITIONS
+from slicemeter.policy.rules import CONDITIONS, read_rules
 from slicemeter.policy.verdicts import DEFAULT_ROLE, FIELD_EFFECTS, VERDICT_TYPE
 
-_DECISION_MEMBERS = {"allowed", "reason", "rule_id", *FIELD_EFFECTS}
+# An export is handed to every task, so it may hold no more rules than this.
+MAX_EXPORTED_RULES = 100_000
+
+_DECISION_MEMBERS = {"allowed", "reason", "rule_id", "role_name", *FIELD_EFFECTS}
+
+
+@dataclass(frozen=True)
+class Caller:
+    """Who asks: a deployment, where it wants to send its windows, to do what, and in which role."""
+
+    source_id: str = "slicemeter"
+    sink_id: str = "kafka"
+    action: str = "write"
+    role_name: str = DEFAULT_ROLE
+
+
+_CALLER_FIELDS = ", ".join(f"{member.name}: string" for member in fields(Caller))
+_ANSWER = f"struct<caller: struct<{_CALLER_FIELDS}>, verdict: {VERDICT_TYPE}>"
 
 
 class PolicyClient(Protocol):
     """A connection to whatever makes the decisions."""
 
-    def decide(self, role: str, windows: list[dict]) -> list[dict]:
-        """One decision per window document, in the same order."""
+    def decide(self, caller: Caller, windows: list[dict]) -> list[dict]:
+        """One decision per window document, in order. An ``OSError`` means: try again later."""
 
 
 @dataclass(frozen=True)
 class RemotePolicy:
-    """Asks the client that ``connect`` opens, on the executors, about every window."""
+    """Asks the client that ``connect`` opens, on the executors, about every window.
+
+    Attributes:
+        caller: The identity sent with each request; for several processors, one per window size.
+        retry_waits: The seconds to wait before each further attempt at a failed request.
+    """
 
-    connect: Callable[[], PolicyClient]
-    role: str = DEFAULT_ROLE
+    connect: Callable[..., PolicyClient]
+    caller: Caller | Mapping[int, Caller] = Caller()
     windows_per_request: int = 500
+    retry_waits: Sequence[float] = (0.1, 0.4, 1.6, 6.4, 25.6)
 
     def judge(self, windows: DataFrame) -> DataFrame:
-        """Add the service's ``verdict`` on each window."""
-
-        def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            client = self.connect()
-            for documents in batches:
-                yield pd.Series(list(self._answers(client, documents)), dtype=object)
-
-        answer = F.pandas_udf(ask, "string").asNondeterministic()("document")
-        verdict = F.from_json(answer, VERDICT_TYPE, {"mode": "FAILFAST"})
-        return with_documents(windows).select(*windows.columns, verdict.alias("verdict"))
-
-    def _answers(self, client: PolicyClient, documents: pd.Series) -> Iterator[str]:
-        for start in range(0, len(documents), self.windows_per_request):
-            request = documents.iloc[start : start + self.windows_per_request]
-            decisions = client.decide(self.role, [json.loads(text) for text in request])
+        """Add the service's ``verdict`` on each window, and the ``caller`` that it was given to."""
+
+        def ask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            client = self._patiently(self.connect)
+            for sizes, documents in batches:
+                answers = pd.Series(None, documents.index, dtype=object)
+                for size, own in documents.groupby(sizes):
+                    caller = self.caller if isinstance(self.caller, Caller) else self.caller[size]
+                    answers[own.index] = list(self._answers(client, caller, own))
+                yield answers
+
+        answer = F.pandas_udf(ask, "string").asNondeterministic()
+        parsed = F.from_json(
+            answer("window_duration_seconds", "document"), _ANSWER, {"mode": "FAILFAST"}
+        )
+        answered = with_documents(windows).withColumn("answer", parsed)
+        return answered.select(*windows.columns, "answer.*")
+
+    def _answers(self, client: PolicyClient, caller: Caller, documents: pd.Series) -> Iterator[str]:
+        identity = asdict(caller)
+        for texts in batched(documents, self.windows_per_request):
+            request = list(map(json.loads, texts))
+            decisions = self._patiently(partial(client.decide, caller, request))
             if len(decisions) != len(request):
                 raise ValueError(f"{len(decisions)} decisions came for {len(request)} windows")
             for decision in decisions:
                 if unknown := decision.keys() - _DECISION_MEMBERS:
                     raise ValueError(f"a decision asks for something unknown: {sorted(unknown)}")
-                yield json.dumps(decision | {"allowed": decision.get("allowed") is True})
+                role = {"role_name": decision.get("role_name", caller.role_name)}
+                verdict = decision | {"allowed": decision.get("allowed") is True}
+                yield json.dumps({"caller": identity | role, "verdict": verdict})
+
+    def _patiently[T](self, attempt: Callable[[], T]) -> T:
+        for wait in self.retry_waits:
+            try:
+                return attempt()
+            except (OSError, HTTPException):
+                time.sleep(wait)
+        return attempt()
 
 
 @dataclass(frozen=True)
 class HttpPolicyClient:
-    """Posts ``{"role": .., "windows": [..]}`` to a URL that answers ``{"decisions": [..]}``."""
+    """Posts the caller's fields and ``windows`` as JSON to a URL that gives ``decisions``."""
 
     url: str
     timeout: float = 30.0
 
-    def decide(self, role: str, windows: list[dict]) -> list[dict]:
-        """Ask the service. Spark retries the task if the request fails."""
-        body = json.dumps({"role": role, "windows": windows}).encode()
+    def decide(self, caller: Caller, windows: list[dict]) -> list[dict]:
+        """Ask the service."""
+        body = json.dumps(asdict(caller) | {"windows": windows}).encode()
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
         with urllib.request.urlopen(request, timeout=self.timeout) as response:
             return json.load(response)["decisions"]
 
 
-class RuleExportClient:
-    """Decides from the Parquet export of a service's rules, where executors cannot reach it.
+@dataclass(frozen=True)
+class ExportedPolicy:
+    """A remote policy whose clients are opened with the rows of a Parquet export of rules.
 
-    Each request reads the export anew, so a replaced export takes effect at once.
+    Spark reads the export anew for each batch of windows, so a replaced one needs no restart.
     """
 
-    def __init__(self, path: str) -> None:
-        self.path = path
+    path: str
+    policy: RemotePolicy
+
+    def judge(self, windows: DataFrame) -> DataFrame:
+        """Add the ``verdict`` and ``caller`` of each window under the present rules."""
+        rules = read_rules(windows.sparkSession, self.path).take(MAX_EXPORTED_RULES + 1)
+        if len(rules) > MAX_EXPORTED_RULES:
+            raise ValueError(f"{self.path} has too many rules for a client; RulePolicy joins them")
+        connect = partial(self.policy.connect, [rule.asDict() for rule in rules])
+        return replace(self.policy, connect=connect).judge(windows)
+
 
-    def decide(self, role: str, windows: list[dict]) -> list[dict]:
-        """Match the role's current rules against each series in the request."""
-        rules = pq.read_table(self.path, filters=[("role_name", "=", role)]).to_pylist()
-        series = [tuple(window["tags"].items()) for window in windows]
-        decisions = {tags: self._decision(rules, dict(tags)) for tags in set(series)}
-        return [decisions[tags] for tags in series]
+@dataclass(frozen=True)
+class RoleChange:
+    """The windows of one source that end after an epoch second fall under another role."""
+
+    source_id: str
+    after: int
+    role_name: str
+
+
+@dataclass
+class RuleExportClient:
+    """Decides from a service's exported rules, where executors cannot reach the service."""
+
+    rules: list[dict]
+    changes: Sequence[RoleChange] = ()
+
+    def decide(self, caller: Caller, windows: list[dict]) -> list[dict]:
+        """Match the rules of the caller's role against each series in the request."""
+        cases = [(self._role(caller, each), tuple(each["tags"].items())) for each in windows]
+        decisions = {}
+        for role, tags in set(cases):
+            rules = [rule for rule in self.rules if rule["role_name"] == role]
+            decisions[role, tags] = self._decision(rules, dict(tags)) | {"role_name": role}
+        return [decisions[case] for case in cases]
+
+    def _role(self, caller: Caller, window: dict) -> str:
+        for change in sorted(self.changes, key=lambda change: -change.after):
+            if change.source_id == caller.source_id and window["window_end"] > change.after:
+                return change.role_name
+        return caller.role_name
 
     @staticmethod
     def _decision(rules: list[dict], tags: dict[str, str]) -> dict:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicemeter.functions.hints import once
@@ -38,17 +38,17 @@ class RulePolicy:
 
     def judge(self, windows: DataFrame) -> DataFrame:
         """Add the ``verdict`` of the rules on each window."""
-        rules = windows.sparkSession.read.schema(POLICY_RULES).parquet(self.path)
-        rules = rules.where(_readable_role() == self.role)
+        rules = read_rules(windows.sparkSession, self.path).where(F.col("role_name") == self.role)
         if self.effect is not None:
             rules = rules.where(F.col("effect") == self.effect)
         matched = with_matching_rules(windows, rules)
         return matched.withColumn("verdict", once(verdict_of(F.col("rules")))).drop("rules")
 
 
-def _readable_role() -> Column:
-    """A table of another shape reads as all nulls, which must not pass for 'no rules'."""
-    return F.coalesce("role_name", F.raise_error("a policy rule has no role_name"))
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """A table of rules. One of another shape reads as nulls, and must not pass for 'no rules'."""
+    role = F.coalesce("role_name", F.raise_error("a policy rule has no role_name"))
+    return spark.read.schema(POLICY_RULES).parquet(path).withColumn("role_name", role)
 
 
 def verdict_of(rules: Column) -> Column:

@@ -17,7 +17,13 @@ from slicemeter.operators.windows import flatten_windows
 from slicemeter.plans.publish import closed_windows
 from slicemeter.plans.replay import read_replayed, replay
 from slicemeter.plans.window_table import WindowTable, outcome_of
-from slicemeter.policy.remote import RemotePolicy, RuleExportClient
+from slicemeter.policy.remote import (
+    Caller,
+    ExportedPolicy,
+    RemotePolicy,
+    RoleChange,
+    RuleExportClient,
+)
 from slicemeter.policy.rules import RulePolicy
 from slicemeter.policy.verdicts import DEFAULT_ROLE, HASH, REDACT, REDACTED, Policy
 from slicemeter.queries.inputs import (
@@ -35,6 +41,7 @@ from slicemeter.queries.inputs import (
 from slicemeter.schemas import SERIES, WINDOW_HEADER
 from slicemeter.session import work_folder
 from slicemeter.sources.topics import DocumentFolder, FolderTopic
+from slicemeter.streaming.journal import Journal
 from slicemeter.streaming.service import BACKLOG, WindowService
 
 FILLING_PROCESSOR = replace(MINUTE_PROCESSOR, slide=30, strategy="ZERO_FILL", ttl=120)
@@ -45,6 +52,22 @@ REPLAY_START = PERIOD_START + 17
 RESTARTS = (MIDNIGHT - 3570, MIDNIGHT + 3630)
 GOING_LIVE = MIDNIGHT + 30
 
+# Who asks the policy about the windows of each size, and the change that it makes at midnight.
+DEPLOYMENTS = {60: Caller("minute"), 300: Caller("five_minute")}
+PARTNER_FROM_MIDNIGHT = RoleChange("five_minute", MIDNIGHT, "Partner")
+
+
+class _OutageDrill(RuleExportClient):
+    """A client whose first request fails, as if the policy were unreachable for a moment."""
+
+    is_reachable = False
+
+    def decide(self, caller: Caller, windows: list[dict]) -> list[dict]:
+        if not self.is_reachable:
+            self.is_reachable = True
+            raise ConnectionError("the policy is unreachable")
+        return super().decide(caller, windows)
+
 
 def _serve(
     spark: SparkSession, data_dir: str, *configs: ProcessorConfig, stops: Sequence[int] = ()
@@ -57,6 +80,15 @@ def _serve(
     return output
 
 
+def _journal_of(spark: SparkSession, data_dir: str, *configs: ProcessorConfig) -> Journal:
+    """Run the service over the whole stored topic with a full journal, and give that."""
+    folder = work_folder(spark, "service")
+    service = WindowService(configs, DocumentFolder(f"{folder}/windows"), folder, full_journal=True)
+    for messages in stored_table(spark, data_dir, "ingest_messages").deliveries():
+        service.drain(messages)
+    return service.journal
+
+
 def _serve_under(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     output = _serve(spark, data_dir, replace(MINUTE_PROCESSOR, policy=policy))
     return _masked_rows(output.read(spark, masked=True))
@@ -140,20 +172,37 @@ def external_policy_decisions(
 
     The client here answers from the exported rules; ``HttpPolicyClient`` asks a service instead.
     """
-    connect = partial(RuleExportClient, table_path(data_dir, "policy_rules"))
-    return _serve_under(spark, data_dir, RemotePolicy(connect, role))
+    asking = RemotePolicy(RuleExportClient, Caller(role_name=role))
+    policy = ExportedPolicy(table_path(data_dir, "policy_rules"), asking)
+    return _serve_under(spark, data_dir, policy)
+
+
+def policy_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log what one policy tells two deployments, through brief outages and a change of role."""
+    asking = RemotePolicy(partial(_OutageDrill, changes=[PARTNER_FROM_MIDNIGHT]), DEPLOYMENTS)
+    policy = ExportedPolicy(table_path(data_dir, "policy_rules"), asking)
+    configs = (replace(each, policy=policy) for each in (MINUTE_PROCESSOR, FIVE_MINUTE_PROCESSOR))
+    return _journal_of(spark, data_dir, *configs).decisions(spark)
+
+
+def live_service_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one-minute windows, and give each one's summary and its count of late records."""
+    journal = _journal_of(spark, data_dir, MINUTE_PROCESSOR)
+    return journal.windows(spark).drop("window_duration_seconds")
 
 
 def broker_topic_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to a topic, run by the wall clock while the stored messages come in, shut down.
+    """Subscribe to a topic, work off a backlog under a read limit by the wall clock, shut down.
 
-    The topics are folders here; ``KafkaTopic`` takes their place on a broker. Because the clock
-    runs on after the last message, the final windows are published too.
+    The stored messages are that backlog, in several segments of one micro-batch each. The topics
+    are folders here; ``KafkaTopic`` takes their place on a broker. Because the clock runs on after
+    the last message, the final windows are published too.
     """
-    folder = work_folder(spark, "broker")
+    folder, stored = work_folder(spark, "broker"), stored_table(spark, data_dir, "ingest_messages")
     topic, output = FolderTopic(f"{folder}/ingested"), DocumentFolder(f"{folder}/processed")
-    subscription = topic.subscribe(spark)
-    topic.produce(read_table(spark, data_dir, "ingest_messages"))
+    subscription = topic.subscribe(spark, limit=spark.sparkContext.defaultParallelism)
+    for segment in stored.between(RESTARTS):
+        topic.produce(segment, stored.replay_file_count())
     service = WindowService([MINUTE_PROCESSOR], output, folder)
     service.start(subscription, interval=0, wall_clock=True).shut_down()
     return _rows(output.read(spark))

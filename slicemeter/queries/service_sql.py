@@ -6,7 +6,9 @@ from slicemeter.queries.shared_sql import (
     KEY,
     NOW,
     PUBLISHED_TAGS,
+    RULE_MATCHES,
     STATS,
+    VERDICT,
     VERDICTS,
     filled,
     live,
@@ -39,7 +41,51 @@ LEFT JOIN remaining USING ({KEY}, window_end) WHERE denied_by IS NULL"""
 
 LIVE_WINDOWS = _published(_MINUTES)
 
-LIVE_WINDOWS_OF_TWO_SIZES = _published(f"{_MINUTES} UNION ALL {placed(300, where=live(30))}")
+_TWO_SIZES = f"{_MINUTES} UNION ALL {placed(300, where=live(30))}"
+
+LIVE_WINDOWS_OF_TWO_SIZES = _published(_TWO_SIZES)
+
+POLICY_DECISIONS = f"""
+WITH {DECODED}, {windows_of(_TWO_SIZES)}, asked AS (
+    SELECT CASE window_duration_seconds WHEN 60 THEN 'minute' ELSE 'five_minute' END AS source_id,
+           'kafka' AS sink_id, 'write' AS action,
+           CASE WHEN window_duration_seconds = 300 AND window_end > 1741564800 THEN 'Partner'
+                ELSE 'Processor' END AS role_name,
+           {KEY}, window_end, sample_count,
+           list_concat({KEY.split(", ")}, list(metric) FILTER (metric IS NOT NULL)) AS names
+    FROM windows GROUP BY {KEY}, window_duration_seconds, window_end, sample_count
+), decided AS (
+    SELECT w.*, {VERDICT}
+    FROM asked w LEFT JOIN policy_rules r ON r.role_name = w.role_name AND {RULE_MATCHES}
+    GROUP BY ALL
+), applied AS (
+    SELECT *, CASE WHEN denied_by IS NULL THEN [
+                  CASE WHEN list_contains(drops, name) THEN 'drop'
+                       WHEN list_contains(redactions, name) THEN 'redact'
+                       WHEN list_contains(hashes, name) THEN 'hash' END FOR name IN names
+              ] END AS effects
+    FROM decided
+)
+SELECT source_id, sink_id, action, role_name, {KEY}, window_end, sample_count,
+       denied_by IS NULL AS allowed, denied_by AS rule_id,
+       len([e FOR e IN effects IF e = 'drop']) AS dropped_fields,
+       len([e FOR e IN effects IF e = 'redact']) AS redacted_fields,
+       len([e FOR e IN effects IF e = 'hash']) AS hashed_fields
+FROM applied"""
+
+SUMMARIES_AND_LATE_COUNTS = f"""
+WITH {DECODED}, {windows_of(_MINUTES)}, tallies AS (
+    SELECT {KEY}, window_end, count(*) FILTER (arrival < window_end + 20) AS sample_count,
+           count(*) FILTER (arrival >= window_end + 20) AS late_count
+    FROM ({placed(60, where=f"window_end + 20 <= {NOW}")}) GROUP BY ALL
+), named AS (
+    SELECT {KEY}, window_end, string_agg(metric, ',' ORDER BY metric) AS names
+    FROM stats GROUP BY ALL
+)
+SELECT {KEY}, window_end - 60 AS window_start, window_end,
+       snssai_sst || '/' || dnn || '/' || event AS label, sample_count > 0 AS published,
+       sample_count, late_count, coalesce(names, '') AS metric_names
+FROM tallies LEFT JOIN named USING ({KEY}, window_end)"""
 
 LIVE_WINDOWS_WITH_DEFAULT_LATENESS = _published(placed(60, where=live(10)))
 

@@ -22,12 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, target = _resolve(spark, path)
-    return file_system.getFileStatus(target).isFile()
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, target = _resolve(spark, path)
@@ -49,6 +43,24 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which readers see whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    file_system, hidden = _resolve(spark, f"{folder}/_{name}")
+    stream = file_system.create(hidden, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, f"{folder}/_{name}", path)
+
+
+def set_modified(spark: SparkSession, path: str, millisecond: int) -> None:
+    """Date a file to a time in epoch milliseconds."""
+    file_system, target = _resolve(spark, path)
+    file_system.setTimes(target, millisecond, -1)
+
+
 def remember(spark: SparkSession, marker: str, proposed: object) -> str:
     """The first value ever proposed for a marker, which keeps it as the name of a subfolder."""
     if not children(spark, marker):
@@ -62,7 +74,7 @@ def identity(spark: SparkSession, folder: str) -> str:
 
 
 def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that the caller itself wrote earlier in this run."""
+    """Remove a folder or file that the caller itself wrote earlier in this run."""
     file_system, target = _resolve(spark, own_folder)
     file_system.delete(target, True)
 

@@ -1,24 +1,40 @@
 """Stored input tables, read whole or replayed as a stream."""
 
 import math
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import seconds
-from slicemeter.functions.times import arrival_second
+from slicemeter.functions.times import arrival_second, instant
 from slicemeter.session import work_folder
 from slicemeter.sources import folders
+from slicemeter.sources.store import pending_folder
 
-# A replayed table is delivered in portions of about this many stored bytes per core.
+# A replayed table is read in micro-batches of about this many stored bytes per core.
 DELIVERY_BYTES_PER_CORE = 128 << 20
 
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
 
 
+def write_in_arrival_order(rows: DataFrame, folder: str, file_count: int) -> None:
+    """Write rows as a new folder of files that each hold one stretch of ``arrived_at``.
+
+    A file stream takes files by age, so they are dated in that order. However few of them a
+    micro-batch reads, the clock then never passes a row that is still unread.
+    """
+    spark, pending = rows.sparkSession, pending_folder(folder)
+    rows.repartitionByRange(file_count, "arrived_at").write.parquet(pending)
+    names = sorted(folders.children(spark, pending), key=lambda name: int(name.split("-")[1]))
+    for millisecond, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+        folders.set_modified(spark, f"{pending}/{name}", millisecond)
+    folders.rename(spark, pending, folder)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet file or folder with a declared schema.
@@ -34,56 +50,44 @@ class StoredTable:
     costly_rows: bool = False
 
     def read(self) -> DataFrame:
-        """The whole table."""
-        return self._spread(self._scan())
+        """The whole table. Whole minutes are dealt out, so a window's records still merge early."""
+        if not self.costly_rows or self._bytes_per_core() >= _SPREAD_BYTES_PER_CORE:
+            return self._scan()
+        cores = self.spark.sparkContext.defaultParallelism
+        turn = F.pmod(F.floor(arrival_second() / 60), F.lit(cores))
+        return self._scan().repartitionById(cores, turn.cast("int"))
 
     def deliveries(self, stops: Sequence[int] = ()) -> Iterator[DataFrame]:
-        """Replay the table in the order of ``arrived_at``, yielding the stream after each delivery.
+        """Replay the table in the order of ``arrived_at``, yielding the stream once for each run.
 
-        The caller drains the stream each time and resumes from its checkpoint the next. A delivery
-        ends before each of the epoch seconds in ``stops``, and wherever else that is needed to
-        keep a micro-batch, and the state it opens, in proportion to the cluster.
+        The caller drains the stream each time and resumes from its checkpoint the next. A run ends
+        before each of the epoch seconds in ``stops``, and takes as many micro-batches as its size
+        calls for. They are read from an ordered copy, which is removed after the last run.
         """
-        reader = self.spark.readStream.schema(self.schema)
-        cuts = sorted({*stops, *self._size_cuts()})
-        if not cuts:
-            yield self._spread(reader.parquet(self._stream_path()))
-            return
-
-        folder = work_folder(self.spark, "feed")
-        passed = F.filter(F.array(*map(seconds, cuts)), lambda cut: cut <= arrival_second())
-        portions = self._scan().withColumn("portion", F.size(passed))
-        portions.hint("rebalance", "portion").write.partitionBy("portion").parquet(f"{folder}/held")
-        folders.create(self.spark, f"{folder}/inbox")
-        for number in range(len(cuts) + 1):
-            held = f"{folder}/held/portion={number}"
-            if folders.exists(self.spark, held):
-                folders.rename(self.spark, held, f"{folder}/inbox/{number}")
-            yield self._spread(reader.parquet(f"{folder}/inbox/*"))
+        cores, feed = self.spark.sparkContext.defaultParallelism, work_folder(self.spark, "feed")
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", cores)
+        try:
+            for number, run in enumerate(self.between(stops)):
+                write_in_arrival_order(run, f"{feed}/{number}", self.replay_file_count())
+                yield reader.parquet(f"{feed}/[0-9]*")
+        finally:
+            folders.discard(self.spark, feed)
+
+    def replay_file_count(self) -> int:
+        """How many files the table takes if a micro-batch is to read one per core."""
+        batches = max(math.ceil(self._bytes_per_core() / DELIVERY_BYTES_PER_CORE), 1)
+        return batches * self.spark.sparkContext.defaultParallelism
+
+    def between(self, cuts: Sequence[int]) -> Iterator[DataFrame]:
+        """The rows that arrived before the first of some epoch seconds, between them, and after."""
+        whole, arrived_at = self._scan(), F.col("arrived_at")
+        for start, end in pairwise([None, *sorted(set(cuts)), None]):
+            rows = whole if start is None else whole.where(arrived_at >= instant(start))
+            yield rows if end is None else rows.where(arrived_at < instant(end))
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _stream_path(self) -> str:
-        """The file source wants a folder or a pattern, so a single file is named by a pattern."""
-        parent, slash, name = self.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}" if folders.is_file(self.spark, self.path) else self.path
-
     def _bytes_per_core(self) -> float:
         cores = self.spark.sparkContext.defaultParallelism
         return folders.total_bytes(self.spark, self.path) / cores
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Whole minutes are dealt out, so a window's records still merge before their shuffle."""
-        if not self.costly_rows or self._bytes_per_core() >= _SPREAD_BYTES_PER_CORE:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        turn = F.pmod(F.floor(arrival_second() / 60), F.lit(cores))
-        return rows.repartitionById(cores, turn.cast("int"))
-
-    def _size_cuts(self) -> list[int]:
-        count = math.ceil(self._bytes_per_core() / DELIVERY_BYTES_PER_CORE)
-        if count <= 1:
-            return []
-        shares = [number / count for number in range(1, count)]
-        return self._scan().agg(F.percentile_approx(arrival_second(), shares)).first()[0] or []

@@ -10,7 +10,8 @@ from slicemeter.functions.times import instant
 from slicemeter.operators.documents import parse_documents
 from slicemeter.schemas import MESSAGES
 from slicemeter.sources import folders
-from slicemeter.sources.store import append_delivery, read_deliveries, write_once
+from slicemeter.sources.store import append_delivery, read_deliveries
+from slicemeter.sources.tables import write_in_arrival_order
 
 # The topics that raw messages arrive on and that windows are published to, unless others are set.
 INPUT_TOPIC = "network.data.ingested"
@@ -51,13 +52,19 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, since: int | None = None) -> DataFrame:
+    LIMIT_PER_CORE = 100_000
+
+    def subscribe(
+        self, spark: SparkSession, since: int | None = None, limit: int | None = None
+    ) -> DataFrame:
         """The stream of messages, from the latest offset or from epoch second ``since``.
 
         That position only applies to a first start; later ones resume from the checkpoint.
+        A micro-batch reads at most ``limit`` messages, shared among the partitions by their lag.
         """
         start = {"startingOffsets": "latest"} if since is None else _starting_at(since)
-        options = self._options(subscribe=self.name, **start)
+        pace = {} if limit is None else {"maxOffsetsPerTrigger": str(limit)}
+        options = self._options(subscribe=self.name, **start, **pace)
         return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
     def history(self, spark: SparkSession, before: int) -> DataFrame:
@@ -99,15 +106,26 @@ class FolderTopic:
     path: str
     subscriber: str = "slicemeter"
 
-    def produce(self, messages: DataFrame) -> None:
-        """Append messages as the next segment."""
-        number = len(folders.children(messages.sparkSession, self.path))
-        write_once(messages, f"{self.path}/segment={number}")
+    LIMIT_PER_CORE = 4
+
+    def produce(self, messages: DataFrame, file_count: int | None = None) -> None:
+        """Append messages as the next segment, in so many files or one per core."""
+        spark = messages.sparkSession
+        segment = f"{self.path}/segment={len(folders.children(spark, self.path))}"
+        cores = spark.sparkContext.defaultParallelism
+        write_in_arrival_order(messages, segment, file_count or cores)
 
-    def subscribe(self, spark: SparkSession, since: int | None = None) -> DataFrame:
-        """The messages produced after the first subscription, or from epoch second ``since``."""
+    def subscribe(
+        self, spark: SparkSession, since: int | None = None, limit: int | None = None
+    ) -> DataFrame:
+        """The messages produced after the first subscription, or from epoch second ``since``.
+
+        A micro-batch reads at most ``limit`` files.
+        """
         folders.create(spark, self.path)
-        messages = spark.readStream.schema(f"{MESSAGES}, segment int").parquet(self.path)
+        pace = {} if limit is None else {"maxFilesPerTrigger": limit}
+        reader = spark.readStream.schema(f"{MESSAGES}, segment int").options(**pace)
+        messages = reader.parquet(self.path)
         if since is None:
             return messages.where(F.col("segment") >= self._first_segment(spark)).drop("segment")
         return messages.where(F.col("arrived_at") >= instant(since)).drop("segment")

@@ -9,7 +9,7 @@ frees its state when the watermark reaches that deadline.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import Seconds, WindowGrid
+from slicemeter.functions.grid import Seconds, WindowGrid, plus
 from slicemeter.functions.times import instant
 from slicemeter.operators.records import valid_records
 from slicemeter.operators.windows import assign_windows
@@ -32,13 +32,6 @@ def clocked_records(rows: DataFrame, disorder: int = 0) -> DataFrame:
     return valid_records(on_arrival_clock(rows, disorder))
 
 
-def with_wall_clock(stream: DataFrame) -> DataFrame:
-    """Mix in one otherwise null row per second, so that time passes while the source is idle."""
-    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    arrivals = ticks.select(F.col("timestamp").alias("arrived_at"))
-    return stream.unionByName(arrivals, allowMissingColumns=True)
-
-
 def with_clock_time(
     stream: DataFrame, name: str, second: Column, clock: str = "arrived_at"
 ) -> DataFrame:
@@ -58,4 +51,4 @@ def open_windows(records: DataFrame, grid: WindowGrid, lateness: Seconds) -> Dat
     Lateness is judged from the row alone, so results don't depend on micro-batch boundaries.
     """
     windowed = assign_windows(records, grid, lateness=lateness)
-    return with_clock_time(windowed, "closes_at", F.col("window_end") + lateness)
+    return with_clock_time(windowed, "closes_at", plus(F.col("window_end"), lateness))

@@ -1,29 +1,30 @@
 """Finding the empty windows of a stream as the clock passes them.
 
 An aggregation emits nothing for a window without records, so a stateful step follows it. Per
-series it remembers the latest window and holds one timer, for the deadline of the next. It sees
-closed windows and never records, and it emits a stretch of silence as one run of any length.
+series it remembers the latest window and the deadline of the next. It sees closed windows and never
+records, and it emits a stretch of silence as one run of any length.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from slicemeter.config import Fleet
-from slicemeter.functions.grid import seconds
-from slicemeter.functions.times import LATEST_TIME
+from slicemeter.functions.grid import NEVER, seconds
 from slicemeter.schemas import STAT_COLUMNS
+from slicemeter.streaming.buckets import BucketProcessor, Tracks, by_bucket, plain_rows
 
-_KEYS = (*Fleet.KEYS, "slide", "lateness")
 _OUTPUT = (*Fleet.KEYS, "window_end", "run_end", "metric", "records", "last_ts", *STAT_COLUMNS)
-_STATE = "published bigint, fill_until bigint, names array<string>"
+_SETTINGS = ("fill_until", "slide", "lateness")
 
 
-def with_silent_runs(flat: DataFrame, fleet: Fleet, known: DataFrame | None = None) -> DataFrame:
+def with_silent_runs(
+    flat: DataFrame, fleet: Fleet, buckets: int, known: DataFrame | None = None
+) -> DataFrame:
     """Add runs of empty windows, from ``window_end`` through ``run_end``, to closing statistics.
 
     A run has one row without records for each metric name of the window before it. ``known`` is a
@@ -32,12 +33,15 @@ def with_silent_runs(flat: DataFrame, fleet: Fleet, known: DataFrame | None = No
     closed = _with_settings(flat, fleet).withColumns(
         {"run_end": F.col("window_end"), "fill_until": _fill_until(fleet)}
     )
-    return closed.groupBy(*_KEYS).transformWithStateInPandas(
-        _SilenceTracker(),
+    initial = None
+    if known is not None:
+        initial = by_bucket(_with_settings(known, fleet), Fleet.KEYS, buckets)
+    return by_bucket(closed, Fleet.KEYS, buckets).transformWithStateInPandas(
+        _SilenceTracker(_Series),
         closed.select(*_OUTPUT).schema.toNullable(),
         outputMode="append",
         timeMode="EventTime",
-        initialState=None if known is None else _with_settings(known, fleet).groupBy(*_KEYS),
+        initialState=initial,
     )
 
 
@@ -64,85 +68,68 @@ def _with_settings(rows: DataFrame, fleet: Fleet) -> DataFrame:
 
 def _fill_until(fleet: Fleet) -> Column:
     expiry = fleet.grid.expiry_tick(F.col("last_ts"), fleet.setting(lambda config: config.ttl))
-    reach = fleet.setting(lambda config: LATEST_TIME if config.fills else 0)
+    reach = fleet.setting(lambda config: NEVER if config.fills else 0)
     return F.least(expiry, seconds(reach))
 
 
-@dataclass
-class _Series:
-    """How far a series has been published, how far it may be filled, and with which names."""
+class _Series(NamedTuple):
+    """How far a series has been published, with which names, and how far it may be filled."""
 
     published: int
-    fill_until: int = 0
-    names: list[str] = field(default_factory=list)
-
-    def fill_through(self, end: int, key: tuple) -> list[tuple]:
-        """Advance over the empty windows that end at or before ``end``, and give their rows."""
-        *series, slide, _lateness = key
-        count = (min(end, self.fill_until) - self.published) // slide
-        if count <= 0:
-            return []
-        run = (*series, self.published + slide, self.published + count * slide)
-        self.published = run[-1]
-        no_stats = (None, None, None, None, 0)
-        return [(*run, name, 0, 0, *no_stats) for name in self.names or [None]]
-
-
-class _SilenceTracker(StatefulProcessor):
-    """Passes closed windows through and emits the runs between and after them."""
+    names: list[str]
+    fill_until: int
+    slide: int
+    lateness: int
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._state = handle.getValueState("series", _STATE)
+    @property
+    def deadline(self) -> int:
+        return self.published + self.slide + self.lateness
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for row in initialState.itertuples():
-            self._keep(_Series(int(row.published), int(row.fill_until), list(row.names)), key)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        closed: dict[int, _Series] = {}
+class _SilenceTracker(BucketProcessor):
+    """Passes closed windows through and emits the runs between and after them."""
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        tracks, keys = self.recall(), plain_rows(initialState, *Fleet.KEYS)
+        figures = plain_rows(initialState, *_Series._fields)
+        for series, (published, names, *settings) in zip(keys, figures):
+            tracks[series] = _Series(published, list(names), *settings)
+        self.keep(tracks)
+
+    def advance(
+        self, tracks: Tracks, rows: Iterator[pd.DataFrame], clock: int
+    ) -> Iterator[pd.DataFrame]:
+        closed, names = {}, defaultdict(list)
         for chunk in rows:
-            columns = (chunk[name].tolist() for name in ("window_end", "fill_until", "metric"))
-            for end, fill_until, metric in zip(*columns, strict=True):
-                window = closed.setdefault(end, _Series(end))
-                window.fill_until = max(window.fill_until, fill_until)
+            keys = plain_rows(chunk, "window_end", *Fleet.KEYS)
+            for key, (metric, *settings) in zip(keys, plain_rows(chunk, "metric", *_SETTINGS)):
+                # A window's rows differ in fill_until, which follows each metric's latest record.
+                closed[key] = max(closed.get(key, settings), settings)
                 if isinstance(metric, str):
-                    window.names.append(metric)
+                    names[key].append(metric)
             yield chunk[list(_OUTPUT)]
 
-        series = self._recall()
-        if series is not None:
-            self._handle.deleteTimer(self._next_deadline(series, key))
         runs = []
-        for end in sorted(closed):
-            if series is not None:
-                runs += series.fill_through(end - 1, key)
-            series = closed[end]
-        yield from self._catch_up(series, runs, key, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._catch_up(self._recall(), [], key, timerValues)
-
-    def _catch_up(self, series: _Series, runs: list[tuple], key: tuple, timer_values):
-        clock = timer_values.getCurrentWatermarkInMs() // 1000
-        runs += series.fill_through(clock - key[-1], key)
-        self._keep(series, key)
+        for key in sorted(closed):
+            end, series = key[0], key[1:]
+            if series in tracks:
+                runs += _fill_through(tracks, series, end - 1)
+            tracks[series] = _Series(end, names[key], *closed[key])
+        for series in list(tracks):
+            runs += _fill_through(tracks, series, clock - tracks[series].lateness)
+            if tracks[series].published >= tracks[series].fill_until:
+                del tracks[series]
         if runs:
             yield pd.DataFrame(runs, columns=_OUTPUT)
 
-    def _recall(self) -> _Series | None:
-        stored = self._state.get()
-        return None if stored is None else _Series(*stored)
-
-    def _keep(self, series: _Series, key: tuple) -> None:
-        """Wait for the series' next window, or forget it if its last one has been published."""
-        if series.published >= series.fill_until:
-            self._state.clear()
-            return
-        self._state.update(astuple(series))
-        self._handle.registerTimer(self._next_deadline(series, key))
-
-    @staticmethod
-    def _next_deadline(series: _Series, key: tuple) -> int:
-        *_, slide, lateness = key
-        return (series.published + slide + lateness) * 1000
+
+def _fill_through(tracks: Tracks, series: tuple, end: int) -> list[tuple]:
+    """Advance a series over the empty windows through ``end``, and give their rows."""
+    published, names, fill_until, slide, _ = tracks[series]
+    count = (min(end, fill_until) - published) // slide
+    if count <= 0:
+        return []
+    run = (*series, published + slide, published + count * slide)
+    tracks[series] = tracks[series]._replace(published=run[-1])
+    no_stats = (None, None, None, None, 0)
+    return [(*run, name, 0, 0, *no_stats) for name in names or [None]]

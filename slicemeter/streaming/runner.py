@@ -1,9 +1,10 @@
 """Starting streaming queries with a checkpoint, and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slicemeter.session import cached, defaults
@@ -15,7 +16,6 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,41 @@ class StreamRunner:
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
         """Hand each non-empty micro-batch to ``handle``, which may use it any number of times."""
+
+        def on_batch(rows: DataFrame, name: str) -> None:
+            if rows.count():
+                handle(rows, name)
+
+        return self._for_each(stream, on_batch, mode)
+
+    def for_each_part(self, *parts: tuple[DataFrame, BatchHandler]) -> StreamingQuery:
+        """Run several streams as one query, and hand the rows of each to its handler, in turn."""
+        columns = [f"part_{number}" for number in range(len(parts))]
+        together, *others = (
+            rows.select(F.struct("*").alias(column)) for (rows, _), column in zip(parts, columns)
+        )
+        for other in others:
+            together = together.unionByName(other, allowMissingColumns=True)
+
+        def on_batch(rows: DataFrame, name: str) -> None:
+            counts = rows.agg(*map(F.count, columns)).first()
+            for (_, handle), column, count in zip(parts, columns, counts):
+                if count:
+                    handle(rows.where(F.col(column).isNotNull()).select(f"{column}.*"), name)
+
+        return self._for_each(together, on_batch, "append")
+
+    def _for_each(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        """``handle`` must begin by counting the rows.
+
+        That runs every partition, which commits its state even if an earlier attempt at the batch
+        has done all the other work.
+        """
         identity = folders.identity(stream.sparkSession, self.checkpoint)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            # Counting runs every partition, which commits its state even if the handler finds
-            # that an earlier attempt has done the work.
             with cached(rows):
-                if rows.count():
-                    handle(rows, f"{identity}-{batch_id:010d}")
+                handle(rows, f"{identity}-{batch_id:010d}")
 
         return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
@@ -75,13 +102,3 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

@@ -12,26 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slicemeter.config import Fleet, ProcessorConfig
-from slicemeter.functions.grid import seconds
-from slicemeter.functions.times import instant
-from slicemeter.operators.decode import (
-    accepted_of,
-    judge_elements,
-    parse_records,
-    parse_rejects,
-    rejected_of,
-)
-from slicemeter.operators.fill import expand_runs
-from slicemeter.operators.windows import nest_windows
+from slicemeter.functions.grid import NEVER, minus, window_bounds
+from slicemeter.functions.hints import computed_once
+from slicemeter.functions.times import arrival_second, instant
+from slicemeter.operators.decode import accepted_of, judge_elements, rejected_of
+from slicemeter.operators.fill import expand_runs, may_run_long
+from slicemeter.operators.windows import assign_windows, nest_windows
 from slicemeter.plans.publish import Holder, closed_windows, publish_windows, with_filled_windows
-from slicemeter.schemas import LANDED_RECORDS
+from slicemeter.policy.verdicts import blocked_windows
+from slicemeter.schemas import LANDED_RECORDS, SERIES
 from slicemeter.session import cached, staged
 from slicemeter.sources import folders
-from slicemeter.sources.store import append_delivery, write_once
+from slicemeter.sources.store import write_once
 from slicemeter.sources.topics import DocumentSink
-from slicemeter.streaming.clock import on_arrival_clock, with_wall_clock
+from slicemeter.streaming.buckets import bucket_count
+from slicemeter.streaming.clock import on_arrival_clock
 from slicemeter.streaming.fill import latest_windows, with_silent_runs
-from slicemeter.streaming.runner import StreamRunner, await_all
+from slicemeter.streaming.journal import Journal
+from slicemeter.streaming.runner import StreamRunner
+from slicemeter.streaming.wall_clock import WallClock
 from slicemeter.streaming.windows import closing_stats
 
 logger = logging.getLogger(__name__)
@@ -46,17 +45,30 @@ class WindowService:
     """Decodes, validates, windows, fills, judges and publishes a stream of messages.
 
     Several processors can share the stream and the sink; they must share their policy too. The
-    service keeps its checkpoints under ``folder``, next to the logs ``rejects`` and ``blocked``.
-    Started again with the same folder, it goes on where it stopped, open windows included.
+    service keeps its checkpoint under ``folder``. Started again with the same folder, it goes on
+    where it stopped, open windows included.
+
+    Its ``journal`` lies there too, and always gets rejects, late records and blocked windows. With
+    ``full_journal`` it also gets a summary of every window and every decision of the policy.
     """
 
-    def __init__(self, configs: Sequence[ProcessorConfig], sink: DocumentSink, folder: str) -> None:
+    def __init__(
+        self,
+        configs: Sequence[ProcessorConfig],
+        sink: DocumentSink,
+        folder: str,
+        *,
+        full_journal: bool = False,
+    ) -> None:
         self._fleet = Fleet(configs)
         self._policy = configs[0].policy
         if any(config.policy != self._policy for config in configs):
             raise ValueError("processors that publish to one sink must have the same policy")
         self._sink = sink
         self._folder = folder
+        self._checkpoint = f"{folder}/checkpoints/windows"
+        self._full_journal = full_journal
+        self.journal = Journal(folder)
 
     def start(
         self,
@@ -68,25 +80,27 @@ class WindowService:
     ) -> "RunningService":
         """Start on a stream. Without an ``interval``, the service drains it and stops.
 
-        With ``wall_clock``, windows also close while no messages come. The source must then hand
-        over all it has in each micro-batch, or the clock would run ahead of a backlog. See
-        ``on_arrival_clock`` for ``disorder``.
+        With ``wall_clock``, windows also close while no messages come, once all earlier ones have
+        been read. See ``on_arrival_clock`` for ``disorder``. It is one query, which reads and
+        parses each message once for the windows, the rejects and the late records.
         """
         if wall_clock and interval is None:
             raise ValueError("a service that follows the wall clock needs an interval")
         self._check_state_fits(messages.sparkSession)
 
-        def runner(name: str) -> StreamRunner:
-            return StreamRunner(f"{self._folder}/checkpoints/{name}", interval)
-
-        clocked = on_arrival_clock(with_wall_clock(messages) if wall_clock else messages, disorder)
-        windows = runner("windows").for_each_batch(self._closing(clocked), self._publish_batch)
-        try:
-            rejects = runner("rejects").for_each_batch(parse_rejects(messages), self._log_rejects)
-        except BaseException:
-            windows.stop()
-            raise
-        return RunningService(windows, rejects, disorder if wall_clock else None)
+        decoded = judge_elements(messages)
+        elements = computed_once(decoded, "elements", F.xxhash64("message_id", "arrived_at"))
+        clock = WallClock(messages.sparkSession, f"{self._folder}/ticks")
+        clocked = on_arrival_clock(clock.mixed_into(elements), disorder)
+        query = StreamRunner(self._checkpoint, interval).for_each_part(
+            (rejected_of(elements), self.journal.log_rejects),
+            (self._missed(accepted_of(elements)), self.journal.log_late),
+            (self._closing(accepted_of(clocked)), self._publish_batch),
+        )
+        if not wall_clock:
+            return RunningService(query)
+        clock.drive(query)
+        return RunningService(query, clock, disorder)
 
     def drain(self, messages: DataFrame) -> None:
         """Process the messages that are new on a stream, then stop. Open windows stay open."""
@@ -109,13 +123,13 @@ class WindowService:
             return
         delivery = f"{BACKLOG}-{folders.identity(spark, handover)}"
         with staged(judge_elements(history)) as elements:
-            self._log_rejects(rejected_of(elements), delivery)
+            self.journal.log_rejects(rejected_of(elements), delivery)
             records = accepted_of(elements)
-            windows = closed_windows(records, fleet, now, count_late=True)
-            self._publish(with_filled_windows(windows, fleet, now), delivery, staged)
-            if fleet.fills:
-                known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
-                write_once(known, f"{handover}/series")
+            with staged(closed_windows(records, fleet, now, count_late=True)) as windows:
+                self._publish(with_filled_windows(windows, fleet, now), delivery, staged)
+                if fleet.fills:
+                    known = latest_windows(windows, fleet, minus(now, fleet.lateness))
+                    write_once(known, f"{handover}/series")
             # Dated to the switch, these are late for exactly the windows published above.
             reach = max(config.size + config.lateness for config in fleet.configs)
             carried = records.where(F.col("ts") > now - reach)
@@ -128,9 +142,15 @@ class WindowService:
         if folders.remember(spark, f"{self._folder}/_settings", digest) != digest:
             raise ValueError(f"the state in {self._folder} was made with other window settings")
 
-    def _closing(self, messages: DataFrame) -> DataFrame:
-        fleet, spark, handover = self._fleet, messages.sparkSession, f"{self._folder}/handover"
-        records = parse_records(messages)
+    def _missed(self, records: DataFrame) -> DataFrame:
+        """One row per record and window that had closed when it came."""
+        fleet = self._fleet
+        closed_until = minus(arrival_second(), fleet.lateness)
+        missed = assign_windows(fleet.fan_out(records), fleet.grid, until=closed_until)
+        return missed.select(*SERIES, *window_bounds(fleet.grid.size))
+
+    def _closing(self, records: DataFrame) -> DataFrame:
+        fleet, spark, handover = self._fleet, records.sparkSession, f"{self._folder}/handover"
         if folders.exists(spark, f"{handover}/records"):
             carried = spark.readStream.schema(LANDED_RECORDS).parquet(f"{handover}/records")
             records = records.unionByName(carried)
@@ -139,68 +159,73 @@ class WindowService:
             return flat
         has_known = folders.exists(spark, f"{handover}/series")
         known = spark.read.parquet(f"{handover}/series") if has_known else None
-        return with_silent_runs(flat, fleet, known)
-
-    def _log_rejects(self, rejects: DataFrame, delivery: str) -> None:
-        append_delivery(rejects, f"{self._folder}/rejects", delivery)
+        return with_silent_runs(flat, fleet, bucket_count(spark, self._checkpoint), known)
 
     def _publish_batch(self, flat: DataFrame, delivery: str) -> None:
         fleet = self._fleet
         if fleet.fills:
             runs = nest_windows(flat, fleet.grid.size, [*Fleet.KEYS, "run_end"])
-            windows = expand_runs(runs, fleet.grid, fleet.strategy, Fleet.KEYS)
+            long = any(c.fills and may_run_long(c.grid, NEVER, c.ttl) for c in fleet.configs)
+            windows = expand_runs(runs, fleet.grid, fleet.strategy, Fleet.KEYS, rebalance=long)
         else:
             windows = nest_windows(flat, fleet.grid.size, Fleet.KEYS)
         self._publish(windows, delivery, cached)
 
     def _publish(self, windows: DataFrame, delivery: str, hold: Holder) -> None:
-        publish_windows(
-            windows,
-            self._policy,
-            lambda documents: self._sink.publish(documents, delivery),
-            lambda blocked: append_delivery(blocked, f"{self._folder}/blocked", delivery),
-            hold,
-        )
+        def log_verdicts(judged: DataFrame) -> None:
+            self.journal.log_blocked(blocked_windows(judged), delivery)
+            if self._full_journal:
+                self.journal.log_decisions(judged, delivery)
+
+        def send(documents: DataFrame) -> None:
+            self._sink.publish(documents, delivery)
+
+        publish_windows(windows, self._policy, send, log_verdicts, hold)
+        if self._full_journal:
+            self.journal.log_summaries(windows, delivery)
         logger.info("published delivery %s", delivery)
 
 
 @dataclass(frozen=True)
 class RunningService:
-    """The queries of a started service.
-
-    ``wall_clock_lag`` is how many seconds the watermark trails the wall clock, if it follows it.
-    """
+    """The query of a started service, and the wall clock that it trails by ``disorder``, if any."""
 
-    windows: StreamingQuery
-    rejects: StreamingQuery
-    wall_clock_lag: int | None
+    query: StreamingQuery
+    clock: WallClock | None = None
+    disorder: int = 0
 
     @property
     def is_active(self) -> bool:
-        """Whether both queries are still running."""
-        return self.windows.isActive and self.rejects.isActive
+        """Whether the service is still running."""
+        return self.query.isActive
 
     def wait(self) -> None:
         """Block until the service has ended, and raise its error if it failed."""
-        await_all([self.windows, self.rejects])
+        try:
+            self.query.awaitTermination()
+        finally:
+            self._stop()
 
     def shut_down(self) -> None:
         """Publish every window that is due by now, then stop. Open windows stay checkpointed."""
-        asked_at = time.time()
         try:
-            self.rejects.processAllAvailable()
-            if self.wall_clock_lag is None:
-                self.windows.processAllAvailable()
+            if self.clock is None:
+                self.query.processAllAvailable()
             else:
-                self._await_watermark(asked_at - self.wall_clock_lag)
+                self._await_watermark(time.time() - self.disorder)
         finally:
-            self.windows.stop()
-            self.rejects.stop()
+            self._stop()
 
     def _await_watermark(self, second: float) -> None:
         """Ticks never run out, so return right after the batch that applied this watermark."""
-        while not self.windows.awaitTermination(_POLL_SECONDS):
-            progress = self.windows.lastProgress
+        self.clock.hurry()
+        while not self.query.awaitTermination(_POLL_SECONDS):
+            progress = self.query.lastProgress
             applied = progress and progress["eventTime"].get("watermark")
-            if applied and datetime.fromisoformat(applied).timestamp() >= second:
+            if applied and datetime.fromisoformat(applied).timestamp() >= int(second):
                 return
+
+    def _stop(self) -> None:
+        self.query.stop()
+        if self.clock is not None:
+            self.clock.join()

@@ -43,6 +43,8 @@ def test_forms_of_time(spark):
         (1577836805, "epoch", 1577836805),
         (59.999, "epoch", 59),
         (0, "epoch", 0),
+        (9223372036854775000, "epoch", 9223372036854775000),
+        (2**63 - 1, "epoch", 2**63 - 1),
         (1.5e18, "epoch", 1_500_000_000_000_000_000),
         ("2020-01-01T00:00:05Z", "iso_zoned", 1577836805),
         ("2020-01-01T01:00:05+01:00", "iso_zoned", 1577836805),
@@ -58,7 +60,8 @@ def test_forms_of_time(spark):
     invalid = [
         -0.5,
         1e30,
-        2**63 - 1,
+        2**63,
+        2.0**63,
         True,
         [5],
         {"seconds": 5},
@@ -132,3 +135,21 @@ def test_only_finite_numbers_and_booleans_are_readings(spark):
         None,
         {"a": 1.0},
     ]
+
+
+def test_the_limits_of_the_json_parser_hold_for_a_whole_message(spark):
+    def beside_a_record(element):
+        return f"[{json.dumps(wire(5))}, {element}]".encode()
+
+    within = ["[" * 990 + "]" * 990, f'{{"{"k" * 50_000}": 1}}', "1" * 1000]
+    beyond = ["[" * 1100 + "]" * 1100, f'{{"{"k" * 60_000}": 1}}', "1" * 1100]
+    topic = messages(spark, map(beside_a_record, within + beyond))
+    assert tuples(decode.parse_records(topic), "message_id") == [(0,), (1,), (2,)]
+    malformed = decode.parse_rejects(topic).where("reason = 'malformed_json'")
+    assert tuples(malformed, "message_id") == [(3,), (4,), (5,)]
+
+
+def test_an_integer_tag_keeps_up_to_38_digits(spark):
+    tags = [int("1" * 38), int("1" * 40)]
+    records = decode.parse_records(messages(spark, [wire(5, dnn=tag) for tag in tags]))
+    assert tuples(records, "message_id", "dnn") == [(0, "1" * 38), (1, "1.1111111111111112E39")]

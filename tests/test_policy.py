@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slicemeter import RemotePolicy, RulePolicy, WindowGrid, aggregate_windows, encode_documents
 from slicemeter.policy import rules
 from slicemeter.policy.fields import from_fields, to_fields
-from slicemeter.policy.remote import HttpPolicyClient
+from slicemeter.policy.remote import Caller, HttpPolicyClient
 from slicemeter.policy.verdicts import blocked_windows, enforce
 from slicemeter.queries.inputs import read_records, read_table
 from tests.builders import TAGS, dicts, frame, record, rule, stats, tuples, write_table
@@ -117,13 +117,13 @@ def test_a_service_is_asked_once_per_window_and_must_say_yes(spark):
     }
 
     class Client:
-        def decide(self, role, windows):
-            assert role == "Auditor" and len(windows) <= 2
+        def decide(self, caller, windows):
+            assert caller.role_name == "Auditor" and len(windows) <= 2
             asked.add(len(windows))
             return [answers[window["tags"]["dnn"]] for window in windows]
 
     windows = windows_of(spark, *(record(5, {"x": 1.0, "y": 2.0}, dnn=name) for name in answers))
-    judged = RemotePolicy(Client, "Auditor", windows_per_request=2).judge(windows)
+    judged = RemotePolicy(Client, Caller(role_name="Auditor"), windows_per_request=2).judge(windows)
     assert [(w["tags"]["dnn"], list(w["metrics"])) for w in published(judged)] == [("a", ["y"])]
     assert asked.value == 3
     assert tuples(blocked_windows(judged), "dnn", "reason") == [("b", None), ("c", "why")]
@@ -135,14 +135,30 @@ def test_a_service_is_asked_once_per_window_and_must_say_yes(spark):
 )
 def test_an_answer_that_cannot_be_enforced_fails_the_job(spark, answer, complaint):
     class Client:
-        def decide(self, role, windows):
+        def decide(self, caller, windows):
             return answer
 
     with pytest.raises(PythonException, match=complaint):
         published(RemotePolicy(Client).judge(windows_of(spark, record(5))))
 
 
-def test_the_http_client_posts_the_role_and_the_windows(monkeypatch):
+def test_a_brief_outage_is_outlasted_and_a_long_one_publishes_nothing(spark):
+    class Client:
+        failures = 2
+
+        def decide(self, caller, windows):
+            self.failures -= 1
+            if self.failures >= 0:
+                raise TimeoutError("unreachable")
+            return [{"allowed": True}] * len(windows)
+
+    windows = windows_of(spark, record(5))
+    assert len(published(RemotePolicy(Client, retry_waits=(0.01, 0.02)).judge(windows))) == 1
+    with pytest.raises(PythonException, match="unreachable"):
+        published(RemotePolicy(Client, retry_waits=(0.01,)).judge(windows))
+
+
+def test_the_http_client_posts_its_identity_and_the_windows(monkeypatch):
     requests = []
 
     def answer(request, timeout):
@@ -151,7 +167,6 @@ def test_the_http_client_posts_the_role_and_the_windows(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     client = HttpPolicyClient("http://policy.invalid/decide", timeout=3)
-    assert client.decide("Processor", [{"window_end": 60}]) == [{"allowed": True}]
-    assert requests == [
-        (client.url, "POST", {"role": "Processor", "windows": [{"window_end": 60}]}, 3)
-    ]
+    assert client.decide(Caller("north"), [{"window_end": 60}]) == [{"allowed": True}]
+    caller = {"source_id": "north", "sink_id": "kafka", "action": "write", "role_name": "Processor"}
+    assert requests == [(client.url, "POST", caller | {"windows": [{"window_end": 60}]}, 3)]

@@ -3,14 +3,13 @@
 import random
 import time
 from dataclasses import replace
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slicemeter import DocumentFolder, FolderTopic, ProcessorConfig, RulePolicy, WindowService
 from slicemeter.operators.strategies import from_python
-from slicemeter.policy.remote import RemotePolicy, RuleExportClient
+from slicemeter.policy.remote import ExportedPolicy, RemotePolicy, RuleExportClient
 from slicemeter.schemas import REJECTS
 from slicemeter.sources.store import read_deliveries
 from tests.brute_force import by_series_and_end, expected_windows
@@ -160,12 +159,12 @@ def test_nothing_is_published_until_the_rules_can_be_read(spark, tmp_path):
 @pytest.mark.parametrize("remote", [False, True])
 def test_changed_rules_take_effect_without_a_restart(spark, tmp_path, remote):
     rules = write_table(tmp_path, "policy_rules", [])
-    policy = RemotePolicy(partial(RuleExportClient, rules)) if remote else RulePolicy(rules)
+    policy = ExportedPolicy(rules, RemotePolicy(RuleExportClient)) if remote else RulePolicy(rules)
     deployment = Deployment(spark, tmp_path, replace(CONFIG, policy=policy))
     stream = deployment.inbox.add(message(wire(3), 3), message(wire(16), 16))
     running = deployment.service().start(stream, interval=0)
     try:
-        running.windows.processAllAvailable()
+        running.query.processAllAvailable()
         write_table(tmp_path, "policy_rules", [rule(1, "redact", "dnn")])
         deployment.inbox.add(message([], 25))
     finally:
@@ -190,3 +189,56 @@ def test_a_subscriber_skips_older_messages_and_closes_windows_while_idle(spark,
     service.start(topic.subscribe(spark), interval=0, wall_clock=True).shut_down()
     assert not spark.streams.active
     assert tuples(output.read(spark), "dnn") == [("due",)]
+
+
+@pytest.mark.parametrize("limit", [None, 1])
+def test_the_wall_clock_waits_for_a_backlog_under_a_read_limit(spark, tmp_path, limit):
+    topic, output = FolderTopic(f"{tmp_path}/in"), DocumentFolder(f"{tmp_path}/out")
+    stream = topic.subscribe(spark, limit=limit)
+    on_time = [message(wire(ts), ts) for ts in (3, 13, 14, 33, 43, 53)]
+    topic.produce(frame(spark, "ingest_messages", on_time), file_count=5)
+    service = WindowService([CONFIG], output, f"{tmp_path}/state")
+    service.start(stream, interval=0, wall_clock=True).shut_down()
+    published = tuples(output.read(spark), "window_end", "sample_count")
+    assert published == [(10, 1), (20, 2), (40, 1), (50, 1), (60, 1)]
+
+
+def test_each_message_is_read_once_for_windows_rejects_and_late_counts(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, CONFIG)
+    stream = deployment.inbox.add(message([wire(3), 7], 3), message(wire(4), 30), message(None, 30))
+    running = deployment.service().start(stream)
+    running.wait()
+    assert sum(progress["numInputRows"] for progress in running.query.recentProgress) == 3
+    assert read_deliveries(spark, f"{deployment.state}/rejects", REJECTS).count() == 2
+    assert tuples(deployment.service().journal.windows(spark), "late_count") == [(1,)]
+
+
+def test_the_journal_has_filled_and_blocked_windows_and_counts_nothing_twice(spark, tmp_path):
+    policy = RulePolicy(write_table(tmp_path, "policy_rules", [rule(1, "deny", dnn="lab")]))
+    config = replace(CONFIG, strategy="ZERO_FILL", ttl=15, policy=policy)
+    deployment = Deployment(spark, tmp_path, config)
+    stream = deployment.inbox.add(
+        message([wire(3, {"y": 1, "x": 2}), wire(3, dnn="lab")], 3),
+        message([wire(4), wire(4), wire(5, dnn="slow")], 25),
+    )
+
+    class CrashingSink:
+        def publish(self, documents, delivery):
+            raise ConnectionError("lost")
+
+    with pytest.raises(StreamingQueryException):
+        WindowService([config], CrashingSink(), deployment.state, full_journal=True).drain(stream)
+    service = WindowService([config], deployment.output, deployment.state, full_journal=True)
+    service.drain(stream)
+
+    columns = ("dnn", "window_end", "published", "sample_count", "late_count", "metric_names")
+    assert tuples(service.journal.windows(spark), *columns) == [
+        ("broadband", 10, True, 1, 2, "x,y"),
+        ("broadband", 20, True, 0, 0, "x,y"),
+        ("lab", 10, True, 1, 0, ""),
+        ("lab", 20, True, 0, 0, ""),
+        ("slow", 10, False, 0, 1, ""),
+    ]
+    decisions = tuples(service.journal.decisions(spark), "dnn", "allowed")
+    assert decisions == [("broadband", True)] * 2 + [("lab", False)] * 2
+    assert tuples(deployment.output.read(spark), "dnn") == [("broadband",)] * 2

@@ -30,6 +30,12 @@ def test_a_subscription_starts_at_the_latest_offset(spark):
     }
 
 
+def test_a_read_limit_bounds_each_batch(spark):
+    session = MagicMock()
+    TOPIC.subscribe(session, limit=500)
+    assert options_given(session.readStream)["maxOffsetsPerTrigger"] == "500"
+
+
 def test_history_ends_where_the_subscription_begins(spark):
     session = MagicMock()
     TOPIC.history(session, before=12)

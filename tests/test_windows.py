@@ -15,6 +15,7 @@ from slicemeter.operators.documents import encode_documents
 from slicemeter.operators.records import retain_since
 from slicemeter.operators.ticks import aggregate_at_ticks, judge_ticks
 from slicemeter.operators.windows import aggregate_resolutions, flatten_windows
+from slicemeter.plans.batch import store_record_windows
 from slicemeter.plans.publish import closed_windows, with_filled_windows
 from tests.brute_force import by_series_and_end, expected_windows
 from tests.builders import TAGS, dicts, frame, record, stats, tuples
@@ -59,7 +60,10 @@ def test_required_tags_and_a_time_from_1970_make_a_record_valid(spark):
         record(2**63 - 1, arrived=1),
         record(0, snssai_sst="", snssai_sd=None, event=None),
     ]
-    assert tuples(records_of(spark, *rows), "ts", *TAGS) == [(0, "", "", "broadband", "")]
+    assert tuples(records_of(spark, *rows), "ts", *TAGS) == [
+        (0, "", "", "broadband", ""),
+        (2**63 - 1, *TAGS.values()),
+    ]
 
 
 def test_early_windows_start_at_zero_but_keep_their_duration(spark):
@@ -94,6 +98,29 @@ def test_the_largest_doubles_give_their_mean_and_valid_json(spark):
     assert document["metrics"]["x"]["mean"] == pytest.approx(statistics.mean(values))
 
 
+@pytest.mark.parametrize("values", [[1.0, 1e200], [3.0, -1e300, 1e308, 5.0], [1e-100, 3e-100]])
+@pytest.mark.parametrize("slide", [20, 10])
+def test_the_deviation_of_readings_of_any_magnitude(spark, values, slide):
+    records = records_of(spark, *(record(11 * n % 20, {"x": x}) for n, x in enumerate(values)))
+    whole = aggregate_windows(records, WindowGrid(20, slide)).where("window_end = 20").first()
+    assert whole.metrics["x"].std == pytest.approx(statistics.stdev(values), rel=1e-12, abs=0)
+
+
+def test_only_a_record_whose_own_window_end_overflows_is_set_aside(spark, tmp_path):
+    rows = [record(ts, arrived=1) for ts in (-1, 9223372036854775000, 2**63 - 1)]
+    stored = store_record_windows(frame(spark, "measurements", rows), WindowGrid(), str(tmp_path))
+    assert tuples(stored.windows, "window_end") == [(9223372036854775020,)]
+    assert (stored.dropped_records, stored.unplaced_records) == (1, 1)
+
+
+def test_a_json_column_with_text_after_its_value_gives_no_reading(spark):
+    texts = ['{"k":1}', '{"k":1},"x":2', '{"k":1},"end":true}', '{"k":1},2', '{"k":1}]']
+    rows = [("a", ts, text) for ts, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "key string, t int, p string")
+    records = as_records(table, ["key"], "t", json_columns=["p"])
+    assert [row["metrics"] for row in dicts(records, "ts")] == [{"p.k": 1}, {}, {}, {}, {}]
+
+
 def test_resolutions_need_not_divide_each_other(spark):
     records = records_of(spark, *(record(ts, {"x": 1.0}) for ts in range(0, 1000, 7)))
     together = aggregate_resolutions(records, [4, 6, 9])
