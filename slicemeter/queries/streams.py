@@ -20,6 +20,7 @@ from slicemeter.schemas import SERIES_FIELDS, WINDOWS
 from slicemeter.session import work_folder
 from slicemeter.sources.store import read_deliveries
 from slicemeter.streaming import windows
+from slicemeter.streaming.alerts import AlertRules, read_alerts, watch_thresholds
 from slicemeter.streaming.callbacks import CallbackSink, Ledger, deliver_windows
 from slicemeter.streaming.clock import clocked_records
 from slicemeter.streaming.expiries import series_expiries
@@ -109,6 +110,24 @@ def stream_series_expiries(spark: SparkSession, data_dir: str, *, ttl: int = TTL
     return spark.read.parquet(stream_measurements(spark, data_dir, start))
 
 
+def stream_threshold_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delay_limit: float = 30.0,
+    loss_limit: float = 1.0,
+    min_windows: int = 3,
+) -> DataFrame:
+    """Alert while a series' delay or loss stays high, until it recovers or falls silent."""
+    rules = AlertRules({"delay_ms": delay_limit, "loss_pct": loss_limit}, min_windows)
+
+    def start(rows: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
+        lateness = MINUTE_PROCESSOR.lateness
+        return watch_thresholds(clocked_records(rows), MINUTES, lateness, rules, path, runner)
+
+    return read_alerts(spark, stream_measurements(spark, data_dir, start))
+
+
 def _receipt(window: dict) -> dict:
     metrics = window["metrics"].values()
     return window["tags"] | {

@@ -46,3 +46,19 @@ WITH {MEASURED}, {windows_of(placed(300, where=live(30)))}
 SELECT {KEY}, window_start, window_end, sample_count, count(metric) AS metric_total,
        coalesce(sum(metric_count), 0)::BIGINT AS reading_total
 FROM windows GROUP BY ALL"""
+
+THRESHOLD_ALERTS = f"""
+WITH {MEASURED}, {windows_of(placed(60, where=live(20)))}, breaches AS (
+    SELECT *, window_end - 60 * row_number() OVER (PARTITION BY {KEY}, metric ORDER BY window_end)
+              AS run
+    FROM stats
+    WHERE round(metric_mean, 6) > CASE metric WHEN 'delay_ms' THEN 30 WHEN 'loss_pct' THEN 1 END
+), runs AS (
+    SELECT {KEY}, metric, min(window_end) AS first_end, min(window_end) + 120 AS raised_end,
+           max(window_end) AS last_end, count(*) AS window_count, max(metric_mean) AS peak_mean
+    FROM breaches GROUP BY {KEY}, metric, run HAVING count(*) >= 3
+)
+SELECT runs.*, CASE WHEN last_end + 80 > {NOW} THEN 'open'
+                    WHEN metric_count > 0 THEN 'recovered' ELSE 'silent' END AS status
+FROM runs LEFT JOIN (SELECT *, window_end - 60 AS last_end FROM stats)
+USING ({KEY}, metric, last_end)"""

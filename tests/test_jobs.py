@@ -3,10 +3,13 @@
 import json
 import random
 import re
+import shutil
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from slicemeter.functions.times import arrival_second
 from slicemeter.queries import (
     analysis,
     analysis_sql,
@@ -27,7 +30,7 @@ from slicemeter.queries import (
 )
 from slicemeter.schemas import STAT_MEMBERS
 from slicemeter.sources.tables import DELIVERY_BYTES_PER_CORE, StoredTable
-from tests.builders import record, write_table
+from tests.builders import message, record, wire, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -38,6 +41,8 @@ STATEMENTS = {
     service.restart_after_stop: service_sql.LIVE_WINDOWS_WITH_DEFAULT_LATENESS,
     service.live_policy_service: service_sql.LIVE_WINDOWS_UNDER_POLICY,
     service.external_policy_decisions: service_sql.LIVE_WINDOWS_UNDER_POLICY,
+    service.policy_decision_log: service_sql.POLICY_DECISIONS,
+    service.live_service_journal: service_sql.SUMMARIES_AND_LATE_COUNTS,
     service.broker_topic_service: service_sql.WINDOWS_DUE_BY_WALL_CLOCK,
     service.replay_from_start_time: service_sql.REPLAYED_WINDOWS,
     service.replay_with_fill_and_policy: service_sql.REPLAYED_FILLED_WINDOWS_UNDER_POLICY,
@@ -49,6 +54,7 @@ STATEMENTS = {
     streams.stream_window_upserts: streams_sql.OPEN_AND_CLOSED_WINDOWS,
     streams.stream_cross_event_windows: streams_sql.LINK_AND_RADIO_WINDOWS,
     streams.stream_series_expiries: streams_sql.SERIES_EXPIRIES,
+    streams.stream_threshold_alerts: streams_sql.THRESHOLD_ALERTS,
     streams.deliver_windows_to_callback: streams_sql.DELIVERY_LEDGER,
     ingest.decode_messages: ingest_sql.MESSAGE_SHAPES,
     ingest.decode_records: ingest_sql.VALID_RECORDS,
@@ -116,12 +122,61 @@ def test_job_on_sample_tables(spark, data_root, job):
 
 @each_job
 def test_job_on_odd_tables_with_streams_restarted_midway(spark, odd_dir, job, monkeypatch):
-    monkeypatch.setattr(StoredTable, "_bytes_per_core", lambda _: 2 * DELIVERY_BYTES_PER_CORE)
+    deliveries = StoredTable.deliveries
+
+    def with_stop_midway(table, stops=()):
+        middle = table.read().agg(F.percentile_approx(arrival_second(), 0.5)).first()[0]
+        return deliveries(table, [*stops, middle])
+
+    monkeypatch.setattr(StoredTable, "deliveries", with_stop_midway)
     expected = run_sql(odd_dir, STATEMENTS[job])
     assert expected.num_rows
     assert_same_rows(job(spark, odd_dir).toArrow(), expected)
 
 
+def test_a_large_table_takes_several_batches_of_one_run_and_leaves_no_copy(
+    spark, odd_dir, work_root, monkeypatch
+):
+    monkeypatch.setattr(StoredTable, "_bytes_per_core", lambda _: 3 * DELIVERY_BYTES_PER_CORE)
+    published = service.live_window_service(spark, odd_dir).toArrow()
+    assert_same_rows(published, run_sql(odd_dir, service_sql.LIVE_WINDOWS))
+    assert len(list(work_root.glob("service-*/checkpoints/windows/commits/[0-9]"))) >= 3
+    assert not list(work_root.glob("feed-*"))
+
+
+@pytest.fixture(scope="module")
+def end_of_time_dir(tmp_path_factory, odd_dir):
+    """Times whose windows end just within the range of a BIGINT, and one beyond every window."""
+    folder, metrics = tmp_path_factory.mktemp("end-of-time"), {"delay_ms": 50.0, "down_mbps": 1.0}
+    shutil.copytree(odd_dir, folder, dirs_exist_ok=True)
+    times = [5, 9223372036854775000, 2**63 - 9, 2**63 - 1]
+    write_table(folder, "measurements", [record(ts, metrics, arrived=5) for ts in times])
+    messages = [message([wire(ts, metrics) for ts in times], 5), message([], 1000, 1)]
+    write_table(folder, "ingest_messages", messages)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(job for job in STATEMENTS if job.__module__ in (windows.__name__, silence.__name__)),
+        analysis.drop_late_records,
+        analysis.lateness_what_if,
+        analysis.live_replay_differences,
+        analysis.smoothed_window_means,
+        analysis.window_deviation_scores,
+        ingest.record_fates,
+        ingest.stream_ingest_health,
+        service.live_fill_service,
+        streams.stream_window_upserts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_time_overflows_a_job(spark, end_of_time_dir, job):
+    result = job(spark, end_of_time_dir).toArrow()
+    assert "window_end" not in result.schema.names or not result["window_end"].null_count
+
+
 @pytest.fixture(scope="module")
 def long_history_dir(tmp_path_factory):
     """One series that reports on and off for about a year."""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from slicemeter import CallbackSink, WindowGrid
 from slicemeter.schemas import LANDED_RECORDS, REJECTS, WINDOWS
+from slicemeter.sources import folders
 from slicemeter.sources.store import read_deliveries
 from slicemeter.streaming import windows
+from slicemeter.streaming.alerts import AlertRules, read_alerts, read_notices, watch_thresholds
 from slicemeter.streaming.callbacks import Ledger, deliver_windows
 from slicemeter.streaming.clock import clocked_records
 from slicemeter.streaming.expiries import series_expiries
@@ -114,6 +116,42 @@ def test_a_live_table_discards_only_its_own_superseded_copies(spark, tmp_path, m
     assert left == [("a", "part=open"), ("b", "part=final-b"), ("d", "part=open")]
 
 
+def test_far_future_rows_do_not_make_later_batches_cost_more(spark, tmp_path, monkeypatch):
+    table, listed = LiveTable(str(tmp_path), "key bigint, total int", ["key"]), []
+    children = folders.children
+    monkeypatch.setattr(folders, "children", lambda *args: listed.append(args) or children(*args))
+    costs = []
+    for number in range(7):
+        listed.clear()
+        now = 2**30 + 3600 * number
+        upsert(spark, table, str(number), (now, 1, now + 9, now), (now * 1000, 1, now * 1000, now))
+        (version,) = tmp_path.glob(f"v*-{number}")
+        costs.append((len(listed), spark.read.parquet(str(version)).count()))
+    assert len(set(costs[2:])) == 1
+
+    due = 2**30 * 1000
+    upsert(spark, table, "7", (due, 2, due, due - 5))
+    totals = dict(tuples(table.read(spark), "key", "total"))
+    assert table.read(spark).count() == 14 and totals[due] == 2
+
+
+def test_an_alert_is_raised_at_once_and_ends_by_recovery_or_the_clock(spark, inbox, runner, path):
+    def run(*rows):
+        records, rules = clocked_records(inbox.add(*rows)), AlertRules({"x": 1}, min_windows=2)
+        watch_thresholds(records, GRID, 5, rules, path, runner).awaitTermination()
+        return tuples(read_alerts(spark, path), "dnn", "last_end", "peak_mean", "status")
+
+    def series(dnn, *values):
+        return [record(10 * n, {"x": float(x)}, arrived=0, dnn=dnn) for n, x in enumerate(values)]
+
+    early = [*series("a", 2, 9, 3, 1), *series("b", 2, 2, 4), *series("c", 5, 1.0000001, 5)]
+    assert run(*early, record(-1, arrived=25)) == [("a", 20, 9, "open"), ("b", 20, 2, "open")]
+    assert run(record(-1, arrived=44.9)) == [("a", 30, 9, "open"), ("b", 30, 4, "open")]
+    assert run(record(-1, arrived=45)) == [("a", 30, 9, "recovered"), ("b", 30, 4, "silent")]
+    notices = tuples(read_notices(spark, path), "dnn", "status")
+    assert notices == [("a", "raised"), ("a", "recovered"), ("b", "raised"), ("b", "silent")]
+
+
 def test_a_series_expires_at_its_tick_even_if_it_reports_at_that_instant(
     spark, inbox, runner, path
 ):
