@@ -60,7 +60,8 @@ def test_whole_reordered_and_half_items_are_caught_and_less_is_not(spark, block_
     found = find_contamination(frame(spark, numbered(texts)), benchmark, rules)
     expected = [(0, 7, 1), (1, 7, 1), (2, 7, 0.5), (7, 8, 1)]
     assert tuples(found, "doc_id", "item_id", "coverage") == expected
-    assert found.where("doc_id = 1").first().tiles == [(0, 65, 4), (4, 135, 5), (9, 99, 6), (15, 30, 5)]
+    reordered = found.where("doc_id = 1").first()
+    assert reordered.tiles == [(0, 65, 4), (4, 135, 5), (9, 99, 6), (15, 30, 5)]
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])

@@ -26,8 +26,8 @@ each_stage = pytest.mark.parametrize(
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    documents = [*CLEAN, *PLANTED.values()]
-    return write_tables(tmp_path_factory.mktemp("corpus"), documents=documents, benchmark=[(1, ITEM)])
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_tables(folder, documents=[*CLEAN, *PLANTED.values()], benchmark=[(1, ITEM)])
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_the_run_agrees(spark, data_dir):

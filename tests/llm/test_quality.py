@@ -71,7 +71,8 @@ def test_profiles_agree_with_plain_counting(texts):
         texts, profiles.class_counts(), profiles.common_word_counts(["a", "é"]), strict=True
     ):
         plain = [word.strip(".") for word in words_of(text)]
-        assert +Counter(dict(zip(CHARACTER_CLASSES, classes))) == Counter(map(character_class, text))
+        named = list(map(character_class, text))
+        assert classes.tolist() == [named.count(name) for name in CHARACTER_CLASSES]
         assert [*common[:2], common.sum()] == [plain.count("a"), plain.count("é"), len(plain)]
 
 
@@ -94,7 +95,8 @@ def test_each_language_gets_its_own_common_words(references):
 
 
 def test_junk_is_rejected_for_its_reason_and_clean_prose_is_kept(spark, references, clean_rows):
-    verdicts = judge_quality(frame(spark, numbered(text for _, text in JUNK) + clean_rows), references)
+    documents = frame(spark, numbered(text for _, text in JUNK) + clean_rows)
+    verdicts = judge_quality(documents, references)
     expected = [(reason, False) for reason, _ in JUNK] + [(None, True)] * len(clean_rows)
     assert [row[1:] for row in tuples(verdicts, "doc_id", "reason", "kept")] == expected
 

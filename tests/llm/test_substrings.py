@@ -28,7 +28,9 @@ def cleaned(spark, rows, rules=RepeatRules()):
     return tuples(result, "doc_id", "text", "n_words", "n_removed")
 
 
-@pytest.mark.parametrize(("width", "anchor", "letters"), [(6, 2, "abcd"), (9, 4, "ab"), (4, 4, "abcdefg")])
+@pytest.mark.parametrize(
+    ("width", "anchor", "letters"), [(6, 2, "abcd"), (9, 4, "ab"), (4, 4, "abcdefg")]
+)
 def test_texts_full_of_chance_repeats(spark, width, anchor, letters):
     draw = random.Random(width)
     rows = numbered(" ".join(draw.choices(letters, k=draw.randrange(45))) for _ in range(40))
@@ -58,7 +60,8 @@ def test_repeats_are_maximal_and_name_their_source(spark):
 def test_odd_rows_keep_their_words_and_a_null_id_comes_first(spark):
     tail = " ".join(words_of(odd_rows()[8][1])[-20:])
     rows = [*odd_rows(), (2000, tail), (-5, prose(904))]
-    expected = [(row[0], " ".join(words_of(row[1])), len(words_of(row[1])), 0) for row in odd_rows()]
+    worded = [(doc_id, words_of(text)) for doc_id, text, *_ in odd_rows()]
+    expected = [(doc_id, " ".join(words), len(words), 0) for doc_id, words in worded]
     expected += [(2000, "", 20, 20), (-5, "", 120, 120)]
     assert sorted(cleaned(spark, rows), key=repr) == sorted(expected, key=repr)
 

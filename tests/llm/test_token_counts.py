@@ -60,7 +60,7 @@ def test_each_rule_allocates_as_token_by_token(widths, spans, crossing):
     assert counts.tolist() == pytest.approx(allocated(zip(starts, ends), sections, crossing))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], prose(1), "a" + " " * 2001 + "b \n" * 3 + " " * 9])
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], prose(1), "a" + " " * 2001 + "b \n" * 3 + "   "])
 def test_spans_from_ranks_are_the_offsets_of_the_same_vocabulary(offsets_of, text):
     assert list(zip(*Vocabulary.read(RANKS).span_finder()(text))) == offsets_of(text)
 
