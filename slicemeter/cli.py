@@ -160,6 +160,9 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace, config: Processor
         switch = service.switch_time(spark, int(time.time()) - arguments.disorder)
         service.catch_up(topic.history(spark, switch), switch)
     limit = arguments.read_limit or spark.sparkContext.defaultParallelism * topic.LIMIT_PER_CORE
+    if arguments.drain and isinstance(topic, KafkaTopic):
+        # A drain goes by the latest message read, so no partition may be left behind another.
+        limit = None
     messages = topic.subscribe(spark, switch, limit)
     if arguments.drain:
         service.start(messages, disorder=arguments.disorder).wait()

@@ -14,15 +14,17 @@ from slicemeter.functions.times import instant
 from slicemeter.operators.records import valid_records
 from slicemeter.operators.windows import assign_windows
 
+_WATERMARK = "spark.watermarkDelayMs"
 
-def on_arrival_clock(stream: DataFrame, disorder: int = 0) -> DataFrame:
-    """Let the watermark follow the latest ``arrived_at`` of any row, valid or not.
+
+def on_arrival_clock(stream: DataFrame, disorder: int = 0, clock: str = "arrived_at") -> DataFrame:
+    """Let the watermark follow the latest ``clock`` of any row, valid or not.
 
     ``disorder`` is the number of seconds by which the source may hand over rows out of arrival
     order, as the partitions of a topic do; windows are held back that much longer. The observed
     count shows in the query's progress, and it stops filters from moving ahead of the watermark.
     """
-    return stream.withWatermark("arrived_at", f"{disorder} seconds").observe(
+    return stream.withWatermark(clock, f"{disorder} seconds").observe(
         "arrivals", F.count("*").alias("rows")
     )
 
@@ -32,16 +34,14 @@ def clocked_records(rows: DataFrame, disorder: int = 0) -> DataFrame:
     return valid_records(on_arrival_clock(rows, disorder))
 
 
-def with_clock_time(
-    stream: DataFrame, name: str, second: Column, clock: str = "arrived_at"
-) -> DataFrame:
-    """Add a TIMESTAMP column that stateful operators compare with the watermark on ``clock``.
+def with_clock_time(stream: DataFrame, name: str, second: Column) -> DataFrame:
+    """Add a TIMESTAMP column that stateful operators compare with the stream's watermark.
 
     Spark recognises such a column by the metadata that ``withWatermark`` put on the clock.
     """
-    watermark = stream.schema[clock].metadata
-    if not watermark:
-        raise ValueError(f"the stream has no watermark on {clock}")
+    marks = (field.metadata for field in stream.schema if _WATERMARK in field.metadata)
+    if (watermark := next(marks, None)) is None:
+        raise ValueError("the stream has no watermark")
     return stream.select("*", instant(second).alias(name, metadata=watermark))
 
 

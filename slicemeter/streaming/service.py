@@ -80,9 +80,10 @@ class WindowService:
     ) -> "RunningService":
         """Start on a stream. Without an ``interval``, the service drains it and stops.
 
-        With ``wall_clock``, windows also close while no messages come, once all earlier ones have
-        been read. See ``on_arrival_clock`` for ``disorder``. It is one query, which reads and
-        parses each message once for the windows, the rejects and the late records.
+        With ``wall_clock``, a window closes once every topic partition has been read past its
+        deadline, even while no messages come. Without, the latest message read closes it; see
+        ``on_arrival_clock`` for ``disorder``. It is one query, which reads and parses each message
+        once for the windows, the rejects and the late records.
         """
         if wall_clock and interval is None:
             raise ValueError("a service that follows the wall clock needs an interval")
@@ -91,14 +92,23 @@ class WindowService:
         decoded = judge_elements(messages)
         elements = computed_once(decoded, "elements", F.xxhash64("message_id", "arrived_at"))
         clock = WallClock(messages.sparkSession, f"{self._folder}/ticks")
-        clocked = on_arrival_clock(clock.mixed_into(elements), disorder)
-        query = StreamRunner(self._checkpoint, interval).for_each_part(
+        own_time = instant(0) if wall_clock else F.col("arrived_at")
+        timed = elements.withColumn("clock", own_time).unionByName(
+            clock.ticks("clock"), allowMissingColumns=True
+        )
+        records = accepted_of(on_arrival_clock(timed, disorder, "clock"))
+        parts = [
             (rejected_of(elements), self.journal.log_rejects),
             (self._missed(accepted_of(elements)), self.journal.log_late),
-            (self._closing(accepted_of(clocked)), self._publish_batch),
-        )
+            (self._closing(records), self._publish_batch),
+        ]
+        runner = StreamRunner(self._checkpoint, interval)
         if not wall_clock:
-            return RunningService(query)
+            return RunningService(runner.for_each_part(*parts))
+
+        arrivals = elements.where(F.col("element_index") == 0)
+        progress = (arrivals.select("topic_partition", "arrived_at"), clock.follow)
+        query = runner.for_each_part(*parts, progress)
         clock.drive(query)
         return RunningService(query, clock, disorder)
 
@@ -153,7 +163,7 @@ class WindowService:
         fleet, spark, handover = self._fleet, records.sparkSession, f"{self._folder}/handover"
         if folders.exists(spark, f"{handover}/records"):
             carried = spark.readStream.schema(LANDED_RECORDS).parquet(f"{handover}/records")
-            records = records.unionByName(carried)
+            records = records.unionByName(carried, allowMissingColumns=True)
         flat = closing_stats(fleet.fan_out(records), fleet.grid, fleet.lateness, Fleet.KEYS)
         if not fleet.fills:
             return flat

@@ -1,4 +1,4 @@
-"""Letting time pass on a stream while its source is idle."""
+"""A stream's clock that follows the wall clock, but never passes an unread message."""
 
 import logging
 import threading
@@ -16,32 +16,39 @@ logger = logging.getLogger(__name__)
 
 _SECONDS_BETWEEN_TICKS = 1.0
 
-# A tick's file is removed once this many later ones have been read.
-_TICKS_KEPT = 3
+# A tick is read by the next micro-batch, and its file is removed after this many later ones.
+_TICKS_KEPT = 8
 
 
 class WallClock:
-    """Ticks that move a stream's watermark to the present, but never past an unread message.
+    """Ticks that tell a query up to which time it has read its source.
 
-    The clock notes the time, waits until the query has read all that its sources hold, and only
-    then hands it that time. So a backlog may take any number of micro-batches. While messages keep
-    coming no tick is needed, since their own arrival times move the watermark.
+    While there are messages, that is as far as the slowest topic partition has come. So a backlog
+    may take any number of micro-batches, however unevenly they cut the partitions. For an idle
+    source, the clock notes the present, waits until nothing is left to read, and hands that on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self._wake = threading.Event()
+        self._written: deque[str] = deque()
+        self._writing, self._wake = threading.Lock(), threading.Event()
         self._thread: threading.Thread | None = None
 
-    def mixed_into(self, stream: DataFrame) -> DataFrame:
-        """The stream with one more row per tick, which is null but for ``arrived_at``."""
+    def ticks(self, name: str) -> DataFrame:
+        """The stream of ticks, as one TIMESTAMP column."""
         folders.create(self._spark, self._folder)
-        arrival = F.timestamp_micros(F.col("value").cast("bigint")).alias("arrived_at")
-        ticks = self._spark.readStream.text(self._folder).select(arrival)
-        return stream.unionByName(ticks, allowMissingColumns=True)
+        lines = self._spark.readStream.text(self._folder)
+        return lines.select(F.timestamp_micros(F.col("value").cast("bigint")).alias(name))
+
+    def follow(self, arrivals: DataFrame, _delivery: str) -> None:
+        """Tick after a batch, given its messages. A partition without any has nothing waiting."""
+        latest = F.max(F.unix_micros("arrived_at")).alias("latest")
+        (slowest,) = arrivals.groupBy("topic_partition").agg(latest).agg(F.min("latest")).first()
+        if slowest is not None:
+            self._tick(slowest)
 
     def drive(self, query: StreamingQuery) -> None:
-        """Tick in the background for as long as the query runs."""
+        """Tick in the background whenever the query is idle, for as long as it runs."""
         self._thread = threading.Thread(target=self._run, args=[query], daemon=True)
         self._thread.start()
 
@@ -55,10 +62,13 @@ class WallClock:
         self._thread.join()
 
     def _run(self, query: StreamingQuery) -> None:
-        written: deque[str] = deque()
         while query.isActive:
+            micros = time.time_ns() // 1000
             try:
-                self._tick(query, written)
+                query.processAllAvailable()
+                # Waiting also ends when the query is stopped, perhaps in the middle of a backlog.
+                if query.isActive:
+                    self._tick(micros)
             except Exception:
                 # A failed query reports its own error. After any other, the next tick makes up.
                 if query.isActive:
@@ -66,12 +76,10 @@ class WallClock:
             self._wake.wait(_SECONDS_BETWEEN_TICKS)
             self._wake.clear()
 
-    def _tick(self, query: StreamingQuery, written: deque[str]) -> None:
-        micros = time.time_ns() // 1000
-        query.processAllAvailable()
-        if not query.isActive:
-            return
-        written.append(f"{self._folder}/{uuid.uuid4().hex}")
-        folders.write_text(self._spark, written[-1], str(micros))
-        if len(written) > _TICKS_KEPT + 1:
-            folders.discard(self._spark, written.popleft())
+    def _tick(self, micros: int) -> None:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with self._writing:
+            folders.write_text(self._spark, path, str(micros))
+            self._written.append(path)
+            if len(self._written) > _TICKS_KEPT:
+                folders.discard(self._spark, self._written.popleft())

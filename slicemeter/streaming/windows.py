@@ -40,9 +40,7 @@ def event_time_stats(records: DataFrame, grid: WindowGrid, lateness: int) -> Dat
         .withColumn("measured_at", instant(F.col("ts")))
         .withWatermark("measured_at", f"{lateness} seconds")
     )
-    windowed = with_clock_time(
-        spread_panes(counted, grid), "closes_at", F.col("window_end"), clock="measured_at"
-    )
+    windowed = with_clock_time(spread_panes(counted, grid), "closes_at", F.col("window_end"))
     return summarize(windowed, [*SERIES, "window_end", "closes_at"])
 
 

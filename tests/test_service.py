@@ -195,8 +195,10 @@ def test_a_subscriber_skips_older_messages_and_closes_windows_while_idle(spark,
 def test_the_wall_clock_waits_for_a_backlog_under_a_read_limit(spark, tmp_path, limit):
     topic, output = FolderTopic(f"{tmp_path}/in"), DocumentFolder(f"{tmp_path}/out")
     stream = topic.subscribe(spark, limit=limit)
-    on_time = [message(wire(ts), ts) for ts in (3, 13, 14, 33, 43, 53)]
-    topic.produce(frame(spark, "ingest_messages", on_time), file_count=5)
+    # Every record is on time, but one topic partition is read far ahead of the other.
+    for segment in ([(3, 0), (43, 1)], [(13, 0), (53, 1)], [(14, 0), (33, 0)]):
+        rows = [message(wire(ts), ts, partition) for ts, partition in segment]
+        topic.produce(frame(spark, "ingest_messages", rows), file_count=1)
     service = WindowService([CONFIG], output, f"{tmp_path}/state")
     service.start(stream, interval=0, wall_clock=True).shut_down()
     published = tuples(output.read(spark), "window_end", "sample_count")
