@@ -2,9 +2,12 @@
 
 import base64
 import os
+import re
+import string
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from slicemeter.llm.texts import Words, exclusive_sums, objects, utf8_bytes
+from slicemeter.llm.texts import Words, objects, utf8_bytes
 
 # The usual split of byte-level BPE. Its ``\s+(?!\S)`` is taken in steps of up to 1,000 characters,
 # which matches the same and doesn't overflow the regex engine on a million blanks.
@@ -24,7 +27,7 @@ BYTE_LEVEL_SPLIT = (
 _REMEMBERED_WORDS = 650_000
 _REMEMBERED_LENGTH = 40
 
-_WHITE_SPACE_PROBE = " One  two,\nthree.\t4\r\n5 \x0b'six\x0cé \n\n"
+_PROBE = f" One  two,\nthree.\t4\r\n5 \x0b'six\x0cé \n\ncamelCase it's. ñu, {string.ascii_letters}"
 
 # The first code point of each token of a text, and the one after its last.
 SpanFinder = Callable[[str], tuple[np.ndarray, np.ndarray]]
@@ -95,48 +98,65 @@ class Vocabulary:
 class TextEncoder:
     """Turns texts into the ids that a ``tokenizers`` file gives them, without added tokens.
 
-    A tokenizer that drops white space gives a text the ids of its words in turn. Each distinct word
-    is then encoded once and remembered, which is several times faster. Broadcast the encoder, so
-    that a worker keeps what it has learned from one task to the next.
+    A tokenizer that lower-cases, drops white space and parts letters from punctuation gives a text
+    the ids of its words in turn. If a probe shows that, each distinct word is encoded once and
+    remembered, which is several times faster. Broadcast the encoder, so that a worker keeps what it
+    has learned from one task to the next.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         tokenizer = vocabulary.tokenizer()
-        whole, *words = _encode(tokenizer, [_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-        self.drops_white_space = whole == list(chain.from_iterable(words))
         self.id_count = max(tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if self.id_count <= 1 << 16 else np.uint32)
+        self.goes_by_words = _WordIds(tokenizer, self.dtype).suits_tokenizer()
         self._vocabulary = vocabulary
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._word_ids: _WordIds | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
-        if not self.drops_white_space:
-            return self._encode_afresh(objects(texts))
-        words = Words.split(texts)
-        coded = words.values.dictionary_encode()
-        packed = pa.array(self._packed_ids(objects(coded.dictionary)), pa.large_binary())
-        data, offsets = utf8_bytes(packed.take(coded.indices))
-        return data.view(self.dtype), offsets[words.offsets] // self.dtype.itemsize
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        ids, offsets = self._encode_afresh([words[place] for place in places])
-        data, bounds = ids.tobytes(), (offsets * self.dtype.itemsize).tolist()
-        for place, start, end in zip(places, bounds, bounds[1:]):
-            packed[place] = data[start:end]
-        short = ((words[at], packed[at]) for at in places if len(words[at]) <= _REMEMBERED_LENGTH)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        return packed
-
-    def _encode_afresh(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        self._tokenizer = self._tokenizer or self._vocabulary.tokenizer()
-        encoded = _encode(self._tokenizer, texts)
-        offsets = exclusive_sums(np.fromiter(map(len, encoded), np.int64))
-        return np.fromiter(chain.from_iterable(encoded), self.dtype), offsets
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self._word_ids is None:
+            self._word_ids = _WordIds(self._vocabulary.tokenizer(), self.dtype)
+        if self.goes_by_words:
+            words = Words.split(texts)
+            coded = words.values.dictionary_encode()
+            distinct = list(map(self._word_ids.__getitem__, objects(coded.dictionary)))
+            data, offsets = utf8_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+            offsets = offsets[words.offsets]
+        else:
+            whole = list(map(self._word_ids.encode_whole, objects(texts)))
+            data, offsets = utf8_bytes(pa.array(whole, pa.large_binary()))
+        return data.view(self.dtype), offsets // self.dtype.itemsize
+
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of each word, worked out when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, dtype.char
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and word.isascii():
+            # Nothing but lower-casing lies between such a word and the model.
+            ids = self._by_model(word) if word.islower() else self[word.lower()]
+        elif len(word) > 1 and word[-1] in ".," and word[-2] in string.ascii_letters:
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self.encode_whole(word)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def encode_whole(self, text: str) -> bytes:
+        """The packed ids of any text, through all steps of the tokenizer."""
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self._type_code, ids).tobytes()
+
+    def suits_tokenizer(self) -> bool:
+        """Whether the probe comes out right word by word, and no added token can be cut apart."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(token.isalpha() or re.search(r"[\s.,]", token) for token in added):
+            return False
+        return b"".join(self[word] for word in _PROBE.split()) == self.encode_whole(_PROBE)
+
+    def _by_model(self, word: str) -> bytes:
+        return array(self._type_code, [token.id for token in self._model.tokenize(word)]).tobytes()
