@@ -2,7 +2,8 @@
 
 1. **Seed.** Winnowing picks, in every window of ``min_words``, the run of ``anchor_words`` with the
    least hash. Equal windows pick the same anchor at the same offset, so no repeat is missed, and
-   only about one place in seven leaves its task.
+   only about one place in seven leaves its task. Exact copies of a text, and seeds that stand word
+   for word further up their own text, are repeats already and go no further.
 2. **Join.** Each seed of an anchor that occurs more than once is joined to that anchor's earliest
    seed. A passage that a million documents share thus makes a million pairs.
 3. **Extend.** The two are compared word by word to the left and to the right. Seeds that part from
@@ -13,22 +14,26 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.hints import once
-from slicemeter.llm.frames import document_key, short_lived_shuffles
-from slicemeter.llm.texts import RollingHash, Words, chunks, document_text, ranges
+from slicemeter.llm.frames import broadcast_if_small, document_key, short_lived_shuffles
+from slicemeter.llm.texts import RollingHash, Words, chunks, document_text, objects, ranges
 from slicemeter.session import materialize, staged
 
-_SEEDS = (
-    "document struct<doc_id: bigint, text_hash: bigint>, "
-    "anchor bigint, start int, lead int, length int, passage string"
+_DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
+_OUTLINES = (
+    f"{_DOCUMENT}, digest binary, n_words bigint, anchors array<bigint>, "
+    "own_repeats array<struct<start: bigint, end: bigint>>"
 )
+_SEEDS = f"{_DOCUMENT}, anchor bigint, start int, lead int, length int, passage string"
 _CLEANED = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
     "repeats array<struct<start: bigint, end: bigint, source_id: bigint>>"
@@ -65,16 +70,20 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     """
     texts = documents.select(document_key().alias("document"), document_text().alias("text"))
     with short_lived_shuffles(documents.sparkSession):
-        with staged(_shared_seeds(texts, _shared_places(texts, rules), rules)) as seeds:
+        with staged(_outlines(texts, rules)) as outlines:
+            traced = _with_originals(outlines)
+            plain = materialize(_plain_matches(traced), "plain-repeats")
+            shared = _shared_anchors(traced.where(F.col("original").isNull()))
+        with staged(_shared_seeds(texts, shared, rules)) as seeds:
             extended = materialize(_extended(seeds, rules), "extensions")
-        matches = _leading_matches(extended, rules).union(_other_matches(extended, rules))
+        matches = plain.union(_leading_matches(extended, rules))
+        matches = matches.union(_other_matches(extended, rules))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("matches")
         matched = materialize(matches.groupBy("document").agg(spans), "repeats")
     return texts.join(matched, "document", "left").mapInArrow(_cut, _CLEANED)
 
 
-@dataclass(frozen=True)
-class _Seeds:
+class _Seeds(NamedTuple):
     """The winnowed anchors of some texts, by their places among all the words.
 
     ``starts`` and ``lengths`` span the windows that picked each anchor. No match that this seed has
@@ -87,6 +96,9 @@ class _Seeds:
     lengths: np.ndarray
     owners: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> "_Seeds":
+        return _Seeds(*(column[chosen] for column in self))
+
 
 def _winnow(words: Words, rules: RepeatRules) -> _Seeds:
     hashes = RollingHash(words.hashes()).windows(rules.anchor_words)
@@ -107,53 +119,105 @@ def _winnow(words: Words, rules: RepeatRules) -> _Seeds:
     return _Seeds(hashes[places].view(np.int64), places, windows[firsts], lengths, owners)
 
 
-def _shared_places(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per ``doc_id``, the ``places`` of the anchors that occur elsewhere too."""
+def _stands_earlier(words: Words, seeds: _Seeds) -> np.ndarray:
+    """Whether each seed's words are those of an earlier seed of the same text."""
+    keys = pd.DataFrame({"owner": seeds.owners, "anchor": seeds.anchors})
+    is_repeat = keys.duplicated(keep=False).to_numpy(copy=True)
+    suspects = seeds.only(is_repeat)
+    passages = objects(words.passages(suspects.starts, suspects.lengths).joined())
+    is_repeat[is_repeat] = keys[is_repeat].assign(passage=passages).duplicated()
+    return is_repeat
+
+
+def _chained(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For spans in the order of their starts: the first of each overlapping run, and its end."""
+    reached = np.maximum.accumulate(np.append(0, ends))
+    firsts = np.flatnonzero(starts >= reached[:-1])
+    return firsts, reached[np.append(firsts, len(starts))[1:]]
+
+
+def _per_document(words: Words, places: np.ndarray, values: pa.Array) -> pa.Array:
+    """Values at ascending places among all the words, as one list for each text."""
+    bounds = pa.array(places.searchsorted(words.offsets), pa.int32())
+    return pa.ListArray.from_arrays(bounds, values)
 
-    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _outlines(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each document's ``own_repeats``, and the ``anchors`` of its other seeds."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"])
             seeds = _winnow(words, rules)
+            is_repeat = _stands_earlier(words, seeds)
+            fresh, again = seeds.only(~is_repeat), seeds.only(is_repeat)
+            firsts, ends = _chained(again.starts, again.starts + again.lengths)
+            starts, base = again.starts[firsts], words.offsets[again.owners[firsts]]
+            spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(seeds.owners),
-                    "place": (seeds.places - words.offsets[seeds.owners]).astype(np.int32),
-                    "anchor": seeds.anchors,
+                    "document": chunk["document"],
+                    "digest": chunk["digest"],
+                    "n_words": words.counts(),
+                    "anchors": _per_document(words, fresh.places, pa.array(fresh.anchors)),
+                    "own_repeats": _per_document(words, starts, spans),
                 }
             )
 
-    everywhere = texts.select("document.doc_id", "text").mapInArrow(
-        anchors_of, "doc_id bigint, place int, anchor bigint"
+    return texts.withColumn("digest", _digest(F.col("text"))).mapInArrow(outline, _OUTLINES)
+
+
+def _digest(text: Column) -> Column:
+    """128 bits of SHA-256, which stand for a text where only its equality matters."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
+def _with_originals(outlines: DataFrame) -> DataFrame:
+    """The outlines of texts that have a window, with the key of the ``original`` of each copy."""
+    long_enough = outlines.where(F.size("anchors") > 0)
+    copied = (
+        outlines.groupBy("digest")
+        .agg(F.min("document").alias("original"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
     )
-    with staged(everywhere) as anchors:
-        recurring = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-        with staged(recurring) as shared:
-            places = (
-                anchors.join(shared, "anchor", "semi")
-                .groupBy("doc_id")
-                .agg(F.collect_set("place").alias("places"))
-            )
-            return materialize(places, "anchors")
+    joined = long_enough.join(broadcast_if_small(materialize(copied, "copied")), "digest", "left")
+    return joined.withColumn("original", F.nullif("original", "document"))
+
+
+def _plain_matches(outlines: DataFrame) -> DataFrame:
+    """The whole of each copy, and the ``own_repeats`` of the other documents."""
+    is_copy, whole = F.col("original").isNotNull(), F.struct(F.lit(0), "n_words")
+    spans = F.when(is_copy, F.array(whole).cast(outlines.schema["own_repeats"].dataType))
+    source_id = F.coalesce("original", "document").doc_id.alias("source_id")
+    return outlines.select("document", F.inline(spans.otherwise(F.col("own_repeats"))), source_id)
+
+
+def _shared_anchors(outlines: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``anchors`` that occur elsewhere too."""
+    anchors = outlines.select("document.doc_id", F.explode("anchors").alias("anchor"))
+    recurring = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    with staged(recurring) as shared:
+        listed = anchors.join(shared, "anchor", "semi").groupBy("doc_id")
+        return materialize(listed.agg(F.collect_set("anchor").alias("anchors")), "anchors")
 
 
 def _shared_seeds(texts: DataFrame, shared: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The seeds at the shared places, each with its ``passage`` and the words that ``lead`` it."""
+    """The seeds of the shared anchors, each with its ``passage`` and the words that ``lead`` it."""
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"])
-            seeds, listed = _winnow(words, rules), chunk["places"]
-            text_starts = words.offsets[pc.list_parent_indices(listed).to_numpy()]
-            wanted = np.isin(seeds.places, text_starts + listed.flatten().to_numpy())
-            owners, starts = seeds.owners[wanted], seeds.starts[wanted]
+            seeds = _winnow(words, rules)
+            seeds = seeds.only(np.isin(seeds.anchors, chunk["anchors"].flatten().to_numpy()))
+            seeds = seeds.only(~_stands_earlier(words, seeds))
             yield pa.record_batch(
                 {
-                    "document": chunk["document"].take(owners),
-                    "anchor": seeds.anchors[wanted],
-                    "start": (starts - words.offsets[owners]).astype(np.int32),
-                    "lead": (seeds.places[wanted] - starts).astype(np.int32),
-                    "length": seeds.lengths[wanted].astype(np.int32),
-                    "passage": words.passages(starts, seeds.lengths[wanted]).joined(),
+                    "document": chunk["document"].take(seeds.owners),
+                    "anchor": seeds.anchors,
+                    "start": (seeds.starts - words.offsets[seeds.owners]).astype(np.int32),
+                    "lead": (seeds.places - seeds.starts).astype(np.int32),
+                    "length": seeds.lengths.astype(np.int32),
+                    "passage": words.passages(seeds.starts, seeds.lengths).joined(),
                 }
             )
 
@@ -218,7 +282,7 @@ def _other_matches(extended: DataFrame, rules: RepeatRules) -> DataFrame:
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
         .where((offset < F.col("low")) | (offset + width > F.col("high")))
         .select(
-            F.substring(F.unhex(F.sha2(words, 256)), 1, 16).alias("window"),
+            _digest(words).alias("window"),
             F.struct("document", (F.col("start") + offset).alias("start")).alias("place"),
         )
     )
@@ -246,9 +310,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, matches = Words.split(chunk["text"]), chunk["matches"].flatten()
         base = words.offsets[pc.list_parent_indices(chunk["matches"]).to_numpy()]
         starts = base + matches.field("start").to_numpy()
-        reached = np.maximum.accumulate(np.append(0, base + matches.field("end").to_numpy()))
-        firsts = np.flatnonzero(starts >= reached[:-1])
-        starts, ends = starts[firsts], reached[np.append(firsts, len(matches))[1:]]
+        firsts, ends = _chained(starts, base + matches.field("end").to_numpy())
+        starts = starts[firsts]
 
         is_kept = np.ones(len(words.values), bool)
         is_kept[ranges(starts, ends - starts)] = False
@@ -257,13 +320,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [starts - base[firsts], ends - base[firsts], matches.field("source_id").take(firsts)],
             ["start", "end", "source_id"],
         )
-        bounds = pa.array(starts.searchsorted(words.offsets), pa.int32())
         yield pa.record_batch(
             {
                 "doc_id": chunk["document"].field("doc_id"),
                 "text": kept.joined(),
                 "n_words": words.counts(),
                 "n_removed": words.counts() - kept.counts(),
-                "repeats": pa.ListArray.from_arrays(bounds, repeats),
+                "repeats": _per_document(words, starts, repeats),
             }
         )

@@ -52,9 +52,9 @@ def test_copies_edits_and_overlapping_quotations(spark):
 
 def test_repeats_are_maximal_and_name_their_source(spark):
     one, other = prose(1, 60), prose(2, 25)
-    rows = numbered([f"x {one}", f"{other} y", f"a b {one} c {other}"])
-    result = remove_repeats(frame(spark, rows))
-    assert tuples(result, "doc_id", "repeats") == [(0, []), (1, []), (2, [(2, 62, 0), (63, 88, 1)])]
+    rows = numbered([f"x {one}", f"{other} y", f"a b {one} c {other}", f"x {one}", "z " * 50])
+    repeats = dict(tuples(remove_repeats(frame(spark, rows)), "doc_id", "repeats"))
+    assert repeats == {0: [], 1: [], 2: [(2, 62, 0), (63, 88, 1)], 3: [(0, 61, 0)], 4: [(1, 50, 4)]}
 
 
 def test_odd_rows_keep_their_words_and_a_null_id_comes_first(spark):
