@@ -40,6 +40,7 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) ->
     upper = F.least(high, mean + clipping.deviations * std).alias("upper")
     is_unstable = (std > 0) & ((lower > low) | (upper < high))
     as_stats = unpack_stats(stats_struct(*[F.col("value")] * 3, 0.0, F.col("count")))
+    pooled = pooled_stats()
 
     whole = values.groupBy(*keys).agg(*stats_of(F.col("value")), F.lit(0).alias("rounds"))
     groups, finished = materialize(whole.withColumn("total", count), "clipping"), []
@@ -55,7 +56,7 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) ->
                 .where(F.col("value").between(F.col("lower"), F.col("upper")))
                 .select(*keys, "total", *as_stats)
                 .groupBy(*keys, "total")
-                .agg(*pooled_stats(), F.lit(number).alias("rounds"))
+                .agg(*pooled, F.lit(number).alias("rounds"))
             )
             groups = materialize(clipped, "clipping")
     results = reduce(DataFrame.unionByName, finished, groups)

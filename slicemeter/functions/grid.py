@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 # A setting is a plain number, or a column when it differs from row to row.
 Seconds = int | Column
 
-# The range of a BIGINT. Its upper end is a common way to say "never".
-_EARLIEST, NEVER = -(2**63), 2**63 - 1
+# The largest BIGINT, which is a common way to say "never".
+NEVER = 2**63 - 1
 
 
 def seconds(value: Seconds | None) -> Column:
-    """A setting as a BIGINT column, held within that type's range; null if it is unset."""
+    """A setting as a BIGINT column, held between plus and minus ``NEVER``; null if it is unset."""
     return F.lit(_held(value) if isinstance(value, int) else value).cast("bigint")
 
 
-def plus(time: Seconds, duration: Seconds | None) -> Column:
-    """A sum that stops at the ends of the BIGINT range instead of failing."""
-    time, duration = seconds(time), seconds(duration)
-    return F.coalesce(F.try_add(time, duration), _end_of_range(time.cast("double") + duration))
-
-
-def minus(time: Seconds, duration: Seconds) -> Column:
-    """A difference that stops at the ends of the BIGINT range instead of failing."""
-    time, duration = seconds(time), seconds(duration)
-    return F.coalesce(F.try_subtract(time, duration), _end_of_range(time.cast("double") - duration))
+def plus(time: Column, duration: Seconds | None) -> Column:
+    """A time from -1 up, moved by a duration; ``NEVER`` if no BIGINT can hold the sum."""
+    if isinstance(duration, int):
+        last_fitting = NEVER - max(_held(duration), 0)
+    else:
+        last_fitting = NEVER - F.greatest(seconds(duration), seconds(0))
+    return F.when(time > last_fitting, NEVER).otherwise(time + seconds(duration))
 
 
 def multiple(duration: Seconds, count: int) -> Seconds:
@@ -37,11 +34,7 @@ def multiple(duration: Seconds, count: int) -> Seconds:
 
 
 def _held(number: int) -> int:
-    return min(max(number, _EARLIEST), NEVER)
-
-
-def _end_of_range(rough: Column) -> Column:
-    return F.when(rough > 0, NEVER).when(rough < 0, _EARLIEST)
+    return min(max(number, -NEVER), NEVER)
 
 
 @dataclass(frozen=True)
@@ -73,9 +66,8 @@ class WindowGrid:
         return self.slide is self.size or (self._is_uniform and self.size == self.slide)
 
     def floor(self, time: Column) -> Column:
-        """The last grid point at or before ``time``; null if no BIGINT can hold it."""
-        elapsed = F.try_subtract(time, seconds(self.origin))
-        return F.try_subtract(time, F.pmod(elapsed, seconds(self.slide)))
+        """The last grid point at or before ``time``."""
+        return time - F.pmod(time - self.origin, seconds(self.slide))
 
     def end_after(self, time: Column) -> Column:
         """The first grid point strictly after ``time``; null if no BIGINT can hold it."""

@@ -28,9 +28,10 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit('{"root":'), valid, F.lit(',"end":true}')))
 
 
-def lone_value(text: Column) -> Column:
-    """JSON text, or null if members follow its value, which ``parse_document`` would let pass."""
-    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+def lone_object(text: Column) -> Column:
+    """JSON text, or null if members follow an object, which ``parse_document`` would let pass."""
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(~text.rlike(r"\}\s*,") | is_one_value, text)
 
 
 def is_well_formed(document: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from slicemeter.functions.json_values import (
     document_as,
-    lone_value,
+    lone_object,
     numeric_members,
     parse_document,
 )
@@ -50,7 +50,7 @@ def as_records(
     numbers and booleans become metrics named ``<column>.<member>``.
     """
     table = table.withColumns(
-        {f"{name}_parsed": parse_document(lone_value(table[name])) for name in json_columns}
+        {f"{name}_parsed": parse_document(lone_object(table[name])) for name in json_columns}
     )
 
     def members(column: str) -> Column:

@@ -15,15 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import (
-    Seconds,
-    WindowGrid,
-    minus,
-    multiple,
-    plus,
-    seconds,
-    window_bounds,
-)
+from slicemeter.functions.grid import Seconds, WindowGrid, multiple, plus, seconds, window_bounds
 from slicemeter.functions.hints import hash_first
 from slicemeter.functions.statistics import (
     is_finite,
@@ -44,9 +36,14 @@ PANE = ("first_end", "last_end")
 _SIZES_PER_BLOCK = 32
 
 
+def closed_until(lateness: Seconds) -> Column:
+    """The time through which window ends had closed when a record arrived."""
+    return plus(arrival_second(), -lateness)
+
+
 def first_open_end(grid: WindowGrid, lateness: Seconds) -> Column:
     """The end of the earliest window that was still open when a record arrived."""
-    return grid.end_after(minus(arrival_second(), lateness))
+    return grid.end_after(closed_until(lateness))
 
 
 def assign_panes(
@@ -63,8 +60,8 @@ def assign_panes(
     beyond the largest BIGINT.
     """
     ts = F.col("ts")
-    closed_until = [] if lateness is None else [minus(arrival_second(), lateness)]
-    first = grid.end_after(F.greatest(ts, seconds(grid.origin), *closed_until))
+    closed = [] if lateness is None else [closed_until(lateness)]
+    first = grid.end_after(F.greatest(ts, seconds(grid.origin), *closed))
     last = grid.floor(F.least(plus(ts, grid.size), seconds(until)))
     # The bounds on ts add nothing to the last filter, but a file scan can skip data by them.
     records = records.where(ts >= grid.origin - (grid.size - grid.slide))

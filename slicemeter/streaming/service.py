@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slicemeter.config import Fleet, ProcessorConfig
-from slicemeter.functions.grid import NEVER, minus, window_bounds
+from slicemeter.functions.grid import NEVER, seconds, window_bounds
 from slicemeter.functions.hints import computed_once
-from slicemeter.functions.times import arrival_second, instant
+from slicemeter.functions.times import instant
 from slicemeter.operators.decode import accepted_of, judge_elements, rejected_of
 from slicemeter.operators.fill import expand_runs, may_run_long
-from slicemeter.operators.windows import assign_windows, nest_windows
+from slicemeter.operators.windows import assign_windows, closed_until, nest_windows
 from slicemeter.plans.publish import Holder, closed_windows, publish_windows, with_filled_windows
 from slicemeter.policy.verdicts import blocked_windows
 from slicemeter.schemas import LANDED_RECORDS, SERIES
@@ -138,7 +138,7 @@ class WindowService:
             with staged(closed_windows(records, fleet, now, count_late=True)) as windows:
                 self._publish(with_filled_windows(windows, fleet, now), delivery, staged)
                 if fleet.fills:
-                    known = latest_windows(windows, fleet, minus(now, fleet.lateness))
+                    known = latest_windows(windows, fleet, seconds(now - fleet.lateness))
                     write_once(known, f"{handover}/series")
             # Dated to the switch, these are late for exactly the windows published above.
             reach = max(config.size + config.lateness for config in fleet.configs)
@@ -155,8 +155,8 @@ class WindowService:
     def _missed(self, records: DataFrame) -> DataFrame:
         """One row per record and window that had closed when it came."""
         fleet = self._fleet
-        closed_until = minus(arrival_second(), fleet.lateness)
-        missed = assign_windows(fleet.fan_out(records), fleet.grid, until=closed_until)
+        until = closed_until(fleet.lateness)
+        missed = assign_windows(fleet.fan_out(records), fleet.grid, until=until)
         return missed.select(*SERIES, *window_bounds(fleet.grid.size))
 
     def _closing(self, records: DataFrame) -> DataFrame:
