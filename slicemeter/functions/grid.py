@@ -23,7 +23,8 @@ def plus(time: Column, duration: Seconds | None) -> Column:
         last_fitting = NEVER - max(_held(duration), 0)
     else:
         last_fitting = NEVER - F.greatest(seconds(duration), seconds(0))
-    return F.when(time > last_fitting, NEVER).otherwise(time + seconds(duration))
+    # The optimizer merges nested sums, so a plain one here would make a ``try_add`` within it fail.
+    return F.when(time > last_fitting, NEVER).otherwise(F.try_add(time, seconds(duration)))
 
 
 def multiple(duration: Seconds, count: int) -> Seconds:
