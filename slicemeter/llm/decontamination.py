@@ -3,6 +3,10 @@
 A seed is a run of ``min_match`` words. Documents are joined to items on shared seeds, which bounds
 how much of an item a document can cover. Only the pairs whose bound reaches the threshold are
 tiled. The benchmark goes to the tasks in blocks of bounded size, so no document is shuffled.
+
+Benchmarks repeat their instructions in item after item, and a document with such a phrase would be
+joined to them all. So each item keeps its commonest seeds out of the join, as long as they cover
+too little of it to matter alone. A document that holds the item must share one of the others.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.llm.frames import document_key, match_documents, share
 from slicemeter.llm.texts import RollingHash, Words, chunks, document_text, ranges
-from slicemeter.llm.tiling import Tile, greedy_tiles
+from slicemeter.llm.tiling import Tile, newly_covered, tiles_at_seeds
 from slicemeter.session import materialize
 
 # Everything but letters, their marks and digits parts words.
@@ -27,6 +31,9 @@ _SEPARATORS = r"[^\pL\pM\pN ]+"
 # Seeds are first looked up in a table of flags, by this many of their leading bits.
 _FILTER_BITS = 22
 
+# A seed that stands in a block up to this many times is always joined on.
+_RARE_SEED_USES = 8
+
 _MATCHES = (
     "document struct<doc_id: bigint, text_hash: bigint>, item_id bigint, item_words bigint, "
     "tiles array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
@@ -101,50 +108,94 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield block
 
 
+class _SeedIndex:
+    """Seeds and the places at which they start, sorted for lookup."""
+
+    def __init__(self, seeds: np.ndarray, starts: np.ndarray) -> None:
+        order = seeds.argsort()
+        self._seeds, self._starts = seeds[order], starts[order]
+
+    def starts_of(self, seeds: np.ndarray) -> np.ndarray:
+        """The ascending places at which any of these seeds start."""
+        seeds = np.unique(seeds)
+        first, last = self._seeds.searchsorted(seeds), self._seeds.searchsorted(seeds, "right")
+        return np.sort(self._starts[ranges(first, last - first)])
+
+
 class _Block:
-    """Some benchmark items, with their seeds sorted for lookup."""
+    """Some benchmark items, with an index of the seeds on which documents are joined to them."""
 
     def __init__(self, items: list[Row], rules: TilingRules) -> None:
         words = _plain_words(pa.array([item.text for item in items], pa.large_string()))
         self.item_ids = pa.array([item.item_id for item in items], pa.int64())
         self.lengths = words.counts()
         self._rules, self._offsets, self._words = rules, words.offsets, words.hashes()
+        self._seed_at = RollingHash(self._words).windows(rules.min_match)
 
         starts = words.window_starts(rules.min_match)
-        seeds = RollingHash(self._words).windows(rules.min_match)[starts]
-        order = seeds.argsort()
-        self._seeds, self._seed_starts = seeds[order], starts[order]
+        seeds = self._seed_at[starts]
         self._may_be_seed = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_seed[seeds >> (64 - _FILTER_BITS)] = True
 
+        is_spared = _spared_seeds(words, seeds, rules)
+        self.joined = _SeedIndex(seeds[~is_spared], starts[~is_spared])
+        self._spared_words = np.zeros(len(items))
+        sparing, covered = self._covered_words(starts[is_spared])
+        self._spared_words[sparing] = covered
+
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, list[Tile]]]:
         """The numbers of each text and item that it holds, with their tiles."""
         words, min_match = _plain_words(texts), self._rules.min_match
         hashes, starts = words.hashes(), words.window_starts(min_match)
         seeds = RollingHash(hashes).windows(min_match)[starts]
         likely = self._may_be_seed[seeds >> (64 - _FILTER_BITS)]
-        seeds, bounds = seeds[likely], starts[likely].searchsorted(words.offsets)
-        for text, (first, last) in enumerate(pairwise(bounds.tolist())):
-            if first == last:
+        seeds, starts = seeds[likely], starts[likely]
+        for text, (first, last) in enumerate(pairwise(starts.searchsorted(words.offsets).tolist())):
+            if first == last or not len(items := self._candidates(seeds[first:last])):
                 continue
             doc_words = hashes[words.offsets[text] : words.offsets[text + 1]]
-            for item in self._candidates(np.unique(seeds[first:last])).tolist():
-                item_words = self._words[self._offsets[item] : self._offsets[item + 1]]
-                tiles = greedy_tiles(item_words, doc_words, min_match)
-                if sum(tile.length for tile in tiles) / len(item_words) >= self._rules.min_coverage:
+            doc_seeds = _SeedIndex(seeds[first:last], starts[first:last] - words.offsets[text])
+            for item in items.tolist():
+                start, end = self._offsets[item : item + 2]
+                shared = doc_seeds.starts_of(self._seed_at[start : end - min_match + 1])
+                tiles = tiles_at_seeds(self._words[start:end], doc_words, shared, min_match)
+                if self._is_enough(item, sum(tile.length for tile in tiles)):
                     yield text, item, tiles
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which these seeds cover enough. No tiling can cover more than they do."""
-        first, last = self._seeds.searchsorted(seeds), self._seeds.searchsorted(seeds, "right")
-        starts = np.sort(self._seed_starts[ranges(first, last - first)])
-        if not len(starts):
-            return starts
-        newly_covered = np.minimum(np.diff(starts, append=len(self._words)), self._rules.min_match)
+        if not len(joined := self.joined.starts_of(seeds)):
+            return joined
+        items, covered = self._covered_words(joined)
+        if not len(items := items[self._is_enough(items, covered + self._spared_words[items])]):
+            return items
+        starts = ranges(self._offsets[items], self.lengths[items] - self._rules.min_match + 1)
+        items, covered = self._covered_words(starts[np.isin(self._seed_at[starts], seeds)])
+        return items[self._is_enough(items, covered)]
+
+    def _covered_words(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items that have seeds at these ascending places, and how many words those cover."""
         owners = self._offsets.searchsorted(starts, "right") - 1
         items, item = np.unique(owners, return_inverse=True)
-        bound = np.bincount(item, newly_covered) / self.lengths[items]
-        return items[bound >= self._rules.min_coverage]
+        return items, np.bincount(item, newly_covered(starts, self._rules.min_match))
+
+    def _is_enough(self, items: np.ndarray | int, covered: np.ndarray | int) -> np.ndarray:
+        return covered / self.lengths[items] >= self._rules.min_coverage
+
+
+def _spared_seeds(items: Words, seeds: np.ndarray, rules: TilingRules) -> np.ndarray:
+    """Whether each seed is among its item's commonest, which together stay below the threshold."""
+    starts, owners, lengths = items.window_starts(rules.min_match), items.owners(), items.counts()
+    _, seed, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+    uses, word_uses = counts[seed], np.zeros(len(owners), np.int64)
+    for offset in range(rules.min_match):
+        word_uses[starts + offset] = np.maximum(word_uses[starts + offset], uses)
+
+    too_few = (lengths * rules.min_coverage).astype(np.int64)
+    too_few -= too_few / np.maximum(lengths, 1) >= rules.min_coverage
+    commonest_first = word_uses[np.lexsort((-word_uses, owners))]
+    decisive_uses = commonest_first[(items.offsets[:-1] + too_few)[owners[starts]]]
+    return uses > np.maximum(decisive_uses, _RARE_SEED_USES)
 
 
 def _scan(texts: DataFrame, items: _Block) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slicemeter.llm.texts import RollingHash, exclusive_sums
+from slicemeter.llm.texts import RollingHash, exclusive_sums, ranges
 
 
 class Tile(NamedTuple):
@@ -48,6 +48,28 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int)
     return sorted(tiles)
 
 
+def tiles_at_seeds(
+    item_words: np.ndarray, doc_words: np.ndarray, seed_starts: np.ndarray, min_match: int
+) -> list[Tile]:
+    """``greedy_tiles``, at a cost that does not depend on the rest of the document.
+
+    ``seed_starts`` are the ascending places at which the document has ``min_match`` consecutive
+    words of the item. Every tile is made of such runs, so only they are tiled, with a word that the
+    item lacks in place of each gap.
+    """
+    places = ranges(seed_starts, newly_covered(seed_starts, min_match))
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    foreign = np.setdiff1d(np.arange(len(item_words) + 1, dtype=np.uint64), item_words)[0]
+    tiles = greedy_tiles(item_words, np.insert(doc_words[places], gaps, foreign), min_match)
+    origins = np.insert(places, gaps, -1)
+    return [tile._replace(doc_start=int(origins[tile.doc_start])) for tile in tiles]
+
+
+def newly_covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """For windows at ascending ``starts``, how many of each one's words no later window covers."""
+    return np.minimum(np.diff(starts, append=starts[-1:] + length), length)
+
+
 def _maximal_matches(item: _Side, document: _Side, length: int) -> Iterator[Tile]:
     """Matches of at least ``length`` free words; equal hashes are confirmed word by word."""
     item_starts, item_hashes = item.free_windows(length)

@@ -1,11 +1,17 @@
 """Greedy string tiling, against trying every pair of positions."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
+from slicemeter.llm import decontamination, tiling
 from slicemeter.llm.decontamination import TilingRules, drop_contaminated, find_contamination
+from slicemeter.llm.texts import RollingHash, Words
 from slicemeter.llm.tiling import greedy_tiles
 from tests.builders import tuples
 from tests.llm.corpus import frame, numbered, odd_rows, prose
@@ -36,6 +42,11 @@ def amid(seed, *passages):
     return " ".join(f"{prose(seed, 30)} {' '.join(passage)}" for passage in passages)
 
 
+def block_of(texts, rules=TilingRules()):
+    items = [Row(item_id=number, text=text) for number, text in enumerate(texts)]
+    return decontamination._Block(items, rules)
+
+
 @settings(max_examples=300, deadline=None)
 @given(sequences, sequences, st.integers(1, 5))
 def test_tiles_are_those_of_taking_the_longest_match_each_time(item, document, min_match):
@@ -43,6 +54,46 @@ def test_tiles_are_those_of_taking_the_longest_match_each_time(item, document, m
     assert tiles == tiled_plainly(item, document, min_match)
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(sequences, min_size=1, max_size=5),
+    st.lists(sequences, min_size=1, max_size=3),
+    st.integers(1, 4),
+    st.sampled_from([0.1, 0.3, 0.5, 0.7, 1.0]),
+)
+def test_sparing_common_seeds_loses_no_match(items, documents, min_match, min_coverage):
+    expected = [
+        (text, number, tiles)
+        for text, document in enumerate(documents)
+        for number, item in enumerate(items)
+        if (tiles := tiled_plainly(item, document, min_match))
+        and sum(length for _, _, length in tiles) / len(item) >= min_coverage
+    ]
+    item_texts, texts = ([" ".join(map(str, each)) for each in side] for side in (items, documents))
+    with patch.object(decontamination, "_RARE_SEED_USES", 0):
+        block = block_of(item_texts, TilingRules(min_match, min_coverage))
+    assert list(block.matches(pa.array(texts))) == expected
+
+
+def test_a_phrase_that_all_items_share_joins_a_document_to_none():
+    phrase = "which of the following statements is correct"
+    items = [f"{phrase} {prose(seed, 20)}" for seed in range(200)]
+    block = block_of(items)
+    seeds = RollingHash(Words.split(pa.array([phrase])).hashes()).windows(4)
+    assert not len(block.joined.starts_of(seeds))
+
+    half = " ".join(items[5].split()[:14])
+    assert list(block.matches(pa.array([phrase, half]))) == [(1, 5, [(0, 0, 14)])]
+
+
+def test_a_copy_of_the_whole_benchmark_is_not_tiled_whole_for_each_item():
+    items = [prose(seed, 30) for seed in range(100)]
+    with patch.object(tiling, "greedy_tiles", wraps=greedy_tiles) as tiler:
+        found = list(block_of(items).matches(pa.array([" ".join(items)])))
+    assert found == [(0, number, [(0, 30 * number, 30)]) for number in range(100)]
+    assert max(len(call.args[1]) for call in tiler.call_args_list) < 60
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 100])
 def test_whole_reordered_and_half_items_are_caught_and_less_is_not(spark, block_chars):
     texts = [
