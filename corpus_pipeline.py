@@ -6,6 +6,9 @@ the last adds ``shard`` and ``slot``. Every stage takes texts whole, and gives a
 empty one.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slicemeter.llm import queries
@@ -13,7 +16,9 @@ from slicemeter.llm.decontamination import drop_contaminated
 from slicemeter.llm.quality import fit_references, keep_good_documents
 from slicemeter.llm.sharding import assign_shards
 from slicemeter.llm.simhash import drop_near_duplicates
-from slicemeter.session import materialize
+from slicemeter.session import build_session, work_folder
+from slicemeter.sources import folders
+from slicemeter.sources.store import write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +72,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    The results go under ``folder``, by default a new one in the shared folder, and each appears
+    whole or not at all. Run again on the same folder, the pipeline goes on after the last stage
+    that finished, so the tables must not have changed. A folder begun for other tables is refused.
+    """
+    folder = folder or work_folder(spark, "corpus")
+    source = hashlib.sha256(folders.uri(spark, str(sf_dir)).encode()).hexdigest()
+    if folders.remember(spark, f"{folder}/_source", source) != source:
+        raise ValueError(f"{folder} holds the stages of another data folder")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not folders.exists(spark, f"{folder}/{name}"):
+            write_once(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="gets a table per stage; name it again to resume")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus-pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from slicemeter.session import materialize
@@ -43,6 +44,28 @@ def test_each_stage_removes_what_was_planted_for_it_and_the_run_agrees(spark, da
     assert placed == tuples(docs, "doc_id", "text", "shard", "slot")
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    begun, failing = [], [True]
+
+    def halve(_spark, docs, _data_dir):
+        begun.append("halve")
+        return docs.where("doc_id < 120")
+
+    def trim(_spark, docs, _data_dir):
+        begun.append("trim")
+        return docs.where("assert_true(doc_id < 100) IS NULL" if failing else "doc_id < 100")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", halve), ("trim", trim)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _name: spark)
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+    failing.clear()
+    assert corpus_pipeline.run(spark, f"{data_dir}/", str(tmp_path)).count() == 100
+    assert begun == ["halve", "trim", "trim"]
+    with pytest.raises(ValueError, match="another data folder"):
+        corpus_pipeline.run(spark, f"{data_dir}/other", str(tmp_path))
+
+
 @each_stage
 def test_a_stage_passes_on_odd_rows_unchanged(spark, data_dir, stage):
     documents = frame(spark, odd_rows())
