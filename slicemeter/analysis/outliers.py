@@ -1,7 +1,8 @@
 """Statistics that spikes cannot distort: far-off readings are discarded until the rest is stable.
 
-Every group stays spread over the cluster, as a count per distinct value. Each pass is a join with
-the groups' current bounds and an aggregation, and a group leaves as soon as it is stable.
+Every group stays spread over the cluster. The readings of those with anything to discard are stored
+once, with a number in place of their keys. Each pass joins them with the groups' current bounds and
+merges their statistics map-side, and a group leaves as soon as it is stable.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.statistics import pooled_stats, stats_of, stats_struct, unpack_stats
+from slicemeter.functions.statistics import stats_of
 from slicemeter.schemas import STAT_COLUMNS
 from slicemeter.session import materialize, staged
 
@@ -39,26 +40,22 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) ->
     lower = F.greatest(low, mean - clipping.deviations * std).alias("lower")
     upper = F.least(high, mean + clipping.deviations * std).alias("upper")
     is_unstable = (std > 0) & ((lower > low) | (upper < high))
-    as_stats = unpack_stats(stats_struct(*[F.col("value")] * 3, 0.0, F.col("count")))
-    pooled = pooled_stats()
-
-    whole = values.groupBy(*keys).agg(*stats_of(F.col("value")), F.lit(0).alias("rounds"))
-    groups, finished = materialize(whole.withColumn("total", count), "clipping"), []
-    unstable_values = values.join(groups.where(is_unstable), keys, "left_semi")
-    with staged(unstable_values.groupBy(*keys, "value").count()) as histogram:
-        for number in range(1, clipping.max_passes + 1):
-            bounds = groups.where(is_unstable).select(*keys, "total", lower, upper)
+    stats, rounds = stats_of(F.col("value")), (F.max("rounds") + 1).alias("rounds")
+
+    whole = values.groupBy(*keys).agg(*stats, F.lit(0).alias("rounds"))
+    groups = materialize(whole.withColumn("group", F.monotonically_increasing_id()), "clipping")
+    numbered = values.join(groups.where(is_unstable).select(*keys, "group"), keys)
+    current, finished = groups.drop(*keys), []
+    with staged(numbered.select("group", "value")) as readings:
+        for _ in range(clipping.max_passes):
+            bounds = current.where(is_unstable).select("group", "rounds", lower, upper)
             if bounds.isEmpty():
                 break
-            finished.append(groups.where(~is_unstable))
-            clipped = (
-                histogram.join(bounds, keys)
-                .where(F.col("value").between(F.col("lower"), F.col("upper")))
-                .select(*keys, "total", *as_stats)
-                .groupBy(*keys, "total")
-                .agg(*pooled, F.lit(number).alias("rounds"))
-            )
-            groups = materialize(clipped, "clipping")
-    results = reduce(DataFrame.unionByName, finished, groups)
-    clipped_count = (F.col("total") - count).alias("clipped_count")
-    return results.select(*keys, "rounds", clipped_count, *STAT_COLUMNS)
+            finished.append(current.where(~is_unstable))
+            kept = readings.join(bounds, "group").where("value BETWEEN lower AND upper")
+            current = materialize(kept.groupBy("group").agg(*stats, rounds), "clipping")
+    return (
+        reduce(DataFrame.unionByName, finished, current)
+        .join(groups.select(*keys, "group", count.alias("total")), "group")
+        .select(*keys, "rounds", (F.col("total") - count).alias("clipped_count"), *STAT_COLUMNS)
+    )
