@@ -55,6 +55,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, f"{folder}/_{name}", path)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def set_modified(spark: SparkSession, path: str, millisecond: int) -> None:
     """Date a file to a time in epoch milliseconds."""
     file_system, target = _resolve(spark, path)

@@ -5,6 +5,7 @@ none. Nothing is overwritten: a table is a folder of numbered versions, and read
 Like Spark's own checkpoints, this needs an atomic rename and one writer per output.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -17,6 +18,10 @@ from slicemeter.sources import folders
 
 Schema = StructType | str
 
+# At least one in so many versions of a partitioned table notes where all partitions lie.
+_VERSIONS_PER_MANIFEST = 16
+_MANIFEST = "_manifest.json"
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -71,47 +76,65 @@ def load_table(
 class PartitionedTable:
     """A Parquet table that is changed by rewriting only the partitions concerned.
 
-    A version holds the partitions that one delivery rewrote, and carries the delivery's name. The
-    versions are listed once, when the table is opened; after that it follows its own writes.
+    A version holds the partitions that one delivery rewrote, and carries the delivery's name. Some
+    also hold a manifest of all partitions. Opening the table takes the newest manifest and lists
+    only the versions after it; from then on the table follows its own writes.
 
     Attributes:
         deliveries: The names of the deliveries that are part of the table, oldest first.
-        folders: Where the newest rows of each partition lie.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         self._path, self._schema = path, schema
-        self._number = 0
-        self.deliveries: list[str] = []
-        self.folders: dict[str, str] = {}
-        for version in _versions(spark, path):
-            self._take_in(spark, version)
+        versions = _versions(spark, path)
+        self._number = _number_of(versions[-1]) if versions else 0
+        self.deliveries = [unquote(version.partition("-")[2]) for version in versions]
+        self._homes: dict[str, str] = {}
+        for version in reversed(versions):
+            if folders.exists(spark, manifest := f"{path}/{version}/{_MANIFEST}"):
+                self._homes = json.loads(folders.read_text(spark, manifest)) | self._homes
+                break
+            names = _partitions_in(spark, f"{path}/{version}")
+            self._homes = dict.fromkeys(names, version) | self._homes
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """Where the newest rows of each partition lie."""
+        return {name: f"{self._path}/{home}/part={name}" for name, home in self._homes.items()}
 
     def read(
         self, spark: SparkSession, partitions: Collection[str | int] | None = None
     ) -> DataFrame:
         """The newest rows of the named partitions, or of all."""
-        names = self.folders if partitions is None else set(map(str, partitions))
-        found = [self.folders[name] for name in names if name in self.folders]
+        stored = self.folders
+        names = stored if partitions is None else set(map(str, partitions))
+        found = [stored[name] for name in names if name in stored]
         if not found:
             return no_rows(spark, self._schema)
         return spark.read.schema(self._schema).parquet(*found)
 
-    def replace_partitions(self, rows: DataFrame, partition: Column, delivery: str) -> list[str]:
-        """Make ``rows`` the content of each partition that any of them lies in; name those."""
-        version = f"v{self._number + 1:010d}-{quote(delivery, safe='')}"
-        parted = rows.withColumn("part", partition)
-        _write_new(parted, f"{self._path}/{version}", "parquet", ["part"])
-        return self._take_in(rows.sparkSession, version)
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, delivery: str, retired: Collection[str] = ()
+    ) -> None:
+        """Make ``rows`` the content of each partition that any of them lies in.
+
+        The ``retired`` partitions leave the table in the same step, though their files stay.
+        """
+        spark, number = rows.sparkSession, self._number + 1
+        version = f"v{number:010d}-{quote(delivery, safe='')}"
+        pending = pending_folder(f"{self._path}/{version}")
+        rows.withColumn("part", partition).write.partitionBy("part").parquet(pending)
+        homes = {name: home for name, home in self._homes.items() if name not in retired}
+        homes |= dict.fromkeys(_partitions_in(spark, pending), version)
+        if retired or number % _VERSIONS_PER_MANIFEST == 0:
+            folders.write_text(spark, f"{pending}/{_MANIFEST}", json.dumps(homes))
+        folders.rename(spark, pending, f"{self._path}/{version}")
+        self._number, self._homes = number, homes
+        self.deliveries.append(delivery)
+
 
-    def _take_in(self, spark: SparkSession, version: str) -> list[str]:
-        number, _, delivery = version.removeprefix("v").partition("-")
-        self._number = int(number)
-        self.deliveries.append(unquote(delivery))
-        folder = f"{self._path}/{version}"
-        names = [child.removeprefix("part=") for child in folders.children(spark, folder)]
-        self.folders |= {name: f"{folder}/part={name}" for name in names}
-        return names
+def _partitions_in(spark: SparkSession, version_folder: str) -> list[str]:
+    return [child.removeprefix("part=") for child in folders.children(spark, version_folder)]
 
 
 def _write_new(rows: DataFrame, folder: str, file_format: str, split_by: Sequence[str]) -> None:
@@ -126,10 +149,14 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
 
 def _next_version(spark: SparkSession, path: str) -> str:
     versions = _versions(spark, path)
-    latest = int(versions[-1].partition("-")[0].removeprefix("v")) if versions else 0
+    latest = _number_of(versions[-1]) if versions else 0
     return f"v{latest + 1:010d}"
 
 
+def _number_of(version: str) -> int:
+    return int(version.partition("-")[0].removeprefix("v"))
+
+
 def _read_folder(spark: SparkSession, folder: str, schema: Schema, file_format: str) -> DataFrame:
     if not folders.children(spark, folder):
         return no_rows(spark, schema)

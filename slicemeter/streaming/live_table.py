@@ -1,7 +1,8 @@
 """Tables that show rows while they are still changing, for dashboards that cannot wait."""
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,13 @@ from slicemeter.streaming.runner import StreamRunner, stream_of
 
 _OPEN = "open"
 
-# So many copies of a partition are kept, for readers that still use a superseded one.
+# The files of so many states of the table are kept, for readers that still use an earlier one.
 _COPIES_KEPT = 20
 
+# Final rows pass through these tiers. So many partitions of one are merged into one of the next.
+_TIERS = ("final", "merged", "settled")
+_MERGED_AT_ONCE = 16
+
 # A row is parked if it first appears more than this many seconds before its deadline.
 _PARKING_SECONDS = 3600
 
@@ -35,15 +40,16 @@ class LiveTable:
     """A table that an aggregation in update mode keeps current, with one row per key.
 
     Rows that are soon due lie in one partition, which each batch rewrites. Final rows move to a
-    partition of their own and are never touched again. Rows from clocks that run far ahead are
-    parked by their deadline, and rewritten only if a batch brings others like them. So a batch
-    costs as much as the rows that can be expected to change, however long the table gets.
+    partition of their own, and are written twice more as small partitions are merged. Rows from
+    clocks that run far ahead are parked by their deadline, and rewritten only if a batch brings
+    others like them. So batches cost no more as the table gets longer.
     """
 
     def __init__(self, path: str, schema: str, keys: Sequence[str]) -> None:
         self.path, self.schema, self.keys = path, schema, keys
         self._table: PartitionedTable | None = None
-        self._copies_written: dict[str, deque[str]] = defaultdict(deque)
+        self._written: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version of every row, open or final."""
@@ -74,28 +80,43 @@ class LiveTable:
         marked = changes.withColumn("is_parked", deadline > F.col("clock") + _PARKING_SECONDS)
         partition = (
             F.when(F.col("is_parked"), _parking_place())
-            .when(deadline <= clock, f"final-{delivery}")
+            .when(deadline <= clock, f"{_TIERS[0]}-{delivery}")
             .otherwise(_OPEN)
         )
-        merged = merge_rows(touched, marked, self.keys, staying_put)
-        for name in table.replace_partitions(merged, partition, delivery):
-            if not name.startswith("final-"):
-                self._note_copy(spark, name, table.folders[name])
-
-    def _note_copy(self, spark: SparkSession, partition: str, folder: str) -> None:
+        rows = merge_rows(touched, marked, self.keys, staying_put).withColumn("part", partition)
+        small, tier = _due_for_merging(table)
+        if small:
+            moved = table.read(spark, small).hint("rebalance")
+            rows = rows.unionByName(moved.withColumn("part", F.lit(f"{tier}-{delivery}")))
+        before = set(table.folders.values())
+        table.replace_partitions(rows, F.col("part"), delivery, retired=small)
+        self._tidy(spark, before, set(table.folders.values()))
+
+    def _tidy(self, spark: SparkSession, before: set[str], after: set[str]) -> None:
         """Only what this object wrote is ever removed; copies from earlier runs are left alone."""
-        copies = self._copies_written[partition]
-        copies.append(folder)
-        if len(copies) > _COPIES_KEPT:
-            oldest = copies.popleft()
-            version = oldest.rpartition("/")[0]
-            folders.discard(spark, oldest if len(folders.children(spark, version)) > 1 else version)
+        self._superseded.append(self._written - after)
+        self._written = (self._written & after) | (after - before)
+        if len(self._superseded) >= _COPIES_KEPT:
+            for copy in self._superseded.popleft():
+                version = copy.rpartition("/")[0]
+                is_last = len(folders.children(spark, version)) == 1
+                folders.discard(spark, version if is_last else copy)
 
     def _open(self, spark: SparkSession) -> PartitionedTable:
         schema = f"{self.schema}, deadline bigint, clock bigint, is_parked boolean"
         return PartitionedTable(spark, self.path, schema)
 
 
+def _due_for_merging(table: PartitionedTable) -> tuple[list[str], str | None]:
+    """The oldest partitions of a tier that has enough of them, and the tier that they go to."""
+    names = sorted(table.folders)
+    for tier, next_tier in pairwise(_TIERS):
+        members = [name for name in names if name.startswith(f"{tier}-")]
+        if len(members) >= _MERGED_AT_ONCE:
+            return members[:_MERGED_AT_ONCE], next_tier
+    return [], None
+
+
 def _parking_place() -> Column:
     spare_bits = F.greatest(F.length(F.bin("deadline")) - _PARKING_BITS, F.lit(0))
     leading = F.call_function("shiftright", F.col("deadline"), spare_bits)

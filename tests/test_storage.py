@@ -14,7 +14,13 @@ from slicemeter.plans.window_table import WindowTable
 from slicemeter.schemas import REJECTS, WINDOWS
 from slicemeter.session import staged, work_folder
 from slicemeter.sources import folders
-from slicemeter.sources.store import append_delivery, load_table, read_deliveries, save_table
+from slicemeter.sources.store import (
+    PartitionedTable,
+    append_delivery,
+    load_table,
+    read_deliveries,
+    save_table,
+)
 from tests.builders import (
     dicts,
     document,
@@ -108,6 +114,18 @@ def test_a_merge_that_stops_before_its_commit_can_be_run_again(spark, tmp_path,
     assert tuples(table.read(), "sample_count") == [(2,), (2,)]
 
 
+def test_versions_after_a_manifest_take_precedence_over_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slicemeter.sources.store._VERSIONS_PER_MANIFEST", 3)
+    for number, keys in enumerate([(0, 3), (1, 3), (2, 3), (1, 2), (1, 2)]):
+        table = PartitionedTable(spark, str(tmp_path), "id bigint, number int")
+        rows = spark.range(*keys).withColumn("number", F.lit(number))
+        table.replace_partitions(rows, F.col("id"), f"run/{number}")
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, number int")
+    assert tuples(table.read(spark), "id", "number") == [(0, 0), (1, 4), (2, 2)]
+    assert table.deliveries == [f"run/{number}" for number in range(5)]
+    assert len(list(tmp_path.glob("v*/_manifest.json"))) == 1
+
+
 def test_a_backfill_replaces_windows_whole_however_often_it_runs(spark, tmp_path):
     table = WindowTable(spark, str(tmp_path))
     table.replace(windows_of(spark, record(5, {"x": 1.0}), record(65, {"x": 1.0})), "live")

@@ -135,6 +135,28 @@ def test_far_future_rows_do_not_make_later_batches_cost_more(spark, tmp_path, mo
     assert table.read(spark).count() == 14 and totals[due] == 2
 
 
+def test_final_rows_are_merged_so_that_readers_list_few_folders(spark, tmp_path, monkeypatch):
+    def opened():
+        return LiveTable(str(tmp_path), "key int, total int", ["key"])
+
+    monkeypatch.setattr("slicemeter.streaming.live_table._MERGED_AT_ONCE", 3)
+    monkeypatch.setattr("slicemeter.streaming.live_table._COPIES_KEPT", 1)
+    earlier_run, table = opened(), opened()
+    for number in range(14):
+        row = (number, 1, 60 * number + 9, 60 * number)
+        upsert(spark, earlier_run if number < 3 else table, f"{number:02d}", row)
+
+    listed, children = [], folders.children
+    monkeypatch.setattr(folders, "children", lambda *args: listed.append(args) or children(*args))
+    stored = opened().read(spark)
+    assert tuples(stored, "key") == [(number,) for number in range(14)]
+    assert len(listed) == 2
+    read = {name.split("part=")[1].split("/")[0] for name in stored.inputFiles()}
+    assert read == {"settled-12", "final-11", "final-12", "final-13", "open"}
+    left = sorted(version.name[-2:] for version in tmp_path.glob("v*"))
+    assert left == ["02", "11", "12", "13"]
+
+
 def test_an_alert_is_raised_at_once_and_ends_by_recovery_or_the_clock(spark, inbox, runner, path):
     def run(*rows):
         records, rules = clocked_records(inbox.add(*rows)), AlertRules({"x": 1}, min_windows=2)
