@@ -71,10 +71,11 @@ def pooled_stats() -> list[Column]:
     total = F.sum(count)
     weighted = F.try_divide(F.sum(mean / _SUM_UNIT * count), total) * _SUM_UNIT
     pooled_mean = _within_range_of(mean, weighted)
+    count_covariance = F.covar_pop(count, mean / _SUM_UNIT)
 
     def scaled_std(scale: float) -> Column:
         centre, width = mean * scale, std * scale
-        shift = pooled_mean * scale * F.covar_pop(count, centre)
+        shift = pooled_mean * scale * (count_covariance * (scale * _SUM_UNIT))
         spread = F.covar_pop(count * centre, centre) - shift
         is_positive = (spread > 0) | ~is_finite(spread)
         between = F.when((F.min(mean) < F.max(mean)) & is_positive, F.count(mean) * F.abs(spread))
