@@ -1,8 +1,9 @@
 """Near-duplicate groups from SimHash fingerprints, searched exactly with vantage-point trees.
 
-The top of one tree deals the distinct fingerprints into shards. A fingerprint lives in one shard
-and visits the others whose regions come within reach of it. Each shard grows the rest of the tree
-over its residents and answers their queries and its visitors'. Copies share a fingerprint and are
+There is a tree for each half of the bits, since a close pair is closer still on one of them. The
+top of a tree deals the distinct fingerprints into shards. A fingerprint lives in one shard and
+visits the others whose regions come within reach of it. Each shard grows the rest of the tree over
+its residents and answers their queries and its visitors'. Copies share a fingerprint and are
 searched once, and a task reports a spanning forest of what it finds instead of every pair.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from slicemeter.llm.components import connected_components, spanning_links
 from slicemeter.llm.frames import document_key, match_documents, share, uniform_draw, unused_name
 from slicemeter.llm.texts import objects, per_text
-from slicemeter.llm.vantage import VantageTree
+from slicemeter.llm.vantage import VantageTree, covering_bands
 from slicemeter.session import materialize
 
 _HASH_SEED = 42
@@ -110,12 +111,19 @@ def drop_near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRule
 
 def hamming_links(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
     """Links that connect distinct, stored fingerprints just as all their close pairs would."""
-    reach = rules.max_distance
-    top = share(fingerprints.sparkSession, _shard_tree(fingerprints, rules))
+    reach, sample = rules.max_distance, _sample(fingerprints, rules)
+    bands = covering_bands(reach)
+    trees = [VantageTree(sample, _SAMPLED_PER_SHARD, band) for band in bands]
+    tops = share(fingerprints.sparkSession, trees)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _portions(batch["fingerprint"].to_numpy() for batch in batches):
-            for parcels in batched(_parcels(top.value, points, reach), _PARCELS_PER_BATCH):
+            addressed = (
+                (leaf * len(bands) + number, visiting, members)
+                for number, top in enumerate(tops.value)
+                for leaf, visiting, members in _parcels(top, points, reach)
+            )
+            for parcels in batched(addressed, _PARCELS_PER_BATCH):
                 shards, visiting, members = zip(*parcels)
                 columns = [pa.array(shards, pa.int32()), pa.array(visiting), pa.array(members)]
                 yield pa.record_batch(columns, names=["shard", "visiting", "fingerprints"])
@@ -129,8 +137,8 @@ def hamming_links(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
         for (shard, visiting), parcels in groupby(rows, key=lambda row: row[:2]):
             portions = _portions(members.values.to_numpy() for _, _, members in parcels)
             if not visiting:
-                portions = list(portions)
-                tree, tree_shard = VantageTree(np.concatenate(portions), _LEAF_SIZE), shard
+                portions, band = list(portions), bands[shard % len(bands)]
+                tree, tree_shard = VantageTree(np.concatenate(portions), _LEAF_SIZE, band), shard
             if shard != tree_shard:
                 continue
             for queries in portions:
@@ -140,7 +148,7 @@ def hamming_links(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
     return (
         fingerprints.select("fingerprint")
         .mapInArrow(route, _PARCELS)
-        .repartition(len(top.value.leaves), "shard")
+        .repartition(sum(len(top.leaves) for top in trees), "shard")
         .sortWithinPartitions("shard", "visiting")
         .mapInArrow(search, "one bigint, other bigint")
     )
@@ -173,14 +181,14 @@ def _with_keepers(documents: DataFrame, rules: SimHashRules) -> DataFrame:
     return rows.join(rooted.join(keepers, "root").select("fingerprint", "keeper"), "fingerprint")
 
 
-def _shard_tree(fingerprints: DataFrame, rules: SimHashRules) -> VantageTree:
-    """A tree over a bounded sample, whose leaves' regions are the shards."""
-    share = min(
+def _sample(fingerprints: DataFrame, rules: SimHashRules) -> np.ndarray:
+    """A bounded sample of unsigned fingerprints. The leaves of a tree over it are the shards."""
+    rate = min(
         _SAMPLED_PER_SHARD / rules.shard_size, rules.max_sample / max(fingerprints.count(), 1)
     )
-    drawn = fingerprints.select("fingerprint").where(uniform_draw(F.col("fingerprint")) < share)
+    drawn = fingerprints.select("fingerprint").where(uniform_draw(F.col("fingerprint")) < rate)
     sample = [row.fingerprint for row in drawn.take(rules.max_sample)]
-    return VantageTree(np.array(sample, np.int64).view(np.uint64), _SAMPLED_PER_SHARD)
+    return np.array(sample, np.int64).view(np.uint64)
 
 
 def _portions(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

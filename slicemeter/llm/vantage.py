@@ -13,9 +13,32 @@ _WITNESSES = 256
 _QUERIES_AT_ONCE = 1024
 
 
+class Band(NamedTuple):
+    """The bits on which a tree takes distances, and in how many of them its pairs may differ."""
+
+    mask: np.uint64
+    limit: int
+
+
+ALL_BITS = Band(np.uint64(2**64 - 1), 64)
+
+
+def covering_bands(reach: int) -> list[Band]:
+    """Halves of a fingerprint, on one of which any pair within ``reach`` keeps to the limit.
+
+    A pair over both limits differs in more than ``reach`` bits. Distances in 64 dimensions crowd
+    around their median, so a query of the whole reach crosses many boundaries. One tree per half,
+    with half the reach or less, finds the same pairs in far fewer leaves.
+    """
+    lower = np.uint64(2**32 - 1)
+    halves = Band(lower, reach // 2), Band(~lower, (reach - 1) // 2)
+    return [half for half in halves if half.limit >= 0]
+
+
 class _Split(NamedTuple):
-    """Points up to ``radius`` from ``vantage`` lie under ``inner``, the others under ``outer``."""
+    """Points up to ``radius`` from ``vantage`` on the ``band`` lie under ``inner``."""
 
+    band: Band
     vantage: np.uint64
     radius: int
     inner: "_Split | int"
@@ -23,11 +46,14 @@ class _Split(NamedTuple):
 
 
 class VantageTree:
-    """Splits distinct unsigned ``points`` near their median distance, down to ``leaf_size``."""
+    """Splits distinct unsigned ``points`` near their median distance, down to ``leaf_size``.
+
+    Distances are taken on ``band``, or on all bits among points that the band cannot tell apart.
+    """
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
+    def __init__(self, points: np.ndarray, leaf_size: int, band: Band = ALL_BITS) -> None:
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(np.unique(points), max(leaf_size, 1))
+        self._root = self._grow(np.unique(points), max(leaf_size, 1), band)
 
     def descend(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf's number, with the numbers of the queries within ``reach`` of its region.
@@ -44,12 +70,17 @@ class VantageTree:
             if isinstance(node, int):
                 yield node, numbers
                 continue
-            distance = np.bitwise_count(queries[numbers] ^ node.vantage).astype(np.int16)
-            pending.append((node.inner, numbers[distance - reach <= node.radius]))
-            pending.append((node.outer, numbers[distance + reach > node.radius]))
+            differing = (queries[numbers] ^ node.vantage) & node.band.mask
+            distance = np.bitwise_count(differing).astype(np.int16)
+            slack = min(reach, node.band.limit)
+            pending.append((node.inner, numbers[distance - slack <= node.radius]))
+            pending.append((node.outer, numbers[distance + slack > node.radius]))
 
     def search(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every query and point at most ``reach`` bits apart, in batches of two parallel arrays."""
+        """Queries and points at most ``reach`` bits apart, in batches of two parallel arrays.
+
+        Every such pair that keeps to the limit of the tree's band is among them.
+        """
         for leaf, numbers in self.descend(queries, reach):
             points = self.leaves[leaf]
             for start in range(0, len(numbers), _QUERIES_AT_ONCE):
@@ -58,15 +89,19 @@ class VantageTree:
                 if len(near):
                     yield asking[near // len(points)], points[near % len(points)]
 
-    def _grow(self, points: np.ndarray, leaf_size: int) -> _Split | int:
+    def _grow(self, points: np.ndarray, leaf_size: int, band: Band) -> _Split | int:
         if len(points) <= leaf_size:
             self.leaves.append(points)
             return len(self.leaves) - 1
-        candidates = points[:: -(-len(points) // _CANDIDATES)]
-        witnesses = points[:: -(-len(points) // _WITNESSES)]
+        seen = points & band.mask
+        if (seen == seen[0]).all():
+            band, seen = ALL_BITS, points
+        candidates = seen[:: -(-len(seen) // _CANDIDATES)]
+        witnesses = seen[:: -(-len(seen) // _WITNESSES)]
         vantage = candidates[np.bitwise_count(candidates[:, None] ^ witnesses).var(axis=1).argmax()]
-        distance = np.bitwise_count(points ^ vantage)
+        distance = np.bitwise_count(seen ^ vantage)
         within = np.bincount(distance).cumsum()[:-1]
         radius = int(np.abs(2 * within - len(points)).argmin())
-        inner = self._grow(points[distance <= radius], leaf_size)
-        return _Split(vantage, radius, inner, self._grow(points[distance > radius], leaf_size))
+        inner = self._grow(points[distance <= radius], leaf_size, band)
+        outer = self._grow(points[distance > radius], leaf_size, band)
+        return _Split(band, vantage, radius, inner, outer)

@@ -17,7 +17,7 @@ from slicemeter.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
-from slicemeter.llm.vantage import VantageTree
+from slicemeter.llm.vantage import VantageTree, covering_bands
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, odd_rows, prose, words_of
 
@@ -123,3 +123,35 @@ def test_one_of_each_group_of_odd_rows_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("reach", range(6))
+def test_the_trees_of_both_halves_together_find_every_close_pair(reach):
+    draw = np.random.default_rng(reach)
+    flips = np.uint64(1) << draw.integers(0, 64, (3, 4, 400), np.uint64)
+    centres = draw.integers(0, 2**64, (4, 1), np.uint64)
+    points = np.unique(centres ^ np.bitwise_xor.accumulate(flips))
+    near = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach)
+    found = {
+        pair
+        for band in covering_bands(reach)
+        for one, other in VantageTree(points, 8, band).search(points, reach)
+        for pair in zip(one.tolist(), other.tolist())
+    }
+    assert found == set(map(tuple, points[near].tolist()))
+
+
+def test_points_that_agree_on_a_half_are_still_split():
+    points = np.random.default_rng(0).integers(0, 2**32, 5000, np.uint64)
+    for band in covering_bands(2):
+        assert max(map(len, VantageTree(points, 32, band).leaves)) <= 32
+
+
+def test_queries_reach_far_fewer_leaves_by_halves_than_by_all_bits():
+    points = np.random.default_rng(0).integers(0, 2**64, 1 << 17, np.uint64)
+
+    def visits(tree):
+        return sum(len(numbers) for _, numbers in tree.descend(points[:500], 2))
+
+    by_halves = sum(visits(VantageTree(points, 32, band)) for band in covering_bands(2))
+    assert by_halves < visits(VantageTree(points, 32)) / 2
