@@ -12,6 +12,7 @@ from slicemeter.llm.secrets import GENERIC_RULES, scan_secrets
 from slicemeter.llm.sharding import assign_shards
 from slicemeter.llm.simhash import SimHashRules, near_duplicate_groups
 from slicemeter.llm.substrings import RepeatRules, remove_repeats
+from slicemeter.llm.texts import BLANK_PATTERN, document_text
 from slicemeter.llm.token_counts import Crossing, count_section_tokens
 from slicemeter.llm.token_files import read_token_files, write_token_files
 from slicemeter.llm.tokenizing import tokenizer_path
@@ -176,7 +177,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words repeat 20 earlier ones, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, sf_dir, "documents"), RepeatRules(min_words=20))
-    digest = F.sha2("text", 256).alias("kept_sha256")
+    words = F.trim(F.regexp_replace(document_text(), BLANK_PATTERN, " "))
+    digest = F.sha2(words, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 

@@ -24,8 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.hints import once
-from slicemeter.llm.frames import broadcast_if_small, document_key, short_lived_shuffles
-from slicemeter.llm.texts import RollingHash, Words, chunks, document_text, objects, ranges
+from slicemeter.llm.cutting import cut_passages
+from slicemeter.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    short_lived_shuffles,
+    unused_name,
+)
+from slicemeter.llm.texts import RollingHash, Words, chunk_bounds, chunks, document_text, objects
 from slicemeter.session import materialize, staged
 
 _DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
@@ -35,8 +41,8 @@ _OUTLINES = (
 )
 _SEEDS = f"{_DOCUMENT}, anchor bigint, start int, lead int, length int, passage string"
 _CLEANED = (
-    "doc_id bigint, text string, n_words bigint, n_removed bigint, "
-    "repeats array<struct<start: bigint, end: bigint, source_id: bigint>>"
+    "struct<text: string, n_words: bigint, n_removed: bigint, "
+    "repeats: array<struct<start: bigint, end: bigint, source_id: bigint>>>"
 )
 
 
@@ -56,17 +62,19 @@ class RepeatRules:
 
 
 def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
-    """One row per row of ``documents``, without the words that repeat earlier ones.
+    """The rows of ``documents``, whose ``text`` has lost the words that repeat earlier ones.
 
     A word goes if it lies in a window of ``min_words`` whose words also start earlier: in a
     document of smaller ``doc_id``, or further up the same one. Windows are judged on the input.
-    The result has ``doc_id``, the kept words joined by spaces as ``text``, ``n_words``,
-    ``n_removed``, and the maximal ``repeats``: their word positions, end exclusive, and the
-    ``source_id`` of a document in which their beginning stands earlier.
+    What is left keeps its lines and spacing, and a text without repeats is unchanged.
+
+    All other columns are kept, and three are added or replaced: the ``n_words`` of the input,
+    ``n_removed``, and the maximal ``repeats``. Those have their word positions, end exclusive, and
+    the ``source_id`` of a document in which their beginning stands earlier.
 
-    A null or empty text has no words. Null ids come first, and different texts under one id are
-    ordered by their hashes. Repeated rows are one document, and each get its result. An empty
-    table gives an empty one.
+    A null or empty text has no words and stays as it is. Null ids come first, and different texts
+    under one id are ordered by their hashes. Repeated rows are one document, and each get its
+    result. An empty table gives an empty one.
     """
     texts = documents.select(document_key().alias("document"), document_text().alias("text"))
     with short_lived_shuffles(documents.sparkSession):
@@ -80,7 +88,16 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
         matches = matches.union(_other_matches(extended, rules))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("matches")
         matched = materialize(matches.groupBy("document").agg(spans), "repeats")
-    return texts.join(matched, "document", "left").mapInArrow(_cut, _CLEANED)
+
+    key, found, result = unused_name(), unused_name(), unused_name()
+    return (
+        documents.withColumn(key, document_key())
+        .join(matched.toDF(key, found), key, "left")
+        .withColumn(result, F.arrow_udf(_cleaned, _CLEANED)(document_text(), found))
+        .withColumn("text", F.coalesce(F.col(result).text, F.col("text").cast("string")))
+        .withColumns({name: F.col(result)[name] for name in ("n_words", "n_removed", "repeats")})
+        .drop(key, found, result)
+    )
 
 
 class _Seeds(NamedTuple):
@@ -304,28 +321,35 @@ def _other_matches(extended: DataFrame, rules: RepeatRules) -> DataFrame:
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain each document's sorted ``matches`` into repeats, and take these out of its text."""
-    for chunk in chunks(batches):
-        words, matches = Words.split(chunk["text"]), chunk["matches"].flatten()
-        base = words.offsets[pc.list_parent_indices(chunk["matches"]).to_numpy()]
-        starts = base + matches.field("start").to_numpy()
-        firsts, ends = _chained(starts, base + matches.field("end").to_numpy())
-        starts = starts[firsts]
-
-        is_kept = np.ones(len(words.values), bool)
-        is_kept[ranges(starts, ends - starts)] = False
-        kept = words.keeping(is_kept)
-        repeats = pa.StructArray.from_arrays(
-            [starts - base[firsts], ends - base[firsts], matches.field("source_id").take(firsts)],
-            ["start", "end", "source_id"],
-        )
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["document"].field("doc_id"),
-                "text": kept.joined(),
-                "n_words": words.counts(),
-                "n_removed": words.counts() - kept.counts(),
-                "repeats": _per_document(words, starts, repeats),
-            }
-        )
+def _cleaned(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, matches in columns:
+        for bounds in chunk_bounds(texts):
+            yield _cut(texts[bounds], matches[bounds])
+
+
+def _cut(texts: pa.Array, sorted_matches: pa.Array) -> pa.Array:
+    """Chain each document's matches into repeats, and take these out of its text.
+
+    A text without any is null in the result, which spares sending it back from Python.
+    """
+    words, matches = Words.split(texts), sorted_matches.flatten()
+    owners = pc.list_parent_indices(sorted_matches).to_numpy()
+    base = words.offsets[owners]
+    starts = base + matches.field("start").to_numpy()
+    firsts, ends = _chained(starts, base + matches.field("end").to_numpy())
+    starts, base = starts[firsts], base[firsts]
+
+    removed = np.bincount(owners[firsts], ends - starts, len(texts)).astype(np.int64)
+    changed = pa.array(np.arange(len(texts)), mask=removed == 0)
+    repeats = pa.StructArray.from_arrays(
+        [starts - base, ends - base, matches.field("source_id").take(firsts)],
+        ["start", "end", "source_id"],
+    )
+    return pa.record_batch(
+        {
+            "text": cut_passages(texts, words, starts, ends).take(changed),
+            "n_words": words.counts(),
+            "n_removed": removed,
+            "repeats": _per_document(words, starts, repeats),
+        }
+    ).to_struct_array()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLANK_PATTERN = r"[\x20\x09-\x0D]+"
 
 # Tasks work on about this much text at a time. A longer text is still taken whole.
 CHUNK_BYTES = 1 << 20

@@ -1,14 +1,38 @@
 """Removing repeats, against remembering every window that has been seen."""
 
 import random
+import re
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from slicemeter.llm.cutting import cut_passages
 from slicemeter.llm.substrings import RepeatRules, remove_repeats
+from slicemeter.llm.texts import Words
 from tests.builders import tuples
 from tests.llm.corpus import frame, numbered, odd_rows, prose, words_of
 
 
+def cut_plainly(text, removed):
+    pieces = re.split(r"([^\x20\x09-\x0D]+)", text)
+    gaps, words = pieces[::2], pieces[1::2]
+    kept = [gaps[0]]
+    for is_removed, run in groupby(range(len(words)), removed.__contains__):
+        places = list(run)
+        opens, closes, later = places[0] == 0, places[-1] == len(words) - 1, gaps[places[-1] + 1]
+        if not is_removed:
+            kept += [piece for place in places for piece in (words[place], gaps[place + 1])]
+        elif opens and closes:
+            return ""
+        elif closes or (not opens and later.count("\n") > kept[-1].count("\n")):
+            kept[-1] = later
+    return "".join(kept)
+
+
 def cleaned_plainly(rows, width):
     seen, results = set(), []
     for doc_id, text, *_ in sorted(rows):
@@ -18,7 +42,8 @@ def cleaned_plainly(rows, width):
             if window in seen:
                 removed.update(range(start, start + width))
             seen.add(window)
-        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        kept = cut_plainly(text, removed)
+        assert words_of(kept) == [word for place, word in enumerate(words) if place not in removed]
         results.append((doc_id, kept, len(words), len(removed)))
     return results
 
@@ -57,11 +82,34 @@ def test_repeats_are_maximal_and_name_their_source(spark):
     assert repeats == {0: [], 1: [], 2: [(2, 62, 0), (63, 88, 1)], 3: [(0, 61, 0)], 4: [(1, 50, 4)]}
 
 
-def test_odd_rows_keep_their_words_and_a_null_id_comes_first(spark):
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("aé漢  \n\n\t\r", max_size=16), max_size=5), st.randoms())
+def test_any_words_can_be_cut(texts, draw):
+    column = pa.array(["sliced off", *texts])[1:]
+    words = Words.split(column)
+    starts = np.flatnonzero([draw.random() < 0.5 for _ in words.values])
+    expected = [cut_plainly(text, set(starts - base)) for text, base in zip(texts, words.offsets)]
+    assert cut_passages(column, words, starts, starts + 1).to_pylist() == expected
+
+
+def test_layout_and_other_columns_survive(spark):
+    notice = prose(1, 30)
+    first = f"Title\n\n{notice}\n"
+    documents = frame(spark, numbered([first, f"def f():\n\treturn  1 {notice}\n\n  - end\n"]))
+    result = remove_repeats(documents)
+    assert dict(tuples(result, "doc_id", "text")) == {
+        0: first,
+        1: "def f():\n\treturn  1\n\n  - end\n",
+    }
+    assert result.columns == [*documents.columns, "n_removed", "repeats"]
+    changed = ("text", "n_words", "n_removed", "repeats")
+    assert sorted(result.drop(*changed).collect()) == sorted(documents.drop(*changed).collect())
+
+
+def test_odd_rows_keep_their_texts_and_a_null_id_comes_first(spark):
     tail = " ".join(words_of(odd_rows()[8][1])[-20:])
     rows = [*odd_rows(), (2000, tail), (-5, prose(904))]
-    worded = [(doc_id, words_of(text)) for doc_id, text, *_ in odd_rows()]
-    expected = [(doc_id, " ".join(words), len(words), 0) for doc_id, words in worded]
+    expected = [(doc_id, text, len(words_of(text)), 0) for doc_id, text, *_ in odd_rows()]
     expected += [(2000, "", 20, 20), (-5, "", 120, 120)]
     assert sorted(cleaned(spark, rows), key=repr) == sorted(expected, key=repr)
 
