@@ -3,20 +3,23 @@
 Sampling by source would shift the languages, and sampling by language the sources. Iterative
 proportional fitting finds one probability per cell (a combination of margin values) under which
 the expected tokens meet the targets of every margin. Documents are reduced to cells before the
-first shuffle, so a hot source is one more row.
+first shuffle, so a hot source is one more row. Where sources are as many as web hosts, the cells
+stay spread over the cluster too, however many of them share a language or a topic.
 """
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.llm.frames import BROADCAST_ROWS, document_key, uniform_draw, unused_name
 from slicemeter.llm.texts import WORD_PATTERN
-from slicemeter.session import materialize
+from slicemeter.session import materialize, staged
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +97,9 @@ def calibrate_mix(
         state = state.join(targets, _value(number).eqNullSafe(F.col("value")), "left").drop("value")
 
     for _ in range(0, max(max_sweeps, 1), _SWEEPS_PER_JOB):
-        state = materialize(_raked(placed(state), len(margins)), "raking")
+        with ExitStack() as steps:
+            with_total = _with_total_in_place if is_small else partial(_with_total_joined, steps)
+            state = materialize(_raked(placed(state), len(margins), with_total), "raking")
         shares = (F.zeroifnull(F.sum(name)) / budget for name in ("misplaced", "moved"))
         misplaced, moved = state.agg(*shares).first()
         if min(misplaced, moved) <= tolerance:
@@ -167,17 +172,36 @@ def _probability() -> Column:
     return F.when(F.col("tokens") > 0, F.least("factor", F.lit(1.0))).otherwise(0.0)
 
 
-def _raked(state: DataFrame, margin_count: int) -> DataFrame:
+def _expected() -> Column:
+    return F.col("tokens") * _probability()
+
+
+def _with_total_in_place(state: DataFrame, number: int) -> DataFrame:
+    """Give the few cells of one task the ``total`` tokens expected of their value in a margin."""
+    return state.withColumn("total", F.sum(_expected()).over(Window.partitionBy(_value(number))))
+
+
+def _with_total_joined(steps: ExitStack, state: DataFrame, number: int) -> DataFrame:
+    """The same for any number of cells: totals merge map-side, and no task gathers a value's cells.
+
+    Both sides are stored first, because Spark splits a hot key only in a join of plain inputs.
+    """
+    cells = steps.enter_context(staged(state))
+    totals = cells.groupBy(_value(number).alias("value")).agg(F.sum(_expected()).alias("total"))
+    same_value = _value(number).eqNullSafe(F.col("value"))
+    return cells.join(steps.enter_context(staged(totals)), same_value).drop("value")
+
+
+def _raked(
+    state: DataFrame, margin_count: int, with_total: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     """Some more sweeps, with the tokens that they ``moved`` and those still ``misplaced``."""
-    expected = F.col("tokens") * _probability()
-    ratios = [
-        F.try_divide(f"target_{number}", F.sum(expected).over(Window.partitionBy(_value(number))))
-        for number in range(margin_count)
-    ]
-    state = state.withColumn("before", expected)
-    for ratio in ratios * _SWEEPS_PER_JOB:
-        scaled = F.zeroifnull(F.col("factor") * ratio)
-        state = state.withColumn("factor", F.least(scaled, F.lit(_FACTOR_LIMIT)))
-    miss = F.array_max(F.array(*(F.abs(ratio - 1) for ratio in ratios)))
-    moved = F.abs(expected - F.col("before"))
-    return state.withColumns({"misplaced": miss * expected, "moved": moved})
+    ratios = [(number, F.try_divide(f"target_{number}", "total")) for number in range(margin_count)]
+    state = state.withColumns({"before": _expected(), "misplaced": F.lit(0.0)})
+    for number, ratio in ratios * _SWEEPS_PER_JOB:
+        factor = F.least(F.zeroifnull(F.col("factor") * ratio), F.lit(_FACTOR_LIMIT))
+        state = with_total(state, number).withColumn("factor", factor).drop("total")
+    for number, ratio in ratios:
+        worst = F.greatest("misplaced", F.abs(ratio - 1) * _expected())
+        state = with_total(state, number).withColumn("misplaced", worst).drop("total")
+    return state.withColumn("moved", F.abs(_expected() - F.col("before")))
