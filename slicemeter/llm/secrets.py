@@ -49,9 +49,15 @@ GENERIC_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A PEM or PGP key reaches to its closing line. If that is missing, it ends with its Base64 lines,
+# whose breaks may be written as escapes, as they are in JSON.
+_KEY_LABEL = r"(?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{20,}+)*"
+
 # Credentials whose published formats have a fixed prefix or frame.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
