@@ -13,6 +13,7 @@ Documents run on from one sequence into the next, but never into another file.
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from itertools import chain
 
@@ -176,6 +177,21 @@ def _open_file(folder: str, name: str) -> pa.RecordBatchFileReader:
     return pa.ipc.open_file(file_system.open_input_file(f"{path}/{name}"))
 
 
+@contextmanager
+def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A hidden file, which gets its name if the block ends well and is removed if it fails."""
+    file_system, path = _file_system(folder)
+    unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
+    try:
+        with file_system.open_output_stream(unfinished, compression=None) as sink:
+            yield sink
+        file_system.move(unfinished, f"{path}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
+
+
 def _write_file(folder: str, name: str, runs: Iterator[_Run], layout: Layout) -> dict:
     """Take runs until the file is full or they end, and return its entry for the manifest."""
     entry = {"file": name, "n_documents": 0, "n_tokens": 0, "n_sequences": 0}
@@ -194,18 +210,12 @@ def _write_file(folder: str, name: str, runs: Iterator[_Run], layout: Layout) ->
                 break
         yield _as_batch(held, layout)
 
-    file_system, path = _file_system(folder)
-    unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
     remaining = batches()
     first = next(remaining)
-    with (
-        file_system.open_output_stream(unfinished, compression=None) as sink,
-        pa.ipc.new_file(sink, first.schema) as writer,
-    ):
+    with _new_file(folder, name) as sink, pa.ipc.new_file(sink, first.schema) as writer:
         for batch in chain([first], remaining):
             writer.write_batch(batch)
             entry["n_sequences"] += len(batch)
-    file_system.move(unfinished, f"{path}/{name}")
     return entry
 
 

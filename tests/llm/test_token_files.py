@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from slicemeter.llm import token_files
 from slicemeter.llm.token_files import Layout, Sequences, read_token_files, write_token_files
 from slicemeter.llm.tokenizing import TextEncoder, Vocabulary, tokenizer_path
 from tests.llm.corpus import frame, numbered, odd_rows, prose
@@ -80,6 +82,21 @@ def test_sequences_of_many_files_are_equal_masked_and_not_copied(spark, tmp_path
     assert set(ids[~mask]) == {9}
 
 
+def test_a_task_that_fails_in_mid_file_leaves_nothing_of_it(spark, tmp_path, monkeypatch):
+    as_batch, folder = token_files._as_batch, tmp_path / "tokens"
+
+    def failing_at_the_end(run, layout):
+        if run.ids[-1] == END:
+            raise OSError("the disk is full")
+        return as_batch(run, layout)
+
+    monkeypatch.setattr(token_files, "_as_batch", failing_at_the_end)
+    documents = frame(spark, numbered([prose(1)]))
+    with pytest.raises(PythonException, match="the disk is full"):
+        write_token_files(documents, str(folder), WORD_LEVEL, END, Layout(16, 1))
+    assert not list(folder.glob("*.arrow*"))
+
+
 def test_an_empty_table_an_existing_folder_and_an_unknown_id(spark, tmp_path):
     folder, documents = str(tmp_path / "tokens"), frame(spark, [])
     with pytest.raises(ValueError, match="ids must be"):
