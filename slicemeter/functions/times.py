@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from slicemeter.functions.grid import WindowGrid
 
 # The last second of the year 9999.
-_LATEST_INSTANT = 253402300799
+LATEST_INSTANT = 253402300799
 
 # ISO-8601 in extended form. Group 1 is the date and time without a fraction, group 2 the zone.
 _ISO_8601 = (
@@ -38,7 +38,7 @@ def arrival_hour() -> Column:
 
 def instant(second: int | Column) -> Column:
     """An epoch second as a TIMESTAMP. Times that no clock will reach all become the year 9999."""
-    return F.timestamp_seconds(F.least(F.lit(second), F.lit(_LATEST_INSTANT)))
+    return F.timestamp_seconds(F.least(F.lit(second), F.lit(LATEST_INSTANT)))
 
 
 def iso_zone(text: Column) -> Column:

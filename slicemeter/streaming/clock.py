@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicemeter.functions.grid import Seconds, WindowGrid, plus
-from slicemeter.functions.times import instant
+from slicemeter.functions.times import LATEST_INSTANT, instant
 from slicemeter.operators.records import valid_records
 from slicemeter.operators.windows import assign_windows
 
@@ -45,6 +45,14 @@ def with_clock_time(stream: DataFrame, name: str, second: Column) -> DataFrame:
     return stream.select("*", instant(second).alias(name, metadata=watermark))
 
 
+def is_never_due(lateness: int) -> Column:
+    """Whether all of a record's windows close after the year 9999, which no clock can show.
+
+    That is so for senders who count in milliseconds, and each of their records opens a window.
+    """
+    return plus(F.col("ts"), lateness) >= LATEST_INSTANT
+
+
 def open_windows(records: DataFrame, grid: WindowGrid, lateness: Seconds) -> DataFrame:
     """One row per record and window that it came in time for, with the deadline ``closes_at``.
 

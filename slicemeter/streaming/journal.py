@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.names import name_list, series_label
 from slicemeter.policy.verdicts import DROP, HASH, REDACT, effect_on
-from slicemeter.schemas import HEADER_FIELDS, SERIES, SERIES_FIELDS, WINDOW_HEADER
+from slicemeter.schemas import HEADER_FIELDS, LANDED_RECORDS, SERIES, SERIES_FIELDS, WINDOW_HEADER
 from slicemeter.sources.store import append_delivery, read_deliveries
 
 _WINDOW = (*SERIES, "window_start", "window_end", "window_duration_seconds")
@@ -36,6 +36,10 @@ class Journal:
         """Note the messages and elements that were dropped, with their reasons."""
         append_delivery(rejects, f"{self.folder}/rejects", delivery)
 
+    def park(self, records: DataFrame, delivery: str) -> None:
+        """Keep, whole, the valid records whose windows can never come due."""
+        append_delivery(records, f"{self.folder}/parked", delivery)
+
     def log_blocked(self, blocked: DataFrame, delivery: str) -> None:
         """Note the windows that the policy blocked."""
         append_delivery(blocked, f"{self.folder}/blocked", delivery)
@@ -90,6 +94,10 @@ class Journal:
             )
         )
 
+    def parked(self, spark: SparkSession) -> DataFrame:
+        """The parked records, which any batch job can window as they are or with mended times."""
+        return read_deliveries(spark, f"{self.folder}/parked", LANDED_RECORDS).drop("delivery")
+
     def decisions(self, spark: SparkSession) -> DataFrame:
         """Each verdict, with how many fields had each effect as their strongest."""
         return read_deliveries(spark, f"{self.folder}/decisions", _DECISIONS).drop("delivery")

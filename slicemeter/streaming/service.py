@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from slicemeter.sources import folders
 from slicemeter.sources.store import write_once
 from slicemeter.sources.topics import DocumentSink
 from slicemeter.streaming.buckets import bucket_count
-from slicemeter.streaming.clock import on_arrival_clock
+from slicemeter.streaming.clock import is_never_due, on_arrival_clock
 from slicemeter.streaming.fill import latest_windows, with_silent_runs
 from slicemeter.streaming.journal import Journal
 from slicemeter.streaming.runner import StreamRunner
@@ -50,6 +50,7 @@ class WindowService:
 
     Its ``journal`` lies there too, and always gets rejects, late records and blocked windows. With
     ``full_journal`` it also gets a summary of every window and every decision of the policy.
+    Records whose windows no clock will ever close are parked there, so they don't swell the state.
     """
 
     def __init__(
@@ -100,7 +101,8 @@ class WindowService:
         parts = [
             (rejected_of(elements), self.journal.log_rejects),
             (self._missed(accepted_of(elements)), self.journal.log_late),
-            (self._closing(records), self._publish_batch),
+            (accepted_of(elements).where(self._never_due()), self.journal.park),
+            (self._closing(records.where(~self._never_due())), self._publish_batch),
         ]
         runner = StreamRunner(self._checkpoint, interval)
         if not wall_clock:
@@ -134,7 +136,8 @@ class WindowService:
         delivery = f"{BACKLOG}-{folders.identity(spark, handover)}"
         with staged(judge_elements(history)) as elements:
             self.journal.log_rejects(rejected_of(elements), delivery)
-            records = accepted_of(elements)
+            self.journal.park(accepted_of(elements).where(self._never_due()), delivery)
+            records = accepted_of(elements).where(~self._never_due())
             with staged(closed_windows(records, fleet, now, count_late=True)) as windows:
                 self._publish(with_filled_windows(windows, fleet, now), delivery, staged)
                 if fleet.fills:
@@ -152,6 +155,9 @@ class WindowService:
         if folders.remember(spark, f"{self._folder}/_settings", digest) != digest:
             raise ValueError(f"the state in {self._folder} was made with other window settings")
 
+    def _never_due(self) -> Column:
+        return is_never_due(min(config.lateness for config in self._fleet.configs))
+
     def _missed(self, records: DataFrame) -> DataFrame:
         """One row per record and window that had closed when it came."""
         fleet = self._fleet

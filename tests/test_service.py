@@ -63,6 +63,21 @@ def test_a_window_is_published_once_at_its_deadline_with_records_from_before_a_s
     assert tuples(rejects, "reason", "payload") == [("malformed_json", b"\xff")]
 
 
+def test_millisecond_clocks_are_parked_while_a_distant_window_still_comes_due(spark, tmp_path):
+    deployment, distant, millis = Deployment(spark, tmp_path, CONFIG), 4 * 10**9, 1741557600000
+    history = frame(spark, "ingest_messages", [message(wire(millis, {"x": 0}), 0)])
+    deployment.service().catch_up(history, 1)
+    for number in (1, 2):
+        broken = wire(millis + 1000 * number, {"x": number})
+        assert deployment.run(message([broken, wire(distant)], number)) == []
+        state = spark.read.format("statestore").load(f"{deployment.state}/checkpoints/windows")
+        assert state.count() == 1
+
+    assert deployment.run(message([], distant + 15)) == [(distant + 10, 2)]
+    parked = tuples(deployment.service().journal.parked(spark), "ts", "metrics")
+    assert parked == [(millis + 1000 * number, {"x": number}) for number in range(3)]
+
+
 def test_other_settings_need_a_new_state_folder_and_may_share_the_output(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, CONFIG)
     assert deployment.run(message(wire(3), 3), message([], 25)) == [(10, 1)]
