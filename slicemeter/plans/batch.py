@@ -14,6 +14,7 @@ from slicemeter.operators.records import is_valid_record, valid_records
 from slicemeter.operators.windows import aggregate_windows
 from slicemeter.policy.rules import judge_for_every_role
 from slicemeter.policy.verdicts import enforce
+from slicemeter.session import side_by_side
 from slicemeter.sources.store import save_table
 
 logger = logging.getLogger(__name__)
@@ -35,10 +36,14 @@ class StoredWindows:
 
 def store_record_windows(rows: DataFrame, grid: WindowGrid, path: str) -> StoredWindows:
     """Turn unvalidated records into a table of nested windows. Running again replaces it."""
-    windows = save_table(aggregate_windows(valid_records(rows), grid).drop("last_ts"), path)
     # This reads three narrow columns. An observed metric would count retried stages twice.
     is_unplaced = is_valid_record() & grid.end_after(F.col("ts")).isNull()
-    dropped, unplaced = rows.agg(F.count_if(~is_valid_record()), F.count_if(is_unplaced)).first()
+    left_out = rows.agg(F.count_if(~is_valid_record()), F.count_if(is_unplaced))
+    windows, (dropped, unplaced) = side_by_side(
+        rows.sparkSession,
+        lambda: save_table(aggregate_windows(valid_records(rows), grid).drop("last_ts"), path),
+        left_out.first,
+    )
     logger.info("dropped %d records without a required tag or a valid time", dropped)
     if unplaced:
         logger.warning("%d records lie after the last window that can be represented", unplaced)

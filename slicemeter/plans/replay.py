@@ -8,7 +8,7 @@ from slicemeter.operators.documents import parse_documents
 from slicemeter.operators.records import latest_arrival
 from slicemeter.plans.publish import closed_windows, publish_windows, with_filled_windows
 from slicemeter.policy.verdicts import blocked_windows
-from slicemeter.session import staged
+from slicemeter.session import side_by_side, staged
 from slicemeter.sources.store import load_table, save_table
 
 
@@ -25,17 +25,24 @@ def replay(
     rejects, the time and the windows each read just their own columns.
     """
     fleet = Fleet([config])
-    with staged(judge_elements(messages)) as elements:
-        now = latest_arrival(elements) if now is None else now
-        save_table(rejected_of(elements), f"{folder}/rejects")
-        windows = closed_windows(accepted_of(elements), fleet, now, count_late=True)
+
+    def publish(elements: DataFrame) -> None:
+        clock = latest_arrival(elements) if now is None else now
+        windows = closed_windows(accepted_of(elements), fleet, clock, count_late=True)
         publish_windows(
-            with_filled_windows(windows, fleet, now),
+            with_filled_windows(windows, fleet, clock),
             config.policy,
             lambda documents: save_table(documents, f"{folder}/windows", file_format="text"),
             lambda judged: save_table(blocked_windows(judged), f"{folder}/blocked"),
         )
 
+    with staged(judge_elements(messages)) as elements:
+        side_by_side(
+            messages.sparkSession,
+            lambda: save_table(rejected_of(elements), f"{folder}/rejects"),
+            lambda: publish(elements),
+        )
+
 
 def read_replayed(spark: SparkSession, folder: str, *, masked: bool = False) -> DataFrame:
     """What the latest replay into ``folder`` published, as nested windows."""

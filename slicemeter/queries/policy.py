@@ -1,7 +1,7 @@
 """Jobs that apply one side of the output policy at a time to five-minute windows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +15,35 @@ from slicemeter.policy.fields import METRIC_SECTION, from_fields, to_fields
 from slicemeter.policy.rules import RulePolicy, rule_impact
 from slicemeter.queries.inputs import FIVE_MINUTES, read_records, read_table, table_path
 from slicemeter.schemas import SERIES, STAT_COLUMNS
-from slicemeter.session import materialize, staged, work_folder
+from slicemeter.session import materialize, side_by_side, staged, work_folder
 from slicemeter.sources.store import save_table
 
 _WINDOW = (*SERIES, "window_end")
 _FIELD = (*_WINDOW, "section", "field_name")
 
 
-@contextmanager
-def _enforced(
-    spark: SparkSession, data_dir: str, role: str, effect: str | None
-) -> Iterator[DataFrame]:
-    """Store the windows as the rules with this effect leave them, and lend the judged originals.
+def _enforce(
+    spark: SparkSession,
+    data_dir: str,
+    role: str,
+    effect: str | None,
+    report: Callable[[DataFrame], DataFrame],
+    *logs: Callable[[DataFrame], object],
+) -> DataFrame:
+    """Store the windows as the rules with this effect leave them, and return the ``report``.
 
-    Those hold what the rules withhold, so they are removed when the block ends.
+    It and any ``logs`` get the judged originals. Those hold what the rules withhold, so they are
+    removed afterwards.
     """
     policy = RulePolicy(table_path(data_dir, "policy_rules"), role, effect)
     windows = aggregate_windows(read_records(spark, data_dir), FIVE_MINUTES)
     with staged(policy.judge(windows)) as judged:
-        save_table(verdicts.enforce(judged), work_folder(spark, "allowed"))
-        yield judged
+        return side_by_side(
+            spark,
+            lambda: materialize(report(judged), "report"),
+            partial(save_table, verdicts.enforce(judged), work_folder(spark, "allowed")),
+            *(partial(log, judged) for log in logs),
+        )[0]
 
 
 def policy_field_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +59,14 @@ def policy_gate(
     spark: SparkSession, data_dir: str, *, role: str = verdicts.DEFAULT_ROLE
 ) -> DataFrame:
     """Store the allowed windows, log the blocked ones, and list the verdict on each."""
-    with _enforced(spark, data_dir, role, effect=None) as judged:
+
+    def report(judged: DataFrame) -> DataFrame:
+        return judged.select(*_WINDOW, "sample_count", "verdict.allowed", "verdict.rule_id")
+
+    def log_blocked(judged: DataFrame) -> None:
         save_table(verdicts.blocked_windows(judged), work_folder(spark, "blocked"))
-        report = judged.select(*_WINDOW, "sample_count", "verdict.allowed", "verdict.rule_id")
-        return materialize(report, "report")
+
+    return _enforce(spark, data_dir, role, None, report, log_blocked)
 
 
 def policy_filter_fields(
@@ -63,15 +76,17 @@ def policy_filter_fields(
     tags, metrics = F.lit(list(SERIES)), F.map_keys("metrics")
     kept_tags, kept_metrics = (F.array_except(names, "verdict.drop") for names in (tags, metrics))
     dropped = F.size(tags) - F.size(kept_tags) + F.size(metrics) - F.size(kept_metrics)
-    with _enforced(spark, data_dir, role, verdicts.DROP) as judged:
-        report = judged.select(
+
+    def report(judged: DataFrame) -> DataFrame:
+        return judged.select(
             *_WINDOW,
             "sample_count",
             name_list(kept_tags).alias("kept_tags"),
             name_list(kept_metrics).alias("kept_metrics"),
             dropped.cast("bigint").alias("dropped_fields"),
         )
-        return materialize(report, "report")
+
+    return _enforce(spark, data_dir, role, verdicts.DROP, report)
 
 
 def policy_hash_fields(
@@ -80,14 +95,16 @@ def policy_hash_fields(
     """Store the windows with digests for their hashed fields, and list every field."""
     hashed, value = verdicts.effect_on(F.col("field_name")).isNotNull(), F.col("tag_value")
     is_hashed_metric = hashed & (F.col("section") == METRIC_SECTION)
-    with _enforced(spark, data_dir, role, verdicts.HASH) as judged:
-        report = to_fields(judged).select(
+
+    def report(judged: DataFrame) -> DataFrame:
+        return to_fields(judged).select(
             *_FIELD,
             hashed.alias("hashed"),
             F.when(hashed, verdicts.tag_digest(value)).otherwise(value).alias("tag_value"),
             F.when(is_hashed_metric, verdicts.stats_digest(pack_stats())).alias("metric_digest"),
         )
-        return materialize(report, "report")
+
+    return _enforce(spark, data_dir, role, verdicts.HASH, report)
 
 
 def policy_redact_fields(
@@ -95,13 +112,15 @@ def policy_redact_fields(
 ) -> DataFrame:
     """Store the windows with a token for their redacted fields, and list every field."""
     redacted = verdicts.effect_on(F.col("field_name")).isNotNull()
-    with _enforced(spark, data_dir, role, verdicts.REDACT) as judged:
-        report = to_fields(judged).select(
+
+    def report(judged: DataFrame) -> DataFrame:
+        return to_fields(judged).select(
             *_FIELD,
             F.when(redacted, verdicts.REDACTED).alias("token"),
             *(F.when(~redacted, F.col(name)).alias(name) for name in ("tag_value", *STAT_COLUMNS)),
         )
-        return materialize(report, "report")
+
+    return _enforce(spark, data_dir, role, verdicts.REDACT, report)
 
 
 def policy_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from slicemeter.sources import folders
@@ -74,6 +76,17 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions as concurrent jobs, so that each uses the cores the others leave.
+
+    They join the caller's job group, and are cancelled with it. Once all have ended, this returns
+    their results, or raises the error of the first in the list that failed.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in jobs]
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session has itself."""

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slicemeter.session import cached, defaults
+from slicemeter.session import cached, defaults, side_by_side
 from slicemeter.sources import folders
 
 # Gets the rows of a micro-batch and its name, '<stream>-<number>'. The name stays the same when the
@@ -46,7 +47,10 @@ class StreamRunner:
         return self._for_each(stream, on_batch, mode)
 
     def for_each_part(self, *parts: tuple[DataFrame, BatchHandler]) -> StreamingQuery:
-        """Run several streams as one query, and hand the rows of each to its handler, in turn."""
+        """Run several streams as one query, and hand the rows of each to its handler.
+
+        The handlers of a micro-batch run side by side, and it is committed once all have succeeded.
+        """
         columns = [f"part_{number}" for number in range(len(parts))]
         together, *others = (
             rows.select(F.struct("*").alias(column)) for (rows, _), column in zip(parts, columns)
@@ -56,9 +60,12 @@ class StreamRunner:
 
         def on_batch(rows: DataFrame, name: str) -> None:
             counts = rows.agg(*map(F.count, columns)).first()
-            for (_, handle), column, count in zip(parts, columns, counts):
-                if count:
-                    handle(rows.where(F.col(column).isNotNull()).select(f"{column}.*"), name)
+            calls = (
+                partial(handle, rows.where(F.col(column).isNotNull()).select(f"{column}.*"), name)
+                for (_, handle), column, count in zip(parts, columns, counts)
+                if count
+            )
+            side_by_side(rows.sparkSession, *calls)
 
         return self._for_each(together, on_batch, "append")
 
