@@ -17,6 +17,9 @@ from slicemeter.sources.store import pending_folder
 # A replayed table is read in micro-batches of about this many stored bytes per core.
 DELIVERY_BYTES_PER_CORE = 128 << 20
 
+# The same for costly rows. A megabyte of stored messages can close over 30 MB of windows.
+_COSTLY_DELIVERY_BYTES_PER_CORE = 4 << 20
+
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
 
@@ -41,7 +44,7 @@ class StoredTable:
 
     Set ``costly_rows`` where rows take much more work than their stored size suggests, as
     compressed JSON does. A small table is then dealt out to all cores by its ``arrived_at``; a
-    large one is never shuffled for this.
+    large one is never shuffled for this, and is replayed in smaller micro-batches.
     """
 
     spark: SparkSession
@@ -75,7 +78,8 @@ class StoredTable:
 
     def replay_file_count(self) -> int:
         """How many files the table takes if a micro-batch is to read one per core."""
-        batches = max(math.ceil(self._bytes_per_core() / DELIVERY_BYTES_PER_CORE), 1)
+        limit = _COSTLY_DELIVERY_BYTES_PER_CORE if self.costly_rows else DELIVERY_BYTES_PER_CORE
+        batches = max(math.ceil(self._bytes_per_core() / limit), 1)
         return batches * self.spark.sparkContext.defaultParallelism
 
     def between(self, cuts: Sequence[int]) -> Iterator[DataFrame]:
