@@ -14,7 +14,7 @@ from slicemeter.functions.hints import once
 from slicemeter.functions.names import tag_map
 from slicemeter.operators.ordering import Timeline, with_adjacent
 from slicemeter.operators.strategies import CONTENT_TYPE, Strategy, skip, zero_fill
-from slicemeter.schemas import PROCESSOR, SERIES
+from slicemeter.schemas import PROCESSOR, SERIES, STATS_TYPE
 
 # Longer runs are cut into pieces of this many windows, so years of silence need no large array.
 WINDOWS_PER_PIECE = 4096
@@ -28,14 +28,20 @@ def fill_empty_windows(
     strategy: Strategy = zero_fill,
     ttl: Seconds | None = None,
     keys: Sequence[str] = SERIES,
+    only_empty: bool = False,
 ) -> DataFrame:
     """The given non-empty windows, unchanged, and what ``strategy`` makes of the empty ones.
 
     A series is filled from its first window on, through the end ``until`` at most. With a ``ttl``,
     filling stops after the first end at or after its latest record's time plus the TTL, and
-    resumes when it reports again.
+    resumes when it reports again. ``only_empty`` leaves out the given windows, so that their
+    statistics are not shuffled.
     """
-    if strategy is skip:
+    if only_empty:
+        names = F.map_keys("metrics")
+        no_stats = F.array_repeat(F.lit(None).cast(STATS_TYPE), F.size(names))
+        windows = windows.withColumn("metrics", F.map_from_arrays(names, no_stats))
+    elif strategy is skip:
         return windows.drop("last_ts")
     last_empty = F.least(
         F.col("next_end") - grid.slide,
@@ -44,6 +50,11 @@ def fill_empty_windows(
     )
     linked = _with_next_end(windows, keys, grid.slide, ttl)
     runs = linked.withColumn("run_end", F.greatest("window_end", last_empty))
+    if only_empty:
+        end = F.col("window_end")
+        runs = runs.where(F.col("run_end") - end >= seconds(grid.slide)).withColumns(
+            {"window_end": plus(end, grid.slide), "sample_count": F.lit(0).cast("bigint")}
+        )
     return expand_runs(runs, grid, strategy, keys, rebalance=may_run_long(grid, until, ttl))
 
 

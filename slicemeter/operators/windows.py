@@ -36,9 +36,9 @@ PANE = ("first_end", "last_end")
 _SIZES_PER_BLOCK = 32
 
 
-def closed_until(lateness: Seconds) -> Column:
-    """The time through which window ends had closed when a record arrived."""
-    return plus(arrival_second(), -lateness)
+def closed_until(lateness: Seconds, arrival: Column | None = None) -> Column:
+    """The time through which window ends had closed when a record arrived, or at ``arrival``."""
+    return plus(arrival_second() if arrival is None else arrival, -lateness)
 
 
 def first_open_end(grid: WindowGrid, lateness: Seconds) -> Column:
@@ -52,15 +52,17 @@ def assign_panes(
     *,
     lateness: Seconds | None = None,
     until: Seconds | None = None,
+    arrival: Column | None = None,
 ) -> DataFrame:
     """Add the first and last window end that each record counts in; drop it if there is none.
 
     With ``lateness``, a record counts only in windows whose end plus that grace period lay after
     its arrival. With ``until``, only in windows that end at or before that time. No window ends
-    beyond the largest BIGINT.
+    beyond the largest BIGINT. ``arrival`` takes the place of ``arrived_at``, in epoch seconds;
+    where it is null, the record was in time.
     """
     ts = F.col("ts")
-    closed = [] if lateness is None else [closed_until(lateness)]
+    closed = [] if lateness is None else [closed_until(lateness, arrival)]
     first = grid.end_after(F.greatest(ts, seconds(grid.origin), *closed))
     last = grid.floor(F.least(plus(ts, grid.size), seconds(until)))
     # The bounds on ts add nothing to the last filter, but a file scan can skip data by them.

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from itertools import batched
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from slicemeter.operators.records import latest_arrival, valid_records
 from slicemeter.operators.strategies import NAMED_STRATEGIES
 from slicemeter.plans.publish import closed_windows, with_filled_windows
 from slicemeter.schemas import PROCESSOR, WINDOWS
+from slicemeter.session import defaults, staged
 from slicemeter.sources.store import no_rows, save_table
 
 logger = logging.getLogger(__name__)
@@ -22,6 +23,12 @@ OK = "ok"
 # Processors that share one scan of the records. Their settings become part of the plan.
 PROCESSORS_PER_PASS = 64
 
+# The longest window of a pass is at most this many times its shortest.
+_SIZE_RATIO_PER_PASS = 64
+
+# The windows of all processors take several times the space of their records.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def config_from_settings(settings: Row) -> ProcessorConfig:
     """A settings row as a configuration. Unset values and unknown strategies take the defaults."""
@@ -53,8 +60,10 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
 
     now = latest_arrival(rows)
     windows = no_rows(rows.sparkSession, f"{WINDOWS}, processor_id bigint")
-    for group in _passes(configs):
-        windows = windows.unionByName(_published_by(group, valid_records(rows), now))
+    with defaults(rows.sparkSession, _COMPACT_FILES), ExitStack() as stages:
+        for group in _passes(configs):
+            windows = windows.unionByName(_published_by(group, valid_records(rows), now, stages))
+        stored = save_table(windows, path, split_by=["processor_id"])
 
     samples = F.col("sample_count")
     tallies = {
@@ -62,10 +71,8 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
         "filled_windows": F.count_if(samples == 0),
         "samples": F.sum(samples),
     }
-    published = (
-        save_table(windows, path, split_by=["processor_id"])
-        .groupBy("processor_id")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+    published = stored.groupBy("processor_id").agg(
+        *(tally.alias(name) for name, tally in tallies.items())
     )
     refusals = (F.when(F.col("processor_id").isin(ids), name) for name, ids in refused.items())
     status = F.coalesce(*refusals, F.lit(OK))
@@ -77,14 +84,28 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
 
 
 def _passes(configs: dict[int, ProcessorConfig]) -> Iterator[dict[int, ProcessorConfig]]:
-    """Tumbling processors go apart from sliding ones, which spares them the pooling of panes."""
-    for tumbling in (True, False):
-        alike = (item for item in configs.items() if item[1].grid.is_tumbling == tumbling)
-        yield from map(dict, batched(alike, PROCESSORS_PER_PASS))
-
-
-def _published_by(configs: dict[int, ProcessorConfig], records: DataFrame, now: int) -> DataFrame:
+    """Similar sizes go together, because the longest decides how much of a series a task pools."""
+    group, shortest = {}, 0
+    for processor_id, config in sorted(configs.items(), key=lambda item: item[1].size):
+        if len(group) == PROCESSORS_PER_PASS or config.size > _SIZE_RATIO_PER_PASS * shortest:
+            if group:
+                yield group
+            group, shortest = {}, config.size
+        group[processor_id] = config
+    if group:
+        yield group
+
+
+def _published_by(
+    configs: dict[int, ProcessorConfig], records: DataFrame, now: int, stages: ExitStack
+) -> DataFrame:
     fleet = Fleet(list(configs.values()))
-    windows = with_filled_windows(closed_windows(records, fleet, now, count_late=False), fleet, now)
+    windows = closed_windows(records, fleet, now, count_late=False)
+    if fleet.fills:
+        closed = stages.enter_context(staged(windows))
+        filling = [number for number, config in enumerate(fleet.configs) if config.fills]
+        known = closed.where(F.col(PROCESSOR).isin(filling))
+        filled = with_filled_windows(known, fleet, now, only_empty=True)
+        windows = closed.drop("last_ts").unionByName(filled)
     processor_id = F.array(*map(seconds, configs))[F.col(PROCESSOR)]
-    return windows.withColumn("processor_id", processor_id).drop(PROCESSOR)
+    return windows.withColumn("processor_id", processor_id).drop(PROCESSOR, "last_ts")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from slicemeter.config import Fleet
 from slicemeter.operators.documents import encode_documents
 from slicemeter.operators.fill import fill_empty_windows
+from slicemeter.operators.shared_panes import aggregate_fleet
 from slicemeter.operators.windows import aggregate_windows
 from slicemeter.policy.verdicts import Policy, enforce
 from slicemeter.session import staged
@@ -23,6 +24,8 @@ def closed_windows(records: DataFrame, fleet: Fleet, now: int, *, count_late: bo
 
     A replay sets ``count_late``; without it, records count as they would have in a live run.
     """
+    if len(fleet.configs) > 1:
+        return aggregate_fleet(records, fleet, now, count_late=count_late)
     return aggregate_windows(
         fleet.fan_out(records),
         fleet.grid,
@@ -32,9 +35,14 @@ def closed_windows(records: DataFrame, fleet: Fleet, now: int, *, count_late: bo
     )
 
 
-def with_filled_windows(windows: DataFrame, fleet: Fleet, now: int) -> DataFrame:
-    """Add the empty windows that each processor's strategy and TTL publish by ``now``."""
-    if not fleet.fills:
+def with_filled_windows(
+    windows: DataFrame, fleet: Fleet, now: int, *, only_empty: bool = False
+) -> DataFrame:
+    """Add the empty windows that each processor's strategy and TTL publish by ``now``.
+
+    With ``only_empty``, the given windows are left out.
+    """
+    if not fleet.fills and not only_empty:
         return windows.drop("last_ts")
     return fill_empty_windows(
         windows,
@@ -43,6 +51,7 @@ def with_filled_windows(windows: DataFrame, fleet: Fleet, now: int) -> DataFrame
         strategy=fleet.strategy,
         ttl=fleet.setting(lambda config: config.ttl),
         keys=Fleet.KEYS,
+        only_empty=only_empty,
     )
 
 
