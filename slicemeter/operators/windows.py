@@ -28,6 +28,7 @@ from slicemeter.functions.statistics import (
 from slicemeter.functions.times import arrival_second
 from slicemeter.operators.records import reading, readings
 from slicemeter.schemas import SERIES
+from slicemeter.sources.sizes import repartition_by_size
 
 # Records that count in the same run of windows form a pane, named by the run's first and last end.
 PANE = ("first_end", "last_end")
@@ -35,6 +36,9 @@ PANE = ("first_end", "last_end")
 # Panes are pooled in blocks of time that are this many window sizes long.
 _SIZES_PER_BLOCK = 32
 
+# A task pools the panes of this many stored bytes. Their windows take up to 100 times that memory.
+_STORED_BYTES_PER_POOL = 4 << 20
+
 
 def closed_until(lateness: Seconds, arrival: Column | None = None) -> Column:
     """The time through which window ends had closed when a record arrived, or at ``arrival``."""
@@ -167,6 +171,7 @@ def pool_panes(
     ``to_windows`` repeats each pane with the ``window_end``, ``size`` and ``labels`` of every
     window that holds it; none is longer than ``longest``. The panes of a series and block of time
     are brought together first, so those copies are made, pooled and nested without a shuffle.
+    A larger input is pooled in more tasks, not in larger ones.
     """
     blocks = WindowGrid(multiple(longest, _SIZES_PER_BLOCK))
     reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
@@ -174,7 +179,7 @@ def pool_panes(
     local = (
         panes.withColumn("block", F.explode(reached))
         .withColumn("block_hash", F.xxhash64(*keys, "block"))
-        .repartition("block_hash")
+        .transform(repartition_by_size, "block_hash", _STORED_BYTES_PER_POOL)
     )
     window_keys = [*labels, *keys, "block_hash", "size"]
     flat = (
