@@ -47,3 +47,8 @@ def test_a_table_is_measured_in_a_folder_whose_name_needs_escaping(spark, odd_di
     folder.symlink_to(odd_dir)
     result = windows.sliding_metric_stats(spark, str(folder)).toArrow()
     assert_same_rows(result, run_sql(odd_dir, windows_sql.MOVING_WINDOWS))
+
+
+def test_resolutions_take_tasks_in_proportion_to_the_input(pooling_tasks, cores):
+    job, statement = windows.multi_resolution_windows, windows_sql.THREE_RESOLUTIONS
+    assert pooling_tasks(job, statement, 12 * cores) == 3 * cores
