@@ -19,3 +19,8 @@ def batches_of(spark, odd_dir, work_root, monkeypatch):
 
 def test_filled_windows_of_a_long_topic_come_in_several_batches(batches_of):
     assert batches_of(service.live_fill_service, service_sql.LIVE_FILLED_WINDOWS, 12) >= 3
+
+
+def test_true_zeros_of_a_long_topic_come_in_several_batches(batches_of):
+    statement = service_sql.LIVE_WINDOWS_WITH_USAGE_ZEROS
+    assert batches_of(service.live_custom_strategy, statement, 12) >= 3
