@@ -14,8 +14,9 @@ from slicemeter.session import work_folder
 from slicemeter.sources import folders
 from slicemeter.sources.store import pending_folder
 
-# A replayed table is read in micro-batches of about this many stored bytes per core.
-DELIVERY_BYTES_PER_CORE = 128 << 20
+# A replayed table is read in micro-batches of about this many stored bytes per core. A stream's
+# state has a fixed number of partitions, so this is what limits the memory of its tasks.
+DELIVERY_BYTES_PER_CORE = 8 << 20
 
 # The same for costly rows. A megabyte of stored messages can close over 30 MB of windows.
 _COSTLY_DELIVERY_BYTES_PER_CORE = 4 << 20

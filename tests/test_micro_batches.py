@@ -2,7 +2,7 @@
 
 import pytest
 
-from slicemeter.queries import service, service_sql
+from slicemeter.queries import service, service_sql, streams, streams_sql
 from slicemeter.sources.tables import StoredTable
 from tests.comparison import assert_same_rows, run_sql
 
@@ -24,3 +24,7 @@ def test_filled_windows_of_a_long_topic_come_in_several_batches(batches_of):
 def test_true_zeros_of_a_long_topic_come_in_several_batches(batches_of):
     statement = service_sql.LIVE_WINDOWS_WITH_USAGE_ZEROS
     assert batches_of(service.live_custom_strategy, statement, 12) >= 3
+
+
+def test_event_time_windows_of_a_long_table_come_in_several_batches(batches_of):
+    assert batches_of(streams.stream_event_time_windows, streams_sql.EVENT_TIME_WINDOWS, 24) >= 3
