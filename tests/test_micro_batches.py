@@ -28,3 +28,8 @@ def test_true_zeros_of_a_long_topic_come_in_several_batches(batches_of):
 
 def test_event_time_windows_of_a_long_table_come_in_several_batches(batches_of):
     assert batches_of(streams.stream_event_time_windows, streams_sql.EVENT_TIME_WINDOWS, 24) >= 3
+
+
+def test_deduplicated_windows_of_a_long_table_come_in_several_batches(batches_of):
+    statement = streams_sql.DEDUPLICATED_WINDOWS
+    assert batches_of(streams.stream_deduplicated_windows, statement, 24) >= 3
