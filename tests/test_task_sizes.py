@@ -52,3 +52,8 @@ def test_a_table_is_measured_in_a_folder_whose_name_needs_escaping(spark, odd_di
 def test_resolutions_take_tasks_in_proportion_to_the_input(pooling_tasks, cores):
     job, statement = windows.multi_resolution_windows, windows_sql.THREE_RESOLUTIONS
     assert pooling_tasks(job, statement, 12 * cores) == 3 * cores
+
+
+def test_windows_at_ticks_take_tasks_in_proportion_to_the_input(pooling_tasks, cores):
+    job, statement = windows.windows_at_ticks, windows_sql.TICK_WINDOWS
+    assert pooling_tasks(job, statement, 12 * cores) == 3 * cores
