@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from slicemeter.functions.statistics import stats_of
 from slicemeter.schemas import STAT_COLUMNS
-from slicemeter.session import materialize, staged
+from slicemeter.session import defaults, materialize, staged
+
+# Groups that are too many to broadcast are looked up in a hash table per partition, while that
+# stays small. The readings then stream past them, where a merge join would sort them all.
+_LOOK_UP_GROUPS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,10 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], clipping: Clipping) ->
     groups = materialize(whole.withColumn("group", F.monotonically_increasing_id()), "clipping")
     numbered = values.join(groups.where(is_unstable).select(*keys, "group"), keys)
     current, finished = groups.drop(*keys), []
-    with staged(numbered.select("group", "value")) as readings:
+    with (
+        defaults(values.sparkSession, _LOOK_UP_GROUPS),
+        staged(numbered.select("group", "value")) as readings,
+    ):
         for _ in range(clipping.max_passes):
             bounds = current.where(is_unstable).select("group", "rounds", lower, upper)
             if bounds.isEmpty():

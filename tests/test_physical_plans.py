@@ -111,3 +111,21 @@ def test_records_are_reduced_first_and_no_step_orders_a_whole_series(
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, odd_dir, plan_of):
     steps = " ".join(operators(plan_of(analysis.top_series_per_window(spark, odd_dir))))
     assert "WindowGroupLimit Exchange" in steps
+
+
+def test_clipping_sorts_no_readings_when_the_groups_are_too_many_to_broadcast(
+    spark, odd_dir, plan_of, monkeypatch
+):
+    plans, store = [], session._write_and_read
+
+    def run_and_store(rows, folder):
+        rows.collect()
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return store(rows, folder)
+
+    monkeypatch.setattr(session, "_write_and_read", run_and_store)
+    with session.defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        analysis.outlier_clipped_stats(spark, odd_dir)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) >= 2
+    assert all("ShuffledHashJoin" in plan and "Sort" not in plan for plan in joins)
