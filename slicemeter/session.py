@@ -100,6 +100,14 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with further defaults, for lazy work that outlasts any block."""
+    sibling = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while a block uses them more than once."""

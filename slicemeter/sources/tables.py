@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicemeter.functions.times import arrival_second, instant
-from slicemeter.session import work_folder
+from slicemeter.session import session_with, work_folder
 from slicemeter.sources import folders
-from slicemeter.sources.store import pending_folder
+from slicemeter.sources.store import no_rows, pending_folder
 
 # A replayed table is read in micro-batches of about this many stored bytes per core. A stream's
 # state has a fixed number of partitions, so this is what limits the memory of its tasks.
@@ -24,6 +24,9 @@ _COSTLY_DELIVERY_BYTES_PER_CORE = 4 << 20
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
 
+# A task scans this many stored bytes. Aggregating or shuffling them takes up to 20 times as much.
+_SCAN_BYTES_PER_TASK = 16 << 20
+
 
 def write_in_arrival_order(rows: DataFrame, folder: str, file_count: int) -> None:
     """Write rows as a new folder of files that each hold one stretch of ``arrived_at``.
@@ -91,7 +94,13 @@ class StoredTable:
             yield rows if end is None else rows.where(arrived_at < instant(end))
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """A larger table is scanned in more tasks, unless the session sets a split size."""
+        if self._bytes_per_core() <= _SCAN_BYTES_PER_TASK:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        splits = {"spark.sql.files.maxPartitionBytes": str(_SCAN_BYTES_PER_TASK)}
+        scan = session_with(self.spark, splits).read.schema(self.schema).parquet(self.path)
+        # Files are split by the session that opened them. The union hands the rows back to ours.
+        return no_rows(self.spark, scan.schema).union(scan)
 
     def _bytes_per_core(self) -> float:
         cores = self.spark.sparkContext.defaultParallelism
