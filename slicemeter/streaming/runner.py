@@ -1,12 +1,14 @@
 """Starting streaming queries with a checkpoint, and waiting for them."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from slicemeter.session import cached, defaults, side_by_side
 from slicemeter.sources import folders
@@ -51,18 +53,23 @@ class StreamRunner:
 
         The handlers of a micro-batch run side by side, and it is committed once all have succeeded.
         """
-        columns = [f"part_{number}" for number in range(len(parts))]
+        streams, handlers = zip(*parts)
+        slots, part = _shared_columns(stream.schema for stream in streams), F.col("part")
         together, *others = (
-            rows.select(F.struct("*").alias(column)) for (rows, _), column in zip(parts, columns)
+            stream.toDF(*slots[number]).withColumn("part", F.lit(number))
+            for number, stream in enumerate(streams)
         )
         for other in others:
             together = together.unionByName(other, allowMissingColumns=True)
 
+        def rows_of(number: int, rows: DataFrame) -> DataFrame:
+            return rows.where(part == number).select(*slots[number]).toDF(*streams[number].columns)
+
         def on_batch(rows: DataFrame, name: str) -> None:
-            counts = rows.agg(*map(F.count, columns)).first()
+            counts = rows.agg(*(F.count_if(part == number) for number in range(len(parts)))).first()
             calls = (
-                partial(handle, rows.where(F.col(column).isNotNull()).select(f"{column}.*"), name)
-                for (_, handle), column, count in zip(parts, columns, counts)
+                partial(handlers[number], rows_of(number, rows), name)
+                for number, count in enumerate(counts)
                 if count
             )
             side_by_side(rows.sparkSession, *calls)
@@ -97,6 +104,22 @@ def stream_of(batch_name: str) -> str:
     return batch_name.rpartition("-")[0]
 
 
+def _shared_columns(schemas: Iterable[StructType]) -> list[list[str]]:
+    """New names for the columns of each schema, so that a union of all has as few as possible.
+
+    The cache compresses plain columns but no structs, and spends four bytes on every null.
+    """
+    names, renamed = {}, []
+    for schema in schemas:
+        taken, columns = Counter(), []
+        for field in schema:
+            kind = field.dataType.json()
+            taken[kind] += 1
+            columns.append(names.setdefault((kind, taken[kind]), f"slot_{len(names)}"))
+        renamed.append(columns)
+    return renamed
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a query copies when it starts.
 
