@@ -21,6 +21,9 @@ DELIVERY_BYTES_PER_CORE = 8 << 20
 # The same for costly rows. A megabyte of stored messages can close over 30 MB of windows.
 _COSTLY_DELIVERY_BYTES_PER_CORE = 4 << 20
 
+# Nor does a micro-batch have many more rows per core than this, however well they compress.
+_DELIVERY_ROWS_PER_CORE = 200_000
+
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
 
@@ -73,9 +76,10 @@ class StoredTable:
         """
         cores, feed = self.spark.sparkContext.defaultParallelism, work_folder(self.spark, "feed")
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", cores)
+        file_count = self.replay_file_count()
         try:
             for number, run in enumerate(self.between(stops)):
-                write_in_arrival_order(run, f"{feed}/{number}", self.replay_file_count())
+                write_in_arrival_order(run, f"{feed}/{number}", file_count)
                 yield reader.parquet(f"{feed}/[0-9]*")
         finally:
             folders.discard(self.spark, feed)
@@ -83,8 +87,9 @@ class StoredTable:
     def replay_file_count(self) -> int:
         """How many files the table takes if a micro-batch is to read one per core."""
         limit = _COSTLY_DELIVERY_BYTES_PER_CORE if self.costly_rows else DELIVERY_BYTES_PER_CORE
-        batches = max(math.ceil(self._bytes_per_core() / limit), 1)
-        return batches * self.spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
+        by_rows = self._scan().count() / cores / _DELIVERY_ROWS_PER_CORE
+        return math.ceil(max(self._bytes_per_core() / limit, by_rows, 1)) * cores
 
     def between(self, cuts: Sequence[int]) -> Iterator[DataFrame]:
         """The rows that arrived before the first of some epoch seconds, between them, and after."""

@@ -1,9 +1,11 @@
 """A longer replay takes more micro-batches, not larger ones, and gives the same windows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from slicemeter.queries import service, service_sql, streams, streams_sql
 from slicemeter.sources.tables import StoredTable
+from slicemeter.streaming.runner import StreamRunner
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -33,3 +35,15 @@ def test_event_time_windows_of_a_long_table_come_in_several_batches(batches_of):
 def test_deduplicated_windows_of_a_long_table_come_in_several_batches(batches_of):
     statement = streams_sql.DEDUPLICATED_WINDOWS
     assert batches_of(streams.stream_deduplicated_windows, statement, 24) >= 3
+
+
+def test_rows_that_compress_well_come_in_batches_of_limited_length(spark, tmp_path, work_root):
+    cores, path, lengths = spark.sparkContext.defaultParallelism, str(tmp_path / "table"), []
+    arrived_at = F.timestamp_seconds(F.floor(F.col("id") / 1000)).alias("arrived_at")
+    spark.range(450_000 * cores).select(arrived_at).write.parquet(path)
+    runner = StreamRunner(str(tmp_path / "checkpoint"))
+    for stream in StoredTable(spark, path, "arrived_at timestamp").deliveries():
+        query = runner.for_each_batch(stream, lambda rows, _: lengths.append(rows.count()))
+        query.awaitTermination()
+    assert sum(lengths) == 450_000 * cores
+    assert max(lengths) <= 200_000 * cores
