@@ -5,6 +5,8 @@ missed the same deadlines. Panes are repeated per processor only after the last
 shuffled is at most a row per reading, however many processors there are.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def aggregate_fleet(records: DataFrame, fleet: Fleet, now: int, *, count_late: b
         )
         return spread_panes(assigned, fleet.grid).withColumn("size", seconds(fleet.grid.size))
 
-    return pool_panes(panes, to_windows, longest, labels=[PROCESSOR])
+    overlap = sum(math.ceil(config.size / config.slide) for config in configs)
+    return pool_panes(panes, to_windows, longest, labels=[PROCESSOR], overlap=overlap)
 
 
 def _pane_start(fleet: Fleet) -> Column:

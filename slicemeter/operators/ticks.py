@@ -1,6 +1,6 @@
 """Windows that end where a caller asks, on or off a grid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicemeter.config import DEFAULT_SIZE
@@ -77,4 +77,12 @@ def aggregate_at_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
             .where((pane_start >= start) & (pane_start < end))
         )
 
-    return pool_panes(panes, to_windows, widest, labels=["processor_id"])
+    overlap = _greatest_overlap(spans, start, end)
+    return pool_panes(panes, to_windows, widest, labels=["processor_id"], overlap=overlap)
+
+
+def _greatest_overlap(spans: DataFrame, start: Column, end: Column) -> int:
+    """The most windows that hold one moment, given a row for each ``bucket`` that they reach."""
+    bounds = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("time", "step")
+    depth = F.sum("step").over(Window.partitionBy("bucket").orderBy("time")).alias("depth")
+    return spans.select("bucket", bounds).select(depth).agg(F.max("depth")).first()[0] or 0

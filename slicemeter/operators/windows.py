@@ -39,6 +39,9 @@ _SIZES_PER_BLOCK = 32
 # A task pools the panes of this many stored bytes. Their windows take up to 100 times that memory.
 _STORED_BYTES_PER_POOL = 4 << 20
 
+# That is for panes in about this many windows. Each full multiple takes as many tasks again.
+_WINDOWS_PER_PANE = 8
+
 
 def closed_until(lateness: Seconds, arrival: Column | None = None) -> Column:
     """The time through which window ends had closed when a record arrived, or at ``arrival``."""
@@ -165,21 +168,24 @@ def pool_panes(
     longest: Seconds,
     keys: Sequence[str] = SERIES,
     labels: Sequence[str] = (),
+    overlap: int = 1,
 ) -> DataFrame:
     """Nested windows from the flat statistics of panes, exactly as if from their readings.
 
     ``to_windows`` repeats each pane with the ``window_end``, ``size`` and ``labels`` of every
     window that holds it; none is longer than ``longest``. The panes of a series and block of time
     are brought together first, so those copies are made, pooled and nested without a shuffle.
-    A larger input is pooled in more tasks, not in larger ones.
+    A larger input is pooled in more tasks, not in larger ones, and so is one with more ``overlap``,
+    the most windows that can hold one pane.
     """
+    task_bytes = math.ceil(_STORED_BYTES_PER_POOL / max(overlap // _WINDOWS_PER_PANE, 1))
     blocks = WindowGrid(multiple(longest, _SIZES_PER_BLOCK))
     reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
     # Spark forgets a partitioning that names a constant key, such as a lone processor's number.
     local = (
         panes.withColumn("block", F.explode(reached))
         .withColumn("block_hash", F.xxhash64(*keys, "block"))
-        .transform(repartition_by_size, "block_hash", _STORED_BYTES_PER_POOL)
+        .transform(repartition_by_size, "block_hash", task_bytes)
     )
     window_keys = [*labels, *keys, "block_hash", "size"]
     flat = (

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from slicemeter.config import Fleet, ProcessorConfig
 from slicemeter.operators import windows as operators
+from slicemeter.operators.shared_panes import aggregate_fleet
+from slicemeter.operators.ticks import aggregate_at_ticks
 from slicemeter.queries import windows, windows_sql
+from slicemeter.queries.inputs import read_records
 from slicemeter.sources import folders
 from tests.comparison import assert_same_rows, run_sql
 
@@ -57,3 +61,37 @@ def test_resolutions_take_tasks_in_proportion_to_the_input(pooling_tasks, cores)
 def test_windows_at_ticks_take_tasks_in_proportion_to_the_input(pooling_tasks, cores):
     job, statement = windows.windows_at_ticks, windows_sql.TICK_WINDOWS
     assert pooling_tasks(job, statement, 12 * cores) == 3 * cores
+
+
+@pytest.fixture
+def tasks_at_four_megabytes_per_core(spark, odd_dir, monkeypatch, capsys, cores):
+    def size(_spark, path):
+        return 4 * cores << 20 if "measurements" in path else 0
+
+    def plan(aggregate):
+        monkeypatch.setattr(folders, "total_bytes", size)
+        aggregate(read_records(spark, odd_dir)).explain()
+        found = re.search(r"hashpartitioning\(block_hash#\d+L, (\d+)\)", capsys.readouterr().out)
+        return int(found[1])
+
+    return plan
+
+
+@pytest.mark.parametrize("factor", [2, 4])
+def test_ticks_take_tasks_in_proportion_to_their_overlap(
+    spark, tasks_at_four_megabytes_per_core, cores, factor
+):
+    calls = [(processor, 120, 60) for processor in range(8 * factor)]
+    ticks = spark.createDataFrame(calls, "processor_id bigint, tick_ts bigint, size bigint")
+    tasks = tasks_at_four_megabytes_per_core(lambda records: aggregate_at_ticks(records, ticks))
+    assert tasks == factor * cores
+
+
+def test_processors_take_tasks_in_proportion_to_their_overlap(
+    tasks_at_four_megabytes_per_core, cores
+):
+    fleet = Fleet([ProcessorConfig(size=60, slide=5), ProcessorConfig(size=300, slide=15)])
+    tasks = tasks_at_four_megabytes_per_core(
+        lambda records: aggregate_fleet(records, fleet, 900, count_late=True)
+    )
+    assert tasks == 4 * cores
