run_configured_processors: size tasks by the windows they hold

Symptom: Running eight processors over 45 MB of records spilled 264 MB to disk.
Evidence: All of it came from the 11 pooling tasks, which held the windows of every processor (up to 721 MB each) but were counted as for one processor.
Fix: Each processor adds its own share of pooling tasks. The run's other shuffles get more partitions as the input grows, and aim at a quarter of Spark's task sizes unless the session sets its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2207 -> 1919 s, shuffle 5.28 -> 5.15 GB, spill 1.41 -> 0.00 GB, read 3.03 -> 3.11 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 10107 -> 9679 s, shuffle 32.40 -> 33.20 GB, spill 8.51 -> 0.00 GB, read 18.05 -> 18.59 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 906 -> 453 MB; with hot keys, at 1 GB of input CPU 1931 -> 2682 s, shuffle 5.40 -> 5.25 GB, spill 1.97 -> 0.00 GB, read 3.00 -> 3.09 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -49,7 +49,9 @@ def aggregate_fleet(records: DataFrame, fleet: Fleet, now: int, *, count_late: b
         return spread_panes(assigned, fleet.grid).withColumn("size", seconds(fleet.grid.size))
 
     overlap = sum(math.ceil(config.size / config.slide) for config in configs)
-    return pool_panes(panes, to_windows, longest, labels=[PROCESSOR], overlap=overlap)
+    return pool_panes(
+        panes, to_windows, longest, labels=[PROCESSOR], overlap=overlap, processors=len(configs)
+    )
 
 
 def _pane_start(fleet: Fleet) -> Column:

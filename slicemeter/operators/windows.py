@@ -169,6 +169,7 @@ def pool_panes(
     keys: Sequence[str] = SERIES,
     labels: Sequence[str] = (),
     overlap: int = 1,
+    processors: int = 1,
 ) -> DataFrame:
     """Nested windows from the flat statistics of panes, exactly as if from their readings.
 
@@ -176,9 +177,10 @@ def pool_panes(
     window that holds it; none is longer than ``longest``. The panes of a series and block of time
     are brought together first, so those copies are made, pooled and nested without a shuffle.
     A larger input is pooled in more tasks, not in larger ones, and so is one with more ``overlap``,
-    the most windows that can hold one pane.
+    the most windows that can hold one pane. Each of several ``processors`` has windows of its own,
+    so each adds as many tasks as one takes, however little its windows overlap.
     """
-    task_bytes = math.ceil(_STORED_BYTES_PER_POOL / max(overlap // _WINDOWS_PER_PANE, 1))
+    task_bytes = math.ceil(_STORED_BYTES_PER_POOL / max(overlap // _WINDOWS_PER_PANE, processors))
     blocks = WindowGrid(multiple(longest, _SIZES_PER_BLOCK))
     reached = F.sequence(*(blocks.floor(F.col(end)) for end in PANE), seconds(blocks.size))
     # Spark forgets a partitioning that names a constant key, such as a lone processor's number.

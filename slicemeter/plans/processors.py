@@ -14,6 +14,7 @@ from slicemeter.operators.strategies import NAMED_STRATEGIES
 from slicemeter.plans.publish import closed_windows, with_filled_windows
 from slicemeter.schemas import PROCESSOR, WINDOWS
 from slicemeter.session import defaults, staged
+from slicemeter.sources.sizes import stored_bytes
 from slicemeter.sources.store import no_rows, save_table
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ _SIZE_RATIO_PER_PASS = 64
 # The windows of all processors take several times the space of their records.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
+# A shuffle starts with at least one partition for this many bytes of stored records.
+_STORED_BYTES_PER_PARTITION = 4 << 20
+
 
 def config_from_settings(settings: Row) -> ProcessorConfig:
     """A settings row as a configuration. Unset values and unknown strategies take the defaults."""
@@ -60,7 +64,7 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
 
     now = latest_arrival(rows)
     windows = no_rows(rows.sparkSession, f"{WINDOWS}, processor_id bigint")
-    with defaults(rows.sparkSession, _COMPACT_FILES), ExitStack() as stages:
+    with defaults(rows.sparkSession, _COMPACT_FILES | _task_sizes(rows)), ExitStack() as stages:
         for group in _passes(configs):
             windows = windows.unionByName(_published_by(group, valid_records(rows), now, stages))
         stored = save_table(windows, path, split_by=["processor_id"])
@@ -83,6 +87,20 @@ def run_processors(rows: DataFrame, settings: DataFrame, path: str) -> DataFrame
     )
 
 
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Tasks of a quarter of Spark's usual size, and enough partitions to keep them so.
+
+    Spark goes by compressed bytes, but sorted panes and windows take over ten times that memory.
+    """
+    usual_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual_count, stored_bytes(rows) // _STORED_BYTES_PER_PARTITION)
+    return {
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def _passes(configs: dict[int, ProcessorConfig]) -> Iterator[dict[int, ProcessorConfig]]:
     """Similar sizes go together, because the longest decides how much of a series a task pools."""
     group, shortest = {}, 0

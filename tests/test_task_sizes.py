@@ -11,6 +11,7 @@ from slicemeter.operators.ticks import aggregate_at_ticks
 from slicemeter.queries import windows, windows_sql
 from slicemeter.queries.inputs import read_records
 from slicemeter.sources import folders
+from tests.builders import record, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -95,3 +96,46 @@ def test_processors_take_tasks_in_proportion_to_their_overlap(
         lambda records: aggregate_fleet(records, fleet, 900, count_late=True)
     )
     assert tasks == 4 * cores
+
+
+@pytest.mark.parametrize("count", [2, 5])
+def test_each_processor_adds_tasks_though_its_windows_do_not_overlap(
+    tasks_at_four_megabytes_per_core, cores, count
+):
+    fleet = Fleet([ProcessorConfig(size=60 + number) for number in range(count)])
+    tasks = tasks_at_four_megabytes_per_core(
+        lambda records: aggregate_fleet(records, fleet, 900, count_late=True)
+    )
+    assert tasks == count * cores
+
+
+def test_a_settings_table_shuffles_into_more_partitions_and_keeps_odd_records(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = [
+        *[record(5, {"x": 1.0})] * 2,
+        record(6, None, snssai_sd=None, event=None),
+        record(70, {}),
+        record(7, {"x": None}, arrived=90),
+        record(8, {"x": 2.0}, dnn=None),
+        record(None, arrived=400),
+    ]
+    settings = [
+        {"processor_id": 1},
+        {"processor_id": 2, "slide_interval": 30, "empty_window_strategy": "ZERO_FILL"},
+        {"processor_id": 3, "slide_interval": 0},
+    ]
+    write_table(tmp_path, "measurements", rows)
+    write_table(tmp_path, "processor_settings", settings)
+    nest, session_settings = operators.nest_windows, spark.conf.getAll
+
+    def explain_and_nest(flat, *args, **options):
+        flat.explain()
+        return nest(flat, *args, **options)
+
+    monkeypatch.setattr(operators, "nest_windows", explain_and_nest)
+    monkeypatch.setattr(folders, "total_bytes", lambda _spark, _path: 48 << 20)
+    report = windows.run_configured_processors(spark, str(tmp_path)).toArrow()
+    assert_same_rows(report, run_sql(tmp_path, windows_sql.PROCESSOR_REPORT))
+    assert re.search(r"hashpartitioning\(.*pane_start.*, 12\)", capsys.readouterr().out)
+    assert spark.conf.getAll == session_settings
