@@ -61,14 +61,18 @@ def publish_windows(
     send_documents: Writer,
     log_verdicts: Writer,
     hold: Holder = staged,
+    log_windows: Writer = lambda _windows: None,
 ) -> None:
     """Send the windows that the policy allows as JSON, in a ``value`` column.
 
     ``log_verdicts`` first gets all windows as judged, so a failing policy publishes nothing.
+    ``log_windows`` gets them all after the sending, from the judged rows while those are held.
     """
     if policy is None:
         send_documents(encode_documents(windows))
+        log_windows(windows)
         return
     with hold(policy.judge(windows)) as judged:
         log_verdicts(judged)
         send_documents(encode_documents(enforce(judged)))
+        log_windows(judged.select(*windows.columns))

@@ -196,9 +196,11 @@ class WindowService:
         def send(documents: DataFrame) -> None:
             self._sink.publish(documents, delivery)
 
-        publish_windows(windows, self._policy, send, log_verdicts, hold)
-        if self._full_journal:
-            self.journal.log_summaries(windows, delivery)
+        def log_windows(finished: DataFrame) -> None:
+            if self._full_journal:
+                self.journal.log_summaries(finished, delivery)
+
+        publish_windows(windows, self._policy, send, log_verdicts, hold, log_windows)
         logger.info("published delivery %s", delivery)
 
 

@@ -259,3 +259,29 @@ def test_the_journal_has_filled_and_blocked_windows_and_counts_nothing_twice(spa
     decisions = tuples(service.journal.decisions(spark), "dnn", "allowed")
     assert decisions == [("broadband", True)] * 2 + [("lab", False)] * 2
     assert tuples(deployment.output.read(spark), "dnn") == [("broadband",)] * 2
+
+
+def test_judged_windows_are_built_once_for_documents_decisions_and_summaries(spark, tmp_path):
+    fills = spark.sparkContext.accumulator(0)
+
+    def count_and_fill(_empty):
+        fills.add(1)
+        return {"sample_count": 0, "metrics": {}}
+
+    rules = [rule(1, "deny", dnn="lab"), rule(2, "drop", "x"), rule(3, "redact", "dnn")]
+    export = write_table(tmp_path, "policy_rules", rules)
+    policy = ExportedPolicy(export, RemotePolicy(RuleExportClient))
+    config = replace(CONFIG, strategy=from_python(count_and_fill), policy=policy)
+    deployment = Deployment(spark, tmp_path, config)
+    twice = [message([wire(3, {"x": 1, "y": None}), wire(3, dnn="lab", event=None)], 3)] * 2
+    service = WindowService([config], deployment.output, deployment.state, full_journal=True)
+    service.drain(deployment.inbox.add(*twice, message(wire(4, dnn=None), 4), message(None, 25)))
+
+    columns = ("dnn", "event", "window_end", "sample_count", "metric_names")
+    assert tuples(service.journal.windows(spark), *columns) == [
+        ("broadband", "LINK_QUALITY", 10, 2, "x"),
+        ("broadband", "LINK_QUALITY", 20, 0, ""),
+        ("lab", "", 10, 2, ""),
+        ("lab", "", 20, 0, ""),
+    ]
+    assert fills.value == 2
