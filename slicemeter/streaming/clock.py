@@ -9,10 +9,10 @@ frees its state when the watermark reaches that deadline.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicemeter.functions.grid import Seconds, WindowGrid, plus
+from slicemeter.functions.grid import Seconds, WindowGrid, plus, seconds
 from slicemeter.functions.times import LATEST_INSTANT, instant
 from slicemeter.operators.records import valid_records
-from slicemeter.operators.windows import assign_windows
+from slicemeter.operators.windows import assign_windows, closed_until
 
 _WATERMARK = "spark.watermarkDelayMs"
 
@@ -53,6 +53,12 @@ def is_never_due(lateness: int) -> Column:
     return plus(F.col("ts"), lateness) >= LATEST_INSTANT
 
 
+def is_late(grid: WindowGrid, lateness: int) -> Column:
+    """Whether the earliest of a record's windows had closed when it came."""
+    first_end = grid.end_after(F.greatest("ts", seconds(grid.origin)))
+    return (first_end <= plus(F.col("ts"), grid.size)) & (first_end <= closed_until(lateness))
+
+
 def open_windows(records: DataFrame, grid: WindowGrid, lateness: Seconds) -> DataFrame:
     """One row per record and window that it came in time for, with the deadline ``closes_at``.
 

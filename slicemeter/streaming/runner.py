@@ -1,11 +1,11 @@
 """Starting streaming queries with a checkpoint, and waiting for them."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from slicemeter.sources import folders
 # batch is retried, and no stream with another checkpoint ever uses it.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# A stream with one handler for all its rows, or with several that each have a condition on them.
+Part = tuple[DataFrame, BatchHandler | Sequence[tuple[Column, BatchHandler]]]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,28 +51,33 @@ class StreamRunner:
 
         return self._for_each(stream, on_batch, mode)
 
-    def for_each_part(self, *parts: tuple[DataFrame, BatchHandler]) -> StreamingQuery:
-        """Run several streams as one query, and hand the rows of each to its handler.
+    def for_each_part(self, *parts: Part) -> StreamingQuery:
+        """Run several streams as one query, and hand the rows of each to its handlers.
 
+        Handlers of one stream share one pass over it; a row goes to each whose condition holds.
         The handlers of a micro-batch run side by side, and it is committed once all have succeeded.
         """
-        streams, handlers = zip(*parts)
-        slots, part = _shared_columns(stream.schema for stream in streams), F.col("part")
-        together, *others = (
-            stream.toDF(*slots[number]).withColumn("part", F.lit(number))
-            for number, stream in enumerate(streams)
-        )
+        slots, part = _shared_columns(stream.schema for stream, _ in parts), F.col("part")
+        branches, receivers = [], []
+        for (stream, handlers), own_slots in zip(parts, slots):
+            routes = [(F.lit(True), handlers)] if callable(handlers) else handlers
+            columns = [F.col(slot).alias(name) for slot, name in zip(own_slots, stream.columns)]
+            numbers = []
+            for condition, handle in routes:
+                numbers.append(F.when(condition, len(receivers)))
+                receivers.append((handle, columns))
+            numbered = stream.select("*", F.explode(F.array(*numbers))).toDF(*own_slots, "part")
+            branches.append(numbered.where(part.isNotNull()))
+        together, *others = branches
         for other in others:
             together = together.unionByName(other, allowMissingColumns=True)
-
-        def rows_of(number: int, rows: DataFrame) -> DataFrame:
-            return rows.where(part == number).select(*slots[number]).toDF(*streams[number].columns)
+        owners = [part == number for number in range(len(receivers))]
 
         def on_batch(rows: DataFrame, name: str) -> None:
-            counts = rows.agg(*(F.count_if(part == number) for number in range(len(parts)))).first()
+            counts = rows.agg(*map(F.count_if, owners)).first()
             calls = (
-                partial(handlers[number], rows_of(number, rows), name)
-                for number, count in enumerate(counts)
+                partial(handle, rows.where(is_own).select(*columns), name)
+                for (handle, columns), is_own, count in zip(receivers, owners, counts)
                 if count
             )
             side_by_side(rows.sparkSession, *calls)

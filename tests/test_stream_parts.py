@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from slicemeter.streaming.runner import StreamRunner
-from tests.builders import TAGS
+from tests.builders import TAGS, tuples
 
 ROWS = 20_000
 
@@ -40,3 +40,18 @@ def test_parts_keep_their_rows_and_repeated_tags_take_little_cache(spark, tmp_pa
 
     assert received == {name: (rows.dtypes, rows.collect()) for name, rows in split(table).items()}
     assert 0 < max(sizes) < 30 * ROWS
+
+
+def test_a_row_goes_to_each_handler_of_its_stream_whose_condition_holds(spark, tmp_path):
+    source, number, received = str(tmp_path / "source"), F.col("id"), {}
+    spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id int").write.parquet(source)
+
+    def receiver(name):
+        return lambda rows, _delivery: received.update({name: tuples(rows, "*")})
+
+    conditions = {"low": number <= 2, "even": number % 2 == 0, "none": number > 3}
+    routes = [(condition, receiver(name)) for name, condition in conditions.items()]
+    stream = spark.readStream.schema("id int").parquet(source)
+    StreamRunner(str(tmp_path / "checkpoint")).for_each_part((stream, routes)).awaitTermination()
+
+    assert received == {"low": [(1,), (2,), (2,)], "even": [(2,), (2,)]}
