@@ -19,7 +19,6 @@ from slicemeter.schemas import STAT_COLUMNS
 from slicemeter.streaming.buckets import BucketProcessor, Tracks, by_bucket, plain_rows
 
 _OUTPUT = (*Fleet.KEYS, "window_end", "run_end", "metric", "records", "last_ts", *STAT_COLUMNS)
-_SETTINGS = ("fill_until", "slide", "lateness")
 
 
 def with_silent_runs(
@@ -30,15 +29,13 @@ def with_silent_runs(
     A run has one row without records for each metric name of the window before it. ``known`` is a
     table from ``latest_windows`` with the series to go on filling at the first start.
     """
-    closed = _with_settings(flat, fleet).withColumns(
-        {"run_end": F.col("window_end"), "fill_until": _fill_until(fleet)}
-    )
-    initial = None
-    if known is not None:
-        initial = by_bucket(_with_settings(known, fleet), Fleet.KEYS, buckets)
+    output = flat.withColumn("run_end", F.col("window_end")).select(*_OUTPUT)
+    # Spark prunes no column on the way to Python, and converts each of them row by row.
+    closed = output.drop("run_end").withColumn("fill_until", _fill_until(fleet))
+    initial = None if known is None else by_bucket(known, Fleet.KEYS, buckets)
     return by_bucket(closed, Fleet.KEYS, buckets).transformWithStateInPandas(
-        _SilenceTracker(_Series),
-        closed.select(*_OUTPUT).schema.toNullable(),
+        _SilenceTracker(fleet),
+        output.schema.toNullable(),
         outputMode="append",
         timeMode="EventTime",
         initialState=initial,
@@ -61,11 +58,6 @@ def latest_windows(windows: DataFrame, fleet: Fleet, published_until: Column) ->
     )
 
 
-def _with_settings(rows: DataFrame, fleet: Fleet) -> DataFrame:
-    settings = {"slide": seconds(fleet.grid.slide), "lateness": seconds(fleet.lateness)}
-    return rows.withColumns(settings)
-
-
 def _fill_until(fleet: Fleet) -> Column:
     expiry = fleet.grid.expiry_tick(F.col("last_ts"), fleet.setting(lambda config: config.ttl))
     reach = fleet.setting(lambda config: NEVER if config.fills else 0)
@@ -89,11 +81,19 @@ class _Series(NamedTuple):
 class _SilenceTracker(BucketProcessor):
     """Passes closed windows through and emits the runs between and after them."""
 
+    def __init__(self, fleet: Fleet) -> None:
+        super().__init__(_Series)
+        self._settings = [(config.slide, config.lateness) for config in fleet.configs]
+
+    def _track(self, series: tuple, published: int, names: list[str], fill_until: int) -> _Series:
+        processor, *_tags = series
+        return _Series(published, names, fill_until, *self._settings[processor])
+
     def handleInitialState(self, key, initialState, timerValues) -> None:
         tracks, keys = self.recall(), plain_rows(initialState, *Fleet.KEYS)
-        figures = plain_rows(initialState, *_Series._fields)
-        for series, (published, names, *settings) in zip(keys, figures):
-            tracks[series] = _Series(published, list(names), *settings)
+        figures = plain_rows(initialState, "published", "names", "fill_until")
+        for series, (published, names, fill_until) in zip(keys, figures):
+            tracks[series] = self._track(series, published, list(names), fill_until)
         self.keep(tracks)
 
     def advance(
@@ -102,19 +102,19 @@ class _SilenceTracker(BucketProcessor):
         closed, names = {}, defaultdict(list)
         for chunk in rows:
             keys = plain_rows(chunk, "window_end", *Fleet.KEYS)
-            for key, (metric, *settings) in zip(keys, plain_rows(chunk, "metric", *_SETTINGS)):
+            for key, (metric, fill_until) in zip(keys, plain_rows(chunk, "metric", "fill_until")):
                 # A window's rows differ in fill_until, which follows each metric's latest record.
-                closed[key] = max(closed.get(key, settings), settings)
+                closed[key] = max(closed.get(key, fill_until), fill_until)
                 if isinstance(metric, str):
                     names[key].append(metric)
-            yield chunk[list(_OUTPUT)]
+            yield chunk.assign(run_end=chunk["window_end"])[list(_OUTPUT)]
 
         runs = []
         for key in sorted(closed):
             end, series = key[0], key[1:]
             if series in tracks:
                 runs += _fill_through(tracks, series, end - 1)
-            tracks[series] = _Series(end, names[key], *closed[key])
+            tracks[series] = self._track(series, end, names[key], closed[key])
         for series in list(tracks):
             runs += _fill_through(tracks, series, clock - tracks[series].lateness)
             if tracks[series].published >= tracks[series].fill_until:

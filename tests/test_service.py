@@ -319,3 +319,30 @@ def test_records_that_miss_no_window_leave_nothing_in_the_journal(spark, tmp_pat
     deployment = Deployment(spark, tmp_path, replace(CONFIG, start_time=100))
     assert deployment.run(message(wire(103), 114.999), message(wire(99), 200)) == [(110, 1)]
     assert not list((tmp_path / "state").glob("*/delivery=*"))
+
+
+def columns_sent_to_python(plan):
+    children = [plan.children().apply(index) for index in range(plan.children().size())]
+    if plan.nodeName().startswith("TransformWithState"):
+        return set(children[0].schema().fieldNames())
+    return {name for child in children for name in columns_sent_to_python(child)}
+
+
+def test_filling_gets_no_spare_columns_and_follows_each_processors_settings(spark, tmp_path):
+    quick = replace(CONFIG, strategy="ZERO_FILL", ttl=20)
+    patient = ProcessorConfig(size=20, slide=15, lateness=30, strategy="ZERO_FILL")
+    deployment = Deployment(spark, tmp_path, quick, patient)
+    repeated = message([wire(3, {"x": 1}), wire(4, event=None), wire(5, dnn=None)], 6)
+    stream = deployment.inbox.add(repeated, repeated, message(None, 7), message([], 74))
+    running = deployment.service().start(stream)
+    running.wait()
+
+    windows = deployment.output.read(spark).selectExpr("*", "map_keys(metrics) AS names")
+    ends = [(10, 10, 2), (10, 20, 0), (10, 30, 0), (20, 15, 2), (20, 30, 0)]
+    assert tuples(
+        windows, "event", "names", "window_duration_seconds", "window_end", "sample_count"
+    ) == [(*series, *end) for series in [("", []), ("LINK_QUALITY", ["x"])] for end in ends]
+    plan = running.query._jsq.streamingQuery().lastExecution().executedPlan()
+    columns = columns_sent_to_python(plan)
+    assert "fill_until" in columns
+    assert not columns & {"closes_at", "run_end", "slide", "lateness"}
